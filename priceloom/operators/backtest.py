@@ -1,0 +1,72 @@
+"""What the nightly selection of recently traded products would have picked on every past day."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from priceloom.operators.joins import broadcast_if_bounded, of_products
+from priceloom.operators.orders import ORDER_STATE, RECENCY, has_time_left, timed_orders
+from priceloom.operators.promotions import LIMITS, PRECEDENCE
+from priceloom.operators.ranking import greatest_per_key, top_per_group
+from priceloom.operators.slicing import SortedValues
+from priceloom.sources.scratch import materialize
+
+
+def nightly_selections(orders: DataFrame, limit: int) -> DataFrame:
+    """For each ``run_date`` with an order, the `limit` newest usable latest orders as of that night.
+
+    A product's last order of a day stays its latest until the day of its next one. Rather than copy
+    it to all the nights between, it is copied only to those that have to reach back as far as its day.
+    """
+    orders = timed_orders(orders).select("product_id", F.to_date("order_time").alias("day"), *RECENCY, *ORDER_STATE)
+    run_dates = SortedValues(orders.select("day").distinct(), F.col("day"))
+    # A product has at most one row per day here, so the calendar bounds this window.
+    replaced_on = F.lead("day").over(Window.partitionBy("product_id").orderBy("day"))
+    candidates = materialize(
+        greatest_per_key(orders, ["product_id", "day"], RECENCY)
+        .withColumn("replaced_on", replaced_on)
+        .where(has_time_left())
+    )
+    reach = broadcast_if_bounded(
+        _days_reached(candidates, run_dates, limit), run_dates.size * min(run_dates.size, limit)
+    )
+    still_latest = F.col("replaced_on").isNull() | (F.col("run_date") < F.col("replaced_on"))
+    standing = candidates.join(reach, "day").where(still_latest).drop("day", "replaced_on")
+    return materialize(top_per_group(standing, "run_date", [F.desc("order_time"), "product_id"], limit))
+
+
+def with_limits_seen(selections: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Add the limits of the latest-starting promotion dated on or before each ``run_date``, expired or not."""
+    dated = of_products(promotions, selections).withColumn("run_date", F.to_date("effect_time")).dropna(subset="run_date")
+    seen = greatest_per_key(dated, ["product_id", "run_date"], PRECEDENCE).select(
+        "product_id", "run_date", F.struct(*LIMITS).alias("limits")
+    )
+    is_selection = F.col("limits").isNull()
+    # At most two rows per product and day, so the calendar bounds this window too.
+    so_far = Window.partitionBy("product_id").orderBy("run_date", is_selection)
+    return (
+        selections.unionByName(seen, allowMissingColumns=True)
+        .withColumn("ruling", F.last("limits", ignorenulls=True).over(so_far))
+        .where(is_selection)
+        .select(*selections.columns, "ruling.*")
+    )
+
+
+def _days_reached(candidates: DataFrame, run_dates: SortedValues, limit: int) -> DataFrame:
+    """The days from which each night draws, worked out from counts per day alone."""
+    counts = candidates.groupBy("day", "replaced_on").count()
+    entered = (
+        counts.groupBy("day")
+        .agg(F.sum("count").alias("entered"))
+        .withColumn("nights", run_dates.frame.scalar())
+        .select("day", "entered", F.explode(F.filter("nights", lambda night: night >= F.col("day"))).alias("run_date"))
+    )
+    replaced_so_far = F.sum("count").over(Window.partitionBy("day").orderBy("run_date"))
+    standing_since = F.sum("standing").over(Window.partitionBy("run_date").orderBy(F.desc("day")))
+    return (
+        entered.join(counts.withColumnRenamed("replaced_on", "run_date"), ["day", "run_date"], "left")
+        .withColumn("standing", F.col("entered") - F.zeroifnull(replaced_so_far))
+        .where(F.col("standing") > 0)
+        .withColumn("newer", standing_since - F.col("standing"))
+        .where(F.col("newer") < limit)
+        .select("day", "run_date")
+    )

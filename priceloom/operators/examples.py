@@ -1,0 +1,49 @@
+"""Labelled examples, and cutting them into batches."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from priceloom.defaults import DEFAULT_MODEL_KEY
+from priceloom.functions.numbers import all_finite
+from priceloom.operators.slicing import SlicedOrder, number_rows
+from priceloom.schemas import EXAMPLE_COLUMNS
+
+
+def with_default_key(rows: DataFrame) -> DataFrame:
+    """An example without a model key belongs to the default model."""
+    return rows.fillna({"model_key": DEFAULT_MODEL_KEY})
+
+
+def complete_examples(rows: DataFrame, split_name: str | None = None) -> DataFrame:
+    """The examples whose six features and label are all finite, of one split or of all."""
+    rows = rows.where(all_finite(EXAMPLE_COLUMNS))
+    return rows if split_name is None else rows.where(F.col("split_name") == split_name)
+
+
+def split_of_file(file_name: Column) -> Column:
+    """``all``, ``train`` or ``test``, by the ending of a labelled file's name; else null."""
+    return F.coalesce(*(F.when(file_name.endswith(f"_{split}.csv"), split) for split in ("all", "train", "test")))
+
+
+def check_batch_size(batch_size: int | None) -> None:
+    if not isinstance(batch_size, int) or batch_size <= 0:
+        raise ValueError(f"batch_size must be a positive integer, not {batch_size!r}")
+
+
+def in_batches(rows: DataFrame, order: SlicedOrder, batch_size: int) -> DataFrame:
+    """Add a gapless ``slot_no`` in the given order, and its ``batch_no``. The last batch may be short."""
+    check_batch_size(batch_size)
+    return number_rows(rows, order, "slot_no").withColumn("batch_no", F.expr(f"slot_no DIV {batch_size}"))
+
+
+def shuffled_batches(examples: DataFrame, passes: int, batch_size: int, seed: int) -> DataFrame:
+    """Lay several passes over the examples end to end, each in its own random order, and batch them.
+
+    The order is a hash of the seed, the pass and ``row_id``, so it does not depend on partitioning.
+    """
+    if passes < 1:
+        raise ValueError(f"passes must be positive, not {passes}")
+    repeated = examples.withColumn("pass_no", F.explode(F.sequence(F.lit(1), F.lit(passes)))).withColumn(
+        "lot", F.xxhash64(F.lit(seed), "pass_no", "row_id")
+    )
+    return in_batches(repeated, SlicedOrder.measure(repeated, [], ["pass_no", "lot", "row_id"]), batch_size).drop("lot")

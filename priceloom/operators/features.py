@@ -1,0 +1,85 @@
+"""The pricing frame: a product's six model features beside its promotion limits."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from priceloom.functions.numbers import scaled_rating
+from priceloom.operators.joins import of_products
+from priceloom.operators.orders import has_time_left, latest_orders_with_ties, order_summaries
+from priceloom.operators.promotions import LIMITS, elapsed_fraction, is_active, is_unexpired
+from priceloom.schemas import FEATURES
+
+
+def with_order_features(orders: DataFrame) -> DataFrame:
+    """Turn what an order records into the four model features that come from it."""
+    ratings = {name: scaled_rating(F.col(name)) for name in ("product_score", "vendor_score")}
+    names = {"vendor_score": "shop_score", "effect_time_left": "active_time_left"}
+    return orders.withColumns(ratings).withColumnsRenamed(names)
+
+
+def with_product_features(products: DataFrame) -> DataFrame:
+    """Name a product's list price and cost as the model does."""
+    return products.withColumnRenamed("cost_price", "product_cost")
+
+
+def join_features(products: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+    """All six features from products and their orders. With ``left``, products without an order stay."""
+    return with_product_features(products).join(with_order_features(orders), "product_id", how)
+
+
+def latest_order_frame(
+    products: DataFrame, orders: DataFrame, promotions: DataFrame, product_ids: DataFrame | None = None
+) -> DataFrame:
+    """One row per product, usable latest order row and promotion of any date; a missing side is null."""
+    products, orders, promotions = (of_products(rows, product_ids) for rows in (products, orders, promotions))
+    usable = with_order_features(latest_orders_with_ties(orders).where(has_time_left()))
+    limited = with_product_features(products).join(promotions, "product_id", "left")
+    # Rebalancing between the joins lets adaptive execution split a hot product in each of them.
+    return (
+        limited.hint("rebalance")
+        .join(usable, "product_id", "left")
+        .select("product_id", "order_id", "promotion_id", *FEATURES, "highest_price", "lowest_price", _unpriced())
+    )
+
+
+def average_frame(
+    products: DataFrame, orders: DataFrame, promotions: DataFrame, now: Column, product_ids: DataFrame | None = None
+) -> DataFrame:
+    """One row per ordered product and running promotion, with the product's order averages.
+
+    A product whose promotions are all still to come has one row without a promotion. Ratings keep
+    their scale of five.
+    """
+    products, orders, promotions = (of_products(rows, product_ids) for rows in (products, orders, promotions))
+    running = promotions.where(is_active(now)).select(
+        "product_id", "promotion_id", *LIMITS, elapsed_fraction(now).alias("elapsed_fraction")
+    )
+    waiting = (
+        promotions.where(is_unexpired(now))
+        .groupBy("product_id")
+        .agg(F.count_if(is_active(now)).alias("running"))
+        .where(F.col("running") == 0)
+        .select("product_id")
+    )
+    averages = with_product_features(products).join(order_summaries(orders), "product_id")
+    return (
+        running.unionByName(waiting, allowMissingColumns=True)
+        .join(averages.hint("rebalance"), "product_id")
+        .select(
+            "product_id",
+            "promotion_id",
+            "initial_price",
+            "inventory_rate",
+            "product_score",
+            "shop_score",
+            "elapsed_fraction",
+            "product_cost",
+            "highest_price",
+            "lowest_price",
+            _unpriced(),
+        )
+    )
+
+
+def _unpriced() -> Column:
+    return F.lit(0.0).alias("target_price")

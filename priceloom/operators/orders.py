@@ -1,0 +1,88 @@
+"""Selecting and summarizing orders."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from priceloom.functions.numbers import readable_number
+from priceloom.operators.joins import lookup_join
+from priceloom.operators.ranking import greatest_per_key, top_rows
+
+# A product's latest order is the greatest by these columns.
+RECENCY = ("order_time", "order_id")
+
+# What an order records about its product at that moment.
+ORDER_STATE = ("inventory_rate", "product_score", "vendor_score", "effect_time_left")
+
+
+def has_time_left() -> Column:
+    """True while the offer behind an order was still open; zero counts, null does not."""
+    return F.col("effect_time_left") >= 0
+
+
+def has_unreadable_rating() -> Column:
+    """True if either rating is present but is not a number."""
+    product, vendor = (
+        text.isNotNull() & readable_number(text).isNull() for text in (F.col("product_score"), F.col("vendor_score"))
+    )
+    return product | vendor
+
+
+def timed_orders(orders: DataFrame) -> DataFrame:
+    """The orders that name a product and a time."""
+    return orders.where(F.col("product_id").isNotNull() & F.col("order_time").isNotNull())
+
+
+def latest_order_per_product(orders: DataFrame) -> DataFrame:
+    """Exactly one order per product: its latest. Works on streams too."""
+    return greatest_per_key(timed_orders(orders).select("product_id", *RECENCY, *ORDER_STATE), ["product_id"], RECENCY)
+
+
+def latest_orders_with_ties(orders: DataFrame) -> DataFrame:
+    """Every row at its product's greatest order time, copies included.
+
+    A join rather than a ranking window, so that even a huge tie can be split between tasks.
+    """
+    orders = timed_orders(orders)
+    last_times = orders.groupBy("product_id").agg(F.max("order_time").alias("order_time"))
+    return orders.join(last_times, ["product_id", "order_time"], "left_semi")
+
+
+def most_recent(latest_orders: DataFrame, limit: int) -> DataFrame:
+    """The newest of the latest orders whose offer is still open. An older order never stands in."""
+    return top_rows(latest_orders.where(has_time_left()), [F.desc("order_time"), "product_id", "order_id"], limit)
+
+
+def order_summaries(orders: DataFrame) -> DataFrame:
+    """Per product: the count of timed orders, the last time, and the mean stock and raw ratings.
+
+    Every row counts, copies too. Works on streams.
+    """
+    return (
+        orders.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(
+            F.count("order_time").alias("order_count"),
+            F.max("order_time").alias("last_order_time"),
+            F.avg("inventory_rate").alias("inventory_rate"),
+            F.avg(readable_number(F.col("product_score"))).alias("product_score"),
+            F.avg(readable_number(F.col("vendor_score"))).alias("shop_score"),
+        )
+    )
+
+
+def most_ordered(orders: DataFrame, limit: int, fewest_first: bool = False) -> DataFrame:
+    """The products with the most timed orders, or the fewest; ties go to the smaller id."""
+    counts = order_summaries(orders).select("product_id", "order_count", "last_order_time")
+    by_count = F.asc("order_count") if fewest_first else F.desc("order_count")
+    return top_rows(counts, [by_count, "product_id"], limit)
+
+
+def daily_purchases(distinct_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per seller and order date: the number of orders, and of those logged on a later date."""
+    day = F.to_date("order_time")
+    sellers = products.where(F.col("user_id").isNotNull()).select("product_id", "user_id")
+    return (
+        lookup_join(timed_orders(distinct_orders), sellers, "product_id")
+        .groupBy("user_id", day.alias("count_date"))
+        .agg(F.count("*").alias("pay_count"), F.count_if(F.to_date("logged_at") > day).alias("late_count"))
+    )

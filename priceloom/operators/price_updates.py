@@ -1,0 +1,53 @@
+"""Prices sent for write-back, and how they change the catalogue."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from priceloom.functions.numbers import is_finite
+from priceloom.operators.ranking import greatest_per_key
+from priceloom.operators.slicing import SlicedOrder
+from priceloom.operators.temporal import constant_periods
+
+# Of a product's updates, the greatest by these columns wins.
+SENDING_ORDER = ("sent_at", "update_id")
+
+
+def usable_updates(updates: DataFrame) -> DataFrame:
+    """The updates that carry a finite price. Zero and negative prices count."""
+    return updates.where(is_finite("new_price"))
+
+
+def winning_updates(updates: DataFrame) -> DataFrame:
+    """Each product's last usable update, whenever it arrived. Works on streams too."""
+    return greatest_per_key(usable_updates(updates), ["product_id"], SENDING_ORDER)
+
+
+def apply_prices(products: DataFrame, prices: DataFrame, price_column: str) -> DataFrame:
+    """The catalogue with ``current_price`` set to each non-null price. Unknown products are ignored.
+
+    Two different prices for one product are an error: the caller has to decide which one wins.
+    """
+    price = F.min(price_column)
+    conflict = F.raise_error(F.format_string("product %d was given more than one price", "product_id"))
+    checked = prices.groupBy("product_id").agg(
+        F.when(price < F.max(price_column), conflict).otherwise(price).alias("price_to_set")
+    )
+    return (
+        products.join(checked, "product_id", "left")
+        .withColumn("current_price", F.coalesce("price_to_set", "current_price"))
+        .select(products.columns)
+    )
+
+
+def price_periods(updates: DataFrame) -> DataFrame:
+    """Each product's gapless periods of constant price; ``valid_to`` is exclusive and null for the last."""
+    updates = usable_updates(updates)
+    order = SlicedOrder.measure(updates, ["product_id"], ["sent_at"])
+    prices = updates.groupBy("product_id", "sent_at").agg(F.max_by("new_price", "update_id").alias("price"))
+    return constant_periods(prices, order, "price").select(
+        "product_id",
+        F.col("sent_at").alias("valid_from"),
+        F.col("next_change").alias("valid_to"),
+        "price",
+        "previous_price",
+    )

@@ -1,0 +1,100 @@
+"""Which promotion rules a product at any time in its history.
+
+The ruling promotion is picked from a short list of candidates. For most products that is simply all
+their promotions. A crowded product (see `priceloom.operators.intervals`) gets one list per block of
+its timeline: the promotions that start or end there, and the best of those that span the block.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from priceloom.functions.times import microsecond
+from priceloom.operators.intervals import crowded_keys, greatest_covering, in_blocks, split_by_keys
+from priceloom.operators.joins import lookup_join
+from priceloom.operators.promotions import LIMITS, PRECEDENCE
+from priceloom.operators.ranking import greatest_per_key
+from priceloom.operators.slicing import SlicedOrder
+from priceloom.operators.temporal import asof_join, constant_periods, position
+from priceloom.sources.scratch import materialize
+
+_KEY = "product_id"
+_RULING_COLUMNS = ("promotion_id", *LIMITS)
+
+
+def ruling_periods(promotions: DataFrame) -> DataFrame:
+    """The longest unbroken periods in which one promotion rules a product, both ends included."""
+    promotions = _able_to_rule(promotions)
+    crowded = crowded_keys(promotions, _KEY)
+    few, many = (promotions, None) if crowded is None else split_by_keys(promotions, crowded)
+    turning_points = F.array_union(
+        "candidates.effect_time", F.transform("candidates.expire_time", lambda last: last + microsecond())
+    )
+    rulers = _rulers(_candidate_lists(few).withColumn("at", F.explode(turning_points)), "at")
+    periods = constant_periods(rulers, SlicedOrder([_KEY], ["at"]), "ruler")
+    if many is not None:
+        rulers = _crowded_rulers(many).drop("block")
+        periods = periods.unionByName(constant_periods(rulers, SlicedOrder.measure(rulers, [_KEY], ["at"]), "ruler"))
+    return periods.where(F.col("ruler.promotion_id").isNotNull()).select(
+        _KEY, F.col("at").alias("valid_from"), (F.col("next_change") - microsecond()).alias("valid_to"), "ruler.*"
+    )
+
+
+def with_ruling_promotion(events: DataFrame, promotions: DataFrame, time: str, event_id: str) -> DataFrame:
+    """Add the id and limits of the promotion that ruled each event's product at its time, else nulls.
+
+    Events must be distinct in `event_id`.
+    """
+
+    def from_lists(rows: DataFrame, listed: DataFrame) -> DataFrame:
+        return _rulers(lookup_join(rows, _candidate_lists(listed), _KEY, "left"), time)
+
+    promotions = _able_to_rule(promotions)
+    crowded = crowded_keys(promotions, _KEY)
+    if crowded is None:
+        return from_lists(events, promotions).select(*events.columns, "ruler.*")
+    few, many = split_by_keys(promotions, crowded)
+    settled, open_events = split_by_keys(materialize(from_lists(events, few)), crowded)
+    found = asof_join(open_events.drop("ruler"), _crowded_rulers(many), [_KEY], (time, event_id), ("at", "block"))
+    return settled.unionByName(found).select(*events.columns, "ruler.*")
+
+
+def _able_to_rule(promotions: DataFrame) -> DataFrame:
+    """Promotions with a product and a real period, as structs that compare by precedence."""
+    valid = F.col(_KEY).isNotNull() & (F.col("effect_time") <= F.col("expire_time"))
+    return promotions.where(valid).select(_KEY, F.struct(*PRECEDENCE, "expire_time", *LIMITS).alias("promotion"))
+
+
+def _candidate_lists(promotions: DataFrame) -> DataFrame:
+    return promotions.groupBy(_KEY).agg(F.collect_list("promotion").alias("candidates"))
+
+
+def _rulers(rows: DataFrame, time: str) -> DataFrame:
+    """Replace ``candidates`` by the struct ``ruler``, whose fields are null if none is active."""
+
+    def active(promotion: Column) -> Column:
+        return F.col(time).between(promotion["effect_time"], promotion["expire_time"])
+
+    return (
+        rows.withColumn("best", F.array_max(F.filter("candidates", active)))
+        .withColumn("ruler", F.struct(*(f"best.{name}" for name in _RULING_COLUMNS)))
+        .drop("candidates", "best")
+    )
+
+
+def _crowded_rulers(promotions: DataFrame) -> DataFrame:
+    """The ruler from each instant at which a promotion starts or has just ended."""
+    after_end = F.col("promotion.expire_time") + microsecond()
+    starts = promotions.select(_KEY, *position("promotion.effect_time", 0, "promotion.promotion_id"), "promotion")
+    ends = promotions.select(_KEY, *position(after_end, 1, "promotion.promotion_id"), "promotion")
+    events = in_blocks(starts.unionByName(ends), _KEY)
+    spanned = events.groupBy(_KEY, "promotion").agg(
+        (F.min("block") + 1).alias("first_block"), (F.max("block") - 1).alias("last_block")
+    )
+    blocks = (
+        events.unionByName(greatest_covering(spanned, _KEY, "promotion"), allowMissingColumns=True)
+        .groupBy(_KEY, "block")
+        .agg(F.collect_list("promotion").alias("candidates"), F.collect_set("at").alias("instants"))
+        .select(_KEY, "block", "candidates", F.explode("instants").alias("at"))
+    )
+    # An instant can lie in several blocks; only the last of them has seen everything that starts then.
+    return materialize(greatest_per_key(_rulers(blocks, "at"), [_KEY, "at"], ["block"]))

@@ -1,0 +1,109 @@
+"""Promotions: price limits for a product over a period."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from priceloom.functions.times import parse_feed_time, share_of_period
+from priceloom.operators.intervals import interval_join
+from priceloom.operators.ranking import greatest_per_key
+
+LIMITS = ("lowest_price", "highest_price")
+PERIOD = ("effect_time", "expire_time", "promotion_id")
+
+# Of several promotions, the one that is greatest by these columns rules.
+PRECEDENCE = ("effect_time", "promotion_id")
+
+
+def is_active(now: Column) -> Column:
+    """Both ends of the period are included; a promotion with a null time is never active."""
+    return now.between(F.col("effect_time"), F.col("expire_time"))
+
+
+def is_unexpired(now: Column) -> Column:
+    """True for running and future promotions."""
+    return F.col("expire_time") >= now
+
+
+def elapsed_fraction(now: Column) -> Column:
+    """The share of a promotion's period that has passed; null if the period has no length."""
+    return share_of_period(F.col("effect_time"), now, F.col("effect_time"), F.col("expire_time"))
+
+
+def remaining_fraction(now: Column) -> Column:
+    """The share of a promotion's period that is still to come; null if the period has no length."""
+    return share_of_period(now, F.col("expire_time"), F.col("effect_time"), F.col("expire_time"))
+
+
+def ruling_promotions(promotions: DataFrame, now: Column | None = None) -> DataFrame:
+    """Each product's latest-starting promotion: among those active `now`, or without it among all."""
+    candidates = promotions.where(F.col("product_id").isNotNull())
+    if now is not None:
+        candidates = candidates.where(is_active(now))
+    return greatest_per_key(candidates, ["product_id"], PRECEDENCE)
+
+
+def with_limits(products: DataFrame, promotions: DataFrame, now: Column | None = None) -> DataFrame:
+    """Add the id and limits of each product's ruling promotion, or nulls if it has none."""
+    ruling = ruling_promotions(promotions, now).select("product_id", "promotion_id", *LIMITS)
+    return products.join(ruling, "product_id", "left")
+
+
+def promoted_products(products: DataFrame, promotions: DataFrame, now: Column) -> DataFrame:
+    """The products on promotion, each once, with their number of ``active_promotions``."""
+    counts = promotions.where(is_active(now)).groupBy("product_id").agg(F.count("*").alias("active_promotions"))
+    return products.join(counts, "product_id")
+
+
+def orders_in_promotions(orders: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Pair each order with every promotion of its product that was running when it was placed."""
+    pairs = interval_join(orders, ("order_time", "order_id"), promotions, PERIOD, "product_id")
+    return pairs.select("order_id", "promotion_id", "product_id", "order_time", *LIMITS)
+
+
+def overlapping_promotions(promotions: DataFrame) -> DataFrame:
+    """The pairs of one product's promotions that share an instant, with their common period and limits.
+
+    Two periods overlap exactly if the later one starts inside the other, so only those pairs are formed.
+    """
+    later = promotions.where(F.col("effect_time") <= F.col("expire_time")).select(
+        "product_id", *(F.col(name).alias(f"later_{name}") for name in (*PERIOD, *LIMITS))
+    )
+    pairs = interval_join(later, ("later_effect_time", "later_promotion_id"), promotions, PERIOD, "product_id")
+    lowest = F.greatest("lowest_price", "later_lowest_price")
+    highest = F.least("highest_price", "later_highest_price")
+    return pairs.where(F.struct(*PRECEDENCE) < F.struct("later_effect_time", "later_promotion_id")).select(
+        F.least("promotion_id", "later_promotion_id").alias("first_id"),
+        F.greatest("promotion_id", "later_promotion_id").alias("second_id"),
+        "product_id",
+        F.col("later_effect_time").alias("overlap_from"),
+        F.least("expire_time", "later_expire_time").alias("overlap_to"),
+        lowest.alias("lowest_price"),
+        highest.alias("highest_price"),
+        F.coalesce(lowest > highest, F.lit(False)).alias("conflicting"),
+    )
+
+
+def parse_feed(feed: DataFrame) -> DataFrame:
+    """Each feed row once, with its time texts read and a ``status`` of ``ok``, ``no_id`` or ``bad_time``."""
+    status = (
+        F.when(F.col("promotion_id").isNull(), "no_id")
+        .when(F.col("effect_time").isNull() | F.col("expire_time").isNull(), "bad_time")
+        .otherwise("ok")
+    )
+    times = {"effect_time": parse_feed_time(F.col("effect_text")), "expire_time": parse_feed_time(F.col("expire_text"))}
+    return feed.distinct().withColumns(times).withColumn("status", status)
+
+
+def merge_changes(promotions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert each promotion's last change, nulls included, and name the ``outcome`` of every row."""
+    terms = ["product_id", *LIMITS, "effect_time", "expire_time"]
+    last = changes.groupBy("promotion_id").agg(F.max_by(F.struct(*terms), "feed_id").alias("change"))
+    change = F.col("change")
+    merged = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in terms}
+    outcome = F.when(change.isNull(), "kept").when(F.col("stored"), "updated").otherwise("inserted")
+    return (
+        promotions.withColumn("stored", F.lit(True))
+        .join(last, "promotion_id", "full")
+        .withColumns(merged)
+        .select(*promotions.columns, outcome.alias("outcome"))
+    )

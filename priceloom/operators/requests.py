@@ -1,0 +1,66 @@
+"""Scoring requests, which hold one list per feature."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from priceloom.functions.numbers import all_finite, finite
+from priceloom.functions.prices import within_global_limits
+from priceloom.learning.scoring import PREDICTION, predict_by_row
+from priceloom.learning.versions import with_current_model
+from priceloom.schemas import FEATURES
+
+
+def is_valid_request() -> Column:
+    """True if all six lists are present and equally long; never null."""
+    first, *others = (f"array_size(features.{name})" for name in FEATURES)
+    return F.expr("(" + " AND ".join(f"{first} = {size}" for size in others) + ") IS TRUE")
+
+
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """Each request once; rows with the same id are copies. Works on streams too."""
+    return requests.dropDuplicates(["request_id"])
+
+
+def request_items(requests: DataFrame) -> DataFrame:
+    """One row per position of each valid request, with ``item_no`` from 1 and the ``caller_price``.
+
+    Entries that are missing or not finite become null. The request's other columns stay.
+    """
+    lists = {name: f"features.{name}" for name in FEATURES} | {"caller_price": "caller_prices"}
+    entries = [finite(F.get(source, "position")).alias(name) for name, source in lists.items()]
+    others = [name for name in requests.columns if name not in ("features", "caller_prices")]
+    return (
+        requests.where(is_valid_request())
+        .select("*", F.posexplode(f"features.{FEATURES[0]}").alias("position", "first_entry"))
+        .select(*others, (F.col("position") + 1).alias("item_no"), *entries)
+    )
+
+
+def items_with_caller_price(requests: DataFrame) -> DataFrame:
+    """The items that have all six features and a price that the caller expected."""
+    return request_items(requests.where(F.array_size("caller_prices") > 0)).where(
+        all_finite([*FEATURES, "caller_price"])
+    )
+
+
+def predict_items(items: DataFrame, models: DataFrame) -> DataFrame:
+    """Add the unlimited output of the current model of each item's key, else of the default key."""
+    return predict_by_row(with_current_model(items, models, F.col("model_key"))).drop("model")
+
+
+def replies(requests: DataFrame, models: DataFrame) -> DataFrame:
+    """One reply per request: the key used, a ``status``, and for a valid request its limited ``prices`` in order."""
+    item = F.struct("item_no", within_global_limits(F.col(PREDICTION)).alias("price"))
+    prices = F.sort_array(F.collect_list(item))["price"].alias("prices")
+    priced = predict_items(request_items(requests), models).groupBy("request_id").agg(prices)
+    valid = F.col("valid")
+    return (
+        with_current_model(requests.withColumn("valid", is_valid_request()), models, F.col("model_key"))
+        .join(priced, "request_id", "left")
+        .select(
+            "request_id",
+            "model_key",
+            F.when(valid, "ok").otherwise("invalid").alias("status"),
+            F.when(valid, F.coalesce("prices", F.array())).alias("prices"),
+        )
+    )

@@ -1,0 +1,99 @@
+"""Trade exports: one unlabelled feature row per purchase."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from priceloom.functions.draws import normal, uniform
+from priceloom.functions.numbers import readable_number, whole_number
+from priceloom.functions.prices import clamp
+from priceloom.functions.times import parse_iso_time
+from priceloom.operators.csv_lines import fields_by_header
+from priceloom.operators.generators import explode_range
+from priceloom.operators.slicing import SlicedOrder
+from priceloom.sources.scratch import materialize
+
+# Each column's name in the header of a trade export. The index has none.
+TRADE_HEADERS = {
+    "row_index": "",
+    "trade_date": "Trade_Date",
+    "initial_price": "Initial_Price",
+    "inventory": "Inventory",
+    "total_pay": "Total_Pay",
+    "product_score": "Product_Score",
+    "shop_score": "Shop_Score",
+    "active_time_left": "Active_Time_Left",
+    "product_cost": "Product_Cost",
+    "target_price": "Target_Price",
+}
+
+# The columns of a trade that are the model's features, in the model's order.
+TRADE_FEATURES = ("initial_price", "inventory", "product_score", "shop_score", "active_time_left", "product_cost")
+
+# The distributions that synthetic purchases are drawn from.
+AVERAGE_PRICE = 17.0
+PRICE_DEVIATION = 5.0
+SHOP_SCORE_MEAN = 0.8
+SHOP_SCORE_DEVIATION = 0.5
+GROSS_MARGIN = 0.2
+
+
+def typed_trades(lines: DataFrame, whole_prices: bool = True) -> DataFrame:
+    """The lines of trade exports as one typed table, whatever columns each file has and in which order.
+
+    Exports hold whole list prices; without `whole_prices`, fractional ones are read too.
+    """
+    parsers = dict.fromkeys(TRADE_HEADERS, readable_number) | {
+        "row_index": whole_number,
+        "trade_date": parse_iso_time,
+        "initial_price": whole_number if whole_prices else readable_number,
+        "total_pay": whole_number,
+    }
+    values = {name: parse(F.col(name)) for name, parse in parsers.items()}
+    return fields_by_header(lines, TRADE_HEADERS).withColumns(values)
+
+
+def number_purchases(pay_counts: DataFrame) -> DataFrame:
+    """One row per counted purchase, with a ``row_index`` from 0 by seller, date and count.
+
+    Only the daily counts are put in order; each then expands to its own range of indexes.
+    """
+    day = ["user_id", "count_date", "pay_count"]
+    counts = pay_counts.where(F.col("count_date").isNotNull() & (F.col("pay_count") > 0))
+    totals = counts.groupBy(day).agg(F.sum("pay_count").alias("purchases"))
+    ranges = (
+        SlicedOrder.measure(counts, [], day)
+        .with_sum_before(totals, "purchases", "first_index")
+        .select(*day, "first_index", (F.col("first_index") + F.col("purchases") - 1).alias("last_index"))
+    )
+    return explode_range(materialize(ranges), "first_index", "last_index", "row_index")
+
+
+def synthesize_trades(
+    pay_counts: DataFrame,
+    average_price: float = AVERAGE_PRICE,
+    shop_score_mean: float = SHOP_SCORE_MEAN,
+    gross_margin: float = GROSS_MARGIN,
+    seed: int = 0,
+) -> DataFrame:
+    """Draw the features of every counted purchase. The target price is left at 0, to be labelled later."""
+    index = F.col("row_index")
+    drawn = number_purchases(pay_counts).withColumns(
+        {
+            "initial_price": normal(index, seed, "initial_price", average_price, PRICE_DEVIATION).cast("long"),
+            "shop_score": normal(index, seed, "shop_score", shop_score_mean, SHOP_SCORE_DEVIATION),
+            **{name: uniform(index, seed, name) for name in ("inventory", "product_score", "active_time_left")},
+        }
+    )
+    return drawn.select(
+        "row_index",
+        "user_id",
+        F.col("count_date").cast("timestamp_ntz").alias("trade_date"),
+        "initial_price",
+        "inventory",
+        F.col("pay_count").alias("total_pay"),
+        "product_score",
+        clamp(F.col("shop_score"), 0.0, 1.0).alias("shop_score"),
+        "active_time_left",
+        (F.col("initial_price") * (1.0 - gross_margin)).alias("product_cost"),
+        F.lit(0.0).alias("target_price"),
+    )

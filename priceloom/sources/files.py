@@ -1,0 +1,44 @@
+"""Small file operations on whatever file system Spark itself is configured for."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on HDFS, an object store or the local disk."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def entry_count(self) -> int:
+        """The number of files and folders directly inside; 0 if the folder does not exist."""
+        return len(self._files.listStatus(self._path)) if self.exists() else 0
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create the file; fails if it exists."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename_if_free(self, target: "Location") -> bool:
+        """Give the file a new name in one step, unless that name is taken."""
+        return not target.exists() and self._files.rename(self._path, target._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -1,0 +1,33 @@
+"""Small tables made from Python values. They go through Arrow, which needs no Python worker."""
+
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def from_columns(spark: SparkSession, columns: Mapping[str, Sequence[Any]], schema: StructType | str) -> DataFrame:
+    """One row per position of equally long lists."""
+    schema = _as_struct(schema)
+    return spark.createDataFrame(pa.Table.from_pydict(columns, to_arrow_schema(schema)), schema)
+
+
+def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table with the given columns and no rows."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in _as_struct(schema)]
+    return spark.range(0).select(columns)
+
+
+def collected(rows: DataFrame) -> DataFrame:
+    """Compute a result of a few rows once and hold it in memory. Only for results whose size is fixed."""
+    table = rows.toArrow()
+    spark = rows.sparkSession
+    return spark.createDataFrame(table, rows.schema) if table.num_rows else empty_frame(spark, rows.schema)
+
+
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

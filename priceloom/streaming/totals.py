@@ -1,0 +1,21 @@
+"""Running totals kept in a table.
+
+Totals that follow a join are kept here rather than in streaming state: a join inside a stateful query
+runs without adaptive execution, so a best seller would all go to one task.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from priceloom.sources.published import KeyedTable
+from priceloom.sources.scratch import materialize
+
+
+def added_to(table: KeyedTable, increments: DataFrame) -> DataFrame:
+    """The new totals of the keys in `increments`, whose other columns are added to the stored ones."""
+    if not table.exists:
+        return increments
+    increments = materialize(increments)
+    stored = table.read().select(increments.columns).join(increments, table.keys, "left_semi")
+    sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.keys]
+    return stored.unionByName(increments).groupBy(table.keys).agg(*sums)
