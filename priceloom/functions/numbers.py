@@ -30,7 +30,9 @@ def finite(value: Column) -> Column:
 
 def readable_number(text: Column) -> Column:
     """The number that a text spells, else null. Stricter than a cast, which accepts ``NaN`` or ``4d``."""
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    value = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    # Zero times infinity is NaN. Unlike `finite`, this form lets Spark parse the text only once.
+    return F.nanvl(value + 0.0 * value, F.lit(None))
 
 
 def whole_number(text: Column) -> Column:
@@ -42,12 +44,14 @@ def whole_number(text: Column) -> Column:
     significant_digits = F.length(F.rtrim(digits, F.lit("0")))
     exponent = F.coalesce(F.regexp_extract(text, _NUMBER, 3).try_cast("double"), F.lit(0.0))
     digits_before_point = F.length(F.regexp_extract(text, _NUMBER, 1)) + exponent
-    return (
+    value = (
         F.when(text.rlike(_PLAIN_INTEGER), text.try_cast("long"))
-        .when(readable_number(text).isNull(), None)
+        .when(~text.rlike(_NUMBER), None)
         .when(significant_digits == 0, 0)
         .when(significant_digits <= digits_before_point, text.try_cast("decimal(20,0)").try_cast("long"))
     )
+    # Named twice, the expression is compiled into its own method, small enough for the JIT compiler.
+    return F.greatest(value, value)
 
 
 def scaled_rating(text: Column, max_rating: float = MAX_RATING) -> Column:

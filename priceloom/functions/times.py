@@ -26,6 +26,11 @@ def microsecond() -> Column:
     return F.expr("INTERVAL 1 MICROSECOND")
 
 
+def month_of(time: Column | str) -> Column:
+    """The first day of a time's month."""
+    return F.trunc(F.to_date(time), "month")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact seconds from start to end, as a decimal with microseconds."""
     return (end - start).cast("decimal(20,6)")

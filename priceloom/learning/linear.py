@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from priceloom.schemas import EXAMPLE_COLUMNS, FEATURES
@@ -27,19 +27,28 @@ def fit_linear(examples: DataFrame) -> LinearFit | None:
     Solving on correlations keeps the small system well conditioned, and constant or dependent features
     get the smallest of the equally good coefficients.
     """
-    size = len(EXAMPLE_COLUMNS)
-    upper = np.triu_indices(size)
-    pairs = ", ".join(f"covar_pop({EXAMPLE_COLUMNS[i]}, {EXAMPLE_COLUMNS[j]})" for i, j in zip(*upper, strict=True))
-    averages = ", ".join(f"avg({name})" for name in EXAMPLE_COLUMNS)
-    row_count, means, moments = examples.selectExpr("count(*)", f"array({averages})", f"array({pairs})").first()
-    if not row_count:
+    first = examples.select(*EXAMPLE_COLUMNS).first()
+    if first is None:
         return None
-    covariances = np.zeros((size, size))
-    covariances[upper] = covariances.T[upper] = moments
-    scales = np.sqrt(np.diag(covariances))
+    row_count, means, covariances = _moments(examples, origin=first)
+    scales = np.sqrt(np.diag(covariances).clip(min=0))
     scales[scales == 0] = 1.0
     correlations = covariances / np.outer(scales, scales)
     standardized = np.linalg.lstsq(correlations[:-1, :-1], correlations[:-1, -1], rcond=1e-12)[0]
     coefficients = standardized * scales[-1] / scales[:-1]
     intercept = float(means[-1] - coefficients @ means[:-1])
     return LinearFit(intercept, dict(zip(FEATURES, coefficients.tolist(), strict=True)), row_count)
+
+
+def _moments(examples: DataFrame, origin: Row) -> tuple[int, np.ndarray, np.ndarray]:
+    """The count, means and covariances. Measuring from one of the rows keeps plain sums accurate."""
+    names = EXAMPLE_COLUMNS
+    upper = np.triu_indices(len(names))
+    sums = ", ".join(f"sum({name})" for name in names)
+    products = ", ".join(f"sum({names[i]} * {names[j]})" for i, j in zip(*upper, strict=True))
+    shifted = examples.selectExpr(*(f"{name} - ({origin[name]!r}D) AS {name}" for name in names))
+    row_count, totals, product_totals = shifted.selectExpr("count(*)", f"array({sums})", f"array({products})").first()
+    offsets = np.array(totals) / row_count
+    squares = np.zeros((len(names), len(names)))
+    squares[upper] = squares.T[upper] = product_totals
+    return row_count, offsets + origin, squares / row_count - np.outer(offsets, offsets)

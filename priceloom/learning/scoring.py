@@ -1,19 +1,20 @@
 """The network's forward pass as Spark SQL projections: no UDF, no shuffle."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import getitem
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.learning.model import PriceModel
-from priceloom.learning.network import HIDDEN
+from priceloom.learning.network import WEIGHT_COUNT, layers
 from priceloom.operators.generators import evaluated_once
-from priceloom.schemas import FEATURES, LABEL, MODEL_COLUMNS
+from priceloom.schemas import EXAMPLE_COLUMNS, FEATURES
 
 PREDICTION = "predicted_price"
 
+_PACKED_SIZE = 2 * len(EXAMPLE_COLUMNS) + WEIGHT_COUNT
+
 
 def predict(
     rows: DataFrame, model: PriceModel | None, name: str = PREDICTION, features: Sequence[str] = FEATURES
@@ -21,56 +22,49 @@ def predict(
     """Add one model's output, neither limited nor rounded. A missing feature or model gives null."""
     if model is None:
         return rows.withColumn(name, F.lit(None).cast("double"))
+    packed = np.concatenate([model.means, model.scales, model.weights])
+    return _forward(rows, [f"({value!r}D)" for value in packed.tolist()], features, name)
 
-    def literal(part: str, *index: int) -> str:
-        return f"({float(reduce(getitem, index, getattr(model, part)))!r}D)"
-
-    return _forward(rows, literal, features, name)
-
-
-def predict_by_row(rows: DataFrame, model_column: str = "model", name: str = PREDICTION) -> DataFrame:
-    """Like `predict`, but each row is scored by the model in its own `model_struct` column."""
-
-    def element(part: str, *index: int) -> str:
-        return f"`{model_column}`.{part}" + "".join(f"[{i}]" for i in index)
 
-    return _forward(rows, element, FEATURES, name)
+def predict_by_row(rows: DataFrame, model: str = "model", name: str = PREDICTION) -> DataFrame:
+    """Like `predict`, but each row is scored by the `packed_model` in its own column or field `model`."""
+    return _forward(rows, [f"{model}[{index}]" for index in range(_PACKED_SIZE)], FEATURES, name)
 
 
-def model_struct() -> Column:
-    """The columns of a saved model as one struct named ``model``."""
-    return F.struct(*MODEL_COLUMNS).alias("model")
+def packed_model() -> Column:
+    """The columns of a saved model as one flat array named ``model``: means, scales, then weights."""
+    return F.expr(
+        """concat(feature_means, array(label_mean), feature_scales, array(label_scale),
+            flatten(w1), b1, flatten(w2), b2, w3, array(b3))"""
+    ).alias("model")
 
 
-def squared_error(label_scale: Column | float | None = 1.0) -> Column:
-    """The squared error of the prediction: in price units, or standardized if given the model's scale."""
-    return F.pow((F.col(PREDICTION) - F.col(LABEL)) / label_scale, 2)
+def _forward(rows: DataFrame, packed: Sequence[str], features: Sequence[str], name: str) -> DataFrame:
+    """One projection per layer. `packed` has the SQL text of every number of a packed model."""
+    means, scales, weights = np.split(np.array(packed), [len(EXAMPLE_COLUMNS), 2 * len(EXAMPLE_COLUMNS)])
+    *hidden_layers, last_layer = layers(weights)
 
-
-def _forward(rows: DataFrame, parameter: Callable[..., str], features: Sequence[str], name: str) -> DataFrame:
-    def weighted_sum(inputs: Sequence[str], layer: int, *unit: int) -> str:
-        terms = " + ".join(f"{value} * {parameter(f'w{layer}', i, *unit)}" for i, value in enumerate(inputs))
-        return f"({parameter(f'b{layer}', *unit)} + ({terms}))"
-
-    units = {
-        f"unit_0_{i}": f"(`{feature}` - {parameter('feature_means', i)}) / {parameter('feature_scales', i)}"
-        for i, feature in enumerate(features)
-    }
-    scratch = list(units)
-    rows = _project(rows, units)
-    for layer in (1, 2):
-        sums = [weighted_sum(list(units), layer, unit) for unit in range(HIDDEN)]
+    units = {f"unit_0_{i}": f"(`{feature}` - {means[i]}) / {scales[i]}" for i, feature in enumerate(features)}
+    scored, scratch = _project(rows, units), list(units)
+    for depth, layer in enumerate(hidden_layers, 1):
+        sums = [_weighted_sum(list(units), column) for column in layer.T]
         # This is max(s, 0), except that it passes null and NaN on. Naming s twice also makes Spark compile
         # each unit into a method of its own; as one method the network is too large for the JIT compiler
         # and runs over ten times slower.
-        units = {f"unit_{layer}_{unit}": f"({s} + abs({s})) * 0.5D" for unit, s in enumerate(sums)}
-        scratch += units
-        rows = _project(rows, units)
-    price = f"({weighted_sum(list(units), 3)} * {parameter('label_scale')} + {parameter('label_mean')})"
+        units = {f"unit_{depth}_{i}": f"({s} + abs({s})) * 0.5D" for i, s in enumerate(sums)}
+        scored, scratch = _project(scored, units), [*scratch, *units]
+
+    price = f"({_weighted_sum(list(units), last_layer)} * {scales[-1]} + {means[-1]})"
     # A missing or infinite feature has made the price null, NaN or infinite; all three become null.
-    scored = rows.withColumn(name, F.expr(f"if({price} - {price} = 0D, {price}, NULL)"))
+    scored = scored.withColumn(name, F.expr(f"nanvl({price} + 0D * {price}, NULL)"))
     return evaluated_once(scored.drop(*scratch), name)
 
 
+def _weighted_sum(inputs: Sequence[str], weights_and_bias: Sequence[str]) -> str:
+    *weights, bias = weights_and_bias
+    terms = " + ".join(f"{value} * {weight}" for value, weight in zip(inputs, weights, strict=True))
+    return f"({bias} + ({terms}))"
+
+
 def _project(rows: DataFrame, expressions: dict[str, str]) -> DataFrame:
     return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in expressions.items()))

@@ -1,5 +1,6 @@
 """The functions that Spark runs on Arrow data during training."""
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -38,7 +39,7 @@ def train_shard(examples: pa.Table, assignment: pa.Table, batch_size: int, seed:
     weights, accumulators = state[:WEIGHT_COUNT], state[WEIGHT_COUNT:]
 
     random = np.random.default_rng([seed, phase, task["shard"]])
-    for batch in _batches(design, batch_size, task["steps"], random):
+    for batch in batches_of(design, batch_size, task["steps"], random):
         _, gradient = loss_and_gradient(weights, batch)
         proximal_adagrad_step(weights, accumulators, gradient, task["learning_rate"], task["l1_strength"])
     return pa.Table.from_pylist([{**task, "state": state.tolist(), "shard_rows": len(design)}], assignment.schema)
@@ -64,15 +65,14 @@ def _values(examples: pa.Table | pa.RecordBatch, columns: Sequence[str] = EXAMPL
     return np.column_stack([examples[name].to_numpy() for name in columns])
 
 
-def _batches(design: np.ndarray, batch_size: int, steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
-    """Full batches from passes over the rows laid end to end, each pass shuffled anew."""
-    if not len(design):
-        return
+def batches_of(design: np.ndarray, batch_size: int, steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Batches from passes over the rows laid end to end, each pass shuffled anew.
+
+    With fewer rows than `batch_size`, a batch is all of them. Repeating them would multiply their weight.
+    """
     waiting = np.empty(0, dtype=np.intp)
-    passes_per_refill = -(-batch_size // len(design))
-    for _ in range(max(steps, -(-len(design) // batch_size))):
+    for _ in range(max(steps, math.ceil(len(design) / batch_size)) if len(design) else 0):
         if len(waiting) < batch_size:
-            passes = np.tile(np.arange(len(design)), (passes_per_refill, 1))
-            waiting = np.concatenate([waiting, random.permuted(passes, axis=1)], axis=None)
+            waiting = np.concatenate([waiting, random.permutation(len(design))])
         yield design.take(waiting[:batch_size], axis=0)
         waiting = waiting[batch_size:]

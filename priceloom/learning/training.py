@@ -8,9 +8,10 @@ steps from the model's current weights, and the results are averaged by shard si
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from priceloom.defaults import BATCH_SIZE
@@ -70,13 +71,14 @@ def fit_networks(
         .join(broadcast_if_bounded(models.select(*keys, "shards", "turns"), model_count), list(keys))
         .withColumn("shard", F.expr("pmod(xxhash64(example_id), shards)"))
     )
-    # A model with a single shard has nothing to average and takes all its steps at once.
-    is_small = F.col("shards") == 1
-    small = _train_shards(shards.where(is_small), models.where(is_small), keys, settings, phase=0)
-    large = models.where(~is_small).withColumn("steps", F.ceil(F.col("steps") / settings.phases))
-    for phase in range(settings.phases):
-        large = _average(_train_shards(shards.where(~is_small), large, keys, settings, phase), keys)
-    trained = small.select(models.columns).unionByName(large)
+    # A model with a single shard has nothing to average; it joins the last phase and takes all its steps there.
+    is_shared = F.col("shards") > 1
+    trained = models.where(is_shared).withColumn("steps", F.ceil(F.col("steps") / settings.phases))
+    *early_phases, last_phase = range(settings.phases)
+    for phase in early_phases:
+        trained = _average(_train_shards(shards.where(is_shared), trained, keys, settings, phase), keys)
+    everything = trained.unionByName(models.where(~is_shared))
+    trained = _average(_train_shards(shards, everything, keys, settings, last_phase), keys)
     return trained.drop("shards", "turns", "steps").withColumns(_saved_layout())
 
 
@@ -126,19 +128,23 @@ def _train_shards(
     shards: DataFrame, models: DataFrame, keys: Sequence[str], settings: TrainingSettings, phase: int
 ) -> DataFrame:
     """One row per shard whose turn it is, with the state that it reached from its model's."""
-    cell = [*keys, "shard"]
     width = shuffle_width(shards.sparkSession)
+    # Consecutive shards of a model go to consecutive tasks, where hashing would make some queue up.
+    task_no = F.pmod(F.hash(*keys) + F.col("shard"), F.lit(width)).cast("int")
+
+    def grouped(rows: DataFrame) -> GroupedData:
+        return rows.withColumn("task_no", task_no).repartitionById(width, "task_no").groupBy("task_no", *keys, "shard")
+
     examples = shards.where(f"shard % turns = {phase} % turns").drop("shards", "turns")
     assignments = models.selectExpr(
         "*", f"explode(sequence({phase} % turns, shards - 1, turns)) AS shard", "0L AS shard_rows"
     )
     batch_size, seed = settings.batch_size, settings.seed
-    return (
-        examples.repartition(width, *cell)
-        .groupBy(cell)
-        .cogroup(assignments.repartition(width, *cell).groupBy(cell))
-        .applyInArrow(lambda rows, task: train_shard(rows, task, batch_size, seed, phase), assignments.schema)
-    )
+
+    def train(rows: pa.Table, assignment: pa.Table) -> pa.Table:
+        return train_shard(rows, assignment.drop_columns("task_no"), batch_size, seed, phase)
+
+    return grouped(examples).cogroup(grouped(assignments)).applyInArrow(train, assignments.schema)
 
 
 def _average(shards: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from priceloom.defaults import DEFAULT_MODEL_KEY
 from priceloom.functions.times import epoch_second
-from priceloom.learning.scoring import model_struct
+from priceloom.learning.scoring import packed_model
 from priceloom.operators.joins import lookup_join
 from priceloom.operators.ranking import greatest_per_key, top_per_group
 from priceloom.operators.slicing import MAX_SLICES, SortedValues
@@ -19,13 +19,13 @@ def product_key() -> Column:
 
 def current_models(models: DataFrame) -> DataFrame:
     """Each key's greatest ``model_version`` with its ``model``."""
-    versions = models.select("model_key", "model_version", model_struct())
+    versions = models.select("model_key", "model_version", packed_model())
     return greatest_per_key(versions, ["model_key"], ["model_version"])
 
 
 def last_two_models(models: DataFrame) -> DataFrame:
     """Each key's ``newest`` and ``previous`` version and model; ``previous`` is null if there is only one."""
-    version = F.struct("model_version", model_struct())
+    version = F.struct("model_version", packed_model())
     return (
         top_per_group(models, "model_key", [F.desc("model_version")], 2)
         .groupBy("model_key")
@@ -81,4 +81,4 @@ def with_model_in_force(
     else:
         history = versions.select(F.col("model_version").alias("since"), "model_version")
         dated = asof_join(events, history, [], ("second", event_id), ("since", "since"))
-    return dated.drop("second").join(versions.select("model_version", model_struct()), "model_version", "left")
+    return dated.drop("second").join(versions.select("model_version", packed_model()), "model_version", "left")

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.numbers import scaled_rating
-from priceloom.operators.joins import of_products
+from priceloom.operators.joins import left_join_many, lookup_join, of_products
 from priceloom.operators.orders import has_time_left, latest_orders_with_ties, order_summaries
 from priceloom.operators.promotions import LIMITS, elapsed_fraction, is_active, is_unexpired
 from priceloom.schemas import FEATURES
+from priceloom.sources.scratch import materialize
 
 
 def with_order_features(orders: DataFrame) -> DataFrame:
@@ -32,13 +33,11 @@ def latest_order_frame(
 ) -> DataFrame:
     """One row per product, usable latest order row and promotion of any date; a missing side is null."""
     products, orders, promotions = (of_products(rows, product_ids) for rows in (products, orders, promotions))
-    usable = with_order_features(latest_orders_with_ties(orders).where(has_time_left()))
-    limited = with_product_features(products).join(promotions, "product_id", "left")
-    # Rebalancing between the joins lets adaptive execution split a hot product in each of them.
-    return (
-        limited.hint("rebalance")
-        .join(usable, "product_id", "left")
-        .select("product_id", "order_id", "promotion_id", *FEATURES, "highest_price", "lowest_price", _unpriced())
+    usable = materialize(with_order_features(latest_orders_with_ties(orders).where(has_time_left())))
+    ordered = left_join_many(products.select("product_id"), usable, "product_id")
+    limited = left_join_many(with_product_features(products), promotions, "product_id")
+    return lookup_join(limited.hint("rebalance"), ordered, "product_id").select(
+        "product_id", "order_id", "promotion_id", *FEATURES, "highest_price", "lowest_price", _unpriced()
     )
 
 
@@ -62,22 +61,18 @@ def average_frame(
         .select("product_id")
     )
     averages = with_product_features(products).join(order_summaries(orders), "product_id")
-    return (
-        running.unionByName(waiting, allowMissingColumns=True)
-        .join(averages.hint("rebalance"), "product_id")
-        .select(
-            "product_id",
-            "promotion_id",
-            "initial_price",
-            "inventory_rate",
-            "product_score",
-            "shop_score",
-            "elapsed_fraction",
-            "product_cost",
-            "highest_price",
-            "lowest_price",
-            _unpriced(),
-        )
+    return lookup_join(running.unionByName(waiting, allowMissingColumns=True), averages, "product_id").select(
+        "product_id",
+        "promotion_id",
+        "initial_price",
+        "inventory_rate",
+        "product_score",
+        "shop_score",
+        "elapsed_fraction",
+        "product_cost",
+        "highest_price",
+        "lowest_price",
+        _unpriced(),
     )
 
 

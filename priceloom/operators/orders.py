@@ -1,11 +1,15 @@
 """Selecting and summarizing orders."""
 
+from collections.abc import Callable, Iterator
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.numbers import readable_number
 from priceloom.operators.joins import lookup_join
 from priceloom.operators.ranking import greatest_per_key, top_rows
+from priceloom.sources.scratch import materialize
 
 # A product's latest order is the greatest by these columns.
 RECENCY = ("order_time", "order_id")
@@ -13,6 +17,10 @@ RECENCY = ("order_time", "order_id")
 # What an order records about its product at that moment.
 ORDER_STATE = ("inventory_rate", "product_score", "vendor_score", "effect_time_left")
 
+# The search for recently traded products widens by this factor, and past this many days takes everything.
+_LOOK_BACK_GROWTH = 16
+_LOOK_BACK_DAYS = 31
+
 
 def has_time_left() -> Column:
     """True while the offer behind an order was still open; zero counts, null does not."""
@@ -52,6 +60,21 @@ def most_recent(latest_orders: DataFrame, limit: int) -> DataFrame:
     return top_rows(latest_orders.where(has_time_left()), [F.desc("order_time"), "product_id", "order_id"], limit)
 
 
+def recently_traded(
+    orders: DataFrame, limit: int, latest: Callable[[DataFrame], DataFrame] = latest_order_per_product
+) -> DataFrame:
+    """`most_recent` of the `latest` orders, as a stored table, without shuffling the whole history.
+
+    If the orders of the last days fill all places, no older order can change the answer. So those are
+    tried first, and the search goes further back only while places stay empty.
+    """
+    for first_day in _days_to_look_back_to(orders, limit):
+        chosen = materialize(most_recent(latest(orders.where(F.col("order_time") >= first_day)), limit))
+        if chosen.count() == limit:
+            return chosen
+    return materialize(most_recent(latest(orders), limit))
+
+
 def order_summaries(orders: DataFrame) -> DataFrame:
     """Per product: the count of timed orders, the last time, and the mean stock and raw ratings.
 
@@ -86,3 +109,14 @@ def daily_purchases(distinct_orders: DataFrame, products: DataFrame) -> DataFram
         .groupBy("user_id", day.alias("count_date"))
         .agg(F.count("*").alias("pay_count"), F.count_if(F.to_date("logged_at") > day).alias("late_count"))
     )
+
+
+def _days_to_look_back_to(orders: DataFrame, limit: int) -> Iterator[date]:
+    """Ever earlier days, each taking in many times more orders than the one before."""
+    per_day = timed_orders(orders).groupBy(F.to_date("order_time").alias("day")).count()
+    taken, wanted = 0, _LOOK_BACK_GROWTH * limit
+    for day, count in per_day.orderBy(F.desc("day")).take(_LOOK_BACK_DAYS):
+        taken += count
+        if taken >= wanted:
+            yield day
+            wanted = _LOOK_BACK_GROWTH * taken

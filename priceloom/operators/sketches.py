@@ -69,6 +69,8 @@ def frequent_values(rows: DataFrame, value: str, min_share: float) -> DataFrame:
         rows.dropna(subset=value)
         .groupBy(_merge_group(rows))
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(`{value}`, {tracked})").alias("sketch"))
+        # A constant group rather than none: combining fails on an empty table, which then has no group.
+        .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
         .selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {reported}))")
         .where(F.col("count") >= 0.75 * min_share * F.col("total_rows"))

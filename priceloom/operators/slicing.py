@@ -29,9 +29,10 @@ class SortedValues:
     """A sorted list that every task can search. The caller must know that it is short."""
 
     def __init__(self, rows: DataFrame, value: Column):
-        table = rows.agg(F.sort_array(F.collect_set(value)).alias("values")).toArrow()
+        listed = rows.agg(F.sort_array(F.collect_set(value)).alias("values"))
+        table = listed.toArrow()
         self.size = len(table["values"][0])
-        self.frame = rows.sparkSession.createDataFrame(table)
+        self.frame = rows.sparkSession.createDataFrame(table, listed.schema)
 
     def at(self, index: Column) -> Column:
         """The value at a position from 0; null outside the list."""
@@ -90,7 +91,7 @@ class SlicedOrder:
             rows,
             name,
             value,
-            summary=F.max_by(value, F.struct(*self.order)),
+            summary=F.max_by(value, self._position_of(value)),
             scan=lambda window: F.last(value, ignorenulls=True).over(_earlier(window)),
             merge=F.coalesce,
         )
@@ -101,11 +102,14 @@ class SlicedOrder:
             rows,
             name,
             value,
-            summary=F.min_by(value, F.struct(*self.order)),
+            summary=F.min_by(value, self._position_of(value)),
             scan=lambda window: F.expr(f"lead(`{value}`) IGNORE NULLS").over(window),
             merge=F.coalesce,
         )
 
+    def _position_of(self, value: str) -> Column:
+        return F.when(F.col(value).isNotNull(), F.struct(*self.order))
+
     def _scan(
         self,
         rows: DataFrame,
@@ -121,19 +125,18 @@ class SlicedOrder:
         cell = [*self.keys, _SLICE]
         sliced = self.cuts.with_rank(rows, F.struct(*self.keys, *self.order), _SLICE)
         beside_cuts = (
-            self.cuts.frame.select(F.posexplode("values").alias("cut_no", "cut"))
-            .select("cut.*", F.explode(F.array("cut_no", F.col("cut_no") + 1)).alias(_SLICE))
+            self.cuts.frame.selectExpr("posexplode(`values`) AS (cut_no, cut)")
+            .selectExpr("cut.*", f"explode(array(cut_no, cut_no + 1)) AS {_SLICE}")
             .select(cell)
-            .distinct()
         )
-        summaries = (
-            self.cuts.with_rank(rows.where(F.col(value).isNotNull()), F.struct(*self.keys, *self.order), _SLICE)
+        carries = (
+            sliced.where(F.col(value).isNotNull())
             .join(F.broadcast(beside_cuts), cell, "left_semi")
+            # A slice without a value of its own still has to pass the carry on.
+            .unionByName(beside_cuts, allowMissingColumns=True)
             .groupBy(cell)
             .agg(summary.alias(value))
-        )
-        carries = beside_cuts.join(summaries, cell, "left").select(
-            *cell, scan(Window.partitionBy(*self.keys).orderBy(_SLICE)).alias("carried")
+            .select(*cell, scan(Window.partitionBy(*self.keys).orderBy(_SLICE)).alias("carried"))
         )
         return (
             sliced.withColumn(name, scan(Window.partitionBy(*cell).orderBy(*self.order)))

@@ -9,7 +9,6 @@ from priceloom.functions.times import moment
 from priceloom.operators.features import average_frame, latest_order_frame
 from priceloom.operators.joins import broadcast_if_bounded
 from priceloom.plans.orders import recently_traded_products
-from priceloom.sources.scratch import materialize
 from priceloom.sources.warehouse import Warehouse
 
 
@@ -27,7 +26,7 @@ def features_of_recent_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limit: int = SELECTION_LIMIT
 ) -> DataFrame:
     """The pricing frame of just the recently traded products, to inspect what a repricing run is fed."""
-    recent = materialize(recently_traded_products(spark, data_dir, limit=limit).select("product_id"))
+    recent = recently_traded_products(spark, data_dir, limit=limit)
     return features_from_latest_order(spark, data_dir, output_dir, product_ids=broadcast_if_bounded(recent, limit))
 
 

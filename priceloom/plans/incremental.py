@@ -1,4 +1,4 @@
-"""Scheduled repricing that reads only the orders logged since the last run."""
+"""Scheduled repricing that takes only the orders logged since the last run."""
 
 from datetime import datetime
 
@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.defaults import DEFAULT_MODEL_KEY
-from priceloom.functions.times import moment
+from priceloom.functions.times import moment, month_of
 from priceloom.learning.model import PriceModel
 from priceloom.operators.features import join_features
-from priceloom.operators.orders import RECENCY, latest_order_per_product
+from priceloom.operators.orders import ORDER_STATE, RECENCY, timed_orders
 from priceloom.operators.pricing import price_frame
-from priceloom.operators.promotions import LIMITS, with_limits
+from priceloom.operators.promotions import with_limits
+from priceloom.operators.ranking import greatest_per_key
 from priceloom.sources.inline import empty_frame
 from priceloom.sources.model_store import ModelStore
 from priceloom.sources.published import KeyedTable
@@ -43,17 +44,15 @@ def reprice_incrementally(
     def stored() -> DataFrame:
         return state.read() if state.exists else empty_frame(spark, _STATE)
 
-    def unprocessed() -> DataFrame:
-        return orders.where(_logged_after(state.notes["processed_through"])) if state.exists else orders
-
-    if run_ends := _month_ends(unprocessed()):
-        model = ModelStore(warehouse).load(model_key)
-        limited = with_limits(products, promotions)
+    if state.exists:
+        orders = orders.where(_logged_after(state.notes["processed_through"]))
+    orders = orders.withColumn("run", month_of("logged_at"))
+    if runs := sorted(orders.groupBy("run").agg(F.max(F.struct("logged_at", "order_id"))).collect()):
         with temporary_tables():
-            terms = materialize(limited.select("product_id", "initial_price", "cost_price", *LIMITS))
-            for end in run_ends:
-                changes = _changed_products(unprocessed().where(~_logged_after(end)), stored(), terms, model)
-                state.upsert(changes, processed_through=end)
+            offers = materialize(_priced_per_run(products, orders, promotions, ModelStore(warehouse).load(model_key)))
+            for run, (logged_at, order_id) in runs:
+                changes = _changed_products(offers.where(F.col("run") == run), stored())
+                state.upsert(changes, processed_through=(logged_at.isoformat(), order_id))
     return products.join(stored(), "product_id", "left").select(
         "product_id",
         F.zeroifnull("times_repriced").alias("times_repriced"),
@@ -62,32 +61,36 @@ def reprice_incrementally(
     )
 
 
-def _month_ends(orders: DataFrame) -> list[_Mark]:
-    """The last place in the log of each month, oldest first."""
-    last = F.max(F.struct("logged_at", "order_id")).alias("last")
-    months = orders.groupBy(F.trunc(F.to_date("logged_at"), "month")).agg(last).select("last.*")
-    return [(logged_at.isoformat(), order_id) for logged_at, order_id in sorted(months.collect())]
-
-
 def _logged_after(mark: _Mark) -> Column:
-    """Written as plain comparisons, which the scan can evaluate."""
     logged_at, time = F.col("logged_at"), moment(datetime.fromisoformat(mark[0]))
     return (logged_at > time) | ((logged_at == time) & (F.col("order_id") > mark[1]))
 
 
-def _changed_products(orders: DataFrame, state: DataFrame, terms: DataFrame, model: PriceModel | None) -> DataFrame:
-    """The new state of the products for which these orders hold a later one than the state does."""
-    recency = F.struct(*RECENCY)
-    newer = (
-        latest_order_per_product(orders)
-        .join(state, "product_id", "left")
-        .where(F.col("latest").isNull() | (recency > F.col("latest")))
-    )
-    repriced = F.col("target_price").isNotNull() & (F.col("active_time_left") >= 0)
-    return price_frame(join_features(terms, newer, "right"), model).select(
+def _priced_per_run(
+    products: DataFrame, orders: DataFrame, promotions: DataFrame, model: PriceModel | None
+) -> DataFrame:
+    """Each run's latest order per product, with the price it would set or null. One pass serves all runs."""
+    orders = timed_orders(orders).select("run", "product_id", *RECENCY, *ORDER_STATE)
+    latest = greatest_per_key(orders, ["product_id", "run"], RECENCY)
+    return price_frame(join_features(with_limits(products, promotions), latest, "right"), model).select(
+        "run",
         "product_id",
-        recency.alias("latest"),
-        (F.zeroifnull("times_repriced") + F.when(repriced, 1).otherwise(0)).alias("times_repriced"),
-        F.when(repriced, F.col("order_id")).otherwise(F.col("priced_order_id")).alias("priced_order_id"),
-        F.when(repriced, F.col("target_price")).otherwise(F.col("price")).alias("price"),
+        F.struct(*RECENCY).alias("order"),
+        F.when(F.col("active_time_left") >= 0, F.col("target_price")).alias("target_price"),
+    )
+
+
+def _changed_products(offers: DataFrame, state: DataFrame) -> DataFrame:
+    """The new state of the products for which a run brings a later order than the stored one."""
+    repriced = F.col("target_price").isNotNull()
+    return (
+        offers.join(state, "product_id", "left")
+        .where(F.col("latest").isNull() | (F.col("order") > F.col("latest")))
+        .select(
+            "product_id",
+            F.col("order").alias("latest"),
+            (F.zeroifnull("times_repriced") + repriced.cast("long")).alias("times_repriced"),
+            F.when(repriced, F.col("order.order_id")).otherwise(F.col("priced_order_id")).alias("priced_order_id"),
+            F.coalesce("target_price", "price").alias("price"),
+        )
     )

@@ -7,8 +7,9 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from priceloom.learning.evaluation import model_errors, squared_error
 from priceloom.learning.linear import fit_linear
-from priceloom.learning.scoring import PREDICTION, model_struct, predict_by_row, squared_error
+from priceloom.learning.scoring import PREDICTION, packed_model, predict_by_row
 from priceloom.learning.training import TrainingSettings, fit_networks
 from priceloom.operators.examples import complete_examples
 from priceloom.operators.statistics import scaler_aggregates
@@ -73,14 +74,15 @@ def tune_regressor(
     scaler = fitting.agg(F.count("*").alias("train_rows"), *scaler_aggregates()).where(F.col("train_rows") > 0)
     models = collected(fit_networks(per_setting(fitting), collected(per_setting(scaler)), keys, settings, len(grid)))
 
-    validating = per_setting(examples.where(held_out)).join(F.broadcast(models.select(*keys, model_struct())), keys)
-    error = F.avg(squared_error(F.col("model.label_scale"))).alias("validation_mse")
-    errors = predict_by_row(validating).groupBy(keys).agg(F.count("*").alias("validation_rows"), error)
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("validation_mse"), *keys))
+    errors = model_errors(per_setting(examples.where(held_out)), F.broadcast(models), on=keys, by=keys)
     compared = collected(
-        models.join(errors, keys, "left")
-        .fillna({"validation_rows": 0})
-        .select(*keys, "validation_rows", "validation_mse", (rank == 1).alias("is_best"), *MODEL_COLUMNS)
+        models.join(errors, keys, "left").select(
+            *keys,
+            F.zeroifnull("rows").alias("validation_rows"),
+            F.col("mse").alias("validation_mse"),
+            (F.row_number().over(Window.orderBy(F.asc_nulls_last("mse"), *keys)) == 1).alias("is_best"),
+            *MODEL_COLUMNS,
+        )
     )
     warehouse.output_table("tuned_model").replace(compared.where("is_best").drop("is_best"))
     return compared
@@ -107,7 +109,7 @@ def cross_validate_regressor(
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold_no"))
     fitting = examples.withColumn("fold_no", F.explode(other_folds))
     recipes = collected(fitting.groupBy("fold_no").agg(F.count("*").alias("train_rows"), *scaler_aggregates()))
-    models = collected(fit_networks(fitting, recipes, ["fold_no"], settings, folds).select("fold_no", model_struct()))
+    models = collected(fit_networks(fitting, recipes, ["fold_no"], settings, folds).select("fold_no", packed_model()))
     scored = predict_by_row(examples.join(F.broadcast(models), "fold_no", "left"))
     predictions = materialize(scored.select("row_id", "fold_no", LABEL, PREDICTION))
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.defaults import BATCH_SIZE, DEFAULT_MODEL_KEY, PROBE_FEATURES
-from priceloom.learning.scoring import model_struct, predict, predict_by_row, squared_error
+from priceloom.learning.evaluation import model_errors, squared_error
+from priceloom.learning.scoring import packed_model, predict, predict_by_row
 from priceloom.learning.versions import product_key, with_own_or_default
 from priceloom.operators.examples import check_batch_size, complete_examples, in_batches, with_default_key
 from priceloom.operators.joins import lookup_join
@@ -22,7 +23,7 @@ def register_model_versions(spark: SparkSession, data_dir: str, output_dir: str
     store.register(warehouse.read_input("saved_models"))
     stored = store.registered.read()
     probe = [F.lit(value).alias(name) for name, value in zip(FEATURES, PROBE_FEATURES, strict=True)]
-    probed = predict_by_row(stored.select("model_key", "model_version", model_struct(), *probe), name="probe_price")
+    probed = predict_by_row(stored.select("model_key", "model_version", packed_model(), *probe), name="probe_price")
     order = SlicedOrder.measure(stored, ["model_key"], ["model_version"])
     linked = order.with_next(order.with_previous(probed, "model_version", "previous_version"), "model_version", "next")
     return linked.select(
@@ -49,21 +50,12 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str, output_dir: str |
     warehouse = Warehouse(spark, data_dir, output_dir)
     models = ModelStore(warehouse).versions()
     examples = with_default_key(complete_examples(warehouse.read("training_rows"), "test"))
-    scored = predict_by_row(examples.join(models.select("model_key", "model_version", model_struct()), "model_key"))
-    # Grouping by a struct does not rely on the join's partitioning, so a hot key can be split there.
-    errors = (
-        scored.groupBy(F.struct("model_key", "model_version").alias("version"))
-        .agg(F.count("*").alias("test_rows"), F.avg(squared_error()).alias("mean_square"))
-        .select("version.*", "test_rows", "mean_square")
-    )
+    identity = ["model_key", "model_version"]
+    evaluated = models.join(model_errors(examples, models, on=["model_key"], by=identity), identity, "left")
     newest = models.groupBy("model_key").agg(F.max("model_version").alias("newest"))
-    return lookup_join(models.join(errors, ["model_key", "model_version"], "left"), newest, "model_key").select(
-        "model_key",
-        "model_version",
-        (F.col("model_version") == F.col("newest")).alias("is_current"),
-        F.zeroifnull("test_rows").alias("test_rows"),
-        (F.col("mean_square") / F.pow("label_scale", 2)).alias("mse"),
-        F.sqrt("mean_square").alias("rmse"),
+    is_current = (F.col("model_version") == F.col("newest")).alias("is_current")
+    return lookup_join(evaluated, newest, "model_key").select(
+        *identity, is_current, F.zeroifnull("rows").alias("test_rows"), "mse", "rmse"
     )
 
 

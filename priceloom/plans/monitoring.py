@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from priceloom.defaults import DEFAULT_MODEL_KEY, MAX_RATING
 from priceloom.functions.numbers import readable_number
+from priceloom.functions.times import month_of
 from priceloom.operators.features import join_features
 from priceloom.operators.orders import has_time_left, timed_orders
 from priceloom.operators.sketches import daily_distinct_counts, frequent_values, quantiles
@@ -69,7 +70,7 @@ def feature_drift(
     live = timed_orders(warehouse.read("product_orders")).where(has_time_left())
     frame = (
         join_features(warehouse.read("products"), live)
-        .select("order_id", F.trunc(F.to_date("order_time"), "month").alias("month_start"), *FEATURES)
+        .select("order_id", month_of("order_time").alias("month_start"), *FEATURES)
         .dropDuplicates(["order_id"])
     )
     return (

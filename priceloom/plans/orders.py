@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from priceloom.defaults import SELECTION_LIMIT
 from priceloom.functions.numbers import scaled_rating
-from priceloom.operators.orders import latest_orders_with_ties, most_ordered, most_recent
+from priceloom.operators.orders import latest_orders_with_ties, most_ordered, recently_traded
 from priceloom.sources.warehouse import Warehouse
 
 
@@ -24,8 +24,8 @@ def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recently_traded_products(spark: SparkSession, data_dir: str, *, limit: int = SELECTION_LIMIT) -> DataFrame:
     """The newest latest orders whose offer has time left. Tied orders and copies take a place each."""
-    latest = latest_orders_with_ties(Warehouse(spark, data_dir).read("product_orders"))
-    return most_recent(latest, limit).select("place", "product_id", "order_id", "order_time")
+    chosen = recently_traded(Warehouse(spark, data_dir).read("product_orders"), limit, latest_orders_with_ties)
+    return chosen.select("place", "product_id", "order_id", "order_time")
 
 
 def most_ordered_products(

@@ -109,7 +109,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str, output_dir: str |
     versions = last_two_models(ModelStore(warehouse).versions())
     compared = with_own_or_default(frame, versions, product_key()).where(F.col("previous").isNotNull())
     for age in ("previous", "newest"):
-        compared = predict_by_row(compared.withColumn("model", F.col(f"{age}.model"))).withColumns(
+        compared = predict_by_row(compared, f"{age}.model").withColumns(
             {f"{age}_version": F.col(f"{age}.model_version"), f"{age}_price": within_global_limits(F.col(PREDICTION))}
         )
     return compared.select(

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.defaults import DEFAULT_MODEL_KEY, PROBE_FEATURES, SELECTION_LIMIT
+from priceloom.learning.evaluation import model_errors, standardized_mse
 from priceloom.learning.model import PriceModel
 from priceloom.learning.refinement import Refinement, refine
-from priceloom.learning.scoring import PREDICTION, model_struct, predict, predict_by_row, squared_error
+from priceloom.learning.scoring import PREDICTION, predict
 from priceloom.learning.training import TrainingSettings, fit_model, fit_networks
 from priceloom.operators.csv_lines import LINE_KEY
 from priceloom.operators.examples import complete_examples, with_default_key
@@ -33,6 +34,8 @@ REFINEMENT = TrainingSettings(steps=20)
 # Trial models are saved under their own key, so that they never become the default.
 TRIAL_MODEL_KEY = "1"
 
+_FEWEST_STEPS = 50
+
 
 @dataclass(frozen=True)
 class TrainingReport:
@@ -195,29 +198,29 @@ def _train_from_files(warehouse: Warehouse, csv_path: str | None, settings: Trai
     if empty := [f"_{name}.csv" for name in splits if name not in counts]:
         raise ValueError(f"no usable line in the files ending {' or '.join(empty)}")
     model = fit_model(splits["train"], splits["all"], settings)
-    test_mse = predict(splits["test"], model).agg(F.avg(squared_error(model.label_scale))).first()[0]
+    test_mse = standardized_mse(splits["test"], model)
     log.info("Trained on %d examples; standardized test error %.6f", counts["train"], test_mse)
     log.info("Spot check: features %s are priced at %.2f", PROBE_FEATURES, model.price(PROBE_FEATURES))
     return TrainingReport(model, counts["train"], counts["test"], test_mse)
 
 
 def _recipes_per_key(examples: DataFrame, settings: TrainingSettings) -> DataFrame:
-    """Statistics over every split, and a step count that spares the many keys with few examples."""
+    """Statistics over every split, and about one step per example, which spares the many small keys."""
     return (
         examples.groupBy("model_key")
         .agg(F.count_if(F.col("split_name") == "train").alias("train_rows"), *scaler_aggregates())
         .where(F.col("train_rows") > 0)
-        .withColumn("steps", F.least(F.lit(settings.steps), 50 + 2 * F.col("train_rows")))
+        .withColumn("steps", F.least(F.lit(settings.steps), _FEWEST_STEPS + F.col("train_rows")))
     )
 
 
 def _with_errors(models: DataFrame, examples: DataFrame) -> DataFrame:
     """Each model beside its row counts and standardized errors on its key's train and test examples."""
-    scored = predict_by_row(examples.join(models.select("model_key", model_struct()), "model_key"))
-    in_split = {split: F.col("split_name") == split for split in ("train", "test")}
-    error = squared_error(F.col("model.label_scale"))
-    errors = scored.groupBy("model_key").agg(
-        *(F.count_if(inside).alias(f"{split}_rows") for split, inside in in_split.items()),
-        *(F.avg(F.when(inside, error)).alias(f"{split}_mse") for split, inside in in_split.items()),
-    )
-    return errors.join(models.select("model_key", *MODEL_COLUMNS), "model_key")
+    errors = model_errors(examples, models, on=["model_key"], by=["model_key", "split_name"])
+    per_split = [
+        F.max(F.when(F.col("split_name") == split, F.col(measure))).alias(f"{split}_{measure}")
+        for measure in ("rows", "mse")
+        for split in ("train", "test")
+    ]
+    summary = errors.groupBy("model_key").agg(*per_split).fillna({"test_rows": 0})
+    return summary.join(models.select("model_key", *MODEL_COLUMNS), "model_key")

@@ -21,7 +21,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path
+        self.path = path
         self.length = Location(spark, f"{path}/entries").entry_count()
         self.last: dict[str, Any] = self.entry(self.length) if self.length else {}
 
@@ -30,12 +30,12 @@ class Journal:
         return json.loads(self._file(number).read_text())
 
     def record(self, entry: dict[str, Any]) -> None:
-        draft = Location(self._spark, f"{self._path}/draft-{uuid4().hex}.json")
+        draft = Location(self._spark, f"{self.path}/draft-{uuid4().hex}.json")
         draft.write_text(json.dumps(entry))
         if not draft.rename_if_free(self._file(self.length + 1)):
-            raise ConcurrentWrite(f"{self._path} was changed by another run")
+            raise ConcurrentWrite(f"{self.path} was changed by another run")
         self.length += 1
         self.last = entry
 
     def _file(self, number: int) -> Location:
-        return Location(self._spark, f"{self._path}/entries/{number:010d}.json")
+        return Location(self._spark, f"{self.path}/entries/{number:010d}.json")

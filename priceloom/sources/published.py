@@ -57,8 +57,8 @@ class PublishedTable:
         return self._read(self.folders[-1:])
 
     def read_before_last_write(self) -> DataFrame:
-        """The rows that the last change kept."""
-        return self._read(self.folders[:-1]) if len(self.folders) > 1 else self.read().where(F.lit(False))
+        """The rows that the last change was appended to."""
+        return self._read(self.folders[:-1])
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         self._publish(rows, [], notes)

@@ -6,6 +6,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.schemas import TABLES, check_schema
+from priceloom.session import core_count
 from priceloom.sources.csv_files import read_lines
 from priceloom.sources.published import PublishedTable
 from priceloom.sources.scratch import new_folder
@@ -63,7 +64,10 @@ class Warehouse:
 
     def read_lines(self, table: str, csv_path: str | None = None) -> DataFrame:
         """Numbered CSV lines: from the files at `csv_path`, or else from the table they were landed in."""
-        return read_lines(self.spark, csv_path) if csv_path else self.read(table)
+        lines = read_lines(self.spark, csv_path) if csv_path else self.read(table)
+        # Parsing costs far more than reading, so a table too small to occupy every core is spread first.
+        cores = core_count(self.spark)
+        return lines if lines.rdd.getNumPartitions() >= cores else lines.repartition(cores, "file_name", "line_no")
 
     def _published(self, table: str) -> PublishedTable | None:
         if self._given_output_dir and (published := self.output_table(table)).exists:

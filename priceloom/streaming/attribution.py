@@ -1,20 +1,13 @@
 """Attributing sales to promotions while both keep arriving."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from priceloom.operators.joins import of_products
 from priceloom.operators.orders import RECENCY, timed_orders
-from priceloom.operators.promotions import LIMITS, PERIOD, orders_in_promotions
-from priceloom.sources.published import PublishedTable
+from priceloom.operators.promotions import orders_in_promotions
 from priceloom.sources.warehouse import Warehouse
-from priceloom.streaming.runner import CATCH_UP, Pace, has_applied, read_stream, run_batches, skip
-
-
-class _Arrivals(PublishedTable):
-    """The orders and promotions seen so far, in separate folders of one table."""
-
-    partition_columns = ("kind",)
+from priceloom.streaming.runner import CATCH_UP, Pace, read_stream, run_into
+from priceloom.streaming.stored_state import ArrivalLog
 
 
 def stream_orders_in_promotions(
@@ -22,37 +15,23 @@ def stream_orders_in_promotions(
 ) -> DataFrame:
     """Append to ``promoted_sales`` each pair of an order and a promotion running when it was placed.
 
-    Either side may come first, however late the other is. Both are therefore kept in a table, and each
-    batch adds the pairs that it completes. A stream-stream join would hold the same rows in state, and
+    Either side may come first, however late the other is. Both are therefore logged, and each batch adds
+    the pairs that it completes. A stream-stream join would hold the same rows in state for ever, and
     compare all of a best seller's orders with all its promotions in one task.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     sales = warehouse.output_table("promoted_sales")
-    arrivals = _Arrivals(spark, f"{sales.path}/arrivals")
+    order_log, promotion_log = ArrivalLog(sales, "order_id"), ArrivalLog(sales, "promotion_id")
     orders = timed_orders(read_stream(warehouse, "product_orders", pace)).select("product_id", *RECENCY)
-    orders = orders.dropDuplicates(["order_id"]).withColumn("kind", F.lit("order"))
-    promotions = read_stream(warehouse, "promotions", pace).withColumn("kind", F.lit("promotion"))
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        if has_applied(arrivals, batch_id):
-            skip(batch)
-        else:
-            arrivals.append(batch, batch_id=batch_id)
-        new = arrivals.read_last_write()
-        pairs = orders_in_promotions(_orders(arrivals.read()), _promotions(new))
-        if arrivals.version > 1:
-            ordered = _orders(new).select("product_id").distinct()
-            earlier = of_products(_promotions(arrivals.read_before_last_write()), ordered)
-            pairs = pairs.unionByName(orders_in_promotions(_orders(new), earlier))
-        sales.append(pairs, batch_id=batch_id)
-
-    run_batches(sales, orders.unionByName(promotions, allowMissingColumns=True), pace, match)
-    return sales.read()
-
-
-def _orders(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where(F.col("kind") == "order").select("product_id", *RECENCY)
-
-
-def _promotions(arrivals: DataFrame) -> DataFrame:
-    return arrivals.where(F.col("kind") == "promotion").select("product_id", *PERIOD, *LIMITS)
+    promotions = read_stream(warehouse, "promotions", pace)
+
+    def completed_pairs(batch: DataFrame, batch_id: int) -> DataFrame:
+        new_orders = order_log.admit(batch.dropna(subset="order_id").select(orders.columns), batch_id)
+        new_promotions = promotion_log.admit(batch.dropna(subset="promotion_id").select(promotions.columns), batch_id)
+        pairs = orders_in_promotions(order_log.read(), new_promotions)
+        if promotion_log.version == 1:
+            return pairs
+        earlier = of_products(promotion_log.read_before_last_write(), new_orders.select("product_id").distinct())
+        return pairs.unionByName(orders_in_promotions(new_orders, earlier))
+
+    return run_into(sales, orders.unionByName(promotions, allowMissingColumns=True), pace, completed_pairs)

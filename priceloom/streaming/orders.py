@@ -17,10 +17,9 @@ from priceloom.operators.orders import (
     timed_orders,
 )
 from priceloom.sources.published import KeyedTable, ScreenedTable, screened
-from priceloom.sources.scratch import materialize
 from priceloom.sources.warehouse import Warehouse
 from priceloom.streaming.runner import CATCH_UP, Pace, read_stream, run_into
-from priceloom.streaming.totals import added_to
+from priceloom.streaming.stored_state import ArrivalLog, added_to, unseen
 
 
 def stream_ingest_orders(
@@ -39,10 +38,13 @@ def stream_ingest_orders(
     )
     texts = {f"{name}_text": F.col(name) for name in ("product_score", "vendor_score")}
     ratings = {name: readable_number(F.col(name)) for name in ("product_score", "vendor_score")}
-    orders = read_stream(warehouse, "product_orders", pace).dropDuplicates(["order_id"])
-    typed = orders.withColumns({"status": status, **texts, **ratings})
     table = ScreenedTable(spark, warehouse.output_path("ingested_orders"))
-    ingested = run_into(table, screened(typed, F.col("status") == "ok", list(texts)), pace)
+
+    def new_orders(batch: DataFrame, _batch_id: int) -> DataFrame:
+        typed = unseen(batch, table, "order_id").withColumns({"status": status, **texts, **ratings})
+        return screened(typed, F.col("status") == "ok", list(texts))
+
+    ingested = run_into(table, read_stream(warehouse, "product_orders", pace), pace, new_orders)
     return ingested.select("order_id", "product_id", "order_time", *ORDER_STATE, "status")
 
 
@@ -73,9 +75,9 @@ def stream_daily_pay_counts(
     warehouse = Warehouse(spark, data_dir, output_dir)
     table = KeyedTable(spark, warehouse.output_path("daily_pay_counts"), ["user_id", "count_date"])
     orders = timed_orders(read_stream(warehouse, "product_orders", pace))
-    unseen = orders.select("order_id", "product_id", "order_time", "logged_at").dropDuplicates(["order_id"])
+    order_log = ArrivalLog(table, "order_id")
 
-    def changed_days(batch: DataFrame) -> DataFrame:
-        return added_to(table, daily_purchases(materialize(batch.drop("order_id"), spark), warehouse.read("products")))
+    def changed_days(batch: DataFrame, batch_id: int) -> DataFrame:
+        return added_to(table, daily_purchases(order_log.admit(batch, batch_id), warehouse.read("products")))
 
-    return run_into(table, unseen, pace, changed_days)
+    return run_into(table, orders.select("order_id", "product_id", "order_time", "logged_at"), pace, changed_days)

@@ -31,7 +31,7 @@ def stream_reprice(
     latest = latest_order_per_product(read_stream(warehouse, "product_orders", pace))
     open_offers = latest.withColumn("effect_time_left", F.when(has_time_left(), F.col("effect_time_left")))
 
-    def reprice(batch: DataFrame) -> DataFrame:
+    def reprice(batch: DataFrame, _batch_id: int) -> DataFrame:
         touched, model = materialize(batch, spark), ModelStore(warehouse).load(model_key)
         priced = price_orders(warehouse.read("products"), touched, warehouse.read("promotions"), model)
         return priced.select("product_id", "order_id", *PRICES)
@@ -50,7 +50,7 @@ def stream_apply_price_updates(
     catalogue = KeyedTable(spark, warehouse.output_path("live_catalogue"), ["product_id"])
     winners = winning_updates(read_stream(warehouse, "price_updates", pace))
 
-    def updated_products(batch: DataFrame) -> DataFrame:
+    def updated_products(batch: DataFrame, _batch_id: int) -> DataFrame:
         # The first batch also stores the products that it leaves alone.
         return (
             warehouse.read("products")

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.prices import within_global_limits
 from priceloom.learning.scoring import PREDICTION
-from priceloom.operators.requests import distinct_requests, items_with_caller_price, predict_items, replies
+from priceloom.operators.requests import items_with_caller_price, predict_items, replies
 from priceloom.sources.model_store import ModelStore
 from priceloom.sources.published import KeyedTable, PublishedTable
-from priceloom.sources.scratch import materialize
 from priceloom.sources.warehouse import Warehouse
 from priceloom.streaming.runner import CATCH_UP, Pace, read_stream, run_into
-from priceloom.streaming.totals import added_to
+from priceloom.streaming.stored_state import ArrivalLog, added_to
 
 
 def stream_score_requests(
@@ -20,11 +19,12 @@ def stream_score_requests(
     """Append one JSON line per request to ``request_replies``, priced by the models current at that time."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     table = PublishedTable(spark, warehouse.output_path("request_replies"), "json", {"ignoreNullFields": "false"})
+    request_log = ArrivalLog(table, "request_id")
 
-    def answer(batch: DataFrame) -> DataFrame:
-        return replies(materialize(batch, spark), ModelStore(warehouse).versions())
+    def answer(batch: DataFrame, batch_id: int) -> DataFrame:
+        return replies(request_log.admit(batch, batch_id), ModelStore(warehouse).versions())
 
-    return run_into(table, distinct_requests(read_stream(warehouse, "price_requests", pace)), pace, answer)
+    return run_into(table, read_stream(warehouse, "price_requests", pace), pace, answer)
 
 
 def stream_model_error(
@@ -33,11 +33,13 @@ def stream_model_error(
     """Keep ``model_errors``: each model's daily bias and error against the prices that callers expected."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     table = KeyedTable(spark, warehouse.output_path("model_errors"), ["model_key", "request_date"])
+    request_log = ArrivalLog(table, "request_id")
 
-    def changed_days(batch: DataFrame) -> DataFrame:
-        scored = predict_items(items_with_caller_price(materialize(batch, spark)), ModelStore(warehouse).versions())
+    def changed_days(batch: DataFrame, batch_id: int) -> DataFrame:
+        items = items_with_caller_price(request_log.admit(batch, batch_id))
         sums = (
-            scored.where(F.col(PREDICTION).isNotNull())
+            predict_items(items, ModelStore(warehouse).versions())
+            .where(F.col(PREDICTION).isNotNull())
             .withColumn("error", within_global_limits(F.col(PREDICTION)) - F.col("caller_price"))
             .groupBy("model_key", F.to_date("requested_at").alias("request_date"))
             .agg(
@@ -51,5 +53,5 @@ def stream_model_error(
             {"mean_error": F.col("error_sum") / items, "rmse": F.sqrt(F.col("square_sum") / items)}
         )
 
-    requests = distinct_requests(read_stream(warehouse, "price_requests", pace))
+    requests = read_stream(warehouse, "price_requests", pace)
     return run_into(table, requests, pace, changed_days).drop("error_sum", "square_sum")

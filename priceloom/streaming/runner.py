@@ -43,13 +43,16 @@ def read_stream(warehouse: Warehouse, table: str, pace: Pace) -> DataFrame:
 
 
 def run_into(
-    table: PublishedTable, stream: DataFrame, pace: Pace, transform: Callable[[DataFrame], DataFrame] | None = None
+    table: PublishedTable,
+    stream: DataFrame,
+    pace: Pace,
+    transform: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataFrame:
     """Upsert each transformed micro-batch into a `KeyedTable`, or append it to any other; return the table."""
     write = table.upsert if isinstance(table, KeyedTable) else table.append
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write(transform(batch) if transform else batch, batch_id=batch_id)
+        write(transform(batch, batch_id) if transform else batch, batch_id=batch_id)
 
     run_batches(table, stream, pace, apply)
     return table.read()
@@ -65,7 +68,8 @@ def run_batches(table: PublishedTable, stream: DataFrame, pace: Pace, apply: Cal
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if has_applied(table, batch_id):
-            skip(batch)
+            # Stateful operators save their state only if the batch is read.
+            batch.write.format("noop").mode("append").save()
         else:
             with temporary_tables():
                 apply(batch, batch_id)
@@ -86,16 +90,11 @@ def has_applied(table: PublishedTable, batch_id: int) -> bool:
     return "batch_id" in table.notes and batch_id <= table.notes["batch_id"]
 
 
-def skip(batch: DataFrame) -> None:
-    """Read a replayed batch without using it. Stateful operators save their state only when read."""
-    batch.write.format("noop").mode("append").save()
-
-
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Settings for a query started in this block, wherever the session has made no choice of its own.
 
-    No row is ever too late, so state has no watermark to expire by and belongs on disk, not on the heap.
+    State has a row per product, which belongs on disk rather than on the heap.
     """
     store = "spark.sql.streaming.stateStore"
     wanted = {

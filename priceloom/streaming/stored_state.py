@@ -1,0 +1,50 @@
+"""Stream state that is kept in tables rather than in the executors' state stores.
+
+A copy may come any time later, so the ids seen so far can never expire. As a table they need no executor
+disk and no recovery, and copies are merged before the shuffle. Totals that follow a join are kept in a
+table too: a stateful query runs without adaptive execution, which would send a best seller to one task.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from priceloom.sources.published import KeyedTable, PublishedTable
+from priceloom.sources.scratch import materialize
+from priceloom.streaming.runner import has_applied
+
+
+def unseen(batch: DataFrame, table: PublishedTable, id_column: str) -> DataFrame:
+    """Each row of the batch once, unless the table already has its id.
+
+    Ids rise with arrival, so the batch's range of ids lets the scan skip nearly all of the table.
+    """
+    distinct = batch.dropDuplicates([id_column])
+    if not table.exists:
+        return distinct
+    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
+    seen = table.read().select(id_column).where(F.col(id_column).between(lowest, highest))
+    return distinct.join(seen, id_column, "left_anti").select(batch.columns)
+
+
+class ArrivalLog(PublishedTable):
+    """Every distinct row that a stream has delivered to a table, stored beside that table."""
+
+    def __init__(self, table: PublishedTable, id_column: str):
+        super().__init__(table.spark, f"{table.path}/arrivals_by_{id_column}")
+        self._id_column = id_column
+
+    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Log and return the rows that this batch is the first to bring. A replay returns the same rows."""
+        if not has_applied(self, batch_id):
+            self.append(unseen(batch, self, self._id_column), batch_id=batch_id)
+        return self.read_last_write()
+
+
+def added_to(table: KeyedTable, increments: DataFrame) -> DataFrame:
+    """The new totals of the keys in `increments`, whose other columns are added to the stored ones."""
+    if not table.exists:
+        return increments
+    increments = materialize(increments)
+    stored = table.read().select(increments.columns).join(increments, table.keys, "left_semi")
+    sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.keys]
+    return stored.unionByName(increments).groupBy(table.keys).agg(*sums)
