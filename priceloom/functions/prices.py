@@ -23,8 +23,8 @@ def within_global_limits(price: Column, min_price: float = MIN_PRICE, max_price:
 def promotion_price(price: Column, lowest: Column, highest: Column) -> Column:
     """The promotion limit that the price breaks, or else the price rounded to a whole number.
 
-    Halves round to even. Limits are never rounded, and rounding may pass one: 19.6 under a cap of
-    19.7 becomes 20. Apply `clamp` to the result where that must not happen.
+    Halves go to the even number. Limits are never rounded, and rounding may pass one: 19.6 under
+    a cap of 19.7 becomes 20. Apply `clamp` to the result where that must not happen.
     """
     return F.when(price > highest, highest).when(price < lowest, lowest).otherwise(F.rint(price))
 

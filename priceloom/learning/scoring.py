@@ -40,22 +40,25 @@ def packed_model() -> Column:
 
 
 def _forward(rows: DataFrame, packed: Sequence[str], features: Sequence[str], name: str) -> DataFrame:
-    """One projection per layer. `packed` has the SQL text of every number of a packed model."""
+    """One projection per layer. `packed` has the SQL text of every number of a packed model.
+
+    Every unit names its value twice, which makes Spark compile it into a method of its own. As a single
+    method the network is too large for the JIT compiler and runs over ten times slower.
+    """
     means, scales, weights = np.split(np.array(packed), [len(EXAMPLE_COLUMNS), 2 * len(EXAMPLE_COLUMNS)])
     *hidden_layers, last_layer = layers(weights)
 
-    units = {f"unit_0_{i}": f"(`{feature}` - {means[i]}) / {scales[i]}" for i, feature in enumerate(features)}
+    inputs = [f"((`{feature}` - {means[i]}) / {scales[i]})" for i, feature in enumerate(features)]
+    # A null or infinite input becomes NaN, which spreads to the output without any null checks.
+    units = {f"unit_0_{i}": f"coalesce({z} + 0D * {z}, double('nan'))" for i, z in enumerate(inputs)}
     scored, scratch = _project(rows, units), list(units)
     for depth, layer in enumerate(hidden_layers, 1):
         sums = [_weighted_sum(list(units), column) for column in layer.T]
-        # This is max(s, 0), except that it passes null and NaN on. Naming s twice also makes Spark compile
-        # each unit into a method of its own; as one method the network is too large for the JIT compiler
-        # and runs over ten times slower.
+        # This is the rectifier max(s, 0).
         units = {f"unit_{depth}_{i}": f"({s} + abs({s})) * 0.5D" for i, s in enumerate(sums)}
         scored, scratch = _project(scored, units), [*scratch, *units]
 
     price = f"({_weighted_sum(list(units), last_layer)} * {scales[-1]} + {means[-1]})"
-    # A missing or infinite feature has made the price null, NaN or infinite; all three become null.
     scored = scored.withColumn(name, F.expr(f"nanvl({price} + 0D * {price}, NULL)"))
     return evaluated_once(scored.drop(*scratch), name)
 

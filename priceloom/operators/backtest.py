@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceloom.operators.joins import broadcast_if_bounded, of_products
+from priceloom.operators.joins import KeyList, broadcast_if_bounded
 from priceloom.operators.orders import ORDER_STATE, RECENCY, has_time_left, timed_orders
 from priceloom.operators.promotions import LIMITS, PRECEDENCE
 from priceloom.operators.ranking import greatest_per_key, top_per_group
@@ -36,10 +36,9 @@ def nightly_selections(orders: DataFrame, limit: int) -> DataFrame:
 
 def with_limits_seen(selections: DataFrame, promotions: DataFrame) -> DataFrame:
     """Add the limits of the latest-starting promotion dated on or before each ``run_date``, expired or not."""
-    dated = of_products(promotions, selections).withColumn("run_date", F.to_date("effect_time")).dropna(subset="run_date")
-    seen = greatest_per_key(dated, ["product_id", "run_date"], PRECEDENCE).select(
-        "product_id", "run_date", F.struct(*LIMITS).alias("limits")
-    )
+    dated = KeyList.counted(selections).narrow(promotions).withColumn("run_date", F.to_date("effect_time"))
+    last_of_day = greatest_per_key(dated.dropna(subset="run_date"), ["product_id", "run_date"], PRECEDENCE)
+    seen = last_of_day.select("product_id", "run_date", F.struct(*LIMITS).alias("limits"))
     is_selection = F.col("limits").isNull()
     # At most two rows per product and day, so the calendar bounds this window too.
     so_far = Window.partitionBy("product_id").orderBy("run_date", is_selection)

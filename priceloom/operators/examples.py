@@ -8,6 +8,9 @@ from priceloom.functions.numbers import all_finite
 from priceloom.operators.slicing import SlicedOrder, number_rows
 from priceloom.schemas import EXAMPLE_COLUMNS
 
+# Labelled files come in lots of three, named for these; the first holds the lines of the other two.
+FILE_SPLITS = ("all", "train", "test")
+
 
 def with_default_key(rows: DataFrame) -> DataFrame:
     """An example without a model key belongs to the default model."""
@@ -22,7 +25,7 @@ def complete_examples(rows: DataFrame, split_name: str | None = None) -> DataFra
 
 def split_of_file(file_name: Column) -> Column:
     """``all``, ``train`` or ``test``, by the ending of a labelled file's name; else null."""
-    return F.coalesce(*(F.when(file_name.endswith(f"_{split}.csv"), split) for split in ("all", "train", "test")))
+    return F.coalesce(*(F.when(file_name.endswith(f"_{split}.csv"), split) for split in FILE_SPLITS))
 
 
 def check_batch_size(batch_size: int | None) -> None:

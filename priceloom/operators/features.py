@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.numbers import scaled_rating
-from priceloom.operators.joins import left_join_many, lookup_join, of_products
+from priceloom.operators.joins import KeyList, left_join_many, lookup_join
 from priceloom.operators.orders import has_time_left, latest_orders_with_ties, order_summaries
 from priceloom.operators.promotions import LIMITS, elapsed_fraction, is_active, is_unexpired
 from priceloom.schemas import FEATURES
@@ -32,7 +32,7 @@ def latest_order_frame(
     products: DataFrame, orders: DataFrame, promotions: DataFrame, product_ids: DataFrame | None = None
 ) -> DataFrame:
     """One row per product, usable latest order row and promotion of any date; a missing side is null."""
-    products, orders, promotions = (of_products(rows, product_ids) for rows in (products, orders, promotions))
+    products, orders, promotions = _restricted(products, orders, promotions, product_ids)
     usable = materialize(with_order_features(latest_orders_with_ties(orders).where(has_time_left())))
     ordered = left_join_many(products.select("product_id"), usable, "product_id")
     limited = left_join_many(with_product_features(products), promotions, "product_id")
@@ -49,7 +49,7 @@ def average_frame(
     A product whose promotions are all still to come has one row without a promotion. Ratings keep
     their scale of five.
     """
-    products, orders, promotions = (of_products(rows, product_ids) for rows in (products, orders, promotions))
+    products, orders, promotions = _restricted(products, orders, promotions, product_ids)
     running = promotions.where(is_active(now)).select(
         "product_id", "promotion_id", *LIMITS, elapsed_fraction(now).alias("elapsed_fraction")
     )
@@ -76,5 +76,14 @@ def average_frame(
     )
 
 
+def _restricted(
+    products: DataFrame, orders: DataFrame, promotions: DataFrame, product_ids: DataFrame | None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    if product_ids is None:
+        return products, orders, promotions
+    listed = KeyList.counted(product_ids)
+    return listed.matching(products), listed.narrow(orders), listed.narrow(promotions)
+
+
 def _unpriced() -> Column:
     return F.lit(0.0).alias("target_price")

@@ -9,24 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.operators.generators import explode_range
-from priceloom.operators.joins import lookup_join
+from priceloom.operators.joins import KeyList, lookup_join
 from priceloom.operators.slicing import SlicedOrder, number_rows
 from priceloom.operators.temporal import POSITION, position
 from priceloom.sources.scratch import materialize
 
 BLOCK_ROWS_SETTING = "spark.priceloom.intervalBlockRows"
-_DEFAULT_BLOCK_ROWS = 32
+_DEFAULT_BLOCK_ROWS = 64
 
 
-def crowded_keys(periods: DataFrame, key: str) -> DataFrame | None:
+def crowded_keys(periods: DataFrame, key: str) -> KeyList | None:
     """The keys with more periods than fit in one block, or None if there are none."""
     crowded = periods.groupBy(key).count().where(F.col("count") > _block_rows(periods)).select(key)
-    return materialize(crowded) if crowded.count() else None
-
-
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows without and the rows with one of the given keys."""
-    return rows.join(keys, keys.columns, "left_anti"), rows.join(keys, keys.columns, "left_semi")
+    count = crowded.count()
+    return KeyList(materialize(crowded), count) if count else None
 
 
 def in_blocks(events: DataFrame, key: str) -> DataFrame:
@@ -47,15 +43,11 @@ def interval_join(
     start, end, _ = period_columns
     points = points.dropna(subset=[key, point_order[0]])
     periods = periods.where(F.col(key).isNotNull() & (F.col(start) <= F.col(end)))
-    crowded = crowded_keys(periods, key)
-    if crowded is None:
-        candidates = lookup_join(points, periods, key)
+    if crowded := crowded_keys(periods, key):
+        by_block = _pair_by_block(crowded.matching(points), point_order, crowded.matching(periods), period_columns, key)
+        candidates = lookup_join(points, crowded.others(periods), key).unionByName(by_block)
     else:
-        few, many = split_by_keys(periods, crowded)
-        _, crowded_points = split_by_keys(points, crowded)
-        candidates = lookup_join(points, few, key).unionByName(
-            _pair_by_block(crowded_points, point_order, many, period_columns, key)
-        )
+        candidates = lookup_join(points, periods, key)
     return candidates.where(F.col(point_order[0]).between(F.col(start), F.col(end)))
 
 

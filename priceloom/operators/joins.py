@@ -1,6 +1,7 @@
 """Equi-joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,38 @@ def broadcast_if_bounded(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
 
 
-def of_products(rows: DataFrame, product_ids: DataFrame | None) -> DataFrame:
-    """The rows of the listed products, or all rows without a list. A repeated id repeats no row."""
-    return rows if product_ids is None else rows.join(product_ids.select("product_id"), "product_id", "left_semi")
+@dataclass(frozen=True)
+class KeyList:
+    """A one-column table of keys, with a bound on its rows that decides whether it may be broadcast.
+
+    A repeated key never repeats a row.
+    """
+
+    keys: DataFrame
+    at_most: int
+
+    @classmethod
+    def counted(cls, rows: DataFrame, key: str = "product_id") -> "KeyList":
+        return cls(rows.select(key), rows.count())
+
+    @property
+    def is_short(self) -> bool:
+        return self.at_most <= MAX_BROADCAST_ROWS
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is listed."""
+        return self._filter(rows, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not listed."""
+        return self._filter(rows, "left_anti")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows of other keys if that takes no shuffle. For input that a later join filters anyway."""
+        return self.matching(rows) if self.is_short else rows
+
+    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
+        if self.is_short:
+            return rows.join(F.broadcast(self.keys), self.keys.columns, how)
+        # If the next step relied on this join's partitioning, its hot keys could not be split.
+        return lookup_join(rows, self.keys.distinct(), self.keys.columns, how).hint("rebalance")

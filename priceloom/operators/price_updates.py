@@ -39,6 +39,22 @@ def apply_prices(products: DataFrame, prices: DataFrame, price_column: str) -> D
     )
 
 
+def apply_newer_updates(products: DataFrame, winners: DataFrame) -> DataFrame:
+    """Give each product its row of `winning_updates`, unless it has a later one; ``updated`` says which.
+
+    Products remember their last update in ``sent_at`` and ``update_id``, which are added if they are missing.
+    """
+    products = products.unionByName(winners.select(*SENDING_ORDER).limit(0), allowMissingColumns=True)
+    offers = winners.select("product_id", "new_price", F.struct(*SENDING_ORDER).alias("offer"))
+    offered = {"current_price": F.col("new_price"), **{name: F.col("offer")[name] for name in SENDING_ORDER}}
+    return (
+        products.join(offers, "product_id", "left")
+        .withColumn("updated", F.col("offer") > F.struct(*SENDING_ORDER))
+        .withColumns({name: F.when(F.col("updated"), value).otherwise(F.col(name)) for name, value in offered.items()})
+        .select(*products.columns, "updated")
+    )
+
+
 def price_periods(updates: DataFrame) -> DataFrame:
     """Each product's gapless periods of constant price; ``valid_to`` is exclusive and null for the last."""
     updates = usable_updates(updates)

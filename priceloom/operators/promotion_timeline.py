@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.times import microsecond
-from priceloom.operators.intervals import crowded_keys, greatest_covering, in_blocks, split_by_keys
+from priceloom.operators.intervals import crowded_keys, greatest_covering, in_blocks
 from priceloom.operators.joins import lookup_join
 from priceloom.operators.promotions import LIMITS, PRECEDENCE
 from priceloom.operators.ranking import greatest_per_key
@@ -25,14 +25,14 @@ def ruling_periods(promotions: DataFrame) -> DataFrame:
     """The longest unbroken periods in which one promotion rules a product, both ends included."""
     promotions = _able_to_rule(promotions)
     crowded = crowded_keys(promotions, _KEY)
-    few, many = (promotions, None) if crowded is None else split_by_keys(promotions, crowded)
+    few = crowded.others(promotions) if crowded else promotions
     turning_points = F.array_union(
         "candidates.effect_time", F.transform("candidates.expire_time", lambda last: last + microsecond())
     )
     rulers = _rulers(_candidate_lists(few).withColumn("at", F.explode(turning_points)), "at")
     periods = constant_periods(rulers, SlicedOrder([_KEY], ["at"]), "ruler")
-    if many is not None:
-        rulers = _crowded_rulers(many).drop("block")
+    if crowded:
+        rulers = _crowded_rulers(crowded.matching(promotions)).drop("block")
         periods = periods.unionByName(constant_periods(rulers, SlicedOrder.measure(rulers, [_KEY], ["at"]), "ruler"))
     return periods.where(F.col("ruler.promotion_id").isNotNull()).select(
         _KEY, F.col("at").alias("valid_from"), (F.col("next_change") - microsecond()).alias("valid_to"), "ruler.*"
@@ -50,12 +50,12 @@ def with_ruling_promotion(events: DataFrame, promotions: DataFrame, time: str, e
 
     promotions = _able_to_rule(promotions)
     crowded = crowded_keys(promotions, _KEY)
-    if crowded is None:
+    if not crowded:
         return from_lists(events, promotions).select(*events.columns, "ruler.*")
-    few, many = split_by_keys(promotions, crowded)
-    settled, open_events = split_by_keys(materialize(from_lists(events, few)), crowded)
-    found = asof_join(open_events.drop("ruler"), _crowded_rulers(many), [_KEY], (time, event_id), ("at", "block"))
-    return settled.unionByName(found).select(*events.columns, "ruler.*")
+    listed = materialize(from_lists(events, crowded.others(promotions)))
+    rulers = _crowded_rulers(crowded.matching(promotions))
+    found = asof_join(crowded.matching(listed).drop("ruler"), rulers, [_KEY], (time, event_id), ("at", "block"))
+    return crowded.others(listed).unionByName(found).select(*events.columns, "ruler.*")
 
 
 def _able_to_rule(promotions: DataFrame) -> DataFrame:

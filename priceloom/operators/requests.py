@@ -9,6 +9,9 @@ from priceloom.learning.scoring import PREDICTION, predict_by_row
 from priceloom.learning.versions import with_current_model
 from priceloom.schemas import FEATURES
 
+# Each column of an item, and the list of the request that it comes from.
+_LISTS = {name: f"features.{name}" for name in FEATURES} | {"caller_price": "caller_prices"}
+
 
 def is_valid_request() -> Column:
     """True if all six lists are present and equally long; never null."""
@@ -26,21 +29,12 @@ def request_items(requests: DataFrame) -> DataFrame:
 
     Entries that are missing or not finite become null. The request's other columns stay.
     """
-    lists = {name: f"features.{name}" for name in FEATURES} | {"caller_price": "caller_prices"}
-    entries = [finite(F.get(source, "position")).alias(name) for name, source in lists.items()]
-    others = [name for name in requests.columns if name not in ("features", "caller_prices")]
-    return (
-        requests.where(is_valid_request())
-        .select("*", F.posexplode(f"features.{FEATURES[0]}").alias("position", "first_entry"))
-        .select(*others, (F.col("position") + 1).alias("item_no"), *entries)
-    )
+    return _raw_items(requests).withColumns({name: finite(F.col(name)) for name in _LISTS})
 
 
 def items_with_caller_price(requests: DataFrame) -> DataFrame:
     """The items that have all six features and a price that the caller expected."""
-    return request_items(requests.where(F.array_size("caller_prices") > 0)).where(
-        all_finite([*FEATURES, "caller_price"])
-    )
+    return _raw_items(requests.where(F.array_size("caller_prices") > 0)).where(all_finite(_LISTS))
 
 
 def predict_items(items: DataFrame, models: DataFrame) -> DataFrame:
@@ -64,3 +58,13 @@ def replies(requests: DataFrame, models: DataFrame) -> DataFrame:
             F.when(valid, F.coalesce("prices", F.array())).alias("prices"),
         )
     )
+
+
+def _raw_items(requests: DataFrame) -> DataFrame:
+    others = [name for name in requests.columns if name not in ("features", "caller_prices")]
+    entries = [F.get(source, "position").alias(name) for name, source in _LISTS.items()]
+    return (
+        requests.where(is_valid_request())
+        .select("*", F.posexplode(_LISTS[FEATURES[0]]).alias("position", "first_entry"))
+        .select(*others, (F.col("position") + 1).alias("item_no"), *entries)
+    )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from priceloom.defaults import SELECTION_LIMIT
 from priceloom.functions.times import moment
 from priceloom.operators.features import average_frame, latest_order_frame
-from priceloom.operators.joins import broadcast_if_bounded
 from priceloom.plans.orders import recently_traded_products
 from priceloom.sources.warehouse import Warehouse
 
@@ -27,7 +26,7 @@ def features_of_recent_products(
 ) -> DataFrame:
     """The pricing frame of just the recently traded products, to inspect what a repricing run is fed."""
     recent = recently_traded_products(spark, data_dir, limit=limit)
-    return features_from_latest_order(spark, data_dir, output_dir, product_ids=broadcast_if_bounded(recent, limit))
+    return features_from_latest_order(spark, data_dir, output_dir, product_ids=recent)
 
 
 def features_from_averages(

@@ -1,4 +1,4 @@
-"""Jobs that judge the network against a baseline, across settings, and on unseen examples."""
+"""Jobs that measure the network against a baseline, across settings, and on unseen examples."""
 
 import logging
 from collections.abc import Sequence

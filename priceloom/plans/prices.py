@@ -16,7 +16,7 @@ def update_current_prices(spark: SparkSession, data_dir: str, output_dir: str |
     """Apply each product's last usable price update to the stored catalogue, and return the catalogue."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     publish_prices(warehouse, winning_updates(warehouse.read("price_updates")), "new_price")
-    return warehouse.output_table("products").read()
+    return warehouse.catalogue().read()
 
 
 def bound_proposed_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

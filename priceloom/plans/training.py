@@ -1,6 +1,7 @@
 """Jobs that train price models and save them in the model store."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from priceloom.learning.refinement import Refinement, refine
 from priceloom.learning.scoring import PREDICTION, predict
 from priceloom.learning.training import TrainingSettings, fit_model, fit_networks
 from priceloom.operators.csv_lines import LINE_KEY
-from priceloom.operators.examples import complete_examples, with_default_key
+from priceloom.operators.examples import FILE_SPLITS, complete_examples, with_default_key
 from priceloom.operators.requests import distinct_requests, items_with_caller_price
 from priceloom.operators.statistics import scaler_aggregates
 from priceloom.plans.repricing import reprice_recent_products
@@ -44,7 +45,7 @@ class TrainingReport:
     model: PriceModel
     train_rows: int
     test_rows: int
-    test_mse: float
+    test_mse: float | None
 
 
 def train_and_register(
@@ -82,7 +83,7 @@ def train_and_spot_check(
 ) -> DataFrame:
     """Train and save a quick trial model, and show its predictions beside the prices that callers expected."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    model = _train_from_files(warehouse, csv_path, settings).model
+    model = _train_from_files(warehouse, csv_path, settings, required=("all", "train")).model
     store = ModelStore(warehouse)
     store.save(model, model_key, store.next_version(model_key))
     items = items_with_caller_price(distinct_requests(warehouse.read("price_requests")))
@@ -190,18 +191,20 @@ def train_per_key(
     return _with_errors(store.registered_as(version), examples)
 
 
-def _train_from_files(warehouse: Warehouse, csv_path: str | None, settings: TrainingSettings) -> TrainingReport:
+def _train_from_files(
+    warehouse: Warehouse, csv_path: str | None, settings: TrainingSettings, required: Sequence[str] = FILE_SPLITS
+) -> TrainingReport:
     """Fit the ``_train.csv`` files, scaled by the ``_all.csv`` files, and test on the ``_test.csv`` files."""
     examples = read_labelled_files(warehouse, csv_path).withColumn("example_id", F.xxhash64(*LINE_KEY))
     counts = dict(examples.groupBy("split_name").count().collect())
-    splits = {name: examples.where(F.col("split_name") == name) for name in ("all", "train", "test")}
-    if empty := [f"_{name}.csv" for name in splits if name not in counts]:
+    splits = {name: examples.where(F.col("split_name") == name) for name in FILE_SPLITS}
+    if empty := [f"_{name}.csv" for name in required if name not in counts]:
         raise ValueError(f"no usable line in the files ending {' or '.join(empty)}")
     model = fit_model(splits["train"], splits["all"], settings)
     test_mse = standardized_mse(splits["test"], model)
-    log.info("Trained on %d examples; standardized test error %.6f", counts["train"], test_mse)
+    log.info("Trained on %d examples; standardized test error %s", counts["train"], test_mse)
     log.info("Spot check: features %s are priced at %.2f", PROBE_FEATURES, model.price(PROBE_FEATURES))
-    return TrainingReport(model, counts["train"], counts["test"], test_mse)
+    return TrainingReport(model, counts["train"], counts.get("test", 0), test_mse)
 
 
 def _recipes_per_key(examples: DataFrame, settings: TrainingSettings) -> DataFrame:

@@ -21,6 +21,11 @@ class Location:
         """The number of files and folders directly inside; 0 if the folder does not exist."""
         return len(self._files.listStatus(self._path)) if self.exists() else 0
 
+    def size(self) -> int:
+        """The bytes in the file or folder, or in everything that a pattern matches."""
+        matches = self._files.globStatus(self._path) or ()
+        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -29,7 +29,11 @@ class PublishedTable:
         self.path = path
         self._format = file_format
         self._options = dict(options or {})
-        self._journal = Journal(spark, f"{path}/journal")
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move on to the newest version. Publishing on top of an older one fails."""
+        self._journal = Journal(self.spark, f"{self.path}/journal")
 
     @property
     def version(self) -> int:

@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from priceloom.schemas import TABLES, check_schema
 from priceloom.session import core_count
 from priceloom.sources.csv_files import read_lines
-from priceloom.sources.published import PublishedTable
+from priceloom.sources.files import Location
+from priceloom.sources.published import KeyedTable, PublishedTable
 from priceloom.sources.scratch import new_folder
 
+_NEGLIGIBLE_BYTES = 128 * 1024
+_BLOCK_BYTES = 32 * 1024 * 1024
+
 
 class Warehouse:
     """A read-only data folder of ``<table>.parquet``, and an output folder laid over it.
@@ -42,6 +46,10 @@ class Warehouse:
     def output_table(self, name: str) -> PublishedTable:
         return PublishedTable(self.spark, self.output_path(name))
 
+    def catalogue(self) -> KeyedTable:
+        """The stored ``products`` table, to which prices are written back."""
+        return KeyedTable(self.spark, self.output_path("products"), ["product_id"])
+
     def read_input(self, table: str) -> DataFrame:
         """A table of the data folder, by its declared schema."""
         return self.spark.read.schema(TABLES[table]).parquet(self.input_path(table))
@@ -64,12 +72,14 @@ class Warehouse:
 
     def read_lines(self, table: str, csv_path: str | None = None) -> DataFrame:
         """Numbered CSV lines: from the files at `csv_path`, or else from the table they were landed in."""
-        lines = read_lines(self.spark, csv_path) if csv_path else self.read(table)
-        # Parsing costs far more than reading, so a table too small to occupy every core is spread first.
-        cores = core_count(self.spark)
-        return lines if lines.rdd.getNumPartitions() >= cores else lines.repartition(cores, "file_name", "line_no")
+        lines = read_lines(self.spark, csv_path) if csv_path else self.read_input(table)
+        # Parsing costs far more than reading, so input too small to give every core a block is spread first.
+        size, cores = Location(self.spark, csv_path or self.input_path(table)).size(), core_count(self.spark)
+        worth_spreading = _NEGLIGIBLE_BYTES < size < cores * _BLOCK_BYTES
+        return lines.repartition(cores, "file_name", "line_no") if worth_spreading else lines
 
     def _published(self, table: str) -> PublishedTable | None:
-        if self._given_output_dir and (published := self.output_table(table)).exists:
-            return published
-        return None
+        if not self._given_output_dir:
+            return None
+        published = self.catalogue() if table == "products" else self.output_table(table)
+        return published if published.exists else None

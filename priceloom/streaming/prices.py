@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from priceloom.defaults import DEFAULT_MODEL_KEY
 from priceloom.operators.orders import has_time_left, latest_order_per_product
-from priceloom.operators.price_updates import winning_updates
+from priceloom.operators.price_updates import apply_newer_updates, winning_updates
 from priceloom.operators.pricing import PRICES, price_orders
 from priceloom.sources.model_store import ModelStore
 from priceloom.sources.published import KeyedTable
@@ -33,7 +33,8 @@ def stream_reprice(
 
     def reprice(batch: DataFrame, _batch_id: int) -> DataFrame:
         touched, model = materialize(batch, spark), ModelStore(warehouse).load(model_key)
-        priced = price_orders(warehouse.read("products"), touched, warehouse.read("promotions"), model)
+        products, promotions = warehouse.read("products"), warehouse.read("promotions")
+        priced = price_orders(products, touched, promotions, model, touched.count())
         return priced.select("product_id", "order_id", *PRICES)
 
     return run_into(KeyedTable(spark, warehouse.output_path("live_prices"), ["product_id"]), open_offers, pace, reprice)
@@ -42,22 +43,18 @@ def stream_reprice(
 def stream_apply_price_updates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``live_catalogue``: the products, each with the price of its last sent update.
+    """Apply price updates to the stored catalogue, noting on each product the update that won.
 
-    A late update never overwrites a newer price, and updates for unknown products insert nothing.
+    A late update never overwrites a newer one, and updates for unknown products insert nothing.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    catalogue = KeyedTable(spark, warehouse.output_path("live_catalogue"), ["product_id"])
-    winners = winning_updates(read_stream(warehouse, "price_updates", pace))
+    catalogue = warehouse.catalogue()
 
     def updated_products(batch: DataFrame, _batch_id: int) -> DataFrame:
+        products = catalogue.read() if catalogue.exists else warehouse.read_checked("products")
+        updated = apply_newer_updates(products, materialize(winning_updates(batch), spark))
         # The first batch also stores the products that it leaves alone.
-        return (
-            warehouse.read("products")
-            .join(materialize(batch, spark), "product_id", "inner" if catalogue.exists else "left")
-            .withColumn("current_price", F.coalesce("new_price", "current_price"))
-            .drop("new_price")
-        )
-
-    products = run_into(catalogue, winners, pace, updated_products)
+        return (updated.where("updated") if catalogue.exists else updated).drop("updated")
+
+    products = run_into(catalogue, read_stream(warehouse, "price_updates", pace), pace, updated_products)
     return products.select("product_id", "current_price", "update_id", "sent_at")

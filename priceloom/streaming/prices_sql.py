@@ -13,7 +13,7 @@ LIVE_PRICES = f"""
     FROM {priced(_TRADED)}
 """
 
-LIVE_CATALOGUE = f"""
+UPDATED_CATALOGUE = f"""
     SELECT product_id, coalesce(new_price, current_price) AS current_price, update_id, sent_at
     FROM products LEFT JOIN {WINNING_UPDATES} USING (product_id)
 """

@@ -67,6 +67,7 @@ def run_batches(table: PublishedTable, stream: DataFrame, pace: Pace, apply: Cal
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        table.refresh()
         if has_applied(table, batch_id):
             # Stateful operators save their state only if the batch is read.
             batch.write.format("noop").mode("append").save()

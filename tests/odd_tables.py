@@ -16,7 +16,7 @@ HOT_PRODUCT = 7
 MICROSECOND = timedelta(microseconds=1)
 
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
-ODD_NUMBER_TEXTS = ["", " ", " 4.5 ", "+3", "-1", "50", "45e-1", "NaN", "Infinity", "4d", "0x4", ".5", "5.", "1e999", "４"]
+ODD_NUMBER_TEXTS = ["", " ", " 4.5 ", "+3", "-1", "50", "45e-1", "NaN", "inf", "4d", "0x4", ".5", "5.", "1e999", "４"]
 ODD_TIME_TEXTS = [
     None,
     "",
@@ -138,12 +138,12 @@ def _models(dice: _Dice) -> list[dict]:
 def _request(dice: _Dice, request_id: int) -> dict:
     items = [dice.example() for _ in range(dice.choice([0, 1, 1, 2, 5, 12]))]
     *lists, prices = ([dice.mostly(item[i], [*NOT_FINITE, 9000.0], 0.04) for item in items] for i in range(7))
-    features = {name: dice.mostly(values, [None, values[1:]], 0.03) for name, values in zip(FEATURES, lists, strict=True)}
+    lists = [dice.mostly(values, [None, values[1:]], 0.03) for values in lists]
     return {
         "request_id": request_id,
         "model_key": dice.mostly(dice.choice(["0000", "0000", "7", "8"]), ODD_KEYS, 0.3),
         "requested_at": dice.time(),
-        "features": dice.mostly(features, [None], 0.05),
+        "features": dice.mostly(dict(zip(FEATURES, lists, strict=True)), [None], 0.05),
         "caller_prices": dice.mostly(prices, [None, [], prices[:1], [*prices, 1.0]], 0.4),
     }
 
@@ -177,7 +177,7 @@ def _numbered(files: dict[str, list[str]]) -> list[dict]:
 def _training_lines(dice: _Dice) -> list[dict]:
     names = ["a_all.csv", "a_train.csv", "a_test.csv", "headless_all.csv", "b_TRAIN.csv", "c_train.csv.bak", "xall.csv"]
     lines = {name: [_csv_line(dice, [f"{value:.3f}" for value in dice.example()]) for _ in range(60)] for name in names}
-    return _numbered({**lines, "header only_test.csv": ["﻿a,b,c"]})
+    return _numbered({**lines, "header only_test.csv": ["\ufeffa,b,c"]})
 
 
 def _trade_lines(dice: _Dice) -> list[dict]:

@@ -13,7 +13,6 @@ from priceloom.plans import sales, trades, training_data
 from priceloom.sources.csv_files import read_lines
 from priceloom.sources.published import PublishedTable, ScreenedTable
 from priceloom.sources.warehouse import Warehouse
-from tests.comparison import assert_same_table
 from tests.tables import read_rows
 
 
@@ -75,7 +74,8 @@ def test_decoding_with_the_callers_schema_defaults_and_label(spark, empty_shop,
 def test_preparing_uses_and_keeps_the_full_sets_statistics(spark, empty_shop, files, out):
     full = "h\n" + "".join(f"{n},0.1,{n},{n},{n},{10 * n},{n}\n" for n in (1, 2, 3))
     folder = files({"x_all.csv": full, "x_train.csv": "h\n4,9,4,4,4,0,2\n"})
-    (row,) = training_data.prepare_training_data(spark, empty_shop, out, csv_path=folder, label="product_cost").collect()
+    prepared = training_data.prepare_training_data(spark, empty_shop, out, csv_path=folder, label="product_cost")
+    (row,) = prepared.collect()
     assert (row.initial_price, row.inventory_rate, row.target_price, row.label) == (2.0, None, 0.0, -2.0)
     kept = PublishedTable(spark, f"{out}/training_statistics").read().where("column_name = 'product_cost'")
     assert kept.select("mean_value", "deviation").collect() == [(20.0, 10.0)]

@@ -118,7 +118,8 @@ def test_the_search_for_recent_products_goes_back_as_far_as_it_must(spark, shop,
 
 def test_stopping_the_search_early_changes_nothing(spark, medium_shop):
     orders = Warehouse(spark, medium_shop).read("product_orders")
-    assert_same_table(recently_traded(orders, 20).toArrow(), most_recent(latest_order_per_product(orders), 20).toArrow())
+    from_all_orders = most_recent(latest_order_per_product(orders), 20)
+    assert_same_table(recently_traded(orders, 20).toArrow(), from_all_orders.toArrow())
 
 
 def test_backtest_with_fewer_places_than_products(spark, odd_shop):

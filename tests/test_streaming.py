@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from priceloom.plans.repricing import reprice_recent_products
 from priceloom.sources.published import PublishedTable, ScreenedTable
 from priceloom.streaming import (
     attribution,
@@ -19,7 +20,7 @@ from priceloom.streaming import (
 from priceloom.streaming.runner import Pace
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import odd_tables
-from tests.tables import DAY, NOW, list_price_model, order, product, saved, write_table
+from tests.tables import DAY, NOW, list_price_model, order, price_update, product, saved, write_table
 
 # Each job with the tables that it streams, the table that it keeps, and its final result.
 STREAMS = {
@@ -28,7 +29,7 @@ STREAMS = {
     orders.stream_feature_averages: (["product_orders"], "order_averages", orders_sql.ORDER_AVERAGES),
     orders.stream_daily_pay_counts: (["product_orders"], "daily_pay_counts", orders_sql.DAILY_PAY_COUNTS),
     prices.stream_reprice: (["product_orders"], "live_prices", prices_sql.LIVE_PRICES),
-    prices.stream_apply_price_updates: (["price_updates"], "live_catalogue", prices_sql.LIVE_CATALOGUE),
+    prices.stream_apply_price_updates: (["price_updates"], "products", prices_sql.UPDATED_CATALOGUE),
     requests.stream_score_requests: (["price_requests"], "request_replies", requests_sql.REQUEST_REPLIES),
     requests.stream_model_error: (["price_requests"], "model_errors", requests_sql.MODEL_ERRORS),
     attribution.stream_orders_in_promotions: (
@@ -101,6 +102,22 @@ def test_a_closed_offer_withdraws_the_price_and_a_late_order_does_not_restore_it
     assert seen == [(1, 20.0), (2, None), (2, None)]
 
 
+def test_streamed_updates_and_repricing_runs_share_one_catalogue(spark, tmp_path, out):
+    tables = {
+        "products": [product(1), product(2), product(3)],
+        "product_orders": [order(1, 1)],
+        "saved_models": [saved(list_price_model())],
+    }
+    data_dir = write_standing(tmp_path / "data", {**tables, "promotions": [], "price_updates": []}, ["price_updates"])
+    reprice_recent_products(spark, data_dir, out)
+    deliver(data_dir, "price_updates", 0, [price_update(1, 1, 5.0), price_update(2, 2, 6.0)])
+    prices.stream_apply_price_updates(spark, data_dir, out)
+    reprice_recent_products(spark, data_dir, out)
+    deliver(data_dir, "price_updates", 1, [price_update(3, 1, 7.0, NOW - DAY)])
+    catalogue = prices.stream_apply_price_updates(spark, data_dir, out).drop("sent_at")
+    assert sorted(catalogue.collect()) == [(1, 20.0, 1), (2, 6.0, 2), (3, 99.0, None)]
+
+
 def test_quarantined_orders_keep_their_rating_texts(spark, shop, out):
     orders.stream_ingest_orders(spark, shop(product_orders=[order(1, 1), order(2, 1, vendor_score="4,5")]), out)
     table = ScreenedTable(spark, f"{out}/ingested_orders")
