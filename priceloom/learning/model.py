@@ -29,6 +29,10 @@ class PriceModel:
     w3: list[float]
     b3: float
 
+    def __post_init__(self):
+        if not (np.isfinite(np.concatenate([self.means, self.scales, self.weights])).all() and self.scales.min() > 0):
+            raise ValueError("a price model needs finite numbers and positive scales")
+
     @classmethod
     def from_row(cls, row: Row | dict) -> "PriceModel":
         return cls(**{name: row[name] for name in MODEL_COLUMNS})

@@ -8,10 +8,9 @@ steps from the model's current weights, and the results are averaged by shard si
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.defaults import BATCH_SIZE
@@ -24,7 +23,7 @@ from priceloom.operators.statistics import scaler_aggregates
 from priceloom.schemas import EXAMPLE_COLUMNS
 from priceloom.session import shuffle_width
 
-# Examples of a mid-sized model are shared between this many shards; a large one has many more.
+# A mid-sized model has this many shards at work in a phase; a large one has many more.
 _PARALLEL_SHARDS = 4
 
 
@@ -44,7 +43,7 @@ class TrainingSettings:
     seed: int = 0
     phases: int = 3
     min_shard_rows: int = 1000
-    max_shard_rows: int = 500_000
+    max_shard_rows: int = 250_000
 
     def __post_init__(self):
         check_batch_size(self.batch_size)
@@ -115,12 +114,14 @@ def _with_schedule(recipes: DataFrame, settings: TrainingSettings) -> DataFrame:
         "l1_strength": F.lit(settings.l1_strength),
         "state": F.lit(None).cast("array<double>"),
     }
-    for_speed = f"least({_PARALLEL_SHARDS}, train_rows DIV {settings.min_shard_rows})"
+    all_turns = _PARALLEL_SHARDS * settings.phases
+    possible = f"(train_rows DIV {settings.min_shard_rows})"
+    for_speed = f"if({possible} >= {all_turns}, {all_turns}, least({_PARALLEL_SHARDS}, {possible}))"
     for_memory = f"(train_rows - 1) DIV {settings.max_shard_rows} + 1"
     return (
         recipes.withColumns({name: value for name, value in defaults.items() if name not in recipes.columns})
         .withColumn("shards", F.expr(f"greatest({for_speed}, {for_memory})"))
-        .withColumn("turns", F.expr(f"if(shards >= {_PARALLEL_SHARDS * settings.phases}, {settings.phases}, 1)"))
+        .withColumn("turns", F.expr(f"if(shards >= {all_turns}, {settings.phases}, 1)"))
     )
 
 
@@ -128,28 +129,26 @@ def _train_shards(
     shards: DataFrame, models: DataFrame, keys: Sequence[str], settings: TrainingSettings, phase: int
 ) -> DataFrame:
     """One row per shard whose turn it is, with the state that it reached from its model's."""
-    width = shuffle_width(shards.sparkSession)
+    width, cell = shuffle_width(shards.sparkSession), ["task_no", *keys, "shard"]
     # Consecutive shards of a model go to consecutive tasks, where hashing would make some queue up.
-    task_no = F.pmod(F.hash(*keys) + F.col("shard"), F.lit(width)).cast("int")
-
-    def grouped(rows: DataFrame) -> GroupedData:
-        return rows.withColumn("task_no", task_no).repartitionById(width, "task_no").groupBy("task_no", *keys, "shard")
-
-    examples = shards.where(f"shard % turns = {phase} % turns").drop("shards", "turns")
+    task_no = F.pmod(F.hash(*keys) + F.expr("shard DIV turns"), F.lit(width)).cast("int").alias("task_no")
+    examples = shards.where(f"shard % turns = {phase} % turns").select("*", task_no).drop("shards", "turns")
     assignments = models.selectExpr(
         "*", f"explode(sequence({phase} % turns, shards - 1, turns)) AS shard", "0L AS shard_rows"
-    )
+    ).select("*", task_no)
     batch_size, seed = settings.batch_size, settings.seed
-
-    def train(rows: pa.Table, assignment: pa.Table) -> pa.Table:
-        return train_shard(rows, assignment.drop_columns("task_no"), batch_size, seed, phase)
-
-    return grouped(examples).cogroup(grouped(assignments)).applyInArrow(train, assignments.schema)
+    return (
+        examples.repartitionById(width, "task_no")
+        .groupBy(cell)
+        .cogroup(assignments.repartitionById(width, "task_no").groupBy(cell))
+        .applyInArrow(lambda rows, task: train_shard(rows, task, batch_size, seed, phase), assignments.schema)
+        .drop("task_no", "shard")
+    )
 
 
 def _average(shards: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per model, with the mean of its shards' states weighted by their sizes."""
-    unchanged = [name for name in shards.columns if name not in (*keys, "state", "shard", "shard_rows")]
+    unchanged = [name for name in shards.columns if name not in (*keys, "state", "shard_rows")]
     weight = F.greatest("shard_rows", F.lit(1)).cast("double")
     state = vector_to_array(Summarizer.mean(array_to_vector("state"), weight))
     return shards.groupBy(*keys).agg(state.alias("state"), *(F.first(name).alias(name) for name in unchanged))

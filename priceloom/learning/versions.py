@@ -6,15 +6,12 @@ from pyspark.sql import functions as F
 from priceloom.defaults import DEFAULT_MODEL_KEY
 from priceloom.functions.times import epoch_second
 from priceloom.learning.scoring import packed_model
-from priceloom.operators.joins import lookup_join
+from priceloom.operators.joins import broadcast_if_bounded, lookup_join
 from priceloom.operators.ranking import greatest_per_key, top_per_group
 from priceloom.operators.slicing import MAX_SLICES, SortedValues
 from priceloom.operators.temporal import asof_join
 
-
-def product_key() -> Column:
-    """The key of a product's own model: its id as decimal text."""
-    return F.col("product_id").cast("string")
+_MODEL_BYTES = 2048
 
 
 def current_models(models: DataFrame) -> DataFrame:
@@ -36,34 +33,20 @@ def last_two_models(models: DataFrame) -> DataFrame:
     )
 
 
-def with_own_or_default(rows: DataFrame, per_key: DataFrame, wanted_key: Column) -> DataFrame:
-    """Add the columns of a table with one row per ``model_key``: the wanted key's, else the default's.
+def for_products(products: DataFrame, per_key: DataFrame) -> DataFrame:
+    """Add to each product the row of `per_key` whose key is its id as decimal text, else the default key's.
 
-    Keys match as exact text. Sets ``model_key`` to the key used and ``own_model`` to whether it was
-    found. The default's row is a scalar subquery, so the many rows that fall back to it join nothing.
+    Also adds the ``model_key`` used and whether it is the product's ``own_model``. The join is on the id,
+    so it shares its shuffle with other joins by product.
     """
-    columns = [name for name in per_key.columns if name != "model_key"]
-    is_default = F.col("model_key") == DEFAULT_MODEL_KEY
-    default = per_key.where(is_default).select(F.struct(*columns)).scalar()
-    own = per_key.where(~is_default).select("model_key", F.struct(*columns).alias("own"))
-    found = F.col("own").isNotNull()
-    return (
-        lookup_join(rows.withColumn("model_key", wanted_key), own, "model_key", "left")
-        .withColumns(
-            {
-                "model_key": F.when(found, F.col("model_key")).otherwise(DEFAULT_MODEL_KEY),
-                "own_model": found,
-                "chosen": F.coalesce("own", default),
-            }
-        )
-        .select("*", "chosen.*")
-        .drop("own", "chosen")
-    )
+    own = _own_rows(per_key).withColumn("product_id", F.col("model_key").try_cast("long"))
+    exactly_named = own.where(F.col("product_id").cast("string") == F.col("model_key"))
+    return _or_default(products.join(exactly_named, "product_id", "left"), per_key)
 
 
-def with_current_model(rows: DataFrame, models: DataFrame, wanted_key: Column) -> DataFrame:
-    """Add ``model_key``, ``model_version`` and ``model`` of the wanted key's current model, else the default's."""
-    return with_own_or_default(rows, current_models(models), wanted_key).drop("own_model")
+def for_requested_keys(rows: DataFrame, per_key: DataFrame) -> DataFrame:
+    """Like `for_products`, for rows that ask for a ``model_key``. Keys match as exact text."""
+    return _or_default(lookup_join(rows, _own_rows(per_key), "model_key", "left"), per_key)
 
 
 def with_model_in_force(
@@ -74,11 +57,33 @@ def with_model_in_force(
     Up to `max_searched` version numbers are searched in place; a longer history takes an as-of join.
     """
     events = events.withColumn("second", epoch_second(F.col(time)))
-    if versions.count() <= max_searched:
+    version_count = versions.count()
+    if version_count <= max_searched:
         numbers = SortedValues(versions, F.col("model_version"))
         ranked = numbers.with_rank(events, F.col("second"), "rank")
         dated = ranked.withColumn("model_version", numbers.at(F.col("rank") - 1)).drop("rank")
     else:
         history = versions.select(F.col("model_version").alias("since"), "model_version")
         dated = asof_join(events, history, [], ("second", event_id), ("since", "since"))
-    return dated.drop("second").join(versions.select("model_version", packed_model()), "model_version", "left")
+    models = broadcast_if_bounded(versions.select("model_version", packed_model()), version_count, _MODEL_BYTES)
+    return dated.drop("second").join(models, "model_version", "left")
+
+
+def _own_rows(per_key: DataFrame) -> DataFrame:
+    return per_key.where(F.col("model_key") != DEFAULT_MODEL_KEY).select("model_key", _values(per_key).alias("own"))
+
+
+def _or_default(joined: DataFrame, per_key: DataFrame) -> DataFrame:
+    """The default's row is a scalar subquery, so the many rows that fall back to it need no second join."""
+    default = per_key.where(F.col("model_key") == DEFAULT_MODEL_KEY).select(_values(per_key)).scalar()
+    found = F.col("own").isNotNull()
+    resolved = {
+        "model_key": F.when(found, F.col("model_key")).otherwise(DEFAULT_MODEL_KEY),
+        "own_model": found,
+        "chosen": F.coalesce("own", default),
+    }
+    return joined.withColumns(resolved).select("*", "chosen.*").drop("own", "chosen")
+
+
+def _values(per_key: DataFrame) -> Column:
+    return F.struct(*(name for name in per_key.columns if name != "model_key"))

@@ -6,7 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+# The size taken for a row of a few ids and numbers, with its entry in a hash table.
+_NARROW_ROW_BYTES = 128
+MAX_BROADCAST_ROWS = MAX_BROADCAST_BYTES // _NARROW_ROW_BYTES
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,9 +32,9 @@ def left_join_many(rows: DataFrame, many: DataFrame, key: str) -> DataFrame:
     return rows.join(many, key).unionByName(unmatched, allowMissingColumns=True)
 
 
-def broadcast_if_bounded(rows: DataFrame, at_most: int) -> DataFrame:
+def broadcast_if_bounded(rows: DataFrame, at_most: int, row_bytes: int = _NARROW_ROW_BYTES) -> DataFrame:
     """Ask for a broadcast if the table's known row bound is small; else leave the join to the planner."""
-    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if at_most * row_bytes <= MAX_BROADCAST_BYTES else rows
 
 
 @dataclass(frozen=True)

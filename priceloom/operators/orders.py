@@ -15,7 +15,8 @@ from priceloom.sources.scratch import materialize
 RECENCY = ("order_time", "order_id")
 
 # What an order records about its product at that moment.
-ORDER_STATE = ("inventory_rate", "product_score", "vendor_score", "effect_time_left")
+RATINGS = ("product_score", "vendor_score")
+ORDER_STATE = ("inventory_rate", *RATINGS, "effect_time_left")
 
 # The search for recently traded products widens by this factor, and past this many days takes everything.
 _LOOK_BACK_GROWTH = 16
@@ -29,12 +30,26 @@ def has_time_left() -> Column:
 
 def has_unreadable_rating() -> Column:
     """True if either rating is present but is not a number."""
-    product, vendor = (
-        text.isNotNull() & readable_number(text).isNull() for text in (F.col("product_score"), F.col("vendor_score"))
-    )
+    product, vendor = (F.col(name).isNotNull() & readable_number(F.col(name)).isNull() for name in RATINGS)
     return product | vendor
 
 
+def checked_orders(orders: DataFrame) -> DataFrame:
+    """Orders with their ratings as numbers, the texts in ``<rating>_text``, and a ``status``.
+
+    The status is the first that applies of ``no_product``, ``no_time``, ``bad_rating`` and ``ok``.
+    """
+    texts = {f"{name}_text": F.col(name) for name in RATINGS}
+    numbers = {name: readable_number(F.col(name)) for name in RATINGS}
+    status = (
+        F.when(F.col("product_id").isNull(), "no_product")
+        .when(F.col("order_time").isNull(), "no_time")
+        .when(has_unreadable_rating(), "bad_rating")
+        .otherwise("ok")
+    )
+    return orders.withColumns({**texts, **numbers, "status": status})
+
+
 def timed_orders(orders: DataFrame) -> DataFrame:
     """The orders that name a product and a time."""
     return orders.where(F.col("product_id").isNotNull() & F.col("order_time").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from priceloom.functions.numbers import all_finite, finite
 from priceloom.functions.prices import within_global_limits
 from priceloom.learning.scoring import PREDICTION, predict_by_row
-from priceloom.learning.versions import with_current_model
+from priceloom.learning.versions import current_models, for_requested_keys
 from priceloom.schemas import FEATURES
 
 # Each column of an item, and the list of the request that it comes from.
@@ -39,7 +39,7 @@ def items_with_caller_price(requests: DataFrame) -> DataFrame:
 
 def predict_items(items: DataFrame, models: DataFrame) -> DataFrame:
     """Add the unlimited output of the current model of each item's key, else of the default key."""
-    return predict_by_row(with_current_model(items, models, F.col("model_key"))).drop("model")
+    return predict_by_row(for_requested_keys(items, current_models(models))).drop("model", "own_model")
 
 
 def replies(requests: DataFrame, models: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def replies(requests: DataFrame, models: DataFrame) -> DataFrame:
     priced = predict_items(request_items(requests), models).groupBy("request_id").agg(prices)
     valid = F.col("valid")
     return (
-        with_current_model(requests.withColumn("valid", is_valid_request()), models, F.col("model_key"))
+        for_requested_keys(requests.withColumn("valid", is_valid_request()), models.groupBy("model_key").count())
         .join(priced, "request_id", "left")
         .select(
             "request_id",

@@ -15,7 +15,6 @@ from priceloom.operators.promotions import with_limits
 from priceloom.operators.ranking import greatest_per_key
 from priceloom.sources.inline import empty_frame
 from priceloom.sources.model_store import ModelStore
-from priceloom.sources.published import KeyedTable
 from priceloom.sources.scratch import materialize, temporary_tables
 from priceloom.sources.warehouse import Warehouse
 
@@ -39,7 +38,7 @@ def reprice_incrementally(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     products, orders, promotions = warehouse.read_shop()
-    state = KeyedTable(spark, warehouse.output_path("repricing_state"), ["product_id"])
+    state = warehouse.output_table("repricing_state")
 
     def stored() -> DataFrame:
         return state.read() if state.exists else empty_frame(spark, _STATE)
@@ -51,8 +50,8 @@ def reprice_incrementally(
         with temporary_tables():
             offers = materialize(_priced_per_run(products, orders, promotions, ModelStore(warehouse).load(model_key)))
             for run, (logged_at, order_id) in runs:
-                changes = _changed_products(offers.where(F.col("run") == run), stored())
-                state.upsert(changes, processed_through=(logged_at.isoformat(), order_id))
+                advanced = _advance(stored(), offers.where(F.col("run") == run))
+                state.replace(advanced, processed_through=(logged_at.isoformat(), order_id))
     return products.join(stored(), "product_id", "left").select(
         "product_id",
         F.zeroifnull("times_repriced").alias("times_repriced"),
@@ -80,17 +79,14 @@ def _priced_per_run(
     )
 
 
-def _changed_products(offers: DataFrame, state: DataFrame) -> DataFrame:
-    """The new state of the products for which a run brings a later order than the stored one."""
-    repriced = F.col("target_price").isNotNull()
-    return (
-        offers.join(state, "product_id", "left")
-        .where(F.col("latest").isNull() | (F.col("order") > F.col("latest")))
-        .select(
-            "product_id",
-            F.col("order").alias("latest"),
-            (F.zeroifnull("times_repriced") + repriced.cast("long")).alias("times_repriced"),
-            F.when(repriced, F.col("order.order_id")).otherwise(F.col("priced_order_id")).alias("priced_order_id"),
-            F.coalesce("target_price", "price").alias("price"),
-        )
+def _advance(state: DataFrame, offers: DataFrame) -> DataFrame:
+    """The state after one run. A product changes only if the run brings a later order than the stored one."""
+    is_later = F.col("latest").isNull() | (F.col("order") > F.col("latest"))
+    repriced = is_later & F.col("target_price").isNotNull()
+    return state.join(offers, "product_id", "full").select(
+        "product_id",
+        F.greatest("latest", "order").alias("latest"),
+        (F.zeroifnull("times_repriced") + F.when(repriced, 1).otherwise(0)).alias("times_repriced"),
+        F.when(repriced, F.col("order.order_id")).otherwise(F.col("priced_order_id")).alias("priced_order_id"),
+        F.when(repriced, F.col("target_price")).otherwise(F.col("price")).alias("price"),
     )

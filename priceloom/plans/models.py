@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from priceloom.defaults import BATCH_SIZE, DEFAULT_MODEL_KEY, PROBE_FEATURES
 from priceloom.learning.evaluation import model_errors, squared_error
 from priceloom.learning.scoring import packed_model, predict, predict_by_row
-from priceloom.learning.versions import product_key, with_own_or_default
+from priceloom.learning.versions import for_products
 from priceloom.operators.examples import check_batch_size, complete_examples, in_batches, with_default_key
 from priceloom.operators.joins import lookup_join
 from priceloom.operators.slicing import SlicedOrder
@@ -40,7 +40,7 @@ def resolve_product_models(spark: SparkSession, data_dir: str, output_dir: str |
         .groupBy("model_key")
         .agg(F.max("model_version").alias("model_version"), F.count("*").alias("version_count"))
     )
-    return with_own_or_default(warehouse.read("products"), keys, product_key()).select(
+    return for_products(warehouse.read("products"), keys).select(
         "product_id", "own_model", "model_key", "model_version", F.zeroifnull("version_count").alias("version_count")
     )
 

@@ -10,7 +10,7 @@ from priceloom.functions.numbers import all_finite
 from priceloom.functions.prices import within_global_limits
 from priceloom.functions.times import moment
 from priceloom.learning.scoring import PREDICTION, predict_by_row
-from priceloom.learning.versions import last_two_models, product_key, with_model_in_force, with_own_or_default
+from priceloom.learning.versions import for_products, last_two_models, with_model_in_force
 from priceloom.operators.backtest import nightly_selections, with_limits_seen
 from priceloom.operators.features import join_features
 from priceloom.operators.joins import broadcast_if_bounded
@@ -107,7 +107,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str, output_dir: str |
     usable = latest_order_per_product(warehouse.read("product_orders")).where(has_time_left())
     frame = join_features(warehouse.read("products"), usable).where(all_finite(FEATURES))
     versions = last_two_models(ModelStore(warehouse).versions())
-    compared = with_own_or_default(frame, versions, product_key()).where(F.col("previous").isNotNull())
+    compared = for_products(frame, versions).where(F.col("previous").isNotNull())
     for age in ("previous", "newest"):
         compared = predict_by_row(compared, f"{age}.model").withColumns(
             {f"{age}_version": F.col(f"{age}.model_version"), f"{age}_price": within_global_limits(F.col(PREDICTION))}

@@ -32,6 +32,9 @@ FULL_TRAINING = TrainingSettings()
 SHORT_TRAINING = TrainingSettings(steps=1500)
 REFINEMENT = TrainingSettings(steps=20)
 
+# With many keys there is parallel work enough, so only the larger keys are cut into shards.
+TRAINING_PER_KEY = TrainingSettings(min_shard_rows=4000)
+
 # Trial models are saved under their own key, so that they never become the default.
 TRIAL_MODEL_KEY = "1"
 
@@ -162,7 +165,7 @@ def train_per_key(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    settings: TrainingSettings = FULL_TRAINING,
+    settings: TrainingSettings = TRAINING_PER_KEY,
     keys_per_wave: int = 5_000_000,
 ) -> DataFrame:
     """Train a separate model for every key on that key's own examples, and make each its key's current one.

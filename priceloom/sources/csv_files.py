@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from priceloom.functions.numbers import whole_number
 from priceloom.functions.times import parse_iso_time
 from priceloom.operators.csv_lines import fields_by_header
+from priceloom.sources.published import PublishedTable
 from priceloom.sources.scratch import materialize
 
 # The form of the exports: a header that readers verify, ISO dates and times, and no quotes for an empty name.
@@ -22,10 +23,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files under a path, as ``file_name``, ``line_no`` (from 1) and ``line_text``.
 
     A large file is read by many tasks, one block each. Only the blocks' line counts are put in
-    order, so numbering never brings a file together in one place.
+    order, so numbering never brings a file together in one place. The path may also be that of a
+    published export, which stands for its current files.
     """
+    paths = PublishedTable(spark, path).folders or [path]
     lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
+        spark.read.text(paths, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_uri"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),

@@ -5,6 +5,7 @@ up the table. Nothing is overwritten or deleted, so a stopped job leaves the pre
 readable and a job may read the table that it is replacing.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from typing import Any
 from uuid import uuid4
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from priceloom.operators.ranking import greatest_per_key
 from priceloom.sources.journal import Journal
 
+log = logging.getLogger(__name__)
+
 
 class PublishedTable:
     """A table that is replaced or appended to. Notes are saved in the same step as the rows."""
@@ -84,6 +87,7 @@ class PublishedTable:
         self._journal.record(
             {"writes": [*kept, write], "schema": rows.schema.jsonValue(), "notes": {**self.notes, **notes}}
         )
+        log.info("Published version %d of %s", self.version, self.path)
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not self.exists:

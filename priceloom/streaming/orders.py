@@ -6,12 +6,12 @@ No order is dropped for being late, and how the stream is cut into batches chang
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.functions.numbers import readable_number
 from priceloom.operators.features import with_order_features
 from priceloom.operators.orders import (
     ORDER_STATE,
+    RATINGS,
+    checked_orders,
     daily_purchases,
-    has_unreadable_rating,
     latest_order_per_product,
     order_summaries,
     timed_orders,
@@ -30,19 +30,11 @@ def stream_ingest_orders(
     Orders without a product or a time, or with an unreadable rating, are quarantined with their rating texts.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    status = (
-        F.when(F.col("product_id").isNull(), "no_product")
-        .when(F.col("order_time").isNull(), "no_time")
-        .when(has_unreadable_rating(), "bad_rating")
-        .otherwise("ok")
-    )
-    texts = {f"{name}_text": F.col(name) for name in ("product_score", "vendor_score")}
-    ratings = {name: readable_number(F.col(name)) for name in ("product_score", "vendor_score")}
     table = ScreenedTable(spark, warehouse.output_path("ingested_orders"))
 
     def new_orders(batch: DataFrame, _batch_id: int) -> DataFrame:
-        typed = unseen(batch, table, "order_id").withColumns({"status": status, **texts, **ratings})
-        return screened(typed, F.col("status") == "ok", list(texts))
+        checked = checked_orders(unseen(batch, table, "order_id"))
+        return screened(checked, F.col("status") == "ok", [f"{name}_text" for name in RATINGS])
 
     ingested = run_into(table, read_stream(warehouse, "product_orders", pace), pace, new_orders)
     return ingested.select("order_id", "product_id", "order_time", *ORDER_STATE, "status")

@@ -136,7 +136,7 @@ def test_a_rerun_replaces_only_its_own_dates_export(spark, empty_shop, files, ou
         trades.expand_daily_purchases(spark, empty_shop, out, csv_path=folder, run_date=day)
 
     def exported(day):
-        (folder,) = PublishedTable(spark, f"{out}/trade_exports/{day}").folders
+        folder = f"{out}/trade_exports/{day}"
         return sum(row.total_pay_values for row in trades.count_exported_trades(spark, "", csv_path=folder).collect())
 
     monday, tuesday = date(2025, 6, 2), date(2025, 6, 3)
@@ -147,7 +147,7 @@ def test_a_rerun_replaces_only_its_own_dates_export(spark, empty_shop, files, ou
 
 def test_exported_counts_expand_to_files_that_read_back_exactly(spark, odd_shop, out):
     purchases = sum(row.pay_count for row in sales.export_daily_pay_counts(spark, odd_shop, out).collect())
-    (count_files,) = PublishedTable(spark, f"{out}/pay_count_export").folders
+    count_files = f"{out}/pay_count_export"
     made = trades.expand_daily_purchases(spark, odd_shop, out, csv_path=count_files, run_date=date(2025, 7, 1))
     (trade_files,) = PublishedTable(spark, f"{out}/trade_exports/2025-07-01").folders
     assert all(file.read_text().startswith(",Trade_Date,Initial_Price,") for file in Path(trade_files).glob("*.csv"))
