@@ -49,7 +49,7 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str, output_dir: str |
     """Every saved version's error on its own key's test examples: ``mse`` standardized, ``rmse`` as a price."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     models = ModelStore(warehouse).versions()
-    examples = with_default_key(complete_examples(warehouse.read("training_rows"), "test"))
+    examples = with_default_key(complete_examples(warehouse.read_spread("training_rows"), "test"))
     identity = ["model_key", "model_version"]
     evaluated = models.join(model_errors(examples, models, on=["model_key"], by=identity), identity, "left")
     newest = models.groupBy("model_key").agg(F.max("model_version").alias("newest"))

@@ -72,11 +72,17 @@ class Warehouse:
 
     def read_lines(self, table: str, csv_path: str | None = None) -> DataFrame:
         """Numbered CSV lines: from the files at `csv_path`, or else from the table they were landed in."""
-        lines = read_lines(self.spark, csv_path) if csv_path else self.read_input(table)
-        # Parsing costs far more than reading, so input too small to give every core a block is spread first.
-        size, cores = Location(self.spark, csv_path or self.input_path(table)).size(), core_count(self.spark)
+        return self._spread(read_lines(self.spark, csv_path), csv_path) if csv_path else self.read_spread(table)
+
+    def read_spread(self, table: str) -> DataFrame:
+        """A table of the data folder, for work that costs far more per row than reading does."""
+        return self._spread(self.read_input(table), self.input_path(table))
+
+    def _spread(self, rows: DataFrame, path: str) -> DataFrame:
+        """Input too small to give every core a block of its own is shuffled to all cores."""
+        size, cores = Location(self.spark, path).size(), core_count(self.spark)
         worth_spreading = _NEGLIGIBLE_BYTES < size < cores * _BLOCK_BYTES
-        return lines.repartition(cores, "file_name", "line_no") if worth_spreading else lines
+        return rows.repartition(cores, *rows.columns[:2]) if worth_spreading else rows
 
     def _published(self, table: str) -> PublishedTable | None:
         if not self._given_output_dir:
