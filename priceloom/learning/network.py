@@ -1,7 +1,8 @@
 """The arithmetic that a training task does on its own examples.
 
 A network is one flat vector of its three layers. A layer has one row per input and a last row of
-biases, so every layer's input ends in a constant 1.
+biases, so every layer's input ends in a constant 1. Networks and their batches may be stacked along
+a leading axis, which advances many of them with one call.
 """
 
 import sys
@@ -24,10 +25,11 @@ INITIAL_ACCUMULATOR = 0.1
 
 def layers(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Views of the three layers."""
+    matrix = (*weights.shape[:-1], -1, HIDDEN)
     return (
-        weights[:_FIRST_END].reshape(-1, HIDDEN),
-        weights[_FIRST_END:_SECOND_END].reshape(-1, HIDDEN),
-        weights[_SECOND_END:],
+        weights[..., :_FIRST_END].reshape(matrix),
+        weights[..., _FIRST_END:_SECOND_END].reshape(matrix),
+        weights[..., _SECOND_END:],
     )
 
 
@@ -47,22 +49,31 @@ def design_matrix(values: np.ndarray, means: np.ndarray, scales: np.ndarray) ->
     return np.insert((values - means) / scales, INPUTS, 1.0, axis=1)
 
 
-def loss_and_gradient(weights: np.ndarray, design: np.ndarray) -> tuple[float, np.ndarray]:
-    """The sum of squared errors over the rows of a `design_matrix`, and its gradient."""
+def loss_and_gradient(weights: np.ndarray, design: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of squared errors over the rows of a `design_matrix`, and its gradient.
+
+    A row of zeros, the constant included, adds nothing to either, so it can fill up a short batch.
+    """
     first, second, last = layers(weights)
-    inputs = design[:, :-1].T
-    lower, upper = np.ones((2, HIDDEN + 1, len(design)), dtype=weights.dtype)
-    np.maximum(first.T @ inputs, 0, out=lower[:-1])
-    np.maximum(second.T @ lower, 0, out=upper[:-1])
-    errors = last @ upper - design[:, -1]
-    upper_slopes = last[:-1, None] * errors * (upper[:-1] > 0)
-    lower_slopes = (second[:-1] @ upper_slopes) * (lower[:-1] > 0)
-    halved = np.concatenate([inputs @ lower_slopes.T, lower @ upper_slopes.T, upper @ errors], axis=None)
-    return errors @ errors, 2 * halved
+    stack, last = weights.shape[:-1], last[..., None]
+    inputs, labels = design[..., :-1].mT, design[..., -1:].mT
+    lower, upper = hidden = np.empty((2, *stack, HIDDEN + 1, design.shape[-2]), dtype=weights.dtype)
+    hidden[..., -1, :] = design[..., INPUTS]
+    lower_units = np.maximum(first.mT @ inputs, 0, out=lower[..., :-1, :])
+    upper_units = np.maximum(second.mT @ lower, 0, out=upper[..., :-1, :])
+    errors = last.mT @ upper - labels
+    upper_slopes = last[..., :-1, :] * errors * (upper_units > 0)
+    lower_slopes = (second[..., :-1, :] @ upper_slopes) * (lower_units > 0)
+    halved = (inputs @ lower_slopes.mT, lower @ upper_slopes.mT, upper @ errors.mT)
+    return (errors @ errors.mT)[..., 0, 0], 2 * np.concatenate([part.reshape(*stack, -1) for part in halved], axis=-1)
 
 
 def proximal_adagrad_step(
-    weights: np.ndarray, accumulators: np.ndarray, gradient: np.ndarray, learning_rate: float, l1_strength: float
+    weights: np.ndarray,
+    accumulators: np.ndarray,
+    gradient: np.ndarray,
+    learning_rate: float | np.ndarray,
+    l1_strength: float | np.ndarray,
 ) -> None:
     """One Adagrad step followed by L1 shrinkage, in place (Duchi, Hazan and Singer, 2011)."""
     accumulators += gradient * gradient

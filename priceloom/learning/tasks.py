@@ -3,6 +3,7 @@
 import math
 import sys
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,28 +22,53 @@ from priceloom.schemas import EXAMPLE_COLUMNS
 # Send this module's code along with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The row number that fills up a short batch.
+NO_ROW = -1
 
-def train_shard(examples: pa.Table, assignment: pa.Table, batch_size: int, seed: int, phase: int) -> pa.Table:
-    """Advance one model on one shard, and return its one-row assignment with the new ``state``.
 
-    It takes the assigned number of steps, or more if that would leave an example unused. Sorting the
-    examples and working in single precision make the result independent of the order in which Spark
-    delivered the rows and added up the statistics.
+def train_stack(
+    examples: pa.Table, assignments: pa.Table, identity: list[str], batch_size: int, seed: int, phase: int
+) -> pa.Table:
+    """Advance each assignment's model on its own shard, and return the assignments with their new ``state``.
+
+    The `identity` columns say which shard an example belongs to. Sorting the examples and working in single
+    precision make the result independent of the order in which Spark delivered the rows and added up the
+    statistics, and of which shards share a stack.
+    """
+    tasks = assignments.to_pylist()
+    numbered = assignments.select(identity).append_column("slot", [np.arange(len(tasks))])
+    examples = examples.join(numbered, identity, join_type="inner", use_threads=False)
+    examples = examples.sort_by([("slot", "ascending"), ("example_id", "ascending")])
+    slots = examples["slot"].to_numpy()
+    means = np.array([[*task["feature_means"], task["label_mean"]] for task in tasks])
+    scales = np.array([[*task["feature_scales"], task["label_scale"]] for task in tasks])
+    design = design_matrix(_values(examples), means[slots], scales[slots])
+
+    shards = np.split(np.arange(len(slots), dtype=np.int32), np.searchsorted(slots, np.arange(1, len(tasks))))
+    schedules = [
+        batches_of(rows, batch_size, task["steps"], np.random.default_rng([seed, phase, task["shard"]]))
+        for task, rows in zip(tasks, shards, strict=True)
+    ]
+    fresh = np.r_[initial_weights(seed), np.full(WEIGHT_COUNT, INITIAL_ACCUMULATOR)]
+    states = np.array([task["state"] or fresh for task in tasks])
+    states = _take_steps(states, design, schedules, _values(assignments, ["learning_rate", "l1_strength"]))
+    for task, state, rows in zip(tasks, states, shards, strict=True):
+        task.update(state=state.tolist(), shard_rows=len(rows))
+    return pa.Table.from_pylist(tasks, assignments.schema)
+
+
+def batches_of(rows: np.ndarray, batch_size: int, steps: int, random: np.random.Generator) -> np.ndarray:
+    """One batch of row numbers per step, from passes over `rows` laid end to end, each shuffled anew.
+
+    There are more than `steps` if a row would otherwise go unused. With fewer rows than `batch_size`, a
+    batch is all of them, filled up with `NO_ROW`. Repeating them would multiply their weight.
     """
-    (task,) = assignment.to_pylist()
-    means = np.array([*task["feature_means"], task["label_mean"]])
-    scales = np.array([*task["feature_scales"], task["label_scale"]])
-    design = design_matrix(_values(examples.sort_by("example_id")), means, scales).astype(np.float32)
-    fresh = task["state"] is None
-    state = np.r_[initial_weights(seed), np.full(WEIGHT_COUNT, INITIAL_ACCUMULATOR)] if fresh else task["state"]
-    state = np.array(state, dtype=np.float32)
-    weights, accumulators = state[:WEIGHT_COUNT], state[WEIGHT_COUNT:]
-
-    random = np.random.default_rng([seed, phase, task["shard"]])
-    for batch in batches_of(design, batch_size, task["steps"], random):
-        _, gradient = loss_and_gradient(weights, batch)
-        proximal_adagrad_step(weights, accumulators, gradient, task["learning_rate"], task["l1_strength"])
-    return pa.Table.from_pylist([{**task, "state": state.tolist(), "shard_rows": len(design)}], assignment.schema)
+    if len(rows) < batch_size:
+        batch = np.pad(rows, (0, batch_size - len(rows)), constant_values=NO_ROW)
+        return np.broadcast_to(batch, (steps if len(rows) else 0, batch_size))
+    length = batch_size * max(steps, math.ceil(len(rows) / batch_size))
+    passes = random.permuted(np.tile(rows, (math.ceil(length / len(rows)), 1)), axis=1)
+    return passes.ravel()[:length].reshape(-1, batch_size)
 
 
 def pack_examples(batches: Iterator[pa.RecordBatch], means: np.ndarray, scales: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -65,14 +91,21 @@ def _values(examples: pa.Table | pa.RecordBatch, columns: Sequence[str] = EXAMPL
     return np.column_stack([examples[name].to_numpy() for name in columns])
 
 
-def batches_of(design: np.ndarray, batch_size: int, steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
-    """Batches from passes over the rows laid end to end, each pass shuffled anew.
-
-    With fewer rows than `batch_size`, a batch is all of them. Repeating them would multiply their weight.
-    """
-    waiting = np.empty(0, dtype=np.intp)
-    for _ in range(max(steps, math.ceil(len(design) / batch_size)) if len(design) else 0):
-        if len(waiting) < batch_size:
-            waiting = np.concatenate([waiting, random.permutation(len(design))])
-        yield design.take(waiting[:batch_size], axis=0)
-        waiting = waiting[batch_size:]
+def _take_steps(states: np.ndarray, design: np.ndarray, schedules: list[np.ndarray], rates: np.ndarray) -> np.ndarray:
+    """The models' states after their own batches. Each row of `rates` is a learning rate and an L1 strength."""
+    # With the longest schedule first, the models that are still learning are always at the front.
+    ranking = np.argsort([-len(schedule) for schedule in schedules])
+    lengths = np.array([len(schedules[model]) for model in ranking])
+    batches, first_batch = np.concatenate([schedules[model] for model in ranking]), lengths.cumsum() - lengths
+    weights, accumulators = (part.astype(np.float32) for part in np.hsplit(states[ranking], 2))
+    settings = np.hsplit(rates[ranking].astype(np.float32), 2)
+    design = np.pad(design.astype(np.float32), [(0, 1), (0, 0)])
+    for start, end in pairwise(np.unique([0, *lengths])):
+        learning = np.count_nonzero(lengths >= end)
+        # A lone model is faster without the stack's axis.
+        active = slice(learning) if learning > 1 else 0
+        stack, squares, rate, l1_strength = (part[active] for part in (weights, accumulators, *settings))
+        for batch in batches[np.add.outer(np.arange(start, end), first_batch[active])]:
+            _, gradient = loss_and_gradient(stack, design.take(batch, axis=0))
+            proximal_adagrad_step(stack, squares, gradient, rate, l1_strength)
+    return np.hstack([weights, accumulators])[np.argsort(ranking)]

@@ -2,9 +2,11 @@
 
 A model's examples are hashed into shards of bounded size. In each phase every shard takes mini-batch
 steps from the model's current weights, and the results are averaged by shard size (McMahan et al.,
-2017). Weights stay in a DataFrame throughout, so a million models train the same way as one.
+2017). Small shards are handed to a task in stacks that step together. Weights stay in a DataFrame
+throughout, so a million models train the same way as one.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,16 +18,19 @@ from pyspark.sql import functions as F
 from priceloom.defaults import BATCH_SIZE
 from priceloom.learning.model import PriceModel
 from priceloom.learning.network import HIDDEN, INPUTS
-from priceloom.learning.tasks import train_shard
+from priceloom.learning.tasks import train_stack
 from priceloom.operators.examples import check_batch_size
 from priceloom.operators.joins import broadcast_if_bounded
 from priceloom.operators.statistics import scaler_aggregates
 from priceloom.schemas import EXAMPLE_COLUMNS
-from priceloom.session import shuffle_width
+from priceloom.session import core_count, shuffle_width
 
 # A mid-sized model has this many shards at work in a phase; a large one has many more.
 _PARALLEL_SHARDS = 4
 
+# A stack holds about this many shards, unless they would have too many examples together.
+_SHARDS_PER_STACK = 128
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -54,10 +59,8 @@ class TrainingSettings:
             raise ValueError("l1_strength and seed must not be negative")
 
 
-def fit_networks(
-    examples: DataFrame, recipes: DataFrame, keys: Sequence[str], settings: TrainingSettings, model_count: int
-) -> DataFrame:
-    """Train one network for each of the at most `model_count` recipes, on the examples with its `keys`.
+def fit_networks(examples: DataFrame, recipes: DataFrame, keys: Sequence[str], settings: TrainingSettings) -> DataFrame:
+    """Train one network for each recipe, on the examples with its `keys`.
 
     `examples` has the keys, a distinct ``example_id`` and seven finite numbers. `recipes` has the keys,
     ``train_rows`` and the columns of `scaler_aggregates`; it is read several times, so it should be
@@ -65,6 +68,8 @@ def fit_networks(
     ``state`` to continue from. The result adds the weights in the saved layout, and the new ``state``.
     """
     models = _with_schedule(recipes, settings)
+    model_count, shard_count, row_count = models.agg(F.count("*"), F.sum("shards"), F.sum("train_rows")).first()
+    stacks = _stack_count(shard_count or 1, row_count or 1, core_count(examples.sparkSession), settings)
     shards = (
         examples.select(*keys, "example_id", *EXAMPLE_COLUMNS)
         .join(broadcast_if_bounded(models.select(*keys, "shards", "turns"), model_count), list(keys))
@@ -75,9 +80,9 @@ def fit_networks(
     trained = models.where(is_shared).withColumn("steps", F.ceil(F.col("steps") / settings.phases))
     *early_phases, last_phase = range(settings.phases)
     for phase in early_phases:
-        trained = _average(_train_shards(shards.where(is_shared), trained, keys, settings, phase), keys)
+        trained = _average(_train_shards(shards.where(is_shared), trained, keys, stacks, settings, phase), keys)
     everything = trained.unionByName(models.where(~is_shared))
-    trained = _average(_train_shards(shards, everything, keys, settings, last_phase), keys)
+    trained = _average(_train_shards(shards, everything, keys, stacks, settings, last_phase), keys)
     return trained.drop("shards", "turns", "steps").withColumns(_saved_layout())
 
 
@@ -93,7 +98,7 @@ def fit_model(examples: DataFrame, population: DataFrame, settings: TrainingSett
 
 def fit_single(examples: DataFrame, recipe: DataFrame, settings: TrainingSettings) -> dict:
     """`fit_networks` for a recipe of one row and no keys; returns the trained row."""
-    (trained,) = fit_networks(_as_one_model(examples), _as_one_model(recipe), ["model_no"], settings, 1).collect()
+    (trained,) = fit_networks(_as_one_model(examples), _as_one_model(recipe), ["model_no"], settings).collect()
     return trained.asDict()
 
 
@@ -125,24 +130,31 @@ def _with_schedule(recipes: DataFrame, settings: TrainingSettings) -> DataFrame:
     )
 
 
+def _stack_count(shards: int, rows: int, cores: int, settings: TrainingSettings) -> int:
+    """Enough stacks to keep the cores busy, and to keep each stack's examples within a task's memory."""
+    return max(min(shards, cores), math.ceil(shards / _SHARDS_PER_STACK), math.ceil(rows / settings.max_shard_rows))
+
+
 def _train_shards(
-    shards: DataFrame, models: DataFrame, keys: Sequence[str], settings: TrainingSettings, phase: int
+    shards: DataFrame, models: DataFrame, keys: Sequence[str], stacks: int, settings: TrainingSettings, phase: int
 ) -> DataFrame:
     """One row per shard whose turn it is, with the state that it reached from its model's."""
-    width, cell = shuffle_width(shards.sparkSession), ["task_no", *keys, "shard"]
-    # Consecutive shards of a model go to consecutive tasks, where hashing would make some queue up.
-    task_no = F.pmod(F.hash(*keys) + F.expr("shard DIV turns"), F.lit(width)).cast("int").alias("task_no")
-    examples = shards.where(f"shard % turns = {phase} % turns").select("*", task_no).drop("shards", "turns")
+    width = min(stacks, shuffle_width(shards.sparkSession))
+    # Consecutive shards of a model go to consecutive stacks and tasks, where hashing would make some queue up.
+    stack = F.pmod(F.hash(*keys) + F.expr("shard DIV turns"), F.lit(stacks)).cast("int").alias("stack")
+    examples = shards.where(f"shard % turns = {phase} % turns").select("*", stack).drop("shards", "turns")
     assignments = models.selectExpr(
         "*", f"explode(sequence({phase} % turns, shards - 1, turns)) AS shard", "0L AS shard_rows"
-    ).select("*", task_no)
-    batch_size, seed = settings.batch_size, settings.seed
+    ).select("*", stack)
+    # New column identities, since Spark takes a cogroup of two tables with a common source for a self-join.
+    assignments = assignments.toDF(*assignments.columns)
+    arguments = [*keys, "shard"], settings.batch_size, settings.seed, phase
     return (
-        examples.repartitionById(width, "task_no")
-        .groupBy(cell)
-        .cogroup(assignments.repartitionById(width, "task_no").groupBy(cell))
-        .applyInArrow(lambda rows, task: train_shard(rows, task, batch_size, seed, phase), assignments.schema)
-        .drop("task_no", "shard")
+        examples.repartitionById(width, "stack")
+        .groupBy("stack")
+        .cogroup(assignments.repartitionById(width, "stack").groupBy("stack"))
+        .applyInArrow(lambda rows, tasks: train_stack(rows, tasks, *arguments), assignments.schema)
+        .drop("stack", "shard")
     )
 
 

@@ -8,7 +8,8 @@ from priceloom.functions.times import epoch_second
 from priceloom.learning.scoring import packed_model
 from priceloom.operators.joins import broadcast_if_bounded, lookup_join
 from priceloom.operators.ranking import greatest_per_key, top_per_group
-from priceloom.operators.slicing import MAX_SLICES, SortedValues
+from priceloom.operators.search import SortedValues
+from priceloom.operators.slicing import MAX_SLICES
 from priceloom.operators.temporal import asof_join
 
 _MODEL_BYTES = 2048
@@ -60,7 +61,7 @@ def with_model_in_force(
     version_count = versions.count()
     if version_count <= max_searched:
         numbers = SortedValues(versions, F.col("model_version"))
-        ranked = numbers.with_rank(events, F.col("second"), "rank")
+        ranked = numbers.with_count(events, lambda version: version <= F.col("second"), "rank")
         dated = ranked.withColumn("model_version", numbers.at(F.col("rank") - 1)).drop("rank")
     else:
         history = versions.select(F.col("model_version").alias("since"), "model_version")

@@ -1,37 +1,36 @@
 """What the nightly selection of recently traded products would have picked on every past day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.operators.joins import KeyList, broadcast_if_bounded
 from priceloom.operators.orders import ORDER_STATE, RECENCY, has_time_left, timed_orders
 from priceloom.operators.promotions import LIMITS, PRECEDENCE
 from priceloom.operators.ranking import greatest_per_key, top_per_group
-from priceloom.operators.slicing import SortedValues
+from priceloom.operators.search import SortedValues
+from priceloom.sources.inline import collected
 from priceloom.sources.scratch import materialize
 
+# The first attempt replays this many of a day's last orders per place; each further one, many times more.
+_ORDERS_PER_PLACE = 4
+_GROWTH = 64
+
 
 def nightly_selections(orders: DataFrame, limit: int) -> DataFrame:
     """For each ``run_date`` with an order, the `limit` newest usable latest orders as of that night.
 
-    A product's last order of a day stays its latest until the day of its next one. Rather than copy
-    it to all the nights between, it is copied only to those that have to reach back as far as its day.
+    On a busy day the closing minutes fill all places, so only those are replayed at first. The result
+    stands if no order that was left out could have changed it; otherwise more of each day is taken.
     """
     orders = timed_orders(orders).select("product_id", F.to_date("order_time").alias("day"), *RECENCY, *ORDER_STATE)
-    run_dates = SortedValues(orders.select("day").distinct(), F.col("day"))
-    # A product has at most one row per day here, so the calendar bounds this window.
-    replaced_on = F.lead("day").over(Window.partitionBy("product_id").orderBy("day"))
-    candidates = materialize(
-        greatest_per_key(orders, ["product_id", "day"], RECENCY)
-        .withColumn("replaced_on", replaced_on)
-        .where(has_time_left())
-    )
-    reach = broadcast_if_bounded(
-        _days_reached(candidates, run_dates, limit), run_dates.size * min(run_dates.size, limit)
-    )
-    still_latest = F.col("replaced_on").isNull() | (F.col("run_date") < F.col("replaced_on"))
-    standing = candidates.join(reach, "day").where(still_latest).drop("day", "replaced_on")
-    return materialize(top_per_group(standing, "run_date", [F.desc("order_time"), "product_id"], limit))
+    wanted = _ORDERS_PER_PLACE * limit
+    while True:
+        closings = collected(_closings(orders, wanted))
+        closing_orders = orders.join(F.broadcast(closings), "day").where(_minute_of_day() >= F.col("first_minute"))
+        selections = _replay(closing_orders.drop("first_minute"), SortedValues(closings, F.col("day")), limit)
+        if _is_complete(selections, closings, limit):
+            return selections
+        wanted *= _GROWTH
 
 
 def with_limits_seen(selections: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -50,13 +49,67 @@ def with_limits_seen(selections: DataFrame, promotions: DataFrame) -> DataFrame:
     )
 
 
+def _minute_of_day() -> Column:
+    return F.hour("order_time") * 60 + F.minute("order_time")
+
+
+def _closings(orders: DataFrame, wanted: int) -> DataFrame:
+    """One row per day: the ``first_minute`` of its last `wanted` orders, or 0 if that leaves none out."""
+    from_here_on = F.sum("count").over(Window.partitionBy("day").orderBy(F.desc("minute")))
+    cut = F.max(F.when(F.col("enough"), F.col("minute")))
+    return (
+        orders.groupBy("day", _minute_of_day().alias("minute"))
+        .count()
+        .withColumn("enough", from_here_on >= wanted)
+        .groupBy("day")
+        .agg(F.when(cut > F.min("minute"), cut).otherwise(0).alias("first_minute"))
+    )
+
+
+def _is_complete(selections: DataFrame, closings: DataFrame, limit: int) -> bool:
+    """True if every night filled its places before it reached back to orders that were left out."""
+    first_minutes = dict(closings.collect())
+    if not any(first_minutes.values()):
+        return True
+    nights = selections.groupBy("run_date").agg(F.count("*"), F.min(F.to_date("order_time"))).collect()
+    filled_since = {night: oldest_day for night, places, oldest_day in nights if places == limit}
+    last_cut = None
+    for night in sorted(first_minutes):
+        if first_minutes[night]:
+            last_cut = night
+        if last_cut and not (night in filled_since and filled_since[night] >= last_cut):
+            return False
+    return True
+
+
+def _replay(orders: DataFrame, run_dates: SortedValues, limit: int) -> DataFrame:
+    """Every night's selection from the given orders, as a stored table.
+
+    A product's last order of a day stays its latest until the day of its next one. Rather than copy
+    it to all the nights between, it is copied only to those that have to reach back as far as its day.
+    """
+    # A product has at most one row per day here, so the calendar bounds this window.
+    replaced_on = F.lead("day").over(Window.partitionBy("product_id").orderBy("day"))
+    candidates = materialize(
+        greatest_per_key(orders, ["product_id", "day"], RECENCY)
+        .withColumn("replaced_on", replaced_on)
+        .where(has_time_left())
+    )
+    reach = broadcast_if_bounded(
+        _days_reached(candidates, run_dates, limit), run_dates.size * min(run_dates.size, limit)
+    )
+    still_latest = F.col("replaced_on").isNull() | (F.col("run_date") < F.col("replaced_on"))
+    standing = candidates.join(reach, "day").where(still_latest).drop("day", "replaced_on")
+    return materialize(top_per_group(standing, "run_date", [F.desc("order_time"), "product_id"], limit))
+
+
 def _days_reached(candidates: DataFrame, run_dates: SortedValues, limit: int) -> DataFrame:
     """The days from which each night draws, worked out from counts per day alone."""
     counts = candidates.groupBy("day", "replaced_on").count()
     entered = (
         counts.groupBy("day")
         .agg(F.sum("count").alias("entered"))
-        .withColumn("nights", run_dates.frame.scalar())
+        .withColumn("nights", run_dates.array())
         .select("day", "entered", F.explode(F.filter("nights", lambda night: night >= F.col("day"))).alias("run_date"))
     )
     replaced_so_far = F.sum("count").over(Window.partitionBy("day").orderBy("run_date"))

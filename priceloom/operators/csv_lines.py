@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from priceloom.functions.csv_fields import field_text, is_blank, split_fields
 from priceloom.functions.numbers import readable_number, whole_number
+from priceloom.sources.scratch import materialize
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -50,9 +51,11 @@ def fields_by_header(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
         f"{column}_index": F.array_position("names", header).cast("int") - 1 for column, header in headers.items()
     }
     layouts = lines.where(F.col("line_no") == 1).select("file_name", names.alias("names")).withColumns(indexes)
+    # Once stored, the layouts have a known size, and unless files are very many the lines need no shuffle.
+    layouts = materialize(layouts.drop("names"))
     return (
         lines.where((F.col("line_no") != 1) & ~is_blank("line_text"))
-        .join(layouts.drop("names"), "file_name", "left")
+        .join(layouts, "file_name", "left")
         .withColumn("fields", split_fields("line_text"))
         .select(*LINE_KEY, *(field_text(F.get("fields", f"{column}_index")).alias(column) for column in headers))
     )

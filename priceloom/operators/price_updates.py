@@ -1,12 +1,17 @@
 """Prices sent for write-back, and how they change the catalogue."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.numbers import is_finite
+from priceloom.functions.times import moment
+from priceloom.operators.orders import RECENCY
 from priceloom.operators.ranking import greatest_per_key
 from priceloom.operators.slicing import SlicedOrder
-from priceloom.operators.temporal import constant_periods
+from priceloom.operators.temporal import asof_join, constant_periods
+from priceloom.sources.scratch import materialize
 
 # Of a product's updates, the greatest by these columns wins.
 SENDING_ORDER = ("sent_at", "update_id")
@@ -57,9 +62,9 @@ def apply_newer_updates(products: DataFrame, winners: DataFrame) -> DataFrame:
 
 def price_periods(updates: DataFrame) -> DataFrame:
     """Each product's gapless periods of constant price; ``valid_to`` is exclusive and null for the last."""
-    updates = usable_updates(updates)
+    updates = usable_updates(updates).where(F.col("product_id").isNotNull()).withColumnRenamed("new_price", "price")
     order = SlicedOrder.measure(updates, ["product_id"], ["sent_at"])
-    prices = updates.groupBy("product_id", "sent_at").agg(F.max_by("new_price", "update_id").alias("price"))
+    prices = order.winners(updates, tiebreak=["update_id"])
     return constant_periods(prices, order, "price").select(
         "product_id",
         F.col("sent_at").alias("valid_from"),
@@ -67,3 +72,17 @@ def price_periods(updates: DataFrame) -> DataFrame:
         "price",
         "previous_price",
     )
+
+
+def with_price_in_force(orders: DataFrame, products: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each order of a listed product once, with the product's columns and the ``price`` when it was placed.
+
+    Before its first usable update a product sells at its list price. The product's columns travel in
+    its price history, so the orders are shuffled just once.
+    """
+    listed = products.withColumnRenamed("initial_price", "price")
+    from_the_start = listed.withColumn("sent_at", moment(datetime.min))
+    updated = usable_updates(updates).withColumnRenamed("new_price", "price").join(listed.drop("price"), "product_id")
+    history = from_the_start.unionByName(updated, allowMissingColumns=True).withColumn("listed", F.lit(True))
+    sales = asof_join(orders, materialize(history), ["product_id"], RECENCY, SENDING_ORDER)
+    return sales.where("listed").drop("listed")

@@ -39,23 +39,25 @@ def ruling_periods(promotions: DataFrame) -> DataFrame:
     )
 
 
-def with_ruling_promotion(events: DataFrame, promotions: DataFrame, time: str, event_id: str) -> DataFrame:
-    """Add the id and limits of the promotion that ruled each event's product at its time, else nulls.
+def with_ruling_promotion(
+    events: DataFrame, promotions: DataFrame, time: str, event_id: str, products: DataFrame | None = None
+) -> DataFrame:
+    """Each event once, with the id and limits of the promotion that ruled its product at its time, else nulls.
 
-    Events must be distinct in `event_id`.
+    Given `products`, the events also get their columns, and those of other products are dropped.
+    All of this shuffles the events once.
     """
-
-    def from_lists(rows: DataFrame, listed: DataFrame) -> DataFrame:
-        return _rulers(lookup_join(rows, _candidate_lists(listed), _KEY, "left"), time)
-
     promotions = _able_to_rule(promotions)
     crowded = crowded_keys(promotions, _KEY)
-    if not crowded:
-        return from_lists(events, promotions).select(*events.columns, "ruler.*")
-    listed = materialize(from_lists(events, crowded.others(promotions)))
-    rulers = _crowded_rulers(crowded.matching(promotions))
-    found = asof_join(crowded.matching(listed).drop("ruler"), rulers, [_KEY], (time, event_id), ("at", "block"))
-    return crowded.others(listed).unionByName(found).select(*events.columns, "ruler.*")
+    lists = _candidate_lists(crowded.others(promotions) if crowded else promotions)
+    order = SlicedOrder.measure(events, [_KEY], [event_id])
+    events = order.winners(events) if products is None else order.join(order.winners(events), products)
+    ruled = _rulers(order.join(events, lists, "left"), time).drop("slice_no")
+    if crowded:
+        ruled, rulers = materialize(ruled), _crowded_rulers(crowded.matching(promotions))
+        found = asof_join(crowded.matching(ruled).drop("ruler"), rulers, [_KEY], (time, event_id), ("at", "block"))
+        ruled = crowded.others(ruled).unionByName(found)
+    return ruled.select("*", "ruler.*").drop("ruler")
 
 
 def _able_to_rule(promotions: DataFrame) -> DataFrame:

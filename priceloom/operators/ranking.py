@@ -13,9 +13,9 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     This is an aggregate, so a task sends at most one row per key, and it works on streams too.
     """
-    others = [name for name in rows.columns if name not in keys]
-    best = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
+    values = [name for name in rows.columns if name not in keys]
+    best = F.max(F.struct(*order, *(name for name in values if name not in order)))
+    return rows.groupBy(*keys).agg(best.alias("best")).select(*keys, *(f"best.{name}" for name in values))
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from priceloom.operators.generators import evaluated_once
+from priceloom.operators.ranking import greatest_per_key
+from priceloom.operators.search import SortedValues
 from priceloom.session import core_count
 
 SLICE_ROWS_SETTING = "spark.priceloom.sliceRows"
@@ -25,39 +26,18 @@ _SAMPLES_PER_SLICE = 32
 _SLICE = "slice_no"
 
 
-class SortedValues:
-    """A sorted list that every task can search. The caller must know that it is short."""
-
-    def __init__(self, rows: DataFrame, value: Column):
-        listed = rows.agg(F.sort_array(F.collect_set(value)).alias("values"))
-        table = listed.toArrow()
-        self.size = len(table["values"][0])
-        self.frame = rows.sparkSession.createDataFrame(table, listed.schema)
-
-    def at(self, index: Column) -> Column:
-        """The value at a position from 0; null outside the list."""
-        return F.get(self.frame.scalar(), index)
-
-    def with_rank(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
-        """Add how many listed values are at or below `value`, by an unrolled binary search."""
-        rank = F.col(name)
-        rows = rows.withColumn(name, F.lit(0))
-        for power in reversed(range(self.size.bit_length())):
-            step = 1 << power
-            rows = rows.withColumn(name, rank + F.when(self.at(rank + (step - 1)) <= value, step).otherwise(0))
-        return evaluated_once(rows, name)
-
-
 @dataclass(frozen=True)
 class SlicedOrder:
     """An order of rows within each key; without keys, an order of the whole table.
 
-    The `order` columns should tell a key's rows apart, since equal rows cannot be cut.
+    Each of the `cuts` is the position at which a slice starts, and that slice's number within its key.
+    Rows at one position cannot be cut apart; `has_large_ties` says that some would overfill a slice.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: SortedValues | None = None
+    has_large_ties: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "SlicedOrder":
@@ -68,13 +48,44 @@ class SlicedOrder:
         if total <= slice_rows:
             return cls(keys, order)
         step = min(_SAMPLES_PER_SLICE, slice_rows)
-        sample = positions.sample(step / slice_rows, seed=0)
-        numbered = sample.withColumn("sample_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        cuts = SortedValues(numbered.where(F.col("sample_no") % step == 0), F.struct(*keys, *order))
-        return cls(keys, order, cuts if cuts.size else None)
-
-    def with_sum_before(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Add the sum of a column over the key's earlier rows, 0 if there are none."""
+        starts = (
+            positions.sample(step / slice_rows, seed=0)
+            .withColumn("sample_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+            .where(F.col("sample_no") % step == 0)
+            .select(F.struct(*keys, *order).alias("position"), F.expr(f"int(sample_no DIV {step})").alias(_SLICE))
+        )
+        cuts = SortedValues(starts, F.struct("position", _SLICE))
+        different = {tuple(cut["position"].values()) for cut in cuts.values}
+        return cls(keys, order, cuts if cuts.size else None, has_large_ties=len(different) < cuts.size)
+
+    def with_winner_flag(self, rows: DataFrame, name: str, tiebreak: Sequence[str] = ()) -> DataFrame:
+        """Flag one row per position, the greatest by `tiebreak`. The others are unflagged or gone.
+
+        The rows keep their ``slice_no``, so that later steps of this order share the shuffle and the sort.
+        Only large ties take a shuffle of their own, since an aggregate has to thin them out first.
+        """
+        if self.has_large_ties:
+            winners = greatest_per_key(rows.withColumn(name, F.lit(True)), [*self.keys, *self.order], tiebreak)
+            return self._sliced(winners)
+        window = Window.partitionBy(*self._cell).orderBy(*self.order, *tiebreak)
+        position = F.struct(*self.order)
+        return self._sliced(rows).withColumn(name, ~F.lead(position).over(window).eqNullSafe(position))
+
+    def winners(self, rows: DataFrame, tiebreak: Sequence[str] = ()) -> DataFrame:
+        """Only the rows that `with_winner_flag` flags."""
+        return self.with_winner_flag(rows, "wins", tiebreak).where("wins").drop("wins")
+
+    def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
+        """Add the columns of a table with one row per key. A hot key's row is copied to each of its slices."""
+        if self.cuts is not None:
+            per_key = per_key.join(F.broadcast(self._hot_cells()), list(self.keys), "left").fillna({_SLICE: 0})
+        return self._sliced(rows).join(per_key, self._cell, how)
+
+    def with_sum_before(self, rows: DataFrame, value: str, name: str, summands: DataFrame | None = None) -> DataFrame:
+        """Add the sum of a column over the key's earlier rows, 0 if there are none.
+
+        The sums of whole slices take a second pass. `summands` may offer a cheaper table with the same sums.
+        """
         summed = self._scan(
             rows,
             name,
@@ -82,6 +93,7 @@ class SlicedOrder:
             summary=F.sum(value),
             scan=lambda window: F.sum(value).over(_earlier(window)),
             merge=lambda inside, carried: F.zeroifnull(inside) + F.zeroifnull(carried),
+            summarized=summands,
         )
         return summed.withColumn(name, F.zeroifnull(name))
 
@@ -93,7 +105,6 @@ class SlicedOrder:
             value,
             summary=F.max_by(value, self._position_of(value)),
             scan=lambda window: F.last(value, ignorenulls=True).over(_earlier(window)),
-            merge=F.coalesce,
         )
 
     def with_next(self, rows: DataFrame, value: str, name: str) -> DataFrame:
@@ -104,7 +115,29 @@ class SlicedOrder:
             value,
             summary=F.min_by(value, self._position_of(value)),
             scan=lambda window: F.expr(f"lead(`{value}`) IGNORE NULLS").over(window),
-            merge=F.coalesce,
+        )
+
+    @property
+    def _cell(self) -> list[str]:
+        return list(self.keys) if self.cuts is None else [*self.keys, _SLICE]
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the slice number: that of the last cut at or before the row if the key is the same, else 0."""
+        if self.cuts is None or _SLICE in rows.columns:
+            return rows
+        position = F.struct(*self.keys, *self.order)
+        ranked = self.cuts.with_count(rows, lambda cut: cut["position"] <= position, _SLICE)
+        cut = self.cuts.at(F.col(_SLICE) - 1)
+        number = cut[_SLICE]
+        for key in self.keys:
+            number = F.when(cut["position"][key].eqNullSafe(F.col(key)), number)
+        return ranked.withColumn(_SLICE, F.zeroifnull(number))
+
+    def _hot_cells(self) -> DataFrame:
+        """Every slice of every key that has a cut."""
+        return self.cuts.rows().selectExpr(
+            *(f"value.position.`{key}`" for key in self.keys),
+            f"explode(if(value.{_SLICE} = 1, array(0, 1), array(value.{_SLICE}))) AS {_SLICE}",
         )
 
     def _position_of(self, value: str) -> Column:
@@ -117,32 +150,28 @@ class SlicedOrder:
         value: str,
         summary: Column,
         scan: Callable[[WindowSpec], Column],
-        merge: Callable[[Column, Column], Column],
+        merge: Callable[[Column, Column], Column] = F.coalesce,
+        summarized: DataFrame | None = None,
     ) -> DataFrame:
         """Run `scan` over each slice's rows and over the slices' summaries, and merge the two."""
+        cell = self._cell
+        scanned = self._sliced(rows).withColumn(name, scan(Window.partitionBy(*cell).orderBy(*self.order)))
         if self.cuts is None:
-            return rows.withColumn(name, scan(Window.partitionBy(*self.keys).orderBy(*self.order)))
-        cell = [*self.keys, _SLICE]
-        sliced = self.cuts.with_rank(rows, F.struct(*self.keys, *self.order), _SLICE)
-        beside_cuts = (
-            self.cuts.frame.selectExpr("posexplode(`values`) AS (cut_no, cut)")
-            .selectExpr("cut.*", f"explode(array(cut_no, cut_no + 1)) AS {_SLICE}")
-            .select(cell)
-        )
+            return scanned
+        hot_cells = self._hot_cells()
+        hot_rows = (rows if summarized is None else summarized).where(F.col(value).isNotNull())
+        if self.keys:
+            hot_rows = hot_rows.join(F.broadcast(hot_cells), list(self.keys), "left_semi")
         carries = (
-            sliced.where(F.col(value).isNotNull())
-            .join(F.broadcast(beside_cuts), cell, "left_semi")
+            self._sliced(hot_rows)
             # A slice without a value of its own still has to pass the carry on.
-            .unionByName(beside_cuts, allowMissingColumns=True)
+            .unionByName(hot_cells, allowMissingColumns=True)
             .groupBy(cell)
             .agg(summary.alias(value))
             .select(*cell, scan(Window.partitionBy(*self.keys).orderBy(_SLICE)).alias("carried"))
         )
-        return (
-            sliced.withColumn(name, scan(Window.partitionBy(*cell).orderBy(*self.order)))
-            .join(F.broadcast(carries), cell, "left")
-            .withColumn(name, merge(F.col(name), F.col("carried")))
-            .drop(_SLICE, "carried")
+        return scanned.join(F.broadcast(carries), cell, "left").select(
+            *rows.columns, merge(F.col(name), F.col("carried")).alias(name)
         )
 
 

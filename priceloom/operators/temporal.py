@@ -36,9 +36,13 @@ def asof_join(
         *keys, *position(history_order[0], 0, history_order[1]), F.struct(*history_columns).alias("entry")
     )
     lookups = events.select(*keys, *position(event_order[0], 1, event_order[1]), *event_columns)
-    order = SlicedOrder.measure(entries.unionByName(lookups, allowMissingColumns=True), keys, POSITION)
-    merged = entries.distinct().unionByName(lookups.distinct(), allowMissingColumns=True)
-    return order.with_previous(merged, "entry", "found").where(F.col("side") == 1).select(*events.columns, "found.*")
+    merged = entries.unionByName(lookups, allowMissingColumns=True)
+    order = SlicedOrder.measure(merged, keys, POSITION)
+    return (
+        order.with_previous(order.with_winner_flag(merged, "counts"), "entry", "found")
+        .where(F.col("counts") & (F.col("side") == 1))
+        .select(*events.columns, "found.*")
+    )
 
 
 def constant_periods(readings: DataFrame, order: SlicedOrder, value: str) -> DataFrame:
@@ -68,13 +72,14 @@ def count_events_before(
     """
     time, event_id = event_order
     counted = events.dropna(subset=[key, time]).select(key, *position(time, 1, event_id))
-    marks = F.array(*(F.struct(F.lit(name).alias("mark"), at.alias("instant")) for name, at in instants.items()))
+    marks = F.array(*(F.struct(F.lit(n).alias("mark"), at.alias("instant")) for n, at in enumerate(instants.values())))
     asked = probes.select(key, probe_id, F.inline(marks)).select(key, *position("instant", 0, probe_id), "mark")
-    order = SlicedOrder.measure(counted.unionByName(asked, allowMissingColumns=True), [key], POSITION)
-    merged = counted.distinct().unionByName(asked, allowMissingColumns=True)
+    merged = counted.unionByName(asked, allowMissingColumns=True)
+    order = SlicedOrder.measure(merged, [key], [*POSITION, "mark"])
+    distinct_events = merged.where(F.col("side") == 1).distinct()
     return (
-        order.with_sum_before(merged, "side", "events_before")
+        order.with_sum_before(order.winners(merged), "side", "events_before", summands=distinct_events)
         .where(F.col("side") == 0)
         .groupBy(key, F.col("serial").alias(probe_id))
-        .agg(*(F.max(F.when(F.col("mark") == name, F.col("events_before"))).alias(name) for name in instants))
+        .agg(*(F.max(F.when(F.col("mark") == n, F.col("events_before"))).alias(at) for n, at in enumerate(instants)))
     )

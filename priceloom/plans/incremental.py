@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from priceloom.defaults import DEFAULT_MODEL_KEY
@@ -15,12 +15,15 @@ from priceloom.operators.promotions import with_limits
 from priceloom.operators.ranking import greatest_per_key
 from priceloom.sources.inline import empty_frame
 from priceloom.sources.model_store import ModelStore
+from priceloom.sources.published import KeyedTable
 from priceloom.sources.scratch import materialize, temporary_tables
 from priceloom.sources.warehouse import Warehouse
 
 _STATE = """
-    product_id long, latest struct<order_time: timestamp_ntz, order_id: long>,
-    times_repriced long, priced_order_id long, price double
+    product_id long,
+    latest struct<order_time: timestamp_ntz, order_id: long>,
+    times_repriced long,
+    last_repricing struct<order_id: long, target_price: double>
 """
 
 # A place in the order log: an ISO logging time, and an order id to break ties.
@@ -32,13 +35,13 @@ def reprice_incrementally(
 ) -> DataFrame:
     """Catch up on newly logged orders, one run per calendar month, and return every product's price.
 
-    A run reprices the products whose latest order it brings. It saves their orders and prices to
+    A run reprices the products whose latest order it brings. It upserts their orders and prices into
     ``repricing_state`` in the same step as its place in the log, so it takes effect whole or not at all
     and is never applied twice.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     products, orders, promotions = warehouse.read_shop()
-    state = warehouse.output_table("repricing_state")
+    state = KeyedTable(spark, warehouse.output_path("repricing_state"), ["product_id"])
 
     def stored() -> DataFrame:
         return state.read() if state.exists else empty_frame(spark, _STATE)
@@ -48,15 +51,16 @@ def reprice_incrementally(
     orders = orders.withColumn("run", month_of("logged_at"))
     if runs := sorted(orders.groupBy("run").agg(F.max(F.struct("logged_at", "order_id"))).collect()):
         with temporary_tables():
-            offers = materialize(_priced_per_run(products, orders, promotions, ModelStore(warehouse).load(model_key)))
+            offers = _priced_per_run(products, orders, promotions, ModelStore(warehouse).load(model_key))
+            changes = materialize(_changes_per_run(stored(), offers))
             for run, (logged_at, order_id) in runs:
-                advanced = _advance(stored(), offers.where(F.col("run") == run))
-                state.replace(advanced, processed_through=(logged_at.isoformat(), order_id))
+                changed = changes.where(F.col("run") == run).drop("run")
+                state.upsert(changed, processed_through=(logged_at.isoformat(), order_id))
     return products.join(stored(), "product_id", "left").select(
         "product_id",
         F.zeroifnull("times_repriced").alias("times_repriced"),
-        F.col("priced_order_id").alias("order_id"),
-        F.coalesce("price", "current_price").alias("current_price"),
+        "last_repricing.order_id",
+        F.coalesce("last_repricing.target_price", "current_price").alias("current_price"),
     )
 
 
@@ -79,14 +83,21 @@ def _priced_per_run(
     )
 
 
-def _advance(state: DataFrame, offers: DataFrame) -> DataFrame:
-    """The state after one run. A product changes only if the run brings a later order than the stored one."""
-    is_later = F.col("latest").isNull() | (F.col("order") > F.col("latest"))
-    repriced = is_later & F.col("target_price").isNotNull()
-    return state.join(offers, "product_id", "full").select(
-        "product_id",
-        F.greatest("latest", "order").alias("latest"),
-        (F.zeroifnull("times_repriced") + F.when(repriced, 1).otherwise(0)).alias("times_repriced"),
-        F.when(repriced, F.col("order.order_id")).otherwise(F.col("priced_order_id")).alias("priced_order_id"),
-        F.when(repriced, F.col("target_price")).otherwise(F.col("price")).alias("price"),
+def _changes_per_run(state: DataFrame, offers: DataFrame) -> DataFrame:
+    """A product's state after each run that brings it a later order than it had."""
+    # A product has one row per run, so the number of runs bounds these windows.
+    by_run = Window.partitionBy("product_id").orderBy("run")
+    so_far = by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    repricing = F.when(F.col("target_price").isNotNull(), F.struct("order.order_id", "target_price"))
+    return (
+        offers.join(state, "product_id", "left")
+        .withColumn("latest_so_far", F.greatest("latest", F.max("order").over(so_far)))
+        .where((F.col("order") == F.col("latest_so_far")) & ~F.col("order").eqNullSafe(F.col("latest")))
+        .select(
+            "run",
+            "product_id",
+            F.col("order").alias("latest"),
+            (F.zeroifnull("times_repriced") + F.count(repricing).over(so_far)).alias("times_repriced"),
+            F.coalesce(F.last(repricing, ignorenulls=True).over(so_far), "last_repricing").alias("last_repricing"),
+        )
     )

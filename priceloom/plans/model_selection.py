@@ -72,7 +72,7 @@ def tune_regressor(
     held_out = F.col("example_id") % _VALIDATE_EVERY == 0
     fitting = examples.where(~held_out)
     scaler = fitting.agg(F.count("*").alias("train_rows"), *scaler_aggregates()).where(F.col("train_rows") > 0)
-    models = collected(fit_networks(per_setting(fitting), collected(per_setting(scaler)), keys, settings, len(grid)))
+    models = collected(fit_networks(per_setting(fitting), collected(per_setting(scaler)), keys, settings))
 
     errors = model_errors(per_setting(examples.where(held_out)), F.broadcast(models), on=keys, by=keys)
     compared = collected(
@@ -109,7 +109,7 @@ def cross_validate_regressor(
     other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold_no"))
     fitting = examples.withColumn("fold_no", F.explode(other_folds))
     recipes = collected(fitting.groupBy("fold_no").agg(F.count("*").alias("train_rows"), *scaler_aggregates()))
-    models = collected(fit_networks(fitting, recipes, ["fold_no"], settings, folds).select("fold_no", packed_model()))
+    models = collected(fit_networks(fitting, recipes, ["fold_no"], settings).select("fold_no", packed_model()))
     scored = predict_by_row(examples.join(F.broadcast(models), "fold_no", "left"))
     predictions = materialize(scored.select("row_id", "fold_no", LABEL, PREDICTION))
 

@@ -44,11 +44,9 @@ def audit_pricing_inputs(spark: SparkSession, data_dir: str, output_dir: str | N
         "crossed_bounds": F.col("lowest_price") > F.col("highest_price"),
         "bad_period": ~(F.col("effect_time") < F.col("expire_time")).eqNullSafe(True),
     }
-    copies = orders.groupBy("order_id").count()
-    repeats = copies.agg(F.sum("count").alias("total_rows"), F.sum(F.col("count") - 1).alias("repeated_row"))
     return (
         _findings("products", products.agg(*_failure_counts(product_checks)))
-        .unionByName(_findings("product_orders", repeats))
+        .unionByName(_findings("product_orders", _count_repeats(orders, "order_id")))
         .unionByName(_findings("product_orders", _count_against_catalogue(orders, order_checks, products)))
         .unionByName(_findings("promotions", _count_against_catalogue(promotions, promotion_checks, products)))
     )
@@ -111,6 +109,13 @@ def _failure_counts(checks: dict[str, Column]) -> list[Column]:
     return [F.count("*").alias("total_rows"), *(F.count_if(fails).alias(name) for name, fails in checks.items())]
 
 
+def _count_repeats(rows: DataFrame, id_column: str) -> DataFrame:
+    """The rows beyond the first of their id. Ids are shuffled as bits, 64 neighbours to a row."""
+    bit = F.expr(f"shiftleft(1L, int({id_column} & 63))")
+    words = rows.groupBy(F.shiftright(id_column, 6)).agg(F.count("*").alias("rows"), F.bit_or(bit).alias("ids"))
+    return words.agg(F.sum("rows").alias("total_rows"), F.sum(F.col("rows") - F.bit_count("ids")).alias("repeated_row"))
+
+
 def _count_against_catalogue(rows: DataFrame, checks: dict[str, Column], products: DataFrame) -> DataFrame:
     """The failure counts, plus ``unknown_product``. Counting per product first leaves no hot key to join."""
     per_product = rows.groupBy("product_id").agg(*_failure_counts(checks))

@@ -12,7 +12,7 @@ from priceloom.functions.times import moment
 from priceloom.learning.scoring import PREDICTION, predict_by_row
 from priceloom.learning.versions import for_products, last_two_models, with_model_in_force
 from priceloom.operators.backtest import nightly_selections, with_limits_seen
-from priceloom.operators.features import join_features
+from priceloom.operators.features import join_features, with_order_features, with_product_features
 from priceloom.operators.joins import broadcast_if_bounded
 from priceloom.operators.orders import (
     ORDER_STATE,
@@ -142,12 +142,8 @@ def score_order_history(
     """Price every past order with the model version and the promotion in force when it was placed."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     products, orders, promotions = warehouse.read_shop()
-    frame = (
-        join_features(products, timed_orders(orders).where(has_time_left()))
-        .select("product_id", *RECENCY, *FEATURES)
-        .dropDuplicates(["order_id"])
-    )
+    placed = with_order_features(timed_orders(orders).where(has_time_left()).drop("logged_at"))
+    frame = with_ruling_promotion(placed, promotions, *RECENCY, products=with_product_features(products))
     versions = ModelStore(warehouse).versions().where(F.col("model_key") == model_key)
-    in_force = with_model_in_force(with_ruling_promotion(frame, promotions, *RECENCY), versions, *RECENCY)
-    priced = with_target_price(predict_by_row(in_force))
+    priced = with_target_price(predict_by_row(with_model_in_force(frame, versions, *RECENCY)))
     return priced.select("order_id", "product_id", "model_version", "promotion_id", *PRICES)

@@ -26,10 +26,9 @@ def bound_proposed_prices(spark: SparkSession, data_dir: str, output_dir: str |
     passed a limit.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    updates = warehouse.read("price_updates").dropDuplicates(["update_id"])
     limits = F.col("lowest_price"), F.col("highest_price")
     return (
-        with_ruling_promotion(updates, warehouse.read("promotions"), "sent_at", "update_id")
+        with_ruling_promotion(warehouse.read("price_updates"), warehouse.read("promotions"), "sent_at", "update_id")
         .withColumn("global_price", within_global_limits(finite(F.col("new_price"))))
         .withColumn("target_price", promotion_price(F.col("global_price"), *limits))
         .withColumn("strict_price", clamp(F.col("target_price"), *limits))

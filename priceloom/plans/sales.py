@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.operators.orders import RECENCY, daily_purchases, timed_orders
-from priceloom.operators.price_updates import SENDING_ORDER, usable_updates
-from priceloom.operators.temporal import asof_join
+from priceloom.operators.price_updates import with_price_in_force
 from priceloom.schemas import TABLES
 from priceloom.sources.csv_files import CSV_OPTIONS
 from priceloom.sources.published import PublishedTable
@@ -32,11 +31,11 @@ def seller_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     orders = timed_orders(warehouse.read("product_orders")).select("product_id", *RECENCY)
-    sales = asof_join(orders, usable_updates(warehouse.read("price_updates")), ["product_id"], RECENCY, SENDING_ORDER)
-    price, cost = F.coalesce("new_price", "initial_price"), F.col("cost_price")
+    products = warehouse.read("products").dropna(subset="user_id").drop("current_price")
+    price, cost = F.col("price"), F.col("cost_price")
     valued = price.isNotNull() & cost.isNotNull()
     return (
-        sales.join(warehouse.read("products").where(F.col("user_id").isNotNull()), "product_id")
+        with_price_in_force(orders, products, warehouse.read("price_updates"))
         .groupBy("user_id", F.to_date("order_time").alias("order_date"))
         .agg(
             F.count("*").alias("order_count"),

@@ -1,6 +1,7 @@
 """Jobs that train price models and save them in the model store."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -184,11 +185,10 @@ def train_per_key(
     training = examples.where(F.col("split_name") == "train").withColumnRenamed("row_id", "example_id")
     recipes = materialize(_recipes_per_key(examples, settings))
     waiting = recipes.join(store.registered_as(version), "model_key", "left_anti")
-    key_count = waiting.count()
-    waves = -(-key_count // keys_per_wave)
+    waves = math.ceil(waiting.count() / keys_per_wave)
     for wave in range(waves):
         in_wave = F.pmod(F.xxhash64("model_key"), F.lit(waves)) == wave
-        models = fit_networks(training.where(in_wave), waiting.where(in_wave), ["model_key"], settings, key_count)
+        models = fit_networks(training.where(in_wave), waiting.where(in_wave), ["model_key"], settings)
         store.register(models.withColumn("model_version", F.lit(version).cast("long")))
     run.record({"model_version": version, "finished": True})
     return _with_errors(store.registered_as(version), examples)

@@ -10,11 +10,10 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from priceloom.operators.ranking import greatest_per_key
 from priceloom.sources.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -139,7 +138,7 @@ class KeyedTable(PublishedTable):
         rows = self._read(self.folders[:1])
         if changes := self.folders[1:]:
             changed = self._read(changes)
-            newest = greatest_per_key(changed, self.keys, ["table_version"]) if len(changes) > 1 else changed
+            newest = self._newest(changed) if len(changes) > 1 else changed
             rows = rows.join(changed, self.keys, "left_anti").unionByName(newest).select(rows.columns)
         return rows.drop("table_version")
 
@@ -149,5 +148,9 @@ class KeyedTable(PublishedTable):
             self.replace(self.read())
         self.append(rows, **notes)
 
+    def _newest(self, changed: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("table_version")))
+        return changed.withColumn("table_age", age).where(F.col("table_age") == 1).drop("table_age")
+
     def _publish(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
         super()._publish(rows.withColumn("table_version", F.lit(self.version + 1)), kept, notes)

@@ -6,8 +6,8 @@ import pytest
 
 from priceloom.session import build_session
 from priceloom.sources.journal import Journal
-from tests.odd_tables import odd_tables
-from tests.tables import write_tables
+from tests.odd_tables import HOT_PRODUCT, odd_tables
+from tests.tables import DAY, NOW, order, price_update, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -75,6 +75,15 @@ def shop_without_default_model(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("no_default"), **tables)
 
 
+@pytest.fixture(scope="session")
+def shop_with_mass_copies(tmp_path_factory):
+    """One order and one price update each fill half of their table."""
+    tables = odd_tables(seed=4)
+    tables["product_orders"] += [order(5000, HOT_PRODUCT, NOW - 60 * DAY)] * len(tables["product_orders"])
+    tables["price_updates"] += [price_update(5000, HOT_PRODUCT, 9.0, NOW - 60 * DAY)] * len(tables["price_updates"])
+    return write_tables(tmp_path_factory.mktemp("mass_copies"), **tables)
+
+
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -129,3 +129,8 @@ def test_without_a_default_model(spark, shop_without_default_model, job):
 @for_each(SLICED_JOBS)
 def test_with_hot_keys_cut_into_slices(spark, odd_shop, tiny_slices, job):
     assert_matches_sql(job(spark, odd_shop), odd_shop, JOBS[job])
+
+
+@for_each([job for job, sql in SLICED_JOBS.items() if "product_orders" in sql or "price_updates" in sql])
+def test_with_more_copies_of_a_row_than_fit_a_slice(spark, shop_with_mass_copies, tiny_slices, job):
+    assert_matches_sql(job(spark, shop_with_mass_copies), shop_with_mass_copies, JOBS[job])

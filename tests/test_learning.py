@@ -9,6 +9,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from priceloom.learning.estimator import PriceRegressor
+from priceloom.learning.model import PriceModel
 from priceloom.learning.network import (
     design_matrix,
     initial_weights,
@@ -18,9 +19,10 @@ from priceloom.learning.network import (
 )
 from priceloom.learning.online import learn_arrival
 from priceloom.learning.scoring import packed_model, predict, predict_by_row
-from priceloom.learning.tasks import batches_of
-from priceloom.learning.training import TrainingSettings, fit_model
+from priceloom.learning.tasks import NO_ROW, batches_of
+from priceloom.learning.training import TrainingSettings, fit_model, fit_networks
 from priceloom.operators.examples import complete_examples
+from priceloom.operators.statistics import scaler_aggregates
 from priceloom.schemas import EXAMPLE, EXAMPLE_COLUMNS
 from priceloom.sources.inline import from_columns
 from priceloom.sources.warehouse import Warehouse
@@ -51,6 +53,14 @@ def test_the_gradient_matches_finite_differences():
     assert loss_and_gradient(weights, design)[1] == pytest.approx(slopes, abs=1e-5)
 
 
+def test_stacked_networks_and_padded_batches_give_each_networks_own_gradient():
+    designs = [design_matrix(np.random.default_rng(rows).normal(size=(rows, 7)), 0, 1) for rows in (1, 9, 20)]
+    weights = np.array([random_model(seed).weights for seed in range(3)])
+    padded = np.array([np.pad(design, [(0, 20 - len(design)), (0, 0)]) for design in designs])
+    for own_weights, design, loss, gradient in zip(weights, designs, *loss_and_gradient(weights, padded), strict=True):
+        assert np.r_[loss, gradient] == pytest.approx(np.r_[loss_and_gradient(own_weights, design)])
+
+
 def test_one_update_by_hand():
     weights, accumulators = np.array([1.0, -1.0, 0.09]), np.full(3, 9.0)
     proximal_adagrad_step(weights, accumulators, np.full(3, 4.0), learning_rate=0.1, l1_strength=1.0)
@@ -67,7 +77,7 @@ def test_a_new_network_has_191_numbers_and_no_bias():
 
 @pytest.mark.parametrize(("rows", "steps", "expected_batches"), [(1000, 2, 8), (1000, 20, 20), (3, 4, 4), (0, 4, 0)])
 def test_batches_are_as_full_as_they_can_be_and_use_every_example_evenly(rows, steps, expected_batches):
-    batches = list(batches_of(np.arange(rows), 128, steps, np.random.default_rng(0)))
+    batches = [batch[batch != NO_ROW] for batch in batches_of(np.arange(rows), 128, steps, np.random.default_rng(0))]
     assert [len(batch) for batch in batches] == [min(rows, 128)] * expected_batches
     if rows:
         uses = np.bincount(np.concatenate(batches), minlength=rows)
@@ -102,6 +112,21 @@ def test_a_seed_gives_one_model_however_the_examples_are_partitioned(splits):
     assert fit_model(train, train, replace(short, seed=1)).weights != pytest.approx(weights, abs=1e-2)
 
 
+def test_a_model_learns_the_same_beside_others_as_alone(splits):
+    train, _ = splits
+    train, settings = train.dropna(subset="model_key"), TrainingSettings(phases=1)
+    recipes = (
+        train.groupBy("model_key")
+        .agg(F.count("*").alias("train_rows"), *scaler_aggregates())
+        .withColumn("steps", 5 + F.col("train_rows") % 20)
+    )
+    together = sorted(fit_networks(train, recipes, ["model_key"], settings).collect(), key=lambda row: row.train_rows)
+    for row in together[0], together[len(together) // 2], together[-2]:
+        recipe = recipes.where(F.col("model_key") == row.model_key)
+        (alone,) = fit_networks(train, recipe, ["model_key"], settings).collect()
+        assert PriceModel.from_row(alone).weights == pytest.approx(PriceModel.from_row(row).weights, abs=1e-5)
+
+
 def test_many_shards_taking_turns_still_beat_a_linear_fit(splits):
     train, test = splits
     model = fit_model(train, train, TrainingSettings(max_shard_rows=400))

@@ -8,17 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from priceloom.learning.versions import with_model_in_force
+from priceloom.operators import backtest
 from priceloom.operators.generators import explode_range
 from priceloom.operators.intervals import greatest_covering, interval_join
 from priceloom.operators.orders import latest_order_per_product, latest_orders_with_ties, most_recent, recently_traded
 from priceloom.operators.ranking import top_per_group
-from priceloom.operators.slicing import SlicedOrder, SortedValues, number_rows
+from priceloom.operators.search import SortedValues
+from priceloom.operators.slicing import SlicedOrder, number_rows
 from priceloom.operators.statistics import column_stats, standardize, unstandardize
-from priceloom.plans import previews, previews_sql, promotions, promotions_sql
+from priceloom.plans import monitoring, previews, previews_sql, promotions, promotions_sql
 from priceloom.sources.inline import from_columns
 from priceloom.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_same_table
-from tests.tables import DAY, NOW, order, promotion
+from tests.tables import DAY, NOW, order, product, promotion
 
 
 def frame(spark, rows, **types):
@@ -43,6 +45,22 @@ def test_sliced_windows_carry_across_cuts_and_valueless_slices(spark, tiny_slice
         assert dict(scan(table, "value", "answer").select("step", "answer").collect()) == answers
 
 
+@pytest.mark.parametrize("tied_rows", [2, 200])
+def test_one_row_wins_each_position_and_meets_its_keys_row(spark, tiny_slices, tied_rows):
+    rows = [(key, step, step) for key in ("hot", None) for step in range(200)] + [("cold", 0, 0), ("unknown", 0, 0)]
+    rows += [("hot", 7, 1000 + number // 2) for number in range(tied_rows)]
+    table = frame(spark, rows, key="string", step="long", serial="long")
+    sliced = SlicedOrder.measure(table, ["key"], ["step"])
+    assert sliced.has_large_ties == (tied_rows > 100)
+
+    labels = {"hot": "red", "cold": "blue", "unused": "grey"}
+    joined = sliced.join(sliced.winners(table, ["serial"]), frame(spark, labels.items(), key="string", label="string"))
+    greatest = {(key, step): serial for key, step, serial in rows if key in labels}
+    assert sorted(joined.select("key", "step", "serial", "label").collect()) == [
+        (key, step, serial, labels[key]) for (key, step), serial in sorted(greatest.items())
+    ]
+
+
 def test_a_whole_table_is_numbered_without_gaps(spark):
     table = spark.range(5000).withColumn("reverse", -F.col("id"))
     numbered = number_rows(table, SlicedOrder.measure(table, [], ["reverse"]), "number")
@@ -52,7 +70,7 @@ def test_a_whole_table_is_numbered_without_gaps(spark):
 @pytest.mark.parametrize("size", [0, 1, 4, 7])
 def test_binary_search(spark, size):
     values = SortedValues(spark.range(size), F.col("id") * 2)
-    ranks = dict(values.with_rank(spark.range(-1, 15), F.col("id"), "rank").collect())
+    ranks = dict(values.with_count(spark.range(-1, 15), lambda value: value <= F.col("id"), "rank").collect())
     assert ranks == {probe: sum(2 * i <= probe for i in range(size)) for probe in range(-1, 15)}
 
 
@@ -127,6 +145,31 @@ def test_backtest_with_fewer_places_than_products(spark, odd_shop):
     assert_matches_sql(previews.backtest_daily_repricing(spark, odd_shop, limit=9), odd_shop, sql)
 
 
+@pytest.mark.parametrize(("closed_offers", "attempts"), [(0, 1), (30, 2)])
+def test_backtest_replays_only_closing_minutes_while_they_decide(spark, shop, monkeypatch, closed_offers, attempts):
+    minute = timedelta(minutes=1)
+    busy = [order(100 * day + n, n % 50, NOW - day * DAY + n * minute) for day in (1, 2, 5) for n in range(100)]
+    # On the quiet last day, the products that closed the day before lose their offers.
+    quiet = [order(n, 49 - n, NOW, effect_time_left=-1.0) for n in range(closed_offers)] + [order(99, 60, NOW)]
+    data_dir = shop(products=[product(n) for n in range(61)], product_orders=busy + quiet)
+    replay, replayed = backtest._replay, []
+
+    def counting(orders, *others):
+        replayed.append(orders.count())
+        return replay(orders, *others)
+
+    monkeypatch.setattr(backtest, "_replay", counting)
+    sql = previews_sql.BACKTEST_DAILY_REPRICING.replace("<= 1000", "<= 3")
+    assert_matches_sql(previews.backtest_daily_repricing(spark, data_dir, limit=3), data_dir, sql)
+    assert len(replayed) == attempts and replayed[0] == 3 * 12 + len(quiet)
+
+
+def test_repeats_are_counted_among_ids_of_any_size_and_sign(spark, shop):
+    ids = [-(2**63), -65, -64, -1, -1, 0, 63, 63, 63, 64, 2**63 - 1, 2**63 - 1]
+    audit = monitoring.audit_pricing_inputs(spark, shop(product_orders=[order(order_id, 1) for order_id in ids]))
+    assert audit.where("check_name = 'repeated_row'").first()[2:] == (4, len(ids))
+
+
 def test_a_long_version_history_is_joined_instead_of_searched(spark, odd_shop):
     warehouse = Warehouse(spark, odd_shop)
     orders = warehouse.read("product_orders").select("order_time", "order_id").dropna().distinct()
