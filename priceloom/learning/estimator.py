@@ -19,12 +19,12 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.learning.examples import complete_examples
 from priceloom.learning.model import PriceModel
 from priceloom.learning.scoring import PREDICTION, predict
 from priceloom.learning.training import TrainingSettings, fit_model
-from priceloom.operators.examples import complete_examples
+from priceloom.runtime.scratch import materialize, temporary_tables
 from priceloom.schemas import EXAMPLE_COLUMNS, FEATURES, LABEL
-from priceloom.sources.scratch import materialize, temporary_tables
 
 
 class PriceRegressorModel(Model, HasInputCols, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable):

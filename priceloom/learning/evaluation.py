@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.learning.model import PriceModel
-from priceloom.learning.scoring import PREDICTION, packed_model, predict, predict_by_row
+from priceloom.learning.scoring import PREDICTION, predict, predict_by_row
 from priceloom.schemas import LABEL
 
 
@@ -20,19 +20,17 @@ def standardized_mse(examples: DataFrame, model: PriceModel) -> float | None:
     return predict(examples, model).agg(F.avg(squared_error(model.label_scale))).first()[0]
 
 
-def model_errors(examples: DataFrame, models: DataFrame, on: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Score every example with each saved model that it matches `on`, and summarize `by` some columns.
+def model_errors(examples: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Score each example with the ``model`` and ``label_scale`` beside it, and summarize `by` some columns.
 
     Gives ``rows``, the ``mse`` in standardized units and the ``rmse`` in price units.
     """
-    scored = predict_by_row(examples.join(models.select("*", packed_model()), list(on)))
-    # Grouping by a struct does not rely on the join's partitioning, so a hot key can be split there.
     return (
-        scored.groupBy(F.struct(*by).alias("group"))
+        predict_by_row(examples)
+        .groupBy(*by)
         .agg(
             F.count("*").alias("rows"),
             F.avg(squared_error(F.col("label_scale"))).alias("mse"),
             F.sqrt(F.avg(squared_error())).alias("rmse"),
         )
-        .select("group.*", "rows", "mse", "rmse")
     )

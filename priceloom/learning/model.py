@@ -7,8 +7,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from priceloom.learning.network import layers
+from priceloom.runtime.inline import from_columns
 from priceloom.schemas import MODEL, MODEL_COLUMNS
-from priceloom.sources.inline import from_columns
 
 
 @dataclass(frozen=True)

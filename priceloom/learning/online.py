@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from priceloom.learning.model import PriceModel
 from priceloom.learning.network import WEIGHT_COUNT
 from priceloom.learning.training import TrainingSettings, fit_single
+from priceloom.runtime.inline import from_columns
 from priceloom.schemas import EXAMPLE_COLUMNS
-from priceloom.sources.inline import from_columns
 
 _RECIPE = """
     train_rows long, feature_means array<double>, feature_scales array<double>,

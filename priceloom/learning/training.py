@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.defaults import BATCH_SIZE
+from priceloom.learning.examples import check_batch_size, scaler_aggregates
 from priceloom.learning.model import PriceModel
 from priceloom.learning.network import HIDDEN, INPUTS
 from priceloom.learning.tasks import train_stack
-from priceloom.operators.examples import check_batch_size
 from priceloom.operators.joins import broadcast_if_bounded
-from priceloom.operators.statistics import scaler_aggregates
 from priceloom.schemas import EXAMPLE_COLUMNS
 from priceloom.session import core_count, shuffle_width
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from priceloom.defaults import DEFAULT_MODEL_KEY
 from priceloom.functions.times import epoch_second
 from priceloom.learning.scoring import packed_model
-from priceloom.operators.joins import broadcast_if_bounded, lookup_join
+from priceloom.operators.joins import balanced_join, broadcast_if_bounded
 from priceloom.operators.ranking import greatest_per_key, top_per_group
 from priceloom.operators.search import SortedValues
 from priceloom.operators.slicing import MAX_SLICES
@@ -45,9 +45,19 @@ def for_products(products: DataFrame, per_key: DataFrame) -> DataFrame:
     return _or_default(products.join(exactly_named, "product_id", "left"), per_key)
 
 
-def for_requested_keys(rows: DataFrame, per_key: DataFrame) -> DataFrame:
-    """Like `for_products`, for rows that ask for a ``model_key``. Keys match as exact text."""
-    return _or_default(lookup_join(rows, _own_rows(per_key), "model_key", "left"), per_key)
+def with_requested_model(requests: DataFrame, models: DataFrame) -> DataFrame:
+    """Each request once, with the current model of exactly the key that it asks for, else of the default key."""
+    current = current_models(models)
+    joined = balanced_join(
+        requests, _own_rows(current), "model_key", "request_id", "left", drop_copies=True, lookup_row_bytes=_MODEL_BYTES
+    )
+    return _or_default(joined, current).drop("own_model")
+
+
+def with_models_of_key(examples: DataFrame, models: DataFrame) -> DataFrame:
+    """Each labelled row beside every ``model_version`` and ``model`` of its own key."""
+    versions = models.select("model_key", "model_version", "label_scale", packed_model())
+    return balanced_join(examples, versions, "model_key", "row_id", lookup_row_bytes=_MODEL_BYTES)
 
 
 def with_model_in_force(

@@ -1 +1 @@
-"""Table operators: each takes DataFrames and returns a DataFrame."""
+"""General table operators that stay balanced when one key is hot. They know nothing about the shop."""

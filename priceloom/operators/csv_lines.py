@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from priceloom.functions.csv_fields import field_text, is_blank, split_fields
 from priceloom.functions.numbers import readable_number, whole_number
-from priceloom.sources.scratch import materialize
+from priceloom.runtime.scratch import materialize
 
 LINE_KEY = ("file_name", "line_no")
 

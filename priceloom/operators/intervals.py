@@ -12,7 +12,7 @@ from priceloom.operators.generators import explode_range
 from priceloom.operators.joins import KeyList, lookup_join
 from priceloom.operators.slicing import SlicedOrder, number_rows
 from priceloom.operators.temporal import POSITION, position
-from priceloom.sources.scratch import materialize
+from priceloom.runtime.scratch import materialize
 
 BLOCK_ROWS_SETTING = "spark.priceloom.intervalBlockRows"
 _DEFAULT_BLOCK_ROWS = 64

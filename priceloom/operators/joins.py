@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+from priceloom.operators.slicing import SLICE, SlicedOrder
+
+BROADCAST_BYTES_SETTING = "spark.priceloom.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # The size taken for a row of a few ids and numbers, with its entry in a hash table.
 _NARROW_ROW_BYTES = 128
-MAX_BROADCAST_ROWS = MAX_BROADCAST_BYTES // _NARROW_ROW_BYTES
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +25,28 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def balanced_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    row_id: str,
+    how: str = "inner",
+    *,
+    drop_copies: bool = False,
+    lookup_row_bytes: int = _NARROW_ROW_BYTES,
+) -> DataFrame:
+    """Join rows to a lookup so that all tasks get a similar share of them, with at most one shuffle of the rows.
+
+    A lookup that is counted as small is broadcast. Otherwise hot keys are cut into slices by `row_id`.
+    Prefer this to `lookup_join` if the same shuffle can also drop copies, or if the joined rows are so
+    costly that a hot partition hurts long before adaptive execution finds it large.
+    """
+    if _fits_broadcast(lookup, lookup.count(), lookup_row_bytes):
+        return (rows.dropDuplicates([row_id]) if drop_copies else rows).join(F.broadcast(lookup), key, how)
+    order = SlicedOrder.measure(rows, [key], [row_id])
+    return order.join(order.winners(rows) if drop_copies else rows, lookup, how).drop(SLICE)
+
+
 def left_join_many(rows: DataFrame, many: DataFrame, key: str) -> DataFrame:
     """A left join whose right side may have hot keys. Both sides are read twice.
 
@@ -34,12 +58,12 @@ def left_join_many(rows: DataFrame, many: DataFrame, key: str) -> DataFrame:
 
 def broadcast_if_bounded(rows: DataFrame, at_most: int, row_bytes: int = _NARROW_ROW_BYTES) -> DataFrame:
     """Ask for a broadcast if the table's known row bound is small; else leave the join to the planner."""
-    return F.broadcast(rows) if at_most * row_bytes <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if _fits_broadcast(rows, at_most, row_bytes) else rows
 
 
 @dataclass(frozen=True)
 class KeyList:
-    """A one-column table of keys, with a bound on its rows that decides whether it may be broadcast.
+    """A table of keys, with a bound on its rows that decides whether it may be broadcast.
 
     A repeated key never repeats a row.
     """
@@ -48,12 +72,13 @@ class KeyList:
     at_most: int
 
     @classmethod
-    def counted(cls, rows: DataFrame, key: str = "product_id") -> "KeyList":
-        return cls(rows.select(key), rows.count())
+    def counted(cls, rows: DataFrame, *key: str) -> "KeyList":
+        """The keys of a table that is cheap to count, such as a stored one."""
+        return cls(rows.select(*key), rows.count())
 
     @property
     def is_short(self) -> bool:
-        return self.at_most <= MAX_BROADCAST_ROWS
+        return _fits_broadcast(self.keys, self.at_most, _NARROW_ROW_BYTES)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is listed."""
@@ -72,3 +97,8 @@ class KeyList:
             return rows.join(F.broadcast(self.keys), self.keys.columns, how)
         # If the next step relied on this join's partitioning, its hot keys could not be split.
         return lookup_join(rows, self.keys.distinct(), self.keys.columns, how).hint("rebalance")
+
+
+def _fits_broadcast(rows: DataFrame, row_count: int, row_bytes: int) -> bool:
+    allowed = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+    return row_count * row_bytes <= int(allowed)

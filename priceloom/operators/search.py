@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ class SortedValues:
     def __init__(self, rows: DataFrame, value: Column):
         listed = rows.agg(F.sort_array(F.collect_list(value)).alias("values"))
         table = listed.toArrow()
-        self.values = table["values"][0].as_py()
+        self.values: pa.Array = table["values"][0].values
         self.size = len(self.values)
         self._frame = rows.sparkSession.createDataFrame(table, listed.schema)
 

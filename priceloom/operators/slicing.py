@@ -8,6 +8,7 @@ cuts give the same, exact result.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -17,13 +18,15 @@ from priceloom.session import core_count
 
 SLICE_ROWS_SETTING = "spark.priceloom.sliceRows"
 
+# The column that numbers a key's slices from 0. Drop it before rows go on to another order.
+SLICE = "slice_no"
+
 # Bounds everything that is collected or broadcast here; slices grow once a table needs more.
 MAX_SLICES = 100_000
 
 _DEFAULT_SLICE_ROWS = 2_000_000
 _SMALLEST_HOT_KEY = 50_000
 _SAMPLES_PER_SLICE = 32
-_SLICE = "slice_no"
 
 
 @dataclass(frozen=True)
@@ -52,16 +55,16 @@ class SlicedOrder:
             positions.sample(step / slice_rows, seed=0)
             .withColumn("sample_no", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
             .where(F.col("sample_no") % step == 0)
-            .select(F.struct(*keys, *order).alias("position"), F.expr(f"int(sample_no DIV {step})").alias(_SLICE))
+            .select(F.struct(*keys, *order).alias("position"), F.expr(f"int(sample_no DIV {step})").alias(SLICE))
         )
-        cuts = SortedValues(starts, F.struct("position", _SLICE))
-        different = {tuple(cut["position"].values()) for cut in cuts.values}
-        return cls(keys, order, cuts if cuts.size else None, has_large_ties=len(different) < cuts.size)
+        cuts = SortedValues(starts, F.struct("position", SLICE))
+        places = pa.Table.from_struct_array(cuts.values.field("position")).group_by([*keys, *order]).aggregate([])
+        return cls(keys, order, cuts if cuts.size else None, has_large_ties=len(places) < cuts.size)
 
     def with_winner_flag(self, rows: DataFrame, name: str, tiebreak: Sequence[str] = ()) -> DataFrame:
         """Flag one row per position, the greatest by `tiebreak`. The others are unflagged or gone.
 
-        The rows keep their ``slice_no``, so that later steps of this order share the shuffle and the sort.
+        The rows keep their `SLICE`, so that later steps of this order share the shuffle and the sort.
         Only large ties take a shuffle of their own, since an aggregate has to thin them out first.
         """
         if self.has_large_ties:
@@ -78,7 +81,7 @@ class SlicedOrder:
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
         """Add the columns of a table with one row per key. A hot key's row is copied to each of its slices."""
         if self.cuts is not None:
-            per_key = per_key.join(F.broadcast(self._hot_cells()), list(self.keys), "left").fillna({_SLICE: 0})
+            per_key = per_key.join(F.broadcast(self._hot_cells()), list(self.keys), "left").fillna({SLICE: 0})
         return self._sliced(rows).join(per_key, self._cell, how)
 
     def with_sum_before(self, rows: DataFrame, value: str, name: str, summands: DataFrame | None = None) -> DataFrame:
@@ -119,25 +122,25 @@ class SlicedOrder:
 
     @property
     def _cell(self) -> list[str]:
-        return list(self.keys) if self.cuts is None else [*self.keys, _SLICE]
+        return list(self.keys) if self.cuts is None else [*self.keys, SLICE]
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add the slice number: that of the last cut at or before the row if the key is the same, else 0."""
-        if self.cuts is None or _SLICE in rows.columns:
+        if self.cuts is None or SLICE in rows.columns:
             return rows
         position = F.struct(*self.keys, *self.order)
-        ranked = self.cuts.with_count(rows, lambda cut: cut["position"] <= position, _SLICE)
-        cut = self.cuts.at(F.col(_SLICE) - 1)
-        number = cut[_SLICE]
+        ranked = self.cuts.with_count(rows, lambda cut: cut["position"] <= position, SLICE)
+        cut = self.cuts.at(F.col(SLICE) - 1)
+        number = cut[SLICE]
         for key in self.keys:
             number = F.when(cut["position"][key].eqNullSafe(F.col(key)), number)
-        return ranked.withColumn(_SLICE, F.zeroifnull(number))
+        return ranked.withColumn(SLICE, F.zeroifnull(number))
 
     def _hot_cells(self) -> DataFrame:
         """Every slice of every key that has a cut."""
         return self.cuts.rows().selectExpr(
             *(f"value.position.`{key}`" for key in self.keys),
-            f"explode(if(value.{_SLICE} = 1, array(0, 1), array(value.{_SLICE}))) AS {_SLICE}",
+            f"explode(if(value.{SLICE} = 1, array(0, 1), array(value.{SLICE}))) AS {SLICE}",
         )
 
     def _position_of(self, value: str) -> Column:
@@ -168,7 +171,7 @@ class SlicedOrder:
             .unionByName(hot_cells, allowMissingColumns=True)
             .groupBy(cell)
             .agg(summary.alias(value))
-            .select(*cell, scan(Window.partitionBy(*self.keys).orderBy(_SLICE)).alias("carried"))
+            .select(*cell, scan(Window.partitionBy(*self.keys).orderBy(SLICE)).alias("carried"))
         )
         return scanned.join(F.broadcast(carries), cell, "left").select(
             *rows.columns, merge(F.col(name), F.col("carried")).alias(name)
@@ -180,12 +183,31 @@ def number_rows(rows: DataFrame, order: SlicedOrder, name: str) -> DataFrame:
     return order.with_sum_before(rows.withColumn("one_row", F.lit(1)), "one_row", name).drop("one_row")
 
 
+def greatest_with_ties(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Every row that has its key's greatest value, copies included. Neither column may be null.
+
+    A rank lets each task drop all but its own greatest rows before the shuffle, but it would bring a huge
+    tie together. If a sample shows one, a join is used, which shuffles every row but can be split.
+    """
+    large = min(_SMALLEST_HOT_KEY, _largest_slice(rows.sparkSession))
+    step = min(_SAMPLES_PER_SLICE, large)
+    ties = rows.select(key, value).sample(step / large, seed=0).groupBy(key, value).count()
+    if ties.where(F.col("count") >= step).isEmpty():
+        rank = F.rank().over(Window.partitionBy(key).orderBy(F.desc(value)))
+        return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+    greatest = rows.groupBy(key).agg(F.max(value).alias(value))
+    return rows.join(greatest, [key, value], "left_semi").select(rows.columns)
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _slice_rows(spark: SparkSession, total_rows: int, smallest: int) -> int:
     """Half of one core's share of the table, within the configured size."""
-    largest = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-    wanted = min(largest, max(smallest, total_rows // (2 * core_count(spark))))
+    wanted = min(_largest_slice(spark), max(smallest, total_rows // (2 * core_count(spark))))
     return max(wanted, total_rows // MAX_SLICES + 1)
+
+
+def _largest_slice(spark: SparkSession) -> int:
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.defaults import SELECTION_LIMIT
 from priceloom.functions.times import moment
-from priceloom.operators.features import average_frame, latest_order_frame
 from priceloom.plans.orders import recently_traded_products
+from priceloom.shop.features import average_frame, latest_order_frame
 from priceloom.sources.warehouse import Warehouse
 
 

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from priceloom.defaults import DEFAULT_MODEL_KEY
 from priceloom.functions.times import moment, month_of
 from priceloom.learning.model import PriceModel
-from priceloom.operators.features import join_features
-from priceloom.operators.orders import ORDER_STATE, RECENCY, timed_orders
-from priceloom.operators.pricing import price_frame
-from priceloom.operators.promotions import with_limits
 from priceloom.operators.ranking import greatest_per_key
-from priceloom.sources.inline import empty_frame
+from priceloom.runtime.inline import empty_frame
+from priceloom.runtime.scratch import materialize, temporary_tables
+from priceloom.shop.features import join_features
+from priceloom.shop.orders import ORDER_STATE, RECENCY, timed_orders
+from priceloom.shop.pricing import price_frame
+from priceloom.shop.promotions import with_limits
 from priceloom.sources.model_store import ModelStore
 from priceloom.sources.published import KeyedTable
-from priceloom.sources.scratch import materialize, temporary_tables
 from priceloom.sources.warehouse import Warehouse
 
 _STATE = """

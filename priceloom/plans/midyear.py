@@ -7,9 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.plans import features, previews, promotions, repricing
+from priceloom.plans import features, previews, prices, promotions, repricing
 
 MIDYEAR = datetime(2025, 7, 1)
+LAST_MONTH = datetime(2025, 6, 1)
 
 
 def reprice_seller_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +61,13 @@ def price_bound_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_order_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lift of every promotion that had finished by midyear."""
     return promotions.promotion_order_lift(spark, data_dir, as_of=MIDYEAR)
+
+
+def price_change_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How demand answered the price changes that were at least a week old at midyear."""
+    return prices.price_change_elasticity(spark, data_dir, as_of=MIDYEAR)
+
+
+def rollback_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo the price updates sent since the start of the last month before midyear."""
+    return prices.rollback_prices(spark, data_dir, to=LAST_MONTH)

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from priceloom.learning.evaluation import model_errors, squared_error
+from priceloom.learning.examples import complete_examples, scaler_aggregates
 from priceloom.learning.linear import fit_linear
 from priceloom.learning.scoring import PREDICTION, packed_model, predict_by_row
 from priceloom.learning.training import TrainingSettings, fit_networks
-from priceloom.operators.examples import complete_examples
-from priceloom.operators.statistics import scaler_aggregates
 from priceloom.plans.training import FULL_TRAINING
+from priceloom.runtime.inline import collected, empty_frame
+from priceloom.runtime.scratch import materialize
 from priceloom.schemas import LABEL, MODEL_COLUMNS
-from priceloom.sources.inline import collected, empty_frame
-from priceloom.sources.scratch import materialize
 from priceloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -74,7 +73,8 @@ def tune_regressor(
     scaler = fitting.agg(F.count("*").alias("train_rows"), *scaler_aggregates()).where(F.col("train_rows") > 0)
     models = collected(fit_networks(per_setting(fitting), collected(per_setting(scaler)), keys, settings))
 
-    errors = model_errors(per_setting(examples.where(held_out)), F.broadcast(models), on=keys, by=keys)
+    one_per_setting = F.broadcast(models.select(*keys, "label_scale", packed_model()))
+    errors = model_errors(per_setting(examples.where(held_out)).join(one_per_setting, keys), by=keys)
     compared = collected(
         models.join(errors, keys, "left").select(
             *keys,

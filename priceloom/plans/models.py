@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from priceloom.defaults import BATCH_SIZE, DEFAULT_MODEL_KEY, PROBE_FEATURES
 from priceloom.learning.evaluation import model_errors, squared_error
+from priceloom.learning.examples import check_batch_size, complete_examples, in_batches, with_default_key
 from priceloom.learning.scoring import packed_model, predict, predict_by_row
-from priceloom.learning.versions import for_products
-from priceloom.operators.examples import check_batch_size, complete_examples, in_batches, with_default_key
+from priceloom.learning.versions import for_products, with_models_of_key
 from priceloom.operators.joins import lookup_join
 from priceloom.operators.slicing import SlicedOrder
+from priceloom.runtime.inline import empty_frame
+from priceloom.runtime.scratch import materialize
 from priceloom.schemas import FEATURES
-from priceloom.sources.inline import empty_frame
 from priceloom.sources.model_store import ModelStore
 from priceloom.sources.warehouse import Warehouse
 
@@ -51,7 +52,7 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str, output_dir: str |
     models = ModelStore(warehouse).versions()
     examples = with_default_key(complete_examples(warehouse.read_spread("training_rows"), "test"))
     identity = ["model_key", "model_version"]
-    evaluated = models.join(model_errors(examples, models, on=["model_key"], by=identity), identity, "left")
+    evaluated = models.join(model_errors(with_models_of_key(examples, models), by=identity), identity, "left")
     newest = models.groupBy("model_key").agg(F.max("model_version").alias("newest"))
     is_current = (F.col("model_version") == F.col("newest")).alias("is_current")
     return lookup_join(evaluated, newest, "model_key").select(
@@ -59,6 +60,42 @@ def evaluate_saved_models(spark: SparkSession, data_dir: str, output_dir: str |
     )
 
 
+def restore_better_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_test_rows: int = 10,
+    min_gain: float = 0.05,
+) -> DataFrame:
+    """Make an older model current again where its test error is `min_gain` below that of the key's current one.
+
+    Stored versions never change, so the better model is registered anew as the key's greatest version.
+    Errors are compared as prices, and only for keys with at least `min_test_rows` test examples.
+    """
+    if not 0 < min_gain < 1:
+        raise ValueError(f"min_gain must lie between 0 and 1, not {min_gain}")
+    store = ModelStore(Warehouse(spark, data_dir, output_dir))
+    result = F.struct("rmse", "model_version")
+    restored = materialize(
+        evaluate_saved_models(spark, data_dir, output_dir)
+        .where((F.col("test_rows") >= min_test_rows) & F.col("rmse").isNotNull())
+        .groupBy("model_key")
+        .agg(F.max_by(result, "model_version").alias("current"), F.min(result).alias("best"))
+        .where(F.col("best.rmse") < (1 - min_gain) * F.col("current.rmse"))
+        .select(
+            "model_key",
+            F.col("current.model_version").alias("replaced_version"),
+            F.col("current.rmse").alias("replaced_rmse"),
+            "best.model_version",
+            "best.rmse",
+        )
+    )
+    better = store.versions().join(restored, ["model_key", "model_version"], "left_semi")
+    store.register(better.withColumn("model_version", F.lit(store.next_version()).cast("long")))
+    return restored
+
+
 def evaluation_batch_losses(
     spark: SparkSession,
     data_dir: str,

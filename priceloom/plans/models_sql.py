@@ -51,3 +51,10 @@ FEATURE_IMPORTANCE = f"""
         (SELECT avg({_LOSS}) FROM {scored(f"SELECT * FROM {_TESTED}")}) AS base_mse, avg({_LOSS}) AS masked_mse
     FROM {scored(_MASKED)} GROUP BY feature_name
 """
+
+RESTORE_BETTER_MODELS = f"""
+    SELECT model_key, max(e.model_version) AS replaced_version, arg_max(e.rmse, e.model_version) AS replaced_rmse,
+        first(e.model_version ORDER BY e.rmse, e.model_version) AS model_version, min(e.rmse) AS rmse
+    FROM ({EVALUATE_SAVED_MODELS}) e WHERE test_rows >= 10
+    GROUP BY model_key HAVING min(e.rmse) < 0.95 * replaced_rmse
+"""

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from priceloom.defaults import DEFAULT_MODEL_KEY, MAX_RATING
 from priceloom.functions.numbers import readable_number
 from priceloom.functions.times import month_of
-from priceloom.operators.features import join_features
-from priceloom.operators.orders import has_time_left, timed_orders
+from priceloom.operators.joins import balanced_join
 from priceloom.operators.sketches import daily_distinct_counts, frequent_values, quantiles
 from priceloom.operators.statistics import column_stats
+from priceloom.runtime.inline import from_columns
 from priceloom.schemas import FEATURES
-from priceloom.sources.inline import from_columns
+from priceloom.shop.features import join_features, with_order_features, with_product_features
+from priceloom.shop.orders import has_time_left, timed_orders
 from priceloom.sources.model_store import ModelStore
 from priceloom.sources.warehouse import Warehouse
 
@@ -65,14 +66,11 @@ def feature_drift(
     trained = from_columns(
         spark, {"column_name": names, "mean": means, "scale": scales}, "column_name string, mean double, scale double"
     )
-    live = timed_orders(warehouse.read("product_orders")).where(has_time_left())
-    frame = (
-        join_features(warehouse.read("products"), live)
-        .select("order_id", month_of("order_time").alias("month_start"), *FEATURES)
-        .dropDuplicates(["order_id"])
-    )
+    live = with_order_features(timed_orders(warehouse.read("product_orders")).where(has_time_left()))
+    products = with_product_features(warehouse.read("products"))
+    frame = balanced_join(live, products, "product_id", "order_id", drop_copies=True)
     return (
-        column_stats(frame, FEATURES, ["month_start"])
+        column_stats(frame.withColumn("month_start", month_of("order_time")), FEATURES, ["month_start"])
         .where(F.col("value_count") > 0)
         .join(F.broadcast(trained), "column_name")
         .select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from priceloom.defaults import SELECTION_LIMIT
 from priceloom.functions.numbers import scaled_rating
-from priceloom.operators.orders import latest_orders_with_ties, most_ordered, recently_traded
+from priceloom.shop.orders import latest_orders_with_ties, most_ordered, recently_traded
 from priceloom.sources.warehouse import Warehouse
 
 

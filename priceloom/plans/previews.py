@@ -11,10 +11,13 @@ from priceloom.functions.prices import within_global_limits
 from priceloom.functions.times import moment
 from priceloom.learning.scoring import PREDICTION, predict_by_row
 from priceloom.learning.versions import for_products, last_two_models, with_model_in_force
-from priceloom.operators.backtest import nightly_selections, with_limits_seen
-from priceloom.operators.features import join_features, with_order_features, with_product_features
 from priceloom.operators.joins import broadcast_if_bounded
-from priceloom.operators.orders import (
+from priceloom.operators.ranking import greatest_per_key
+from priceloom.runtime.scratch import materialize
+from priceloom.schemas import FEATURES
+from priceloom.shop.backtest import nightly_selections, with_limits_seen
+from priceloom.shop.features import join_features, latest_order_frame, with_order_features, with_product_features
+from priceloom.shop.orders import (
     ORDER_STATE,
     RECENCY,
     has_time_left,
@@ -22,12 +25,10 @@ from priceloom.operators.orders import (
     most_recent,
     timed_orders,
 )
-from priceloom.operators.pricing import PRICES, catalogue_frame, price_catalogue, price_frame, with_target_price
-from priceloom.operators.promotion_timeline import with_ruling_promotion
-from priceloom.operators.ranking import greatest_per_key
-from priceloom.schemas import FEATURES
+from priceloom.shop.pricing import PRICES, catalogue_frame, price_catalogue, price_frame, with_target_price
+from priceloom.shop.promotion_timeline import with_ruling_promotion
+from priceloom.shop.promotions import LIMITS
 from priceloom.sources.model_store import ModelStore
-from priceloom.sources.scratch import materialize
 from priceloom.sources.warehouse import Warehouse
 
 
@@ -80,6 +81,24 @@ def reprice_skip_reasons(
     )
 
 
+def price_under_each_promotion(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_key: str = DEFAULT_MODEL_KEY,
+    product_ids: DataFrame | None = None,
+) -> DataFrame:
+    """The price that each of a product's promotions, of whatever date, would make of the model's prediction.
+
+    This is the pricing frame from the latest orders with its prices filled in. `product_ids` restricts it.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    frame = latest_order_frame(*warehouse.read_shop(), product_ids)
+    priced = price_frame(frame, ModelStore(warehouse).load(model_key))
+    return priced.select("product_id", "order_id", "promotion_id", *LIMITS, *PRICES)
+
+
 def price_response_curves(
     spark: SparkSession,
     data_dir: str,

@@ -14,6 +14,7 @@ from priceloom.plans.common_sql import (
     priced,
     scored,
 )
+from priceloom.plans.features_sql import FEATURES_FROM_LATEST_ORDER
 from priceloom.plans.repricing_sql import CATALOGUE_FRAME
 
 REPRICE_IMPACT_BY_SELLER = f"""
@@ -89,3 +90,9 @@ _PAST_ORDERS = f"""
 SCORE_ORDER_HISTORY = f"""
     SELECT order_id, product_id, model_version, promotion_id, predicted_price, target_price FROM {priced(_PAST_ORDERS)}
 """
+
+_UNPRICED_FRAME = f"SELECT * EXCLUDE (target_price) FROM ({FEATURES_FROM_LATEST_ORDER}) {WITH_DEFAULT_MODEL}"
+PRICE_UNDER_EACH_PROMOTION = f"""
+    SELECT product_id, order_id, promotion_id, lowest_price, highest_price, predicted_price, target_price
+    FROM {priced(_UNPRICED_FRAME)}
+"""

@@ -1,12 +1,17 @@
 """Jobs for the prices that sellers and outside tools send, and for publishing prices."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.functions.numbers import finite
 from priceloom.functions.prices import REPLY_SCHEMA, clamp, price_reply, promotion_price, within_global_limits
-from priceloom.operators.price_updates import price_periods, winning_updates
-from priceloom.operators.promotion_timeline import with_ruling_promotion
+from priceloom.functions.times import moment
+from priceloom.runtime.scratch import materialize
+from priceloom.shop.orders import orders_around
+from priceloom.shop.price_updates import price_periods, prices_before, winning_updates
+from priceloom.shop.promotion_timeline import with_ruling_promotion
 from priceloom.sources.catalogue import publish_prices
 from priceloom.sources.published import PublishedTable
 from priceloom.sources.warehouse import Warehouse
@@ -40,10 +45,43 @@ def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Publish ``price_history``: each product's periods of constant price, for audits and rollbacks."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     history = warehouse.output_table("price_history")
-    history.replace(price_periods(warehouse.read("price_updates")))
+    history.replace(price_periods(warehouse.read("price_updates")).drop("update_id"))
     return history.read()
 
 
+def rollback_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, to: datetime) -> DataFrame:
+    """Undo the price updates sent after `to`: write back the price that each affected product had then."""
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    restored = materialize(prices_before(warehouse.read("products"), warehouse.read("price_updates"), moment(to)))
+    publish_prices(warehouse, restored, "restored_price")
+    return restored
+
+
+def price_change_elasticity(
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None, days: int = 7
+) -> DataFrame:
+    """How demand answered each change between positive prices that lies at least `days` back.
+
+    Compares the product's orders in the `days` before and after. ``elasticity`` is their relative change
+    over that of the price, both measured from the midpoint; it is null if there was no order at all.
+    """
+    if days <= 0:
+        raise ValueError(f"days must be positive, not {days}")
+    warehouse = Warehouse(spark, data_dir)
+    changed_at, span = F.col("valid_from"), F.make_dt_interval(F.lit(days))
+    old, new = F.col("previous_price"), F.col("price")
+    observed = (old > 0) & (new > 0) & (changed_at + span <= moment(as_of))
+    changes = materialize(price_periods(warehouse.read("price_updates")).where(observed))
+    counts = orders_around(
+        warehouse.read("product_orders"), changes, "update_id", changed_at - span, changed_at, changed_at + span
+    )
+    before, after = F.col("orders_before"), F.col("orders_after")
+    elasticity = (F.try_divide(after - before, after + before) * (new + old) / (new - old)).alias("elasticity")
+    return changes.join(counts.drop("product_id"), "update_id").select(
+        "product_id", changed_at.alias("changed_at"), old, new, before, after, elasticity
+    )
+
+
 def export_prices_as_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish ``price_replies``: one JSON line per product, with the reply for the shop front end.
 

@@ -1,6 +1,6 @@
 """The jobs over sent prices in DuckDB SQL."""
 
-from priceloom.plans.common_sql import BY_PRECEDENCE, bounded, limited
+from priceloom.plans.common_sql import BY_PRECEDENCE, MIDYEAR, bounded, limited
 
 WINNING_UPDATES = """(
     SELECT * FROM price_updates WHERE isfinite(new_price)
@@ -36,3 +36,26 @@ PRICE_HISTORY = f"""
         price, lag(price) OVER by_time AS previous_price
     FROM changes WINDOW by_time AS (PARTITION BY product_id ORDER BY sent_at)
 """
+
+PRICES_ROLLED_BACK_TO_JUNE = """
+    WITH usable AS (SELECT *, sent_at > TIMESTAMP '2025-06-01' AS undone FROM price_updates WHERE isfinite(new_price))
+    SELECT product_id, update_id, coalesce(new_price, initial_price) AS restored_price
+    FROM products LEFT JOIN (SELECT * FROM usable WHERE NOT undone) USING (product_id)
+    WHERE product_id IN (SELECT product_id FROM usable WHERE undone)
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY sent_at DESC, update_id DESC) = 1
+"""
+
+PRICE_CHANGE_ELASTICITY = f"""
+    WITH counted AS (
+        SELECT h.product_id, valid_from AS changed_at, previous_price, price,
+            count(DISTINCT order_id) FILTER (order_time < valid_from) AS orders_before,
+            count(DISTINCT order_id) FILTER (order_time >= valid_from) AS orders_after
+        FROM ({PRICE_HISTORY}) h LEFT JOIN product_orders o ON h.product_id = o.product_id
+            AND order_time >= valid_from - INTERVAL 7 DAY AND order_time < valid_from + INTERVAL 7 DAY
+        WHERE previous_price > 0 AND price > 0 AND valid_from + INTERVAL 7 DAY <= {MIDYEAR}
+        GROUP BY ALL
+    )
+    SELECT *, ((orders_after - orders_before) / nullif(orders_after + orders_before, 0))
+        / ((price - previous_price) / (price + previous_price)) AS elasticity
+    FROM counted
+"""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.functions.times import microsecond, moment
-from priceloom.operators.promotion_timeline import ruling_periods
-from priceloom.operators.promotions import (
+from priceloom.shop.orders import orders_around
+from priceloom.shop.promotion_timeline import ruling_periods
+from priceloom.shop.promotions import (
     elapsed_fraction,
     is_active,
     is_unexpired,
@@ -17,7 +18,6 @@ from priceloom.operators.promotions import (
     promoted_products,
     remaining_fraction,
 )
-from priceloom.operators.temporal import count_events_before
 from priceloom.sources.published import ScreenedTable, screened
 from priceloom.sources.warehouse import Warehouse
 
@@ -116,22 +116,11 @@ def promotion_order_lift(
     warehouse = Warehouse(spark, data_dir, output_dir)
     start, end = F.col("effect_time"), F.col("expire_time")
     finished = F.col("product_id").isNotNull() & (start < end) & (end < moment(as_of))
-    counts = count_events_before(
-        events=warehouse.read("product_orders"),
-        event_order=("order_time", "order_id"),
-        probes=warehouse.read("promotions").where(finished),
-        probe_id="promotion_id",
-        key="product_id",
-        instants={"at_lead_in": start - (end - start), "at_start": start, "after_end": end + microsecond()},
-    )
-    before = F.col("at_start") - F.col("at_lead_in")
-    during = F.col("after_end") - F.col("at_start")
-    return counts.select(
-        "promotion_id",
-        "product_id",
-        before.alias("orders_before"),
-        during.alias("orders_during"),
-        F.try_divide(during, before).alias("lift"),
+    orders, promotions = warehouse.read("product_orders"), warehouse.read("promotions").where(finished)
+    return (
+        orders_around(orders, promotions, "promotion_id", start - (end - start), start, end + microsecond())
+        .withColumnRenamed("orders_after", "orders_during")
+        .withColumn("lift", F.try_divide("orders_during", "orders_before"))
     )
 
 

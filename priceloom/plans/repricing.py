@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from priceloom.defaults import DEFAULT_MODEL_KEY, DEFAULT_SELLER, SELECTION_LIMIT
 from priceloom.functions.times import moment
-from priceloom.operators.pricing import (
+from priceloom.runtime.scratch import materialize
+from priceloom.shop.pricing import (
     PRICES,
     price_catalogue,
     price_most_ordered,
@@ -19,7 +20,6 @@ from priceloom.operators.pricing import (
 )
 from priceloom.sources.catalogue import publish_prices
 from priceloom.sources.model_store import ModelStore
-from priceloom.sources.scratch import materialize
 from priceloom.sources.warehouse import Warehouse
 
 

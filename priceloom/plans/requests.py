@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from priceloom.defaults import MAX_PRICE, MIN_PRICE
 from priceloom.functions.prices import within_global_limits
 from priceloom.learning.scoring import PREDICTION
-from priceloom.operators.requests import (
+from priceloom.schemas import FEATURES
+from priceloom.shop.requests import (
     distinct_requests,
     is_valid_request,
-    items_with_caller_price,
+    predict_expected_items,
     predict_items,
     request_items,
 )
-from priceloom.schemas import FEATURES
 from priceloom.sources.model_store import ModelStore
 from priceloom.sources.warehouse import Warehouse
 
@@ -23,8 +23,8 @@ def unpack_price_requests(spark: SparkSession, data_dir: str, output_dir: str |
 
     Requests with a missing list or lists of unequal length are set aside in ``invalid_requests``.
     """
-    items = _items_setting_invalid_aside(Warehouse(spark, data_dir, output_dir))
-    return items.select("request_id", "item_no", *FEATURES, "caller_price")
+    requests = distinct_requests(_setting_invalid_aside(Warehouse(spark, data_dir, output_dir)))
+    return request_items(requests).select("request_id", "item_no", *FEATURES, "caller_price")
 
 
 def score_price_requests(
@@ -44,20 +44,19 @@ def score_price_requests(
     warehouse = Warehouse(spark, data_dir, output_dir)
     models = ModelStore(Warehouse(spark, model_dir, model_dir) if model_dir else warehouse).versions()
     price = within_global_limits(F.col(PREDICTION), min_price, max_price).alias(PREDICTION)
-    scored = predict_items(_items_setting_invalid_aside(warehouse), models)
+    scored = predict_items(_setting_invalid_aside(warehouse), models)
     return scored.select("request_id", "item_no", "model_key", "model_version", price)
 
 
 def compare_with_caller_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The models' unlimited outputs beside the prices that callers expected, and the differences."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    items = items_with_caller_price(distinct_requests(warehouse.read("price_requests")))
     residual = (F.col(PREDICTION) - F.col("caller_price")).alias("residual")
-    scored = predict_items(items, ModelStore(warehouse).versions())
+    scored = predict_expected_items(warehouse.read("price_requests"), ModelStore(warehouse).versions())
     return scored.select("request_id", "item_no", "model_key", "caller_price", PREDICTION, residual)
 
 
-def _items_setting_invalid_aside(warehouse: Warehouse) -> DataFrame:
+def _setting_invalid_aside(warehouse: Warehouse) -> DataFrame:
     requests = warehouse.read("price_requests")
     warehouse.output_table("invalid_requests").replace(distinct_requests(requests.where(~is_valid_request())))
-    return request_items(distinct_requests(requests))
+    return requests.where(is_valid_request())

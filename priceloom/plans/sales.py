@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.operators.orders import RECENCY, daily_purchases, timed_orders
-from priceloom.operators.price_updates import with_price_in_force
 from priceloom.schemas import TABLES
+from priceloom.shop.orders import RECENCY, daily_purchases, timed_orders
+from priceloom.shop.price_updates import with_price_in_force
 from priceloom.sources.csv_files import CSV_OPTIONS
 from priceloom.sources.published import PublishedTable
 from priceloom.sources.warehouse import Warehouse
@@ -17,7 +17,7 @@ def export_daily_pay_counts(spark: SparkSession, data_dir: str, output_dir: str
     Returns the counts as read back from the files.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    counts = daily_purchases(warehouse.read("product_orders").dropDuplicates(["order_id"]), warehouse.read("products"))
+    counts = daily_purchases(warehouse.read("product_orders"), warehouse.read("products"))
     export = PublishedTable(spark, warehouse.output_path("pay_count_export"), "csv", CSV_OPTIONS)
     export.replace(counts.select(*TABLES["pay_counts"].names))
     return export.read()

@@ -13,7 +13,7 @@ from priceloom.functions.numbers import readable_number
 from priceloom.functions.prices import within_global_limits
 from priceloom.learning.scoring import predict
 from priceloom.operators.csv_lines import LINE_KEY, fields_by_header
-from priceloom.operators.trades import (
+from priceloom.shop.trades import (
     AVERAGE_PRICE,
     GROSS_MARGIN,
     SHOP_SCORE_MEAN,

@@ -10,21 +10,21 @@ from pyspark.sql import functions as F
 
 from priceloom.defaults import DEFAULT_MODEL_KEY, PROBE_FEATURES, SELECTION_LIMIT
 from priceloom.learning.evaluation import model_errors, standardized_mse
+from priceloom.learning.examples import FILE_SPLITS, complete_examples, scaler_aggregates, with_default_key
 from priceloom.learning.model import PriceModel
 from priceloom.learning.refinement import Refinement, refine
 from priceloom.learning.scoring import PREDICTION, predict
-from priceloom.learning.training import TrainingSettings, fit_model, fit_networks
+from priceloom.learning.training import TrainingSettings, fit_networks, fit_single
+from priceloom.learning.versions import with_models_of_key
 from priceloom.operators.csv_lines import LINE_KEY
-from priceloom.operators.examples import FILE_SPLITS, complete_examples, with_default_key
-from priceloom.operators.requests import distinct_requests, items_with_caller_price
-from priceloom.operators.statistics import scaler_aggregates
 from priceloom.plans.repricing import reprice_recent_products
 from priceloom.plans.training_data import read_labelled_files
+from priceloom.runtime.inline import collected, from_columns
+from priceloom.runtime.scratch import materialize
 from priceloom.schemas import MODEL_COLUMNS
-from priceloom.sources.inline import from_columns
+from priceloom.shop.requests import distinct_requests, expecting_a_price, items_with_caller_price
 from priceloom.sources.journal import Journal
 from priceloom.sources.model_store import ModelStore
-from priceloom.sources.scratch import materialize
 from priceloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -90,7 +90,7 @@ def train_and_spot_check(
     model = _train_from_files(warehouse, csv_path, settings, required=("all", "train")).model
     store = ModelStore(warehouse)
     store.save(model, model_key, store.next_version(model_key))
-    items = items_with_caller_price(distinct_requests(warehouse.read("price_requests")))
+    items = items_with_caller_price(distinct_requests(expecting_a_price(warehouse.read("price_requests"))))
     return predict(items, model).select("request_id", "item_no", "caller_price", PREDICTION)
 
 
@@ -199,12 +199,14 @@ def _train_from_files(
 ) -> TrainingReport:
     """Fit the ``_train.csv`` files, scaled by the ``_all.csv`` files, and test on the ``_test.csv`` files."""
     examples = read_labelled_files(warehouse, csv_path).withColumn("example_id", F.xxhash64(*LINE_KEY))
-    counts = dict(examples.groupBy("split_name").count().collect())
-    splits = {name: examples.where(F.col("split_name") == name) for name in FILE_SPLITS}
+    summaries = collected(examples.groupBy("split_name").agg(F.count("*").alias("rows"), *scaler_aggregates()))
+    counts = dict(summaries.select("split_name", "rows").collect())
     if empty := [f"_{name}.csv" for name in required if name not in counts]:
         raise ValueError(f"no usable line in the files ending {' or '.join(empty)}")
-    model = fit_model(splits["train"], splits["all"], settings)
-    test_mse = standardized_mse(splits["test"], model)
+    split = F.col("split_name")
+    recipe = summaries.where(split == "all").withColumn("train_rows", F.lit(counts["train"]).cast("long"))
+    model = PriceModel.from_row(fit_single(examples.where(split == "train"), recipe, settings))
+    test_mse = standardized_mse(examples.where(split == "test"), model)
     log.info("Trained on %d examples; standardized test error %s", counts["train"], test_mse)
     log.info("Spot check: features %s are priced at %.2f", PROBE_FEATURES, model.price(PROBE_FEATURES))
     return TrainingReport(model, counts["train"], counts.get("test", 0), test_mse)
@@ -222,7 +224,7 @@ def _recipes_per_key(examples: DataFrame, settings: TrainingSettings) -> DataFra
 
 def _with_errors(models: DataFrame, examples: DataFrame) -> DataFrame:
     """Each model beside its row counts and standardized errors on its key's train and test examples."""
-    errors = model_errors(examples, models, on=["model_key"], by=["model_key", "split_name"])
+    errors = model_errors(with_models_of_key(examples, models), by=["model_key", "split_name"])
     per_split = [
         F.max(F.when(F.col("split_name") == split, F.col(measure))).alias(f"{split}_{measure}")
         for measure in ("rows", "mse")

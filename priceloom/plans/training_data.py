@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from priceloom.defaults import BATCH_SIZE
+from priceloom.learning.examples import complete_examples, shuffled_batches, split_of_file, with_default_key
 from priceloom.operators.csv_lines import LINE_KEY, numbers_by_position
-from priceloom.operators.examples import complete_examples, shuffled_batches, split_of_file, with_default_key
 from priceloom.operators.statistics import column_stats, standardize
 from priceloom.schemas import EXAMPLE, EXAMPLE_COLUMNS, FEATURES, LABEL
 from priceloom.sources.published import ScreenedTable, screened
@@ -109,8 +109,9 @@ def read_labelled_files(warehouse: Warehouse, csv_path: str | None) -> DataFrame
     The other lines are quarantined there with their text.
     """
     table = ScreenedTable(warehouse.spark, warehouse.output_path("labelled_examples"))
-    table.replace(_screened_examples(warehouse.read_lines("training_lines", csv_path)))
-    return table.accepted().withColumn("split_name", split_of_file(F.col("file_name")))
+    examples = _screened_examples(warehouse.read_lines("training_lines", csv_path))
+    table.replace(examples.withColumn("split_name", split_of_file(F.col("file_name"))))
+    return table.accepted()
 
 
 def _screened_examples(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.sources.files import Location
+from priceloom.runtime.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

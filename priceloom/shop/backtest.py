@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceloom.operators.joins import KeyList, broadcast_if_bounded
-from priceloom.operators.orders import ORDER_STATE, RECENCY, has_time_left, timed_orders
-from priceloom.operators.promotions import LIMITS, PRECEDENCE
 from priceloom.operators.ranking import greatest_per_key, top_per_group
 from priceloom.operators.search import SortedValues
-from priceloom.sources.inline import collected
-from priceloom.sources.scratch import materialize
+from priceloom.runtime.inline import collected
+from priceloom.runtime.scratch import materialize
+from priceloom.shop.orders import ORDER_STATE, RECENCY, has_time_left, timed_orders
+from priceloom.shop.promotions import LIMITS, PRECEDENCE
 
 # The first attempt replays this many of a day's last orders per place; each further one, many times more.
 _ORDERS_PER_PLACE = 4
@@ -35,7 +35,8 @@ def nightly_selections(orders: DataFrame, limit: int) -> DataFrame:
 
 def with_limits_seen(selections: DataFrame, promotions: DataFrame) -> DataFrame:
     """Add the limits of the latest-starting promotion dated on or before each ``run_date``, expired or not."""
-    dated = KeyList.counted(selections).narrow(promotions).withColumn("run_date", F.to_date("effect_time"))
+    selected = KeyList.counted(selections, "product_id")
+    dated = selected.narrow(promotions).withColumn("run_date", F.to_date("effect_time"))
     last_of_day = greatest_per_key(dated.dropna(subset="run_date"), ["product_id", "run_date"], PRECEDENCE)
     seen = last_of_day.select("product_id", "run_date", F.struct(*LIMITS).alias("limits"))
     is_selection = F.col("limits").isNull()

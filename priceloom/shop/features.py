@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.numbers import scaled_rating
 from priceloom.operators.joins import KeyList, left_join_many, lookup_join
-from priceloom.operators.orders import has_time_left, latest_orders_with_ties, order_summaries
-from priceloom.operators.promotions import LIMITS, elapsed_fraction, is_active, is_unexpired
+from priceloom.runtime.scratch import materialize
 from priceloom.schemas import FEATURES
-from priceloom.sources.scratch import materialize
+from priceloom.shop.orders import has_time_left, latest_orders_with_ties, order_summaries
+from priceloom.shop.promotions import LIMITS, elapsed_fraction, is_active, is_unexpired
 
 
 def with_order_features(orders: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def _restricted(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     if product_ids is None:
         return products, orders, promotions
-    listed = KeyList.counted(product_ids)
+    listed = KeyList.counted(product_ids, "product_id")
     return listed.matching(products), listed.narrow(orders), listed.narrow(promotions)
 
 

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.numbers import readable_number
-from priceloom.operators.joins import lookup_join
+from priceloom.operators.joins import balanced_join
 from priceloom.operators.ranking import greatest_per_key, top_rows
-from priceloom.sources.scratch import materialize
+from priceloom.operators.slicing import greatest_with_ties
+from priceloom.operators.temporal import count_events_before
+from priceloom.runtime.scratch import materialize
 
 # A product's latest order is the greatest by these columns.
 RECENCY = ("order_time", "order_id")
@@ -61,13 +63,8 @@ def latest_order_per_product(orders: DataFrame) -> DataFrame:
 
 
 def latest_orders_with_ties(orders: DataFrame) -> DataFrame:
-    """Every row at its product's greatest order time, copies included.
-
-    A join rather than a ranking window, so that even a huge tie can be split between tasks.
-    """
-    orders = timed_orders(orders)
-    last_times = orders.groupBy("product_id").agg(F.max("order_time").alias("order_time"))
-    return orders.join(last_times, ["product_id", "order_time"], "left_semi")
+    """Every row at its product's greatest order time, copies included."""
+    return greatest_with_ties(timed_orders(orders), "product_id", "order_time")
 
 
 def most_recent(latest_orders: DataFrame, limit: int) -> DataFrame:
@@ -115,17 +112,33 @@ def most_ordered(orders: DataFrame, limit: int, fewest_first: bool = False) -> D
     return top_rows(counts, [by_count, "product_id"], limit)
 
 
-def daily_purchases(distinct_orders: DataFrame, products: DataFrame) -> DataFrame:
+def daily_purchases(orders: DataFrame, products: DataFrame, drop_copies: bool = True) -> DataFrame:
     """Per seller and order date: the number of orders, and of those logged on a later date."""
     day = F.to_date("order_time")
     sellers = products.where(F.col("user_id").isNotNull()).select("product_id", "user_id")
     return (
-        lookup_join(timed_orders(distinct_orders), sellers, "product_id")
+        balanced_join(timed_orders(orders), sellers, "product_id", "order_id", drop_copies=drop_copies)
         .groupBy("user_id", day.alias("count_date"))
         .agg(F.count("*").alias("pay_count"), F.count_if(F.to_date("logged_at") > day).alias("late_count"))
     )
 
 
+def orders_around(
+    orders: DataFrame, occasions: DataFrame, occasion_id: str, start: Column, middle: Column, end: Column
+) -> DataFrame:
+    """For each occasion of a product, its distinct ``orders_before`` and ``orders_after`` the `middle`.
+
+    The two periods run from `start` to `middle` and from there to `end`; neither includes its end.
+    """
+    instants = {"start": start, "middle": middle, "end": end}
+    return count_events_before(orders, RECENCY, occasions, occasion_id, "product_id", instants).select(
+        occasion_id,
+        "product_id",
+        (F.col("middle") - F.col("start")).alias("orders_before"),
+        (F.col("end") - F.col("middle")).alias("orders_after"),
+    )
+
+
 def _days_to_look_back_to(orders: DataFrame, limit: int) -> Iterator[date]:
     """Ever earlier days, each taking in many times more orders than the one before."""
     per_day = timed_orders(orders).groupBy(F.to_date("order_time").alias("day")).count()

@@ -2,16 +2,16 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.numbers import is_finite
 from priceloom.functions.times import moment
-from priceloom.operators.orders import RECENCY
 from priceloom.operators.ranking import greatest_per_key
 from priceloom.operators.slicing import SlicedOrder
 from priceloom.operators.temporal import asof_join, constant_periods
-from priceloom.sources.scratch import materialize
+from priceloom.runtime.scratch import materialize
+from priceloom.shop.orders import RECENCY
 
 # Of a product's updates, the greatest by these columns wins.
 SENDING_ORDER = ("sent_at", "update_id")
@@ -60,8 +60,24 @@ def apply_newer_updates(products: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
+def prices_before(products: DataFrame, updates: DataFrame, time: Column) -> DataFrame:
+    """For each product with usable updates after `time`, the ``restored_price`` that it had until then.
+
+    That is the price of its last earlier update, named in ``update_id``, or else its list price.
+    """
+    is_later = F.col("sent_at") > time
+    kept = F.max(F.when(~is_later, F.struct(*SENDING_ORDER, "new_price")))
+    sent = usable_updates(updates).groupBy("product_id").agg(F.bool_or(is_later).alias("changed"), kept.alias("kept"))
+    return products.join(sent.where("changed"), "product_id").select(
+        "product_id", "kept.update_id", F.coalesce("kept.new_price", "initial_price").alias("restored_price")
+    )
+
+
 def price_periods(updates: DataFrame) -> DataFrame:
-    """Each product's gapless periods of constant price; ``valid_to`` is exclusive and null for the last."""
+    """Each product's gapless periods of constant price, with the update that began each.
+
+    ``valid_to`` is exclusive, and null for the last period.
+    """
     updates = usable_updates(updates).where(F.col("product_id").isNotNull()).withColumnRenamed("new_price", "price")
     order = SlicedOrder.measure(updates, ["product_id"], ["sent_at"])
     prices = order.winners(updates, tiebreak=["update_id"])
@@ -71,6 +87,7 @@ def price_periods(updates: DataFrame) -> DataFrame:
         F.col("next_change").alias("valid_to"),
         "price",
         "previous_price",
+        "update_id",
     )
 
 

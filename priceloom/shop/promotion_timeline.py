@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.times import microsecond
 from priceloom.operators.intervals import crowded_keys, greatest_covering, in_blocks
-from priceloom.operators.joins import lookup_join
-from priceloom.operators.promotions import LIMITS, PRECEDENCE
 from priceloom.operators.ranking import greatest_per_key
-from priceloom.operators.slicing import SlicedOrder
+from priceloom.operators.slicing import SLICE, SlicedOrder
 from priceloom.operators.temporal import asof_join, constant_periods, position
-from priceloom.sources.scratch import materialize
+from priceloom.runtime.scratch import materialize
+from priceloom.shop.promotions import LIMITS, PRECEDENCE
 
 _KEY = "product_id"
 _RULING_COLUMNS = ("promotion_id", *LIMITS)
@@ -52,7 +51,7 @@ def with_ruling_promotion(
     lists = _candidate_lists(crowded.others(promotions) if crowded else promotions)
     order = SlicedOrder.measure(events, [_KEY], [event_id])
     events = order.winners(events) if products is None else order.join(order.winners(events), products)
-    ruled = _rulers(order.join(events, lists, "left"), time).drop("slice_no")
+    ruled = _rulers(order.join(events, lists, "left"), time).drop(SLICE)
     if crowded:
         ruled, rulers = materialize(ruled), _crowded_rulers(crowded.matching(promotions))
         found = asof_join(crowded.matching(ruled).drop("ruler"), rulers, [_KEY], (time, event_id), ("at", "block"))

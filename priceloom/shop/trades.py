@@ -10,7 +10,7 @@ from priceloom.functions.times import parse_iso_time
 from priceloom.operators.csv_lines import fields_by_header
 from priceloom.operators.generators import explode_range
 from priceloom.operators.slicing import SlicedOrder
-from priceloom.sources.scratch import materialize
+from priceloom.runtime.scratch import materialize
 
 # Each column's name in the header of a trade export. The index has none.
 TRADE_HEADERS = {

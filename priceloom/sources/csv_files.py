@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from priceloom.functions.numbers import whole_number
 from priceloom.functions.times import parse_iso_time
 from priceloom.operators.csv_lines import fields_by_header
+from priceloom.runtime.scratch import materialize
 from priceloom.sources.published import PublishedTable
-from priceloom.sources.scratch import materialize
 
 # The form of the exports: a header that readers verify, ISO dates and times, and no quotes for an empty name.
 CSV_OPTIONS = {

@@ -6,7 +6,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from priceloom.sources.files import Location
+from priceloom.runtime.files import Location
 
 
 class ConcurrentWrite(RuntimeError):

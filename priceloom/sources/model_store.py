@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.learning.model import PriceModel
+from priceloom.runtime.files import Location
+from priceloom.runtime.inline import empty_frame
 from priceloom.schemas import TABLES
-from priceloom.sources.files import Location
-from priceloom.sources.inline import empty_frame
 from priceloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from priceloom.operators.joins import KeyList
 from priceloom.sources.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -76,6 +77,10 @@ class PublishedTable:
     def _writes(self) -> list[str]:
         return self._journal.last.get("writes", [])
 
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._journal.last["schema"])
+
     def _folder(self, write: str) -> str:
         return f"{self.path}/data/write={write}"
 
@@ -91,8 +96,7 @@ class PublishedTable:
     def _read(self, folders: list[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.path}")
-        schema = StructType.fromJson(self._journal.last["schema"])
-        reader = self.spark.read.format(self._format).schema(schema)
+        reader = self.spark.read.format(self._format).schema(self._schema)
         return reader.options(basePath=f"{self.path}/data", **self._options).load(folders).drop("write")
 
 
@@ -134,13 +138,18 @@ class KeyedTable(PublishedTable):
         self.keys = list(keys)
         self._max_changes = max_changes
 
-    def read(self) -> DataFrame:
-        rows = self._read(self.folders[:1])
+    def read(self, only: KeyList | None = None) -> DataFrame:
+        """All rows, or those of some keys. The keys are picked first, so the others are never shuffled."""
+
+        def wanted(folders: list[str]) -> DataFrame:
+            return only.matching(self._read(folders)) if only else self._read(folders)
+
+        rows = wanted(self.folders[:1])
         if changes := self.folders[1:]:
-            changed = self._read(changes)
+            changed = wanted(changes)
             newest = self._newest(changed) if len(changes) > 1 else changed
-            rows = rows.join(changed, self.keys, "left_anti").unionByName(newest).select(rows.columns)
-        return rows.drop("table_version")
+            rows = rows.join(changed, self.keys, "left_anti").unionByName(newest)
+        return rows.select(self._schema.names).drop("table_version")
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Insert or replace rows, which must have distinct, non-null keys."""

@@ -5,12 +5,12 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from priceloom.runtime.files import Location
+from priceloom.runtime.scratch import new_folder
 from priceloom.schemas import TABLES, check_schema
 from priceloom.session import core_count
 from priceloom.sources.csv_files import read_lines
-from priceloom.sources.files import Location
 from priceloom.sources.published import KeyedTable, PublishedTable
-from priceloom.sources.scratch import new_folder
 
 _NEGLIGIBLE_BYTES = 128 * 1024
 _BLOCK_BYTES = 32 * 1024 * 1024

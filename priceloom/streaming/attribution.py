@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.operators.joins import KeyList
-from priceloom.operators.orders import RECENCY, timed_orders
-from priceloom.operators.promotions import orders_in_promotions
+from priceloom.shop.orders import RECENCY, timed_orders
+from priceloom.shop.promotions import orders_in_promotions
 from priceloom.sources.warehouse import Warehouse
 from priceloom.streaming.runner import CATCH_UP, Pace, read_stream, run_into
 from priceloom.streaming.stored_state import ArrivalLog
@@ -31,7 +31,7 @@ def stream_orders_in_promotions(
         pairs = orders_in_promotions(order_log.read(), new_promotions)
         if promotion_log.version == 1:
             return pairs
-        earlier = KeyList.counted(new_orders).narrow(promotion_log.read_before_last_write())
+        earlier = KeyList.counted(new_orders, "product_id").narrow(promotion_log.read_before_last_write())
         return pairs.unionByName(orders_in_promotions(new_orders, earlier))
 
     return run_into(sales, orders.unionByName(promotions, allowMissingColumns=True), pace, completed_pairs)

@@ -6,8 +6,8 @@ No order is dropped for being late, and how the stream is cut into batches chang
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.operators.features import with_order_features
-from priceloom.operators.orders import (
+from priceloom.shop.features import with_order_features
+from priceloom.shop.orders import (
     ORDER_STATE,
     RATINGS,
     checked_orders,
@@ -70,6 +70,7 @@ def stream_daily_pay_counts(
     order_log = ArrivalLog(table, "order_id")
 
     def changed_days(batch: DataFrame, batch_id: int) -> DataFrame:
-        return added_to(table, daily_purchases(order_log.admit(batch, batch_id), warehouse.read("products")))
+        new_orders = order_log.admit(batch, batch_id)
+        return added_to(table, daily_purchases(new_orders, warehouse.read("products"), drop_copies=False))
 
     return run_into(table, orders.select("order_id", "product_id", "order_time", "logged_at"), pace, changed_days)

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.defaults import DEFAULT_MODEL_KEY
-from priceloom.operators.orders import has_time_left, latest_order_per_product
-from priceloom.operators.price_updates import apply_newer_updates, winning_updates
-from priceloom.operators.pricing import PRICES, price_orders
+from priceloom.operators.joins import KeyList
+from priceloom.runtime.scratch import materialize
+from priceloom.shop.orders import has_time_left, latest_order_per_product
+from priceloom.shop.price_updates import apply_newer_updates, winning_updates
+from priceloom.shop.pricing import PRICES, price_orders
 from priceloom.sources.model_store import ModelStore
 from priceloom.sources.published import KeyedTable
-from priceloom.sources.scratch import materialize
 from priceloom.sources.warehouse import Warehouse
 from priceloom.streaming.runner import CATCH_UP, Pace, read_stream, run_into
 
@@ -51,10 +52,12 @@ def stream_apply_price_updates(
     catalogue = warehouse.catalogue()
 
     def updated_products(batch: DataFrame, _batch_id: int) -> DataFrame:
-        products = catalogue.read() if catalogue.exists else warehouse.read_checked("products")
-        updated = apply_newer_updates(products, materialize(winning_updates(batch), spark))
-        # The first batch also stores the products that it leaves alone.
-        return (updated.where("updated") if catalogue.exists else updated).drop("updated")
+        winners = materialize(winning_updates(batch), spark)
+        if not catalogue.exists:
+            # The first batch also stores the products that it leaves alone.
+            return apply_newer_updates(warehouse.read_checked("products"), winners).drop("updated")
+        products = catalogue.read(KeyList.counted(winners, "product_id"))
+        return apply_newer_updates(products, winners).where("updated").drop("updated")
 
     products = run_into(catalogue, read_stream(warehouse, "price_updates", pace), pace, updated_products)
     return products.select("product_id", "current_price", "update_id", "sent_at")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.prices import within_global_limits
 from priceloom.learning.scoring import PREDICTION
-from priceloom.operators.requests import items_with_caller_price, predict_items, replies
+from priceloom.shop.requests import predict_expected_items, replies
 from priceloom.sources.model_store import ModelStore
 from priceloom.sources.published import KeyedTable, PublishedTable
 from priceloom.sources.warehouse import Warehouse
@@ -36,9 +36,8 @@ def stream_model_error(
     request_log = ArrivalLog(table, "request_id")
 
     def changed_days(batch: DataFrame, batch_id: int) -> DataFrame:
-        items = items_with_caller_price(request_log.admit(batch, batch_id))
         sums = (
-            predict_items(items, ModelStore(warehouse).versions())
+            predict_expected_items(request_log.admit(batch, batch_id), ModelStore(warehouse).versions())
             .where(F.col(PREDICTION).isNotNull())
             .withColumn("error", within_global_limits(F.col(PREDICTION)) - F.col("caller_price"))
             .groupBy("model_key", F.to_date("requested_at").alias("request_date"))

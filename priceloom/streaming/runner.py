@@ -6,12 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from priceloom.runtime.files import Location
+from priceloom.runtime.inline import empty_frame
+from priceloom.runtime.scratch import temporary_tables
 from priceloom.schemas import TABLES
 from priceloom.session import core_count
-from priceloom.sources.files import Location
-from priceloom.sources.inline import empty_frame
 from priceloom.sources.published import KeyedTable, PublishedTable
-from priceloom.sources.scratch import temporary_tables
 from priceloom.sources.warehouse import Warehouse
 
 

@@ -8,21 +8,24 @@ table too: a stateful query runs without adaptive execution, which would send a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.operators.joins import KeyList
+from priceloom.runtime.scratch import materialize
 from priceloom.sources.published import KeyedTable, PublishedTable
-from priceloom.sources.scratch import materialize
 from priceloom.streaming.runner import has_applied
 
 
 def unseen(batch: DataFrame, table: PublishedTable, id_column: str) -> DataFrame:
     """Each row of the batch once, unless the table already has its id.
 
-    Ids rise with arrival, so the batch's range of ids lets the scan skip nearly all of the table.
+    Ids rise with arrival, so the batch's range of ids usually lets the scan skip most of the table. Where
+    an old copy widens the range, a small batch still spares the table a shuffle.
     """
     distinct = batch.dropDuplicates([id_column])
     if not table.exists:
         return distinct
-    lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
-    seen = table.read().select(id_column).where(F.col(id_column).between(lowest, highest))
+    lowest, highest, count = batch.agg(F.min(id_column), F.max(id_column), F.count("*")).first()
+    in_range = table.read().select(id_column).where(F.col(id_column).between(lowest, highest))
+    seen = KeyList(batch.select(id_column), count).narrow(in_range)
     return distinct.join(seen, id_column, "left_anti").select(batch.columns)
 
 
@@ -45,6 +48,6 @@ def added_to(table: KeyedTable, increments: DataFrame) -> DataFrame:
     if not table.exists:
         return increments
     increments = materialize(increments)
-    stored = table.read().select(increments.columns).join(increments, table.keys, "left_semi")
+    stored = table.read(KeyList.counted(increments, *table.keys)).select(increments.columns)
     sums = [F.sum(name).alias(name) for name in increments.columns if name not in table.keys]
     return stored.unionByName(increments).groupBy(table.keys).agg(*sums)

@@ -4,12 +4,12 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from priceloom.learning.examples import complete_examples
 from priceloom.learning.online import OnlineState, learn_arrival
 from priceloom.learning.scoring import PREDICTION, predict
 from priceloom.learning.training import TrainingSettings
-from priceloom.operators.examples import complete_examples
+from priceloom.runtime.scratch import materialize
 from priceloom.schemas import LABEL
-from priceloom.sources.scratch import materialize
 from priceloom.sources.warehouse import Warehouse
 from priceloom.streaming.runner import CATCH_UP, Pace, read_stream, run_batches
 

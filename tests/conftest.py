@@ -53,6 +53,13 @@ def tiny_slices(settings):
         yield
 
 
+@pytest.fixture
+def no_broadcasts(settings):
+    """Make every table count as too large to broadcast."""
+    with settings({"spark.priceloom.broadcastBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_shop():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

@@ -8,8 +8,8 @@ import math
 from datetime import date, datetime, timedelta
 from random import Random
 
-from priceloom.operators.trades import TRADE_HEADERS
 from priceloom.schemas import FEATURES
+from priceloom.shop.trades import TRADE_HEADERS
 from tests.tables import DAY, NOW, price_update, promotion, random_model, saved
 
 HOT_PRODUCT = 7

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql.types import StructType
 
-from priceloom.operators.trades import synthesize_trades
 from priceloom.plans import sales, trades, training_data
+from priceloom.shop.trades import synthesize_trades
 from priceloom.sources.csv_files import read_lines
 from priceloom.sources.published import PublishedTable, ScreenedTable
 from priceloom.sources.warehouse import Warehouse

@@ -14,7 +14,7 @@ from priceloom.functions.csv_fields import field_text
 from priceloom.functions.numbers import finite, readable_number, scaled_rating, whole_number
 from priceloom.functions.prices import clamp, price_reply, promotion_price, within_global_limits
 from priceloom.functions.times import epoch_second, moment, parse_feed_time, parse_iso_time
-from priceloom.sources.inline import from_columns
+from priceloom.runtime.inline import from_columns
 
 
 def evaluate(spark, function, values, kind="string"):

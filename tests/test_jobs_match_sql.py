@@ -35,6 +35,7 @@ from tests.comparison import assert_matches_sql
 
 # Jobs with ordered or interval work, which take another path when a key is hot.
 SLICED_JOBS = {
+    midyear.price_change_elasticity: prices_sql.PRICE_CHANGE_ELASTICITY,
     midyear.promotion_order_lift: promotions_sql.PROMOTION_ORDER_LIFT,
     models.evaluation_batch_losses: models_sql.EVALUATION_BATCH_LOSSES,
     models.register_model_versions: models_sql.REGISTER_MODEL_VERSIONS,
@@ -60,9 +61,11 @@ JOBS = {
     midyear.reprice_from_averages: repricing_sql.REPRICE_FROM_AVERAGES,
     midyear.reprice_impact_by_seller: previews_sql.REPRICE_IMPACT_BY_SELLER,
     midyear.reprice_seller_promotions: repricing_sql.REPRICE_SELLER_PROMOTIONS,
+    midyear.rollback_prices: prices_sql.PRICES_ROLLED_BACK_TO_JUNE,
     models.evaluate_saved_models: models_sql.EVALUATE_SAVED_MODELS,
     models.feature_importance: models_sql.FEATURE_IMPORTANCE,
     models.resolve_product_models: models_sql.RESOLVE_PRODUCT_MODELS,
+    models.restore_better_models: models_sql.RESTORE_BETTER_MODELS,
     monitoring.audit_pricing_inputs: monitoring_sql.AUDIT_PRICING_INPUTS,
     monitoring.feature_drift: monitoring_sql.FEATURE_DRIFT,
     orders.latest_orders: orders_sql.LATEST_ORDERS,
@@ -71,6 +74,7 @@ JOBS = {
     orders.recently_traded_products: orders_sql.RECENTLY_TRADED_PRODUCTS,
     previews.backtest_daily_repricing: previews_sql.BACKTEST_DAILY_REPRICING,
     previews.compare_model_versions: previews_sql.COMPARE_MODEL_VERSIONS,
+    previews.price_under_each_promotion: previews_sql.PRICE_UNDER_EACH_PROMOTION,
     previews.reprice_skip_reasons: previews_sql.REPRICE_SKIP_REASONS,
     prices.update_current_prices: prices_sql.UPDATE_CURRENT_PRICES,
     promotions.merge_promotion_feed: promotions_sql.MERGE_PROMOTION_FEED,
@@ -100,6 +104,18 @@ SELECTING_JOBS = [
     repricing.reprice_recent_products,
 ]
 
+# Jobs that take another path when a lookup is too large to broadcast, or a tie too large to rank.
+SIZE_CHECKING_JOBS = [
+    features.features_of_recent_products,
+    midyear.reprice_from_averages,
+    models.evaluate_saved_models,
+    monitoring.feature_drift,
+    orders.latest_orders,
+    repricing.reprice_recent_products,
+    requests.score_price_requests,
+    sales.export_daily_pay_counts,
+]
+
 
 def for_each(jobs):
     return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
@@ -134,3 +150,8 @@ def test_with_hot_keys_cut_into_slices(spark, odd_shop, tiny_slices, job):
 @for_each([job for job, sql in SLICED_JOBS.items() if "product_orders" in sql or "price_updates" in sql])
 def test_with_more_copies_of_a_row_than_fit_a_slice(spark, shop_with_mass_copies, tiny_slices, job):
     assert_matches_sql(job(spark, shop_with_mass_copies), shop_with_mass_copies, JOBS[job])
+
+
+@for_each(SIZE_CHECKING_JOBS)
+def test_with_nothing_small_enough_to_broadcast(spark, shop_with_mass_copies, tiny_slices, no_broadcasts, job):
+    assert_matches_sql(job(spark, shop_with_mass_copies), shop_with_mass_copies, JOBS[job])

@@ -9,22 +9,15 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from priceloom.learning.estimator import PriceRegressor
+from priceloom.learning.examples import complete_examples, scaler_aggregates
 from priceloom.learning.model import PriceModel
-from priceloom.learning.network import (
-    design_matrix,
-    initial_weights,
-    layers,
-    loss_and_gradient,
-    proximal_adagrad_step,
-)
+from priceloom.learning.network import design_matrix, initial_weights, layers, loss_and_gradient, proximal_adagrad_step
 from priceloom.learning.online import learn_arrival
 from priceloom.learning.scoring import packed_model, predict, predict_by_row
 from priceloom.learning.tasks import NO_ROW, batches_of
 from priceloom.learning.training import TrainingSettings, fit_model, fit_networks
-from priceloom.operators.examples import complete_examples
-from priceloom.operators.statistics import scaler_aggregates
+from priceloom.runtime.inline import from_columns
 from priceloom.schemas import EXAMPLE, EXAMPLE_COLUMNS
-from priceloom.sources.inline import from_columns
 from priceloom.sources.warehouse import Warehouse
 from tests.tables import example_matrix, linear_mse, network_mse, network_output, random_model
 

@@ -8,16 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from priceloom.learning.versions import with_model_in_force
-from priceloom.operators import backtest
 from priceloom.operators.generators import explode_range
 from priceloom.operators.intervals import greatest_covering, interval_join
-from priceloom.operators.orders import latest_order_per_product, latest_orders_with_ties, most_recent, recently_traded
 from priceloom.operators.ranking import top_per_group
 from priceloom.operators.search import SortedValues
 from priceloom.operators.slicing import SlicedOrder, number_rows
 from priceloom.operators.statistics import column_stats, standardize, unstandardize
 from priceloom.plans import monitoring, previews, previews_sql, promotions, promotions_sql
-from priceloom.sources.inline import from_columns
+from priceloom.runtime.inline import from_columns
+from priceloom.shop import backtest
+from priceloom.shop.orders import latest_order_per_product, latest_orders_with_ties, most_recent, recently_traded
 from priceloom.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_same_table
 from tests.tables import DAY, NOW, order, product, promotion

@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from priceloom.plans import features, incremental, incremental_sql, orders, prices, promotions, repricing, requests
+from priceloom.runtime.inline import from_columns
 from priceloom.sources.catalogue import WriteBack, publish_prices
-from priceloom.sources.inline import from_columns
 from priceloom.sources.published import PublishedTable
 from priceloom.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql
@@ -83,6 +83,15 @@ def test_runs_build_on_each_other_and_an_empty_one_publishes_nothing(spark, data
     assert PublishedTable(spark, f"{out}/products").version == 3
 
 
+def test_a_rollback_restores_the_earlier_update_or_the_list_price(spark, shop, out):
+    sent = [(1, 1, 5.0, NOW - DAY), (2, 1, 6.0, NOW), (3, 2, 7.0, NOW), (4, 3, 8.0, NOW - 2 * DAY), (5, 4, None, NOW)]
+    data_dir = shop(products=[product(n) for n in range(1, 8)], price_updates=[price_update(*row) for row in sent])
+    prices.update_current_prices(spark, data_dir, out)
+    assert changed_prices(spark, data_dir, out) == {1: 6.0, 2: 7.0, 3: 8.0}
+    prices.rollback_prices(spark, data_dir, out, to=NOW - DAY)
+    assert changed_prices(spark, data_dir, out) == {1: 5.0, 2: 20.0, 3: 8.0}
+
+
 def test_write_back_keeps_undeclared_columns(spark, data_dir, out):
     pq.write_table(pa.Table.from_pylist([product(7, title="kettle")]), f"{data_dir}/products.parquet")
     (row,) = prices.update_current_prices(spark, data_dir, out).collect()

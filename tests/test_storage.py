@@ -9,14 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from priceloom.plans import midyear, models, monitoring, promotions
-from priceloom.schemas import SchemaMismatch
+from priceloom.runtime.scratch import materialize, shared_folder, temporary_tables
+from priceloom.schemas import EXAMPLE_COLUMNS, SchemaMismatch
 from priceloom.sources.journal import ConcurrentWrite
 from priceloom.sources.model_store import ModelStore
 from priceloom.sources.published import KeyedTable, PublishedTable, ScreenedTable
-from priceloom.sources.scratch import materialize, shared_folder, temporary_tables
 from priceloom.sources.warehouse import Warehouse
 from tests.comparison import assert_same_table
-from tests.tables import NOW, product, promotion, random_model, saved
+from tests.tables import NOW, list_price_model, product, promotion, random_model, saved
 
 
 def ids(table):
@@ -104,6 +104,17 @@ def test_registering_again_after_a_stop_adds_no_version_twice(spark, small_shop,
     assert ModelStore(Warehouse(spark, small_shop, out)).versions().count() == first.num_rows
 
 
+def test_a_better_older_model_becomes_current_once(spark, shop, out):
+    exact, rough = list_price_model(), random_model(0)
+    examples = [{"row_id": n, "split_name": "test", **dict.fromkeys(EXAMPLE_COLUMNS, float(n))} for n in range(10)]
+    data_dir = shop(saved_models=[saved(exact, "0000", 1), saved(rough, "0000", 2)], training_rows=examples)
+    restored = models.restore_better_models(spark, data_dir, out)
+    assert restored.select("model_key", "replaced_version", "model_version", "rmse").collect() == [("0000", 2, 1, 0.0)]
+    assert models.restore_better_models(spark, data_dir, out).isEmpty()
+    store = ModelStore(Warehouse(spark, data_dir, out))
+    assert (store.load("0000"), store.load("0000", 2), store.versions().count()) == (exact, rough, 3)
+
+
 def test_merged_promotions_are_what_later_jobs_read(spark, shop, out, stop_at):
     change = {**promotion(1, 1, 5.0, 6.0), "effect_text": "2025-06-01", "expire_text": "2025-08-01"}
     feed = [{"feed_id": 1, **change}, {"feed_id": 2, **change, "expire_text": "soon"}]

@@ -8,10 +8,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from priceloom.learning.examples import complete_examples, shuffled_batches
 from priceloom.learning.model import PriceModel
 from priceloom.learning.network import design_matrix, loss_and_gradient
 from priceloom.learning.training import TrainingSettings
-from priceloom.operators.examples import complete_examples, shuffled_batches
 from priceloom.plans import model_selection, models, repricing, training, training_data, training_data_sql
 from priceloom.plans.requests_sql import UNPACK_PRICE_REQUESTS
 from priceloom.schemas import FEATURES
