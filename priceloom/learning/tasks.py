@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 from priceloom.learning.network import (
@@ -36,9 +37,7 @@ def train_stack(
     statistics, and of which shards share a stack.
     """
     tasks = assignments.to_pylist()
-    numbered = assignments.select(identity).append_column("slot", [np.arange(len(tasks))])
-    examples = examples.join(numbered, identity, join_type="inner", use_threads=False)
-    examples = examples.sort_by([("slot", "ascending"), ("example_id", "ascending")])
+    examples = _by_assignment(examples, assignments, identity)
     slots = examples["slot"].to_numpy()
     means = np.array([[*task["feature_means"], task["label_mean"]] for task in tasks])
     scales = np.array([[*task["feature_scales"], task["label_scale"]] for task in tasks])
@@ -91,6 +90,16 @@ def _values(examples: pa.Table | pa.RecordBatch, columns: Sequence[str] = EXAMPL
     return np.column_stack([examples[name].to_numpy() for name in columns])
 
 
+def _by_assignment(examples: pa.Table, assignments: pa.Table, identity: list[str]) -> pa.Table:
+    """The examples of each assignment in turn, with the assignment's position as ``slot``."""
+    held_out = [name for name in assignments.column_names if name == "held_out_fold"]
+    numbered = assignments.select([*identity, *held_out]).append_column("slot", [np.arange(len(assignments))])
+    assigned = examples.join(numbered, identity, join_type="inner", use_threads=False)
+    if held_out:
+        assigned = assigned.filter(pc.field("fold_no") != pc.field("held_out_fold"))
+    return assigned.sort_by([("slot", "ascending"), ("example_id", "ascending")])
+
+
 def _take_steps(states: np.ndarray, design: np.ndarray, schedules: list[np.ndarray], rates: np.ndarray) -> np.ndarray:
     """The models' states after their own batches. Each row of `rates` is a learning rate and an L1 strength."""
     # With the longest schedule first, the models that are still learning are always at the front.

@@ -58,20 +58,34 @@ class TrainingSettings:
             raise ValueError("l1_strength and seed must not be negative")
 
 
-def fit_networks(examples: DataFrame, recipes: DataFrame, keys: Sequence[str], settings: TrainingSettings) -> DataFrame:
+def fit_networks(
+    examples: DataFrame,
+    recipes: DataFrame,
+    keys: Sequence[str],
+    settings: TrainingSettings,
+    variants: Sequence[str] = (),
+) -> DataFrame:
     """Train one network for each recipe, on the examples with its `keys`.
 
     `examples` has the keys, a distinct ``example_id`` and seven finite numbers. `recipes` has the keys,
-    ``train_rows`` and the columns of `scaler_aggregates`; it is read several times, so it should be
-    stored or local. It may set ``steps``, ``learning_rate`` and ``l1_strength`` per model, and a
-    ``state`` to continue from. The result adds the weights in the saved layout, and the new ``state``.
+    their ``train_rows`` and the columns of `scaler_aggregates`; it is read several times, so it should be
+    stored or local. It may set ``steps``, ``learning_rate`` and ``l1_strength`` per model, a ``state`` to
+    continue from, and a ``held_out_fold``, which makes the model skip the examples with that ``fold_no``.
+
+    Recipes with the same keys differ in the `variants` columns. They train side by side in the same tasks,
+    so their examples are shuffled only once. The result adds the weights in the saved layout, and the
+    new ``state``.
     """
-    models = _with_schedule(recipes, settings)
-    model_count, shard_count, row_count = models.agg(F.count("*"), F.sum("shards"), F.sum("train_rows")).first()
+    models, identity = _with_schedule(recipes, settings), [*keys, *variants]
+    layouts = models.select(*keys, "shards", "turns", "train_rows")
+    if variants:
+        layouts = layouts.distinct()
+    key_count, shard_count, row_count = layouts.agg(F.count("*"), F.sum("shards"), F.sum("train_rows")).first()
     stacks = _stack_count(shard_count or 1, row_count or 1, core_count(examples.sparkSession), settings)
+    fold = ["fold_no"] if "held_out_fold" in recipes.columns else []
     shards = (
-        examples.select(*keys, "example_id", *EXAMPLE_COLUMNS)
-        .join(broadcast_if_bounded(models.select(*keys, "shards", "turns"), model_count), list(keys))
+        examples.select(*keys, *fold, "example_id", *EXAMPLE_COLUMNS)
+        .join(broadcast_if_bounded(layouts.drop("train_rows"), key_count), list(keys))
         .withColumn("shard", F.expr("pmod(xxhash64(example_id), shards)"))
     )
     # A model with a single shard has nothing to average; it joins the last phase and takes all its steps there.
@@ -79,12 +93,19 @@ def fit_networks(examples: DataFrame, recipes: DataFrame, keys: Sequence[str], s
     trained = models.where(is_shared).withColumn("steps", F.ceil(F.col("steps") / settings.phases))
     *early_phases, last_phase = range(settings.phases)
     for phase in early_phases:
-        trained = _average(_train_shards(shards.where(is_shared), trained, keys, stacks, settings, phase), keys)
+        trained = _average(_train_shards(shards.where(is_shared), trained, keys, stacks, settings, phase), identity)
     everything = trained.unionByName(models.where(~is_shared))
-    trained = _average(_train_shards(shards, everything, keys, stacks, settings, last_phase), keys)
+    trained = _average(_train_shards(shards, everything, keys, stacks, settings, last_phase), identity)
     return trained.drop("shards", "turns", "steps").withColumns(_saved_layout())
 
 
+def fit_variants(
+    examples: DataFrame, recipes: DataFrame, variants: Sequence[str], settings: TrainingSettings
+) -> DataFrame:
+    """`fit_networks` for a few recipes without keys, which all draw on the same examples."""
+    return fit_networks(_under_one_key(examples), _under_one_key(recipes), ["key"], settings, variants).drop("key")
+
+
 def fit_model(examples: DataFrame, population: DataFrame, settings: TrainingSettings) -> PriceModel:
     """Train one network on `examples`, standardized by the statistics of `population`."""
     marked = population.select(*EXAMPLE_COLUMNS).unionByName(examples.select("example_id"), allowMissingColumns=True)
@@ -97,13 +118,13 @@ def fit_model(examples: DataFrame, population: DataFrame, settings: TrainingSett
 
 def fit_single(examples: DataFrame, recipe: DataFrame, settings: TrainingSettings) -> dict:
     """`fit_networks` for a recipe of one row and no keys; returns the trained row."""
-    (trained,) = fit_networks(_as_one_model(examples), _as_one_model(recipe), ["model_no"], settings).collect()
+    (trained,) = fit_variants(examples, recipe, [], settings).collect()
     return trained.asDict()
 
 
-def _as_one_model(rows: DataFrame) -> DataFrame:
+def _under_one_key(rows: DataFrame) -> DataFrame:
     # A plain literal would be folded away, and the equi-join on it would become a nested loop.
-    return rows.withColumn("model_no", F.explode(F.array(F.lit(0))))
+    return rows.withColumn("key", F.explode(F.array(F.lit(0))))
 
 
 def _with_schedule(recipes: DataFrame, settings: TrainingSettings) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from priceloom.operators.slicing import SLICE, SlicedOrder
 
 BROADCAST_BYTES_SETTING = "spark.priceloom.broadcastBytes"
-_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+_DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # The size taken for a row of a few ids and numbers, with its entry in a hash table.
-_NARROW_ROW_BYTES = 128
+_NARROW_ROW_BYTES = 80
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,13 +38,17 @@ def balanced_join(
     """Join rows to a lookup so that all tasks get a similar share of them, with at most one shuffle of the rows.
 
     A lookup that is counted as small is broadcast. Otherwise hot keys are cut into slices by `row_id`.
-    Prefer this to `lookup_join` if the same shuffle can also drop copies, or if the joined rows are so
-    costly that a hot partition hurts long before adaptive execution finds it large.
+    Unlike `lookup_join` this reads both sides more than once, but it counts rows where adaptive execution
+    counts compressed bytes, and so also spreads rows that are alike or costly.
     """
     if _fits_broadcast(lookup, lookup.count(), lookup_row_bytes):
         return (rows.dropDuplicates([row_id]) if drop_copies else rows).join(F.broadcast(lookup), key, how)
-    order = SlicedOrder.measure(rows, [key], [row_id])
-    return order.join(order.winners(rows) if drop_copies else rows, lookup, how).drop(SLICE)
+    if drop_copies:
+        order = SlicedOrder.measure(rows, [key], [row_id])
+        return order.join(order.winners(rows), lookup, how).drop(SLICE)
+    # Copies that stay need not meet, so they can be cut apart by the partition that they come from.
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    return SlicedOrder.measure(rows, [key], [row_id, "origin"]).join(rows, lookup, how).drop(SLICE, "origin")
 
 
 def left_join_many(rows: DataFrame, many: DataFrame, key: str) -> DataFrame:

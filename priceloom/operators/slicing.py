@@ -183,20 +183,12 @@ def number_rows(rows: DataFrame, order: SlicedOrder, name: str) -> DataFrame:
     return order.with_sum_before(rows.withColumn("one_row", F.lit(1)), "one_row", name).drop("one_row")
 
 
-def greatest_with_ties(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Every row that has its key's greatest value, copies included. Neither column may be null.
-
-    A rank lets each task drop all but its own greatest rows before the shuffle, but it would bring a huge
-    tie together. If a sample shows one, a join is used, which shuffles every row but can be split.
-    """
-    large = min(_SMALLEST_HOT_KEY, _largest_slice(rows.sparkSession))
-    step = min(_SAMPLES_PER_SLICE, large)
-    ties = rows.select(key, value).sample(step / large, seed=0).groupBy(key, value).count()
-    if ties.where(F.col("count") >= step).isEmpty():
-        rank = F.rank().over(Window.partitionBy(key).orderBy(F.desc(value)))
-        return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
-    greatest = rows.groupBy(key).agg(F.max(value).alias(value))
-    return rows.join(greatest, [key, value], "left_semi").select(rows.columns)
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """True if a sample shows a key with enough rows to be worth splitting."""
+    hot_rows = min(_SMALLEST_HOT_KEY, _largest_slice(rows.sparkSession))
+    step = min(_SAMPLES_PER_SLICE, hot_rows)
+    sampled = rows.select(*keys).sample(step / hot_rows, seed=0).groupBy(*keys).count()
+    return not sampled.where(F.col("count") >= step).isEmpty()
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:

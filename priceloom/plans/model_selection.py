@@ -11,7 +11,7 @@ from priceloom.learning.evaluation import model_errors, squared_error
 from priceloom.learning.examples import complete_examples, scaler_aggregates
 from priceloom.learning.linear import fit_linear
 from priceloom.learning.scoring import PREDICTION, packed_model, predict_by_row
-from priceloom.learning.training import TrainingSettings, fit_networks
+from priceloom.learning.training import TrainingSettings, fit_variants
 from priceloom.plans.training import FULL_TRAINING
 from priceloom.runtime.inline import collected, empty_frame
 from priceloom.runtime.scratch import materialize
@@ -71,7 +71,7 @@ def tune_regressor(
     held_out = F.col("example_id") % _VALIDATE_EVERY == 0
     fitting = examples.where(~held_out)
     scaler = fitting.agg(F.count("*").alias("train_rows"), *scaler_aggregates()).where(F.col("train_rows") > 0)
-    models = collected(fit_networks(per_setting(fitting), collected(per_setting(scaler)), keys, settings))
+    models = collected(fit_variants(fitting, collected(per_setting(scaler)), keys, settings))
 
     one_per_setting = F.broadcast(models.select(*keys, "label_scale", packed_model()))
     errors = model_errors(per_setting(examples.where(held_out)).join(one_per_setting, keys), by=keys)
@@ -106,10 +106,8 @@ def cross_validate_regressor(
     examples = complete_examples(warehouse.read("training_rows")).withColumns(
         {"fold_no": F.pmod("row_id", F.lit(folds)).cast("int"), "example_id": F.col("row_id")}
     )
-    other_folds = F.array_remove(F.sequence(F.lit(0), F.lit(folds - 1)), F.col("fold_no"))
-    fitting = examples.withColumn("fold_no", F.explode(other_folds))
-    recipes = collected(fitting.groupBy("fold_no").agg(F.count("*").alias("train_rows"), *scaler_aggregates()))
-    models = collected(fit_networks(fitting, recipes, ["fold_no"], settings).select("fold_no", packed_model()))
+    trained = fit_variants(examples, _recipe_per_fold(examples, folds), ["held_out_fold"], settings)
+    models = collected(trained.select(F.col("held_out_fold").alias("fold_no"), packed_model()))
     scored = predict_by_row(examples.join(F.broadcast(models), "fold_no", "left"))
     predictions = materialize(scored.select("row_id", "fold_no", LABEL, PREDICTION))
 
@@ -118,3 +116,15 @@ def cross_validate_regressor(
     for fold in sorted(errors.read().collect()):
         log.info("Fold %d: mean squared error %s over %d examples", fold.fold_no, fold.mse, fold.rows)
     return predictions
+
+
+def _recipe_per_fold(examples: DataFrame, folds: int) -> DataFrame:
+    """Each fold's statistics over the other folds. All folds share their shards, so all name every example."""
+    other_folds = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold_no")))
+    recipes = collected(
+        examples.withColumn("held_out_fold", other_folds)
+        .groupBy("held_out_fold")
+        .agg(F.count("*").alias("rows"), *scaler_aggregates())
+    )
+    example_count = sum(recipe.rows for recipe in recipes.collect()) // (folds - 1)
+    return recipes.withColumn("train_rows", F.lit(example_count).cast("long"))

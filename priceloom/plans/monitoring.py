@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from priceloom.defaults import DEFAULT_MODEL_KEY, MAX_RATING
 from priceloom.functions.numbers import readable_number
 from priceloom.functions.times import month_of
-from priceloom.operators.joins import balanced_join
 from priceloom.operators.sketches import daily_distinct_counts, frequent_values, quantiles
 from priceloom.operators.statistics import column_stats
 from priceloom.runtime.inline import from_columns
 from priceloom.schemas import FEATURES
-from priceloom.shop.features import join_features, with_order_features, with_product_features
+from priceloom.shop.features import features_of_all_orders
 from priceloom.shop.orders import has_time_left, timed_orders
 from priceloom.sources.model_store import ModelStore
 from priceloom.sources.warehouse import Warehouse
@@ -66,9 +65,8 @@ def feature_drift(
     trained = from_columns(
         spark, {"column_name": names, "mean": means, "scale": scales}, "column_name string, mean double, scale double"
     )
-    live = with_order_features(timed_orders(warehouse.read("product_orders")).where(has_time_left()))
-    products = with_product_features(warehouse.read("products"))
-    frame = balanced_join(live, products, "product_id", "order_id", drop_copies=True)
+    live = timed_orders(warehouse.read("product_orders")).where(has_time_left())
+    frame = features_of_all_orders(warehouse.read("products"), live, drop_copies=True)
     return (
         column_stats(frame.withColumn("month_start", month_of("order_time")), FEATURES, ["month_start"])
         .where(F.col("value_count") > 0)
@@ -93,7 +91,7 @@ def approx_traded_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimated quantiles of the six features over all orders: the ranges that a model has to cover."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    frame = join_features(warehouse.read("products"), warehouse.read("product_orders"))
+    frame = features_of_all_orders(warehouse.read("products"), warehouse.read("product_orders"), drop_copies=False)
     return quantiles(frame, FEATURES, PERCENT_POINTS).withColumnRenamed("column_name", "feature_name")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from priceloom.defaults import SELECTION_LIMIT
 from priceloom.functions.numbers import scaled_rating
+from priceloom.operators.joins import balanced_join
 from priceloom.shop.orders import latest_orders_with_ties, most_ordered, recently_traded
 from priceloom.sources.warehouse import Warehouse
 
@@ -39,10 +40,8 @@ def most_ordered_products(
 def orders_with_product_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every order row with its product's seller, list price and cost; orders of deleted products stay."""
     warehouse = Warehouse(spark, data_dir, output_dir)
+    orders = warehouse.read("product_orders").select("order_id", "product_id", "order_time")
     products = warehouse.read("products").withColumn("listed", F.lit(True))
     known = F.col("listed").isNotNull().alias("known_product")
-    return (
-        warehouse.read("product_orders")
-        .join(products, "product_id", "left")
-        .select("order_id", "product_id", "order_time", known, "user_id", "initial_price", "cost_price")
-    )
+    joined = balanced_join(orders, products, "product_id", "order_id", "left")
+    return joined.select(*orders.columns, known, "user_id", "initial_price", "cost_price")

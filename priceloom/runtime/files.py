@@ -17,10 +17,6 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def entry_count(self) -> int:
-        """The number of files and folders directly inside; 0 if the folder does not exist."""
-        return len(self._files.listStatus(self._path)) if self.exists() else 0
-
     def size(self) -> int:
         """The bytes in the file or folder, or in everything that a pattern matches."""
         matches = self._files.globStatus(self._path) or ()

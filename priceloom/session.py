@@ -11,6 +11,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a best seller's join partition is worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose smaller side has partitions up to this size needs no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keep generated code, and what the JIT compiler made of it, from one job or micro-batch to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

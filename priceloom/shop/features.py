@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.numbers import scaled_rating
-from priceloom.operators.joins import KeyList, left_join_many, lookup_join
+from priceloom.operators.joins import KeyList, balanced_join, left_join_many, lookup_join
 from priceloom.runtime.scratch import materialize
 from priceloom.schemas import FEATURES
 from priceloom.shop.orders import has_time_left, latest_orders_with_ties, order_summaries
@@ -24,10 +24,16 @@ def with_product_features(products: DataFrame) -> DataFrame:
 
 
 def join_features(products: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
-    """All six features from products and their orders. With ``left``, products without an order stay."""
+    """All six features from products and a few orders of each. With ``left``, products without an order stay."""
     return with_product_features(products).join(with_order_features(orders), "product_id", how)
 
 
+def features_of_all_orders(products: DataFrame, orders: DataFrame, drop_copies: bool) -> DataFrame:
+    """All six features for every order of a listed product, however many orders one product has."""
+    orders, products = with_order_features(orders), with_product_features(products)
+    return balanced_join(orders, products, "product_id", "order_id", drop_copies=drop_copies)
+
+
 def latest_order_frame(
     products: DataFrame, orders: DataFrame, promotions: DataFrame, product_ids: DataFrame | None = None
 ) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from priceloom.functions.numbers import readable_number
 from priceloom.operators.joins import balanced_join
 from priceloom.operators.ranking import greatest_per_key, top_rows
-from priceloom.operators.slicing import greatest_with_ties
 from priceloom.operators.temporal import count_events_before
+from priceloom.operators.ties import greatest_with_ties
 from priceloom.runtime.scratch import materialize
 
 # A product's latest order is the greatest by these columns.

@@ -1,6 +1,7 @@
 """Durable progress records."""
 
 import json
+from bisect import bisect_left
 from typing import Any
 from uuid import uuid4
 
@@ -22,7 +23,7 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = path
-        self.length = Location(spark, f"{path}/entries").entry_count()
+        self.length = self._count_entries()
         self.last: dict[str, Any] = self.entry(self.length) if self.length else {}
 
     def entry(self, number: int) -> dict[str, Any]:
@@ -37,5 +38,12 @@ class Journal:
         self.length += 1
         self.last = entry
 
+    def _count_entries(self) -> int:
+        """Search for the first free number, since listing gets slow once a stream has run for months."""
+        free = 1
+        while self._file(free).exists():
+            free *= 2
+        return bisect_left(range(1, free), True, lo=free // 2, key=lambda number: not self._file(number).exists())
+
     def _file(self, number: int) -> Location:
         return Location(self._spark, f"{self.path}/entries/{number:010d}.json")

@@ -19,6 +19,9 @@ from priceloom.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
+# This many appended folders are merged into one, this many of those into one, and so on.
+FOLDERS_PER_MERGE = 32
+
 
 class PublishedTable:
     """A table that is replaced or appended to. Notes are saved in the same step as the rows."""
@@ -68,14 +71,15 @@ class PublishedTable:
         return self._read(self.folders[:-1])
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        self._publish(rows, [], notes)
+        self._publish(rows, {}, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._publish(rows, self._writes, notes)
+        self._publish(rows, self._merged_writes(), notes)
 
     @property
-    def _writes(self) -> list[str]:
-        return self._journal.last.get("writes", [])
+    def _writes(self) -> dict[str, int]:
+        """The name of each current folder, oldest first, with its generation: how often its rows were merged."""
+        return self._journal.last.get("writes", {})
 
     @property
     def _schema(self) -> StructType:
@@ -84,13 +88,25 @@ class PublishedTable:
     def _folder(self, write: str) -> str:
         return f"{self.path}/data/write={write}"
 
-    def _publish(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
+    def _merged_writes(self) -> dict[str, int]:
+        """The current writes, after merging a generation that is full. This keeps a stream's files few."""
+        writes = self._writes
+        for generation in sorted(set(writes.values())):
+            members = [write for write in writes if writes[write] == generation]
+            if len(members) >= FOLDERS_PER_MERGE:
+                merged = self._write(self._read([self._folder(write) for write in members]))
+                writes = {write: writes[write] for write in writes if write not in members} | {merged: generation + 1}
+        return writes
+
+    def _write(self, rows: DataFrame) -> str:
         write = f"v{self.version + 1}-{uuid4().hex}"
         writer = rows.write.format(self._format).options(**self._options)
         writer.partitionBy(*self.partition_columns).save(self._folder(write))
-        self._journal.record(
-            {"writes": [*kept, write], "schema": rows.schema.jsonValue(), "notes": {**self.notes, **notes}}
-        )
+        return write
+
+    def _publish(self, rows: DataFrame, kept: dict[str, int], notes: dict[str, Any]) -> None:
+        writes = {**kept, self._write(rows): 0}
+        self._journal.record({"writes": writes, "schema": rows.schema.jsonValue(), "notes": {**self.notes, **notes}})
         log.info("Published version %d of %s", self.version, self.path)
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -161,5 +177,5 @@ class KeyedTable(PublishedTable):
         age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("table_version")))
         return changed.withColumn("table_age", age).where(F.col("table_age") == 1).drop("table_age")
 
-    def _publish(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
+    def _publish(self, rows: DataFrame, kept: dict[str, int], notes: dict[str, Any]) -> None:
         super()._publish(rows.withColumn("table_version", F.lit(self.version + 1)), kept, notes)

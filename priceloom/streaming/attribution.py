@@ -1,7 +1,9 @@
 """Attributing sales to promotions while both keep arriving."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from priceloom.functions.times import moment
 from priceloom.operators.joins import KeyList
 from priceloom.shop.orders import RECENCY, timed_orders
 from priceloom.shop.promotions import orders_in_promotions
@@ -28,10 +30,16 @@ def stream_orders_in_promotions(
     def completed_pairs(batch: DataFrame, batch_id: int) -> DataFrame:
         new_orders = order_log.admit(batch.dropna(subset="order_id").select(orders.columns), batch_id)
         new_promotions = promotion_log.admit(batch.dropna(subset="promotion_id").select(promotions.columns), batch_id)
-        pairs = orders_in_promotions(order_log.read(), new_promotions)
+        pairs = orders_in_promotions(_since_first_start(order_log.read(), new_promotions), new_promotions)
         if promotion_log.version == 1:
             return pairs
         earlier = KeyList.counted(new_orders, "product_id").narrow(promotion_log.read_before_last_write())
         return pairs.unionByName(orders_in_promotions(new_orders, earlier))
 
     return run_into(sales, orders.unionByName(promotions, allowMissingColumns=True), pace, completed_pairs)
+
+
+def _since_first_start(orders: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Leave out the orders placed before any of the promotions. For timely promotions, that is nearly the whole log."""
+    (start,) = promotions.agg(F.min("effect_time")).first()
+    return orders.where(F.col("order_time") >= moment(start) if start else F.lit(False))

@@ -40,6 +40,16 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(spark, out):
     assert ids(table) == [1, 2, 6]
 
 
+def test_many_appends_are_merged_into_few_folders(spark, out, monkeypatch):
+    monkeypatch.setattr("priceloom.sources.published.FOLDERS_PER_MERGE", 3)
+    for number in range(11):
+        table = PublishedTable(spark, out)
+        assert table.version == number
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert (ids(table), len(table.folders)) == (list(range(11)), 3)
+    assert (table.read_last_write().collect(), table.read_before_last_write().count()) == ([(10,)], 10)
+
+
 def test_of_two_concurrent_writers_the_second_fails(spark, out):
     first, second = PublishedTable(spark, out), PublishedTable(spark, out)
     first.replace(spark.range(1))
