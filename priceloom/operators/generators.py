@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.session import shuffle_width
+from priceloom.runtime.scratch import materialize
+from priceloom.session import core_count
 
 _BLOCK_ROWS = 32_768
+_ROWS_PER_TASK = 10_000_000
 
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """One row per integer from column `first` to column `last`, both included; none if they are reversed.
 
-    Ranges are cut into blocks and spread over the cluster before they are expanded, so a huge
-    range is neither one array nor one task.
+    Ranges are cut into blocks and spread over the cluster before they are expanded, so a huge range is
+    neither one array nor one task. The number of tasks follows the size of the result, not of the input.
     """
+    ranges = materialize(rows.where(F.col(first) <= F.col(last)))
+    (total,) = ranges.agg(F.zeroifnull(F.sum(F.col(last) - F.col(first) + 1))).first()
     start = F.col("block_start")
     return (
-        rows.where(F.col(first) <= F.col(last))
-        .withColumn("block_start", F.explode(F.sequence(first, last, F.lit(_BLOCK_ROWS))))
-        .repartition(shuffle_width(rows.sparkSession), *rows.columns, start)
+        ranges.withColumn("block_start", F.explode(F.sequence(first, last, F.lit(_BLOCK_ROWS))))
+        .repartition(max(core_count(rows.sparkSession), total // _ROWS_PER_TASK), *rows.columns, start)
         .withColumn(name, F.explode(F.sequence(start, F.least(start + (_BLOCK_ROWS - 1), last))))
         .drop("block_start", first, last)
     )

@@ -184,11 +184,12 @@ def number_rows(rows: DataFrame, order: SlicedOrder, name: str) -> DataFrame:
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """True if a sample shows a key with enough rows to be worth splitting."""
-    hot_rows = min(_SMALLEST_HOT_KEY, _largest_slice(rows.sparkSession))
-    step = min(_SAMPLES_PER_SLICE, hot_rows)
-    sampled = rows.select(*keys).sample(step / hot_rows, seed=0).groupBy(*keys).count()
-    return not sampled.where(F.col("count") >= step).isEmpty()
+    """True if a sample shows a key with more rows than fit in one slice. Takes a single pass."""
+    spark = rows.sparkSession
+    share = min(1.0, _SAMPLES_PER_SLICE / _slice_rows(spark, 0, _SMALLEST_HOT_KEY))
+    sampled = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    most, total = sampled.agg(F.max("count"), F.sum("count")).first()
+    return bool(total) and most / share >= _slice_rows(spark, int(total / share), _SMALLEST_HOT_KEY)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -197,9 +198,6 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 def _slice_rows(spark: SparkSession, total_rows: int, smallest: int) -> int:
     """Half of one core's share of the table, within the configured size."""
-    wanted = min(_largest_slice(spark), max(smallest, total_rows // (2 * core_count(spark))))
+    largest = int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+    wanted = min(largest, max(smallest, total_rows // (2 * core_count(spark))))
     return max(wanted, total_rows // MAX_SLICES + 1)
-
-
-def _largest_slice(spark: SparkSession) -> int:
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))

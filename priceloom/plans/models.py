@@ -18,7 +18,11 @@ from priceloom.sources.warehouse import Warehouse
 
 
 def register_model_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the exported models to the model store, and prove that each loads by pricing a probe product."""
+    """Add the exported models to the model store, and prove that each loads by pricing a probe product.
+
+    Lists every stored version as read back, with the version before it and whether it is its key's current
+    one. A version that is already stored stays as it is, so the job can be repeated.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     store = ModelStore(warehouse)
     store.register(warehouse.read_input("saved_models"))
@@ -33,7 +37,10 @@ def register_model_versions(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def resolve_product_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The key and version of the model that prices each product: its own current one, else the default."""
+    """The key and version of the model that prices each product: its own current one, else the default.
+
+    A product owns the key that is exactly its id in decimal, so product 0 does not own ``0000``.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     keys = (
         ModelStore(warehouse)
@@ -47,7 +54,11 @@ def resolve_product_models(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every saved version's error on its own key's test examples: ``mse`` standardized, ``rmse`` as a price."""
+    """Every saved version's error on its own key's test examples: ``mse`` standardized, ``rmse`` as a price.
+
+    Versions of one key may have different scales, so compare them by ``rmse``. Both errors are null for a
+    key without test examples.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     models = ModelStore(warehouse).versions()
     examples = with_default_key(complete_examples(warehouse.read_spread("training_rows"), "test"))
@@ -104,7 +115,10 @@ def evaluation_batch_losses(
     model_key: str = DEFAULT_MODEL_KEY,
     batch_size: int = BATCH_SIZE,
 ) -> DataFrame:
-    """A model's summed, standardized squared error for each consecutive batch of the test examples."""
+    """A model's summed, standardized squared error for each consecutive batch of the test examples.
+
+    Batches follow ``row_id``, so a stretch of bad examples shows as a run of high losses.
+    """
     check_batch_size(batch_size)
     warehouse = Warehouse(spark, data_dir, output_dir)
     model = ModelStore(warehouse).load(model_key)
@@ -125,7 +139,10 @@ def evaluation_batch_losses(
 def feature_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_key: str = DEFAULT_MODEL_KEY
 ) -> DataFrame:
-    """A model's test error with each feature in turn replaced by its mean, all in one pass."""
+    """A model's test error with each feature in turn replaced by its mean, all in one pass.
+
+    The further ``masked_mse`` lies above ``base_mse``, the more the model relies on that feature.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     model = ModelStore(warehouse).load(model_key)
     if model is None:

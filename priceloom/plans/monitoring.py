@@ -82,21 +82,30 @@ def feature_drift(
 
 
 def approx_traded_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of how many different products trade per day and per trailing week, to size repricing runs."""
+    """Estimates of how many different products trade per day and per trailing week, to size repricing runs.
+
+    The estimates have a standard error below 1%; ``order_rows`` is exact.
+    """
     orders = timed_orders(Warehouse(spark, data_dir).read("product_orders"))
     counts = daily_distinct_counts(orders, F.to_date("order_time"), "product_id", trailing_days=7)
     return counts.toDF("order_date", "order_rows", "day_products", "week_products")
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimated quantiles of the six features over all orders: the ranges that a model has to cover."""
+    """Estimated quantiles of the six features over all orders: the ranges that a model has to cover.
+
+    Each estimate is a value that occurs, and its rank is typically off by less than 0.03% of the values.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     frame = features_of_all_orders(warehouse.read("products"), warehouse.read("product_orders"), drop_copies=False)
     return quantiles(frame, FEATURES, PERCENT_POINTS).withColumnRenamed("column_name", "feature_name")
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str, *, min_share: float = 0.001) -> DataFrame:
-    """The products with at least `min_share` of all orders, and perhaps some with at least half that."""
+    """The products with at least `min_share` of all orders, and perhaps some with at least half that.
+
+    These are the hot keys of every job by product. Finding them takes no shuffle of the orders.
+    """
     orders = timed_orders(Warehouse(spark, data_dir).read("product_orders"))
     return frequent_values(orders, "product_id", min_share).toDF("product_id", "estimated_orders", "total_orders")
 

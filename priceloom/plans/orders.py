@@ -11,7 +11,10 @@ from priceloom.sources.warehouse import Warehouse
 
 
 def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's latest order rows, ties and copies included, with ratings scaled for the model."""
+    """Each product's latest order rows, ties and copies included, with ratings scaled for the model.
+
+    This is the freshest state known of each product, whether or not it is still listed or on offer.
+    """
     return latest_orders_with_ties(Warehouse(spark, data_dir).read("product_orders")).select(
         "product_id",
         "order_id",
@@ -24,7 +27,10 @@ def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recently_traded_products(spark: SparkSession, data_dir: str, *, limit: int = SELECTION_LIMIT) -> DataFrame:
-    """The newest latest orders whose offer has time left. Tied orders and copies take a place each."""
+    """The newest latest orders whose offer has time left. Tied orders and copies take a place each.
+
+    These are the candidates for repricing, numbered in ``place`` from the newest.
+    """
     chosen = recently_traded(Warehouse(spark, data_dir).read("product_orders"), limit, latest_orders_with_ties)
     return chosen.select("place", "product_id", "order_id", "order_time")
 
@@ -32,13 +38,19 @@ def recently_traded_products(spark: SparkSession, data_dir: str, *, limit: int =
 def most_ordered_products(
     spark: SparkSession, data_dir: str, *, limit: int = SELECTION_LIMIT, fewest_first: bool = False
 ) -> DataFrame:
-    """The products with the most orders, or the fewest, with their last trade time."""
+    """The products with the most orders, or the fewest, with their last trade time.
+
+    Every row with a time counts, copies too. Equal counts go to the smaller product id.
+    """
     ranked = most_ordered(Warehouse(spark, data_dir).read("product_orders"), limit, fewest_first)
     return ranked.select("product_id", "place", "order_count", "last_order_time")
 
 
 def orders_with_product_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every order row with its product's seller, list price and cost; orders of deleted products stay."""
+    """Every order row with its product's seller, list price and cost; orders of deleted products stay.
+
+    The base table for margin analysis. ``known_product`` tells a deleted product from one with null prices.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     orders = warehouse.read("product_orders").select("order_id", "product_id", "order_time")
     products = warehouse.read("products").withColumn("listed", F.lit(True))

@@ -35,7 +35,10 @@ from priceloom.sources.warehouse import Warehouse
 def reprice_impact_by_seller(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
-    """Per seller, how many prices a catalogue repricing would raise, lower, hold at a limit or set below cost."""
+    """Per seller, how many prices a catalogue repricing would raise, lower, hold at a limit or set below cost.
+
+    Run it before `reprice_catalogue` to see who would be affected. Products without a seller are left out.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     priced = price_catalogue(*warehouse.read_shop(), ModelStore(warehouse).versions(), moment(as_of))
     predicted, target = F.col(PREDICTION), F.col("target_price")
@@ -59,7 +62,11 @@ def reprice_impact_by_seller(
 def reprice_skip_reasons(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limit: int = SELECTION_LIMIT
 ) -> DataFrame:
-    """For every product, the first reason why the run over recently traded products skips it, or ``repriced``."""
+    """For every product, the first reason why the run over recently traded products skips it, or ``repriced``.
+
+    It answers a seller who asks why a price did not move. In the order in which they are tested, the
+    reasons are ``no_orders``, ``no_timed_order``, ``no_time_left``, ``not_recent`` and ``missing_feature``.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     orders = warehouse.read("product_orders").dropna(subset="product_id").select("product_id", *RECENCY, *ORDER_STATE)
     # Untimed orders stay in, so that having only those can be told from having none.
@@ -107,7 +114,11 @@ def price_response_curves(
     as_of: datetime | None = None,
     step_percent: int = 10,
 ) -> DataFrame:
-    """For each product that can be priced, the price it would get at every level of stock."""
+    """For each product that can be priced, the price it would get at every level of stock.
+
+    The other features stay as at its latest order, so the curve shows how the product's model and its
+    running promotion would move the price as it sells out.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     levels = F.explode(F.sequence(F.lit(0), F.lit(100), F.lit(step_percent)))
     frame = (
@@ -121,7 +132,11 @@ def price_response_curves(
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each product's predicted price under the previous and under the newest version of its model."""
+    """Each product's predicted price under the previous and under the newest version of its model.
+
+    It shows what a retraining changed, so only the global limits apply and nothing is rounded. Products
+    that cannot be priced, or whose model has a single version, are left out.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     usable = latest_order_per_product(warehouse.read("product_orders")).where(has_time_left())
     frame = join_features(warehouse.read("products"), usable).where(all_finite(FEATURES))
@@ -158,7 +173,11 @@ def backtest_daily_repricing(
 def score_order_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_key: str = DEFAULT_MODEL_KEY
 ) -> DataFrame:
-    """Price every past order with the model version and the promotion in force when it was placed."""
+    """Price every past order with the model version and the promotion in force when it was placed.
+
+    For audits of what the platform would have charged at the time. Each order of a listed product that had
+    offer time left appears once. A version is in force from the second that its number names.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     products, orders, promotions = warehouse.read_shop()
     placed = with_order_features(timed_orders(orders).where(has_time_left()).drop("logged_at"))

@@ -18,7 +18,11 @@ from priceloom.sources.warehouse import Warehouse
 
 
 def update_current_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply each product's last usable price update to the stored catalogue, and return the catalogue."""
+    """Apply each product's last usable price update to the stored catalogue, and return the catalogue.
+
+    The update sent last wins, and its price is taken as it is, neither limited nor rounded. Updates without
+    a finite price or for unknown products change nothing. Readers see all new prices or none.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     publish_prices(warehouse, winning_updates(warehouse.read("price_updates")), "new_price")
     return warehouse.catalogue().read()
@@ -42,7 +46,11 @@ def bound_proposed_prices(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish ``price_history``: each product's periods of constant price, for audits and rollbacks."""
+    """Publish ``price_history``: each product's periods of constant price, for audits and rollbacks.
+
+    An update that repeats the price before it starts no period. ``valid_to`` is exclusive, and null for the
+    price that still holds.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     history = warehouse.output_table("price_history")
     history.replace(price_periods(warehouse.read("price_updates")).drop("update_id"))

@@ -50,7 +50,11 @@ def promoted_products_by_seller(
     as_of: datetime | None = None,
     seller: int | None = None,
 ) -> DataFrame:
-    """The products that are on promotion, for one seller or for all at once."""
+    """The products that are on promotion, for one seller or for all at once.
+
+    These are the products that `reprice_seller_promotions` would take, each with its number of running
+    promotions.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     wanted = F.col("user_id").isNotNull() if seller is None else F.col("user_id") == seller
     promoted = promoted_products(warehouse.read("products").where(wanted), warehouse.read("promotions"), moment(as_of))
@@ -60,7 +64,10 @@ def promoted_products_by_seller(
 def promotion_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
-    """The unexpired promotions, with how much of a running one's time has passed and how much is left."""
+    """The unexpired promotions, with how much of a running one's time has passed and how much is left.
+
+    Both fractions are null for a promotion that has not started or has no length.
+    """
     now = moment(as_of)
     return (
         Warehouse(spark, data_dir, output_dir)
@@ -79,7 +86,11 @@ def promotion_progress(
 def price_bound_violations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
-    """The running promotions whose limits their product's current price breaks."""
+    """The running promotions whose limits their product's current price breaks.
+
+    Prices set by hand, or before a promotion began, can lie outside its limits. A price equal to a limit is
+    within it. Where the limits cross, the cap is tested first.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     above_cap = F.col("current_price") > F.col("highest_price")
     below_floor = F.col("current_price") < F.col("lowest_price")
@@ -100,19 +111,31 @@ def price_bound_violations(
 
 
 def promotion_overlaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The pairs of one product's promotions that run at the same time, and whether no price satisfies both."""
+    """The pairs of one product's promotions that run at the same time, and whether no price satisfies both.
+
+    Only one of two such promotions rules, so the other's limits may be broken unnoticed. Periods that
+    merely touch overlap too. The limits shown are the stricter floor and the stricter cap.
+    """
     return overlapping_promotions(Warehouse(spark, data_dir, output_dir).read("promotions"))
 
 
 def promotion_bounds_timeline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each product's overlapping promotions flattened into periods with one ruling pair of limits."""
+    """Each product's overlapping promotions flattened into periods with one ruling pair of limits.
+
+    Other systems can look limits up here without knowing the rule: the latest-starting running promotion
+    wins, and an interrupted one resumes afterwards. Both ends of a period are included, to the microsecond.
+    """
     return ruling_periods(Warehouse(spark, data_dir, output_dir).read("promotions"))
 
 
 def promotion_order_lift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
-    """Each finished promotion's orders against those of an equally long period just before it."""
+    """Each finished promotion's orders against those of an equally long period just before it.
+
+    A ``lift`` above 1 means that the product sold faster during the promotion; it is null without earlier
+    orders. Copies of an order count once, but overlapping promotions each count the same order.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     start, end = F.col("effect_time"), F.col("expire_time")
     finished = F.col("product_id").isNotNull() & (start < end) & (end < moment(as_of))

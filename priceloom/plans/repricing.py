@@ -32,7 +32,13 @@ def reprice_recent_products(
     model_version: int | None = None,
     limit: int = SELECTION_LIMIT,
 ) -> DataFrame:
-    """Reprice the most recently traded products, within the limits of each one's latest promotion."""
+    """Reprice the most recently traded products, within the limits of each one's latest promotion.
+
+    This is the routine run, since a product's stock and ratings are only fresh when it has just sold. It
+    takes the `limit` products whose latest order is newest and still had offer time left; a deleted product
+    uses up its place. The promotion that starts last sets the limits, whether it is running or not. A
+    product with a missing feature is listed with null prices and keeps its old one.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     model = ModelStore(warehouse).load(model_key, model_version)
     priced = price_recent_products(*warehouse.read_shop(), model, limit)
@@ -48,7 +54,11 @@ def reprice_seller_promotions(
     model_key: str = DEFAULT_MODEL_KEY,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Reprice one seller's products that are on promotion, within the running promotion's limits."""
+    """Reprice one seller's products that are on promotion, within the running promotion's limits.
+
+    For a seller who wants fresh prices now, however long ago the products last sold. A product whose latest
+    order is missing or had no offer time left is listed with null prices and keeps its old one.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     model = ModelStore(warehouse).load(model_key)
     products, orders, promotions = warehouse.read_shop()
@@ -66,7 +76,12 @@ def reprice_from_averages(
     limit: int = SELECTION_LIMIT,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Reprice the promoted ones among the most ordered products, from their order averages."""
+    """Reprice the promoted ones among the most ordered products, from their order averages.
+
+    Averages over all of a product's orders give steadier prices than its latest order alone. Of the `limit`
+    most ordered products, those with an unexpired promotion are listed. The time feature is the elapsed
+    share of the running promotion, so a product whose promotion has yet to start gets no price.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     model = ModelStore(warehouse).load(model_key)
     priced = price_most_ordered(*warehouse.read_shop(), model, limit, moment(as_of))
@@ -76,7 +91,11 @@ def reprice_from_averages(
 def reprice_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: datetime | None = None
 ) -> DataFrame:
-    """Reprice every product by its own model or the default one, within its running promotion's limits."""
+    """Reprice every product by its own model or the default one, within its running promotion's limits.
+
+    The full run, for use after new models are registered. Every product is listed; one that cannot be
+    priced has a null ``target_price`` and keeps its ``current_price``.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     priced = price_catalogue(*warehouse.read_shop(), ModelStore(warehouse).versions(), moment(as_of))
     new_price = F.coalesce("target_price", "current_price").alias("current_price")

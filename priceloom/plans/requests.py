@@ -49,7 +49,11 @@ def score_price_requests(
 
 
 def compare_with_caller_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The models' unlimited outputs beside the prices that callers expected, and the differences."""
+    """The models' unlimited outputs beside the prices that callers expected, and the differences.
+
+    Large residuals point at models that disagree with people. Items and expected prices are paired by
+    position, and only pairs without a missing number are kept.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     residual = (F.col(PREDICTION) - F.col("caller_price")).alias("residual")
     scored = predict_expected_items(warehouse.read("price_requests"), ModelStore(warehouse).versions())

@@ -47,7 +47,10 @@ def seller_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def daily_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each seller's daily purchases, page views and purchases per view. Of recounts, the greatest stands."""
+    """Each seller's daily purchases, page views and purchases per view. Of recounts, the greatest stands.
+
+    A day that only one of the two logs knows stays, with a null conversion.
+    """
     warehouse = Warehouse(spark, data_dir)
     purchases = warehouse.read("pay_counts").where(F.col("pay_count") >= 0)
     views = warehouse.read("view_counts").where(F.col("view_count") >= 0)

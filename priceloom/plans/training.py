@@ -61,7 +61,13 @@ def train_and_register(
     model_key: str = DEFAULT_MODEL_KEY,
     settings: TrainingSettings = FULL_TRAINING,
 ) -> DataFrame:
-    """Train on the labelled files and make the result the key's current model; return it with its test error."""
+    """Train on the labelled files and make the result the key's current model; return it with its test error.
+
+    The network learns from the files ending ``_train.csv``, standardized by those ending ``_all.csv``, and
+    is tested on those ending ``_test.csv``. Unusable lines are quarantined in ``labelled_examples``, and
+    the job fails if one of the three sets has no good line. Until the new version is whole, the old one
+    stays current.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     report = _train_from_files(warehouse, csv_path, settings)
     store = ModelStore(warehouse)
@@ -85,7 +91,11 @@ def train_and_spot_check(
     model_key: str = TRIAL_MODEL_KEY,
     settings: TrainingSettings = SHORT_TRAINING,
 ) -> DataFrame:
-    """Train and save a quick trial model, and show its predictions beside the prices that callers expected."""
+    """Train and save a quick trial model, and show its predictions beside the prices that callers expected.
+
+    For trying a batch size or a number of steps before a full training. The callers' prices are only
+    compared with, never learned from.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
     model = _train_from_files(warehouse, csv_path, settings, required=("all", "train")).model
     store = ModelStore(warehouse)

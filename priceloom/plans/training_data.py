@@ -88,7 +88,10 @@ def prepare_training_data(
 
 
 def training_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per model key, the counts, mean and sample deviation of each feature and of the label."""
+    """Per model key, the counts, mean and sample deviation of each feature and of the label.
+
+    They show which keys have too few, missing or constant values before a model is trained for each.
+    """
     rows = with_default_key(Warehouse(spark, data_dir).read("training_rows"))
     return column_stats(rows, EXAMPLE_COLUMNS, ["model_key"])
 
@@ -96,7 +99,11 @@ def training_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_training_batches(
     spark: SparkSession, data_dir: str, *, passes: int = 2, batch_size: int = BATCH_SIZE, seed: int = 0
 ) -> DataFrame:
-    """The training examples, shuffled anew for each pass and cut into batches."""
+    """The training examples, shuffled anew for each pass and cut into batches.
+
+    For feeding a trainer outside this library. The passes are laid end to end, so only the last batch may
+    be short, and one seed gives the same order on any cluster.
+    """
     examples = complete_examples(Warehouse(spark, data_dir).read("training_rows"), "train")
     return shuffled_batches(examples, passes, batch_size, seed).select(
         "row_id", "pass_no", "slot_no", "batch_no", F.array(*FEATURES).alias("features"), F.col(LABEL).alias("label")

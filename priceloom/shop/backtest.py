@@ -15,6 +15,9 @@ from priceloom.shop.promotions import LIMITS, PRECEDENCE
 _ORDERS_PER_PLACE = 4
 _GROWTH = 64
 
+# Days are cut at multiples of this many minutes.
+_MINUTE_STEP = 10
+
 
 def nightly_selections(orders: DataFrame, limit: int) -> DataFrame:
     """For each ``run_date`` with an order, the `limit` newest usable latest orders as of that night.
@@ -55,11 +58,11 @@ def _minute_of_day() -> Column:
 
 
 def _closings(orders: DataFrame, wanted: int) -> DataFrame:
-    """One row per day: the ``first_minute`` of its last `wanted` orders, or 0 if that leaves none out."""
+    """One row per day: a ``first_minute`` with `wanted` orders from there on, or 0 if that leaves none out."""
     from_here_on = F.sum("count").over(Window.partitionBy("day").orderBy(F.desc("minute")))
     cut = F.max(F.when(F.col("enough"), F.col("minute")))
     return (
-        orders.groupBy("day", _minute_of_day().alias("minute"))
+        orders.groupBy("day", (F.floor(_minute_of_day() / _MINUTE_STEP) * _MINUTE_STEP).alias("minute"))
         .count()
         .withColumn("enough", from_here_on >= wanted)
         .groupBy("day")

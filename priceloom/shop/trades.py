@@ -10,7 +10,6 @@ from priceloom.functions.times import parse_iso_time
 from priceloom.operators.csv_lines import fields_by_header
 from priceloom.operators.generators import explode_range
 from priceloom.operators.slicing import SlicedOrder
-from priceloom.runtime.scratch import materialize
 
 # Each column's name in the header of a trade export. The index has none.
 TRADE_HEADERS = {
@@ -65,7 +64,7 @@ def number_purchases(pay_counts: DataFrame) -> DataFrame:
         .with_sum_before(totals, "purchases", "first_index")
         .select(*day, "first_index", (F.col("first_index") + F.col("purchases") - 1).alias("last_index"))
     )
-    return explode_range(materialize(ranges), "first_index", "last_index", "row_index")
+    return explode_range(ranges, "first_index", "last_index", "row_index")
 
 
 def synthesize_trades(

@@ -1,5 +1,7 @@
 """Streams end with the batch answer, however the rows are cut, ordered, stopped and resumed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
 
@@ -118,6 +120,27 @@ def test_streamed_updates_and_repricing_runs_share_one_catalogue(spark, tmp_path
     assert sorted(catalogue.collect()) == [(1, 20.0, 1), (2, 6.0, 2), (3, 99.0, None)]
 
 
+def test_with_an_interval_a_job_takes_files_until_it_is_stopped(spark, tmp_path, out):
+    data_dir = write_standing(tmp_path / "data", {"product_orders": []}, ["product_orders"])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(orders.stream_feature_averages, spark, data_dir, out, pace=Pace(interval="100 milliseconds"))
+        try:
+            for number in (1, 2):
+                draft = tmp_path / "draft.parquet"
+                write_table(draft, "product_orders", [order(number, 1)])
+                draft.rename(Path(data_dir, "product_orders.parquet", f"{number}.parquet"))
+                deadline = time.monotonic() + 120
+                while PublishedTable(spark, f"{out}/order_averages").version < number:
+                    assert not job.done() and time.monotonic() < deadline
+                    time.sleep(0.1)
+            for query in spark.streams.active:
+                query.processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        assert job.result().select("product_id", "order_count").collect() == [(1, 2)]
+
+
 def test_quarantined_orders_keep_their_rating_texts(spark, shop, out):
     orders.stream_ingest_orders(spark, shop(product_orders=[order(1, 1), order(2, 1, vendor_score="4,5")]), out)
     table = ScreenedTable(spark, f"{out}/ingested_orders")
