@@ -114,7 +114,7 @@ def _take_steps(states: np.ndarray, design: np.ndarray, schedules: list[np.ndarr
         # A lone model is faster without the stack's axis.
         active = slice(learning) if learning > 1 else 0
         stack, squares, rate, l1_strength = (part[active] for part in (weights, accumulators, *settings))
-        for batch in batches[np.add.outer(np.arange(start, end), first_batch[active])]:
-            _, gradient = loss_and_gradient(stack, design.take(batch, axis=0))
+        for batch_numbers in np.add.outer(np.arange(start, end), first_batch[active]):
+            _, gradient = loss_and_gradient(stack, design.take(batches[batch_numbers], axis=0))
             proximal_adagrad_step(stack, squares, gradient, rate, l1_strength)
     return np.hstack([weights, accumulators])[np.argsort(ranking)]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.operators.generators import explode_range
-from priceloom.operators.joins import KeyList, lookup_join
+from priceloom.operators.joins import KeyList, balanced_join
 from priceloom.operators.slicing import SlicedOrder, number_rows
 from priceloom.operators.temporal import POSITION, position
 from priceloom.runtime.scratch import materialize
@@ -40,15 +40,16 @@ def interval_join(
     `point_order` names the points' time and id, and `period_columns` the periods' start, end and id.
     The tables share no column but the key.
     """
+    time, point_id = point_order
     start, end, _ = period_columns
-    points = points.dropna(subset=[key, point_order[0]])
+    points = points.dropna(subset=[key, time])
     periods = periods.where(F.col(key).isNotNull() & (F.col(start) <= F.col(end)))
-    if crowded := crowded_keys(periods, key):
+    crowded = crowded_keys(periods, key)
+    candidates = balanced_join(points, crowded.others(periods) if crowded else periods, key, point_id)
+    if crowded:
         by_block = _pair_by_block(crowded.matching(points), point_order, crowded.matching(periods), period_columns, key)
-        candidates = lookup_join(points, crowded.others(periods), key).unionByName(by_block)
-    else:
-        candidates = lookup_join(points, periods, key)
-    return candidates.where(F.col(point_order[0]).between(F.col(start), F.col(end)))
+        candidates = candidates.unionByName(by_block)
+    return candidates.where(F.col(time).between(F.col(start), F.col(end)))
 
 
 def greatest_covering(spans: DataFrame, key: str, value: str) -> DataFrame:

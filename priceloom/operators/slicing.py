@@ -79,7 +79,7 @@ class SlicedOrder:
         return self.with_winner_flag(rows, "wins", tiebreak).where("wins").drop("wins")
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the columns of a table with one row per key. A hot key's row is copied to each of its slices."""
+        """Join to a table with few rows per key. Those of a hot key are copied to each of its slices."""
         if self.cuts is not None:
             per_key = per_key.join(F.broadcast(self._hot_cells()), list(self.keys), "left").fillna({SLICE: 0})
         return self._sliced(rows).join(per_key, self._cell, how)

@@ -72,14 +72,18 @@ def count_events_before(
     """
     time, event_id = event_order
     counted = events.dropna(subset=[key, time]).select(key, *position(time, 1, event_id))
-    marks = F.array(*(F.struct(F.lit(n).alias("mark"), at.alias("instant")) for n, at in enumerate(instants.values())))
-    asked = probes.select(key, probe_id, F.inline(marks)).select(key, *position("instant", 0, probe_id), "mark")
+    marks = F.posexplode(F.array(*instants.values())).alias("mark", "instant")
+    asked = probes.select(key, probe_id, marks).select(key, *position("instant", 0, probe_id), "mark")
     merged = counted.unionByName(asked, allowMissingColumns=True)
     order = SlicedOrder.measure(merged, [key], [*POSITION, "mark"])
     distinct_events = merged.where(F.col("side") == 1).distinct()
+    answers = [
+        F.max(F.when(F.col("mark") == mark, F.col("events_before"))).alias(name) for mark, name in enumerate(instants)
+    ]
+    # Events are on side 1 and probes on side 0, so the sum of the sides counts the events.
     return (
         order.with_sum_before(order.winners(merged), "side", "events_before", summands=distinct_events)
         .where(F.col("side") == 0)
         .groupBy(key, F.col("serial").alias(probe_id))
-        .agg(*(F.max(F.when(F.col("mark") == n, F.col("events_before"))).alias(at) for n, at in enumerate(instants)))
+        .agg(*answers)
     )

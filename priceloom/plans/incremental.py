@@ -37,7 +37,7 @@ def reprice_incrementally(
 
     A run reprices the products whose latest order it brings. It upserts their orders and prices into
     ``repricing_state`` in the same step as its place in the log, so it takes effect whole or not at all
-    and is never applied twice.
+    and is never applied twice. The prices are laid over the catalogue in the result, not written back to it.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     products, orders, promotions = warehouse.read_shop()

@@ -169,13 +169,15 @@ class KeyedTable(PublishedTable):
 
     def upsert(self, rows: DataFrame, **notes: Any) -> None:
         """Insert or replace rows, which must have distinct, non-null keys."""
-        if len(self.folders) > self._max_changes:
-            self.replace(self.read())
         self.append(rows, **notes)
 
+    def _merged_writes(self) -> dict[str, int]:
+        return {self._write(self.read()): 0} if len(self.folders) > self._max_changes else self._writes
+
     def _newest(self, changed: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("table_version")))
         return changed.withColumn("table_age", age).where(F.col("table_age") == 1).drop("table_age")
 
     def _publish(self, rows: DataFrame, kept: dict[str, int], notes: dict[str, Any]) -> None:
+        """Rows are stored with the number of their change, so that a later one can win."""
         super()._publish(rows.withColumn("table_version", F.lit(self.version + 1)), kept, notes)

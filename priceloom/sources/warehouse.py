@@ -79,7 +79,7 @@ class Warehouse:
         return self._spread(self.read_input(table), self.input_path(table))
 
     def _spread(self, rows: DataFrame, path: str) -> DataFrame:
-        """Input too small to give every core a block of its own is shuffled to all cores."""
+        """Input too small to give every core a block of its own is shuffled by its leading, identifying columns."""
         size, cores = Location(self.spark, path).size(), core_count(self.spark)
         worth_spreading = _NEGLIGIBLE_BYTES < size < cores * _BLOCK_BYTES
         return rows.repartition(cores, *rows.columns[:2]) if worth_spreading else rows

@@ -33,15 +33,16 @@ JOBS = [
 
 @contextmanager
 def losing_executor_data(spark):
-    """Drop what the one local executor holds, each time after a few more stages have started. Yields the losses."""
+    """Drop what the one local executor holds, each time after a few more stages have ended. Yields the losses."""
     context, done, losses = spark.sparkContext, Event(), []
     environment = context._jsc.sc().env()
 
     def lose_data():
         started = set()
         while not done.is_set() and len(losses) < MOST_LOSSES:
-            started.update(context.statusTracker().getActiveStageIds())
-            if len(started) > 4 * len(losses) + 3:
+            running = set(context.statusTracker().getActiveStageIds())
+            started |= running
+            if len(started - running) >= 3 * (len(losses) + 1):
                 environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
                 for rdd_id in context._jsc.getPersistentRDDs():
                     environment.blockManager().master().removeRdd(rdd_id, False)
