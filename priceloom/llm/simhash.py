@@ -113,23 +113,22 @@ def _top_nodes(fingerprints: DataFrame, settings: SimHashSettings) -> tuple[Data
     """
     spark, bands = fingerprints.sparkSession, settings.max_distance + 1
     limit = max(settings.node_rows, 2**settings.max_distance)
-    waiting, waiting_rows, masks = fingerprints.withColumn("mask", F.lit(0).cast("long")), fingerprints.count(), [0]
-    settled, total = [], 0
+    members = fingerprints.withColumn("mask", F.explode(F.lit(_split(0, bands))))
+    settled, total = [], fingerprints.count() * bands
     while True:
-        splits = {"mask": np.repeat(masks, bands), "child": np.concatenate([_split(mask, bands) for mask in masks])}
-        children = broadcast_if_bounded(from_columns(spark, splits, "mask long, child long"), len(masks) * bands)
-        pattern = F.col("fingerprint").bitwiseAND(F.col("child")).alias("pattern")
-        members = waiting.join(children, "mask").select(F.col("child").alias("mask"), pattern, "fingerprint")
-        total += waiting_rows * bands
-
+        members = members.withColumn("pattern", F.col("fingerprint").bitwiseAND(F.col("mask")))
         crowded = materialize(members.groupBy("mask", "pattern").count().where(F.col("count") > limit))
-        summary = crowded.agg(F.count("*"), F.sum("count"), F.collect_set("mask"))
-        crowded_count, waiting_rows, masks = summary.first()
-        if not crowded_count:
+        node_count, row_count, masks = crowded.agg(F.count("*"), F.sum("count"), F.collect_set("mask")).first()
+        if not node_count:
             return reduce(DataFrame.unionByName, settled, members), total
-        crowded_nodes = KeyList(crowded.select("mask", "pattern"), crowded_count)
+        crowded_nodes = KeyList(crowded.select("mask", "pattern"), node_count)
         settled.append(crowded_nodes.others(members))
+
+        splits = {"mask": np.repeat(masks, bands), "child": np.concatenate([_split(mask, bands) for mask in masks])}
+        children = broadcast_if_bounded(from_columns(spark, splits, "mask long, child long"), len(masks) * bands)
         waiting = materialize(crowded_nodes.matching(members).drop("pattern"))
+        members = waiting.join(children, "mask").select("fingerprint", F.col("child").alias("mask"))
+        total += row_count * bands
 
 
 def _split(mask: int, bands: int) -> np.ndarray:
