@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from priceloom.learning.model import PriceModel
-from priceloom.learning.network import WEIGHT_COUNT
+from priceloom.learning.network import WEIGHT_COUNT, layers
 from priceloom.learning.training import TrainingSettings, fit_single
 from priceloom.runtime.inline import from_columns
 from priceloom.schemas import EXAMPLE_COLUMNS
@@ -50,7 +50,8 @@ class OnlineState:
 def learn_arrival(examples: DataFrame, before: OnlineState | None, settings: TrainingSettings) -> OnlineState | None:
     """The state after training on one more batch of complete examples; unchanged if the batch is empty.
 
-    A batch gets at most one step per example, so that a handful cannot undo what was learned before.
+    Every batch is trained on for the same steps, but the model moves towards the result only by the batch's share
+    of all examples so far. A handful of rows, however odd, thus cannot undo what was learned before.
     """
     summaries = (
         f"array({', '.join(f'{function}({name})' for name in EXAMPLE_COLUMNS)})"
@@ -60,14 +61,33 @@ def learn_arrival(examples: DataFrame, before: OnlineState | None, settings: Tra
     if not arrived.rows:
         return before
     state = before.merged(arrived) if before else arrived
+    share, start = arrived.rows / state.rows, None
+    if before:
+        # Statistics of a few rows say little, so the weights follow the new ones only as far as those rows count.
+        start = _between(_restated(before, state), before.trainer, share)
     recipe = {
         "train_rows": [arrived.rows],
         "feature_means": [state.means[:-1]],
         "feature_scales": [state.scales[:-1]],
         "label_mean": [state.means[-1]],
         "label_scale": [state.scales[-1]],
-        "state": [state.trainer],
+        "state": [start],
     }
-    settings = replace(settings, steps=min(settings.steps, arrived.rows))
-    trained = fit_single(examples, from_columns(examples.sparkSession, recipe, _RECIPE), settings)
-    return replace(state, trainer=trained["state"])
+    trained = fit_single(examples, from_columns(examples.sparkSession, recipe, _RECIPE), settings)["state"]
+    return replace(state, trainer=_between(start or trained, trained, share))
+
+
+def _restated(before: OnlineState, after: OnlineState) -> list[float]:
+    """The trainer's state, with its outer layers changed so that it gives the same prices under the new statistics."""
+    trainer = np.array(before.trainer)
+    first, _, last = layers(trainer[:WEIGHT_COUNT])
+    stretch, shift = after.scales / before.scales, np.subtract(after.means, before.means) / before.scales
+    first[-1] += shift[:-1] @ first[:-1]
+    first[:-1] *= stretch[:-1, None]
+    last[-1] -= shift[-1]
+    last /= stretch[-1]
+    return trainer.tolist()
+
+
+def _between(start: list[float], end: list[float], share: float) -> list[float]:
+    return np.average([start, end], axis=0, weights=[1 - share, share]).tolist()

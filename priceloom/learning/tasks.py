@@ -28,9 +28,9 @@ NO_ROW = -1
 
 
 def train_stack(
-    examples: pa.Table, assignments: pa.Table, identity: list[str], batch_size: int, seed: int, phase: int
+    examples: pa.Table, assignments: pa.Table, identity: list[str], batch_size: int, seed: int, phase: int, phases: int
 ) -> pa.Table:
-    """Advance each assignment's model on its own shard, and return the assignments with their new ``state``.
+    """Take one phase's steps on each assignment's shard, and return the assignments with their new ``state``.
 
     The `identity` columns say which shard an example belongs to. Sorting the examples and working in single
     precision make the result independent of the order in which Spark delivered the rows and added up the
@@ -44,15 +44,16 @@ def train_stack(
     design = design_matrix(_values(examples), means[slots], scales[slots])
 
     shards = np.split(np.arange(len(slots), dtype=np.int32), np.searchsorted(slots, np.arange(1, len(tasks))))
-    schedules = [
-        batches_of(rows, batch_size, task["steps"], np.random.default_rng([seed, phase, task["shard"]]))
+    whole_runs = (
+        batches_of(rows, batch_size, task["steps"], np.random.default_rng([seed, task["shard"]]))
         for task, rows in zip(tasks, shards, strict=True)
-    ]
+    )
+    schedules = [np.array_split(run, phases)[phase].copy() for run in whole_runs]
     fresh = np.r_[initial_weights(seed), np.full(WEIGHT_COUNT, INITIAL_ACCUMULATOR)]
     states = np.array([task["state"] or fresh for task in tasks])
     states = _take_steps(states, design, schedules, _values(assignments, ["learning_rate", "l1_strength"]))
-    for task, state, rows in zip(tasks, states, shards, strict=True):
-        task.update(state=state.tolist(), shard_rows=len(rows))
+    for task, state, rows, schedule in zip(tasks, states, shards, schedules, strict=True):
+        task.update(state=state.tolist(), shard_rows=len(rows), steps_taken=task["steps_taken"] + len(schedule))
     return pa.Table.from_pylist(tasks, assignments.schema)
 
 

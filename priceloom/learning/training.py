@@ -2,8 +2,9 @@
 
 A model's examples are hashed into shards of bounded size. In each phase every shard takes mini-batch
 steps from the model's current weights, and the results are averaged by shard size (McMahan et al.,
-2017). Small shards are handed to a task in stacks that step together. Weights stay in a DataFrame
-throughout, so a million models train the same way as one.
+2017). That schedule is the same at every size; only the number of shards grows. The examples are shuffled
+once for all phases. Small shards are handed to a task in stacks that step together. Weights stay in a
+DataFrame throughout, so a million models train the same way as one.
 """
 
 import math
@@ -24,9 +25,6 @@ from priceloom.operators.joins import broadcast_if_bounded
 from priceloom.schemas import EXAMPLE_COLUMNS
 from priceloom.session import core_count, shuffle_width
 
-# A mid-sized model has this many shards at work in a phase; a large one has many more.
-_PARALLEL_SHARDS = 4
-
 # A stack holds about this many shards, unless they would have too many examples together.
 _SHARDS_PER_STACK = 128
 
@@ -35,9 +33,10 @@ _SHARDS_PER_STACK = 128
 class TrainingSettings:
     """How to train: proximal Adagrad on squared error.
 
-    Every model goes through at least `steps` consecutive steps, and uses every example at least
-    once. Shards hold between about `min_shard_rows` and `max_shard_rows` examples and are averaged
-    `phases` times. None of this depends on the cluster, so one seed gives one model.
+    Every model takes `steps` consecutive steps, during which its shards are averaged `phases` times. A shard
+    holds about `max_shard_rows` examples at most, and no more than half of what those steps draw, so every
+    example is used. (Should hashing ever overfill a shard, it takes the extra steps rather than skip one.)
+    None of this depends on the cluster, so one seed gives one model.
     """
 
     steps: int = 5000
@@ -46,12 +45,11 @@ class TrainingSettings:
     l1_strength: float = 0.001
     seed: int = 0
     phases: int = 3
-    min_shard_rows: int = 1000
     max_shard_rows: int = 250_000
 
     def __post_init__(self):
         check_batch_size(self.batch_size)
-        for name in ("steps", "learning_rate", "phases", "min_shard_rows", "max_shard_rows"):
+        for name in ("steps", "learning_rate", "phases", "max_shard_rows"):
             if getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
         if self.l1_strength < 0 or self.seed < 0:
@@ -73,11 +71,11 @@ def fit_networks(
     continue from, and a ``held_out_fold``, which makes the model skip the examples with that ``fold_no``.
 
     Recipes with the same keys differ in the `variants` columns. They train side by side in the same tasks,
-    so their examples are shuffled only once. The result adds the weights in the saved layout, and the
-    new ``state``.
+    so their examples are shuffled only once. The result adds the weights in the saved layout, the new
+    ``state`` and the ``steps_taken``.
     """
     models, identity = _with_schedule(recipes, settings), [*keys, *variants]
-    layouts = models.select(*keys, "shards", "turns", "train_rows")
+    layouts = models.select(*keys, "shards", "train_rows")
     if variants:
         layouts = layouts.distinct()
     key_count, shard_count, row_count = layouts.agg(F.count("*"), F.sum("shards"), F.sum("train_rows")).first()
@@ -88,15 +86,10 @@ def fit_networks(
         .join(broadcast_if_bounded(layouts.drop("train_rows"), key_count), list(keys))
         .withColumn("shard", F.expr("pmod(xxhash64(example_id), shards)"))
     )
-    # A model with a single shard has nothing to average; it joins the last phase and takes all its steps there.
-    is_shared = F.col("shards") > 1
-    trained = models.where(is_shared).withColumn("steps", F.ceil(F.col("steps") / settings.phases))
-    *early_phases, last_phase = range(settings.phases)
-    for phase in early_phases:
-        trained = _average(_train_shards(shards.where(is_shared), trained, keys, stacks, settings, phase), identity)
-    everything = trained.unionByName(models.where(~is_shared))
-    trained = _average(_train_shards(shards, everything, keys, stacks, settings, last_phase), identity)
-    return trained.drop("shards", "turns", "steps").withColumns(_saved_layout())
+    stacked = _in_stacks(shards.drop("shards"), keys, stacks)
+    for phase in range(settings.phases):
+        models = _average(_train_shards(stacked, models, keys, stacks, settings, phase), identity)
+    return models.drop("shards", "steps").withColumns(_saved_layout())
 
 
 def fit_variants(
@@ -128,26 +121,16 @@ def _under_one_key(rows: DataFrame) -> DataFrame:
 
 
 def _with_schedule(recipes: DataFrame, settings: TrainingSettings) -> DataFrame:
-    """Fill in the settings that a recipe leaves open, and decide its ``shards`` and ``turns``.
-
-    A model with plenty of shards lets them take turns, one group per phase, so that all phases
-    together make a single pass over its examples.
-    """
+    """Fill in the settings that a recipe leaves open, and decide its number of ``shards``."""
     defaults = {
         "steps": F.lit(settings.steps).cast("long"),
         "learning_rate": F.lit(settings.learning_rate),
         "l1_strength": F.lit(settings.l1_strength),
         "state": F.lit(None).cast("array<double>"),
     }
-    all_turns = _PARALLEL_SHARDS * settings.phases
-    possible = f"(train_rows DIV {settings.min_shard_rows})"
-    for_speed = f"if({possible} >= {all_turns}, {all_turns}, least({_PARALLEL_SHARDS}, {possible}))"
-    for_memory = f"(train_rows - 1) DIV {settings.max_shard_rows} + 1"
-    return (
-        recipes.withColumns({name: value for name, value in defaults.items() if name not in recipes.columns})
-        .withColumn("shards", F.expr(f"greatest({for_speed}, {for_memory})"))
-        .withColumn("turns", F.expr(f"if(shards >= {all_turns}, {settings.phases}, 1)"))
-    )
+    shard_rows = f"greatest(1, least({settings.max_shard_rows}, steps * {settings.batch_size} DIV 2))"
+    filled = recipes.withColumns({name: value for name, value in defaults.items() if name not in recipes.columns})
+    return filled.withColumns({"shards": F.expr(f"(train_rows - 1) DIV {shard_rows} + 1"), "steps_taken": F.expr("0L")})
 
 
 def _stack_count(shards: int, rows: int, cores: int, settings: TrainingSettings) -> int:
@@ -155,24 +138,23 @@ def _stack_count(shards: int, rows: int, cores: int, settings: TrainingSettings)
     return max(min(shards, cores), math.ceil(shards / _SHARDS_PER_STACK), math.ceil(rows / settings.max_shard_rows))
 
 
+def _in_stacks(shards: DataFrame, keys: Sequence[str], stacks: int) -> DataFrame:
+    """Consecutive shards of a model go to consecutive stacks and tasks, where hashing would make some queue up."""
+    stack = F.pmod(F.hash(*keys) + F.col("shard"), F.lit(stacks)).cast("int")
+    return shards.withColumn("stack", stack).repartitionById(min(stacks, shuffle_width(shards.sparkSession)), "stack")
+
+
 def _train_shards(
-    shards: DataFrame, models: DataFrame, keys: Sequence[str], stacks: int, settings: TrainingSettings, phase: int
+    stacked: DataFrame, models: DataFrame, keys: Sequence[str], stacks: int, settings: TrainingSettings, phase: int
 ) -> DataFrame:
-    """One row per shard whose turn it is, with the state that it reached from its model's."""
-    width = min(stacks, shuffle_width(shards.sparkSession))
-    # Consecutive shards of a model go to consecutive stacks and tasks, where hashing would make some queue up.
-    stack = F.pmod(F.hash(*keys) + F.expr("shard DIV turns"), F.lit(stacks)).cast("int").alias("stack")
-    examples = shards.where(f"shard % turns = {phase} % turns").select("*", stack).drop("shards", "turns")
-    assignments = models.selectExpr(
-        "*", f"explode(sequence({phase} % turns, shards - 1, turns)) AS shard", "0L AS shard_rows"
-    ).select("*", stack)
+    """One row per shard, with the state that it reached from its model's."""
+    assignments = models.selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard", "0L AS shard_rows")
     # New column identities, since Spark takes a cogroup of two tables with a common source for a self-join.
-    assignments = assignments.toDF(*assignments.columns)
-    arguments = [*keys, "shard"], settings.batch_size, settings.seed, phase
+    assignments = _in_stacks(assignments.toDF(*assignments.columns), keys, stacks)
+    arguments = [*keys, "shard"], settings.batch_size, settings.seed, phase, settings.phases
     return (
-        examples.repartitionById(width, "stack")
-        .groupBy("stack")
-        .cogroup(assignments.repartitionById(width, "stack").groupBy("stack"))
+        stacked.groupBy("stack")
+        .cogroup(assignments.groupBy("stack"))
         .applyInArrow(lambda rows, tasks: train_stack(rows, tasks, *arguments), assignments.schema)
         .drop("stack", "shard")
     )
@@ -180,10 +162,11 @@ def _train_shards(
 
 def _average(shards: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per model, with the mean of its shards' states weighted by their sizes."""
-    unchanged = [name for name in shards.columns if name not in (*keys, "state", "shard_rows")]
+    unchanged = [name for name in shards.columns if name not in (*keys, "state", "steps_taken", "shard_rows")]
     weight = F.greatest("shard_rows", F.lit(1)).cast("double")
-    state = vector_to_array(Summarizer.mean(array_to_vector("state"), weight))
-    return shards.groupBy(*keys).agg(state.alias("state"), *(F.first(name).alias(name) for name in unchanged))
+    state = vector_to_array(Summarizer.mean(array_to_vector("state"), weight)).alias("state")
+    steps_taken = F.max("steps_taken").alias("steps_taken")
+    return shards.groupBy(*keys).agg(state, steps_taken, *(F.first(name).alias(name) for name in unchanged))
 
 
 def _saved_layout() -> dict[str, Column]:

@@ -76,13 +76,13 @@ def restore_better_models(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    min_test_rows: int = 10,
+    min_test_rows: int = 0,
     min_gain: float = 0.05,
 ) -> DataFrame:
     """Make an older model current again where its test error is `min_gain` below that of the key's current one.
 
     Stored versions never change, so the better model is registered anew as the key's greatest version.
-    Errors are compared as prices, and only for keys with at least `min_test_rows` test examples.
+    Errors are compared as prices, for every key that has test examples unless `min_test_rows` asks for more.
     """
     if not 0 < min_gain < 1:
         raise ValueError(f"min_gain must lie between 0 and 1, not {min_gain}")

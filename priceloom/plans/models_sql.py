@@ -55,6 +55,6 @@ FEATURE_IMPORTANCE = f"""
 RESTORE_BETTER_MODELS = f"""
     SELECT model_key, max(e.model_version) AS replaced_version, arg_max(e.rmse, e.model_version) AS replaced_rmse,
         first(e.model_version ORDER BY e.rmse, e.model_version) AS model_version, min(e.rmse) AS rmse
-    FROM ({EVALUATE_SAVED_MODELS}) e WHERE test_rows >= 10
+    FROM ({EVALUATE_SAVED_MODELS}) e WHERE e.rmse IS NOT NULL
     GROUP BY model_key HAVING min(e.rmse) < 0.95 * replaced_rmse
 """

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from priceloom.learning.training import TrainingSettings, fit_networks, fit_sing
 from priceloom.learning.versions import with_models_of_key
 from priceloom.operators.csv_lines import LINE_KEY
 from priceloom.plans.repricing import reprice_recent_products
-from priceloom.plans.training_data import read_labelled_files
+from priceloom.plans.training_data import LabelledFiles, read_labelled_files
 from priceloom.runtime.inline import collected, from_columns
 from priceloom.runtime.scratch import materialize
 from priceloom.schemas import MODEL_COLUMNS
@@ -33,14 +33,9 @@ FULL_TRAINING = TrainingSettings()
 SHORT_TRAINING = TrainingSettings(steps=1500)
 REFINEMENT = TrainingSettings(steps=20)
 
-# With many keys there is parallel work enough, so only the larger keys are cut into shards.
-TRAINING_PER_KEY = TrainingSettings(min_shard_rows=4000)
-
 # Trial models are saved under their own key, so that they never become the default.
 TRIAL_MODEL_KEY = "1"
 
-_FEWEST_STEPS = 50
-
 
 @dataclass(frozen=True)
 class TrainingReport:
@@ -58,6 +53,7 @@ def train_and_register(
     output_dir: str | None = None,
     *,
     csv_path: str | None = None,
+    split_paths: Mapping[str, str] | None = None,
     model_key: str = DEFAULT_MODEL_KEY,
     settings: TrainingSettings = FULL_TRAINING,
 ) -> DataFrame:
@@ -66,10 +62,10 @@ def train_and_register(
     The network learns from the files ending ``_train.csv``, standardized by those ending ``_all.csv``, and
     is tested on those ending ``_test.csv``. Unusable lines are quarantined in ``labelled_examples``, and
     the job fails if one of the three sets has no good line. Until the new version is whole, the old one
-    stays current.
+    stays current. `split_paths` names the files of ``all``, ``train`` and ``test`` outright, whatever their endings.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    report = _train_from_files(warehouse, csv_path, settings)
+    report = _train_from_files(warehouse, split_paths or csv_path, settings)
     store = ModelStore(warehouse)
     store.save(report.model, model_key, store.next_version(model_key))
     return store.registered.read_last_write().select(
@@ -88,6 +84,7 @@ def train_and_spot_check(
     output_dir: str | None = None,
     *,
     csv_path: str | None = None,
+    split_paths: Mapping[str, str] | None = None,
     model_key: str = TRIAL_MODEL_KEY,
     settings: TrainingSettings = SHORT_TRAINING,
 ) -> DataFrame:
@@ -97,7 +94,7 @@ def train_and_spot_check(
     compared with, never learned from.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    model = _train_from_files(warehouse, csv_path, settings, required=("all", "train")).model
+    model = _train_from_files(warehouse, split_paths or csv_path, settings, required=("all", "train")).model
     store = ModelStore(warehouse)
     store.save(model, model_key, store.next_version(model_key))
     items = items_with_caller_price(distinct_requests(expecting_a_price(warehouse.read("price_requests"))))
@@ -110,6 +107,7 @@ def retrain_and_reprice(
     output_dir: str | None = None,
     *,
     csv_path: str | None = None,
+    split_paths: Mapping[str, str] | None = None,
     model_key: str = DEFAULT_MODEL_KEY,
     settings: TrainingSettings = FULL_TRAINING,
     limit: int = SELECTION_LIMIT,
@@ -126,7 +124,7 @@ def retrain_and_reprice(
         cycle.record({"model_version": store.next_version(model_key), "finished": False})
     version = cycle.last["model_version"]
     if not store.has_registered(model_key, version):
-        store.save(_train_from_files(warehouse, csv_path, settings).model, model_key, version)
+        store.save(_train_from_files(warehouse, split_paths or csv_path, settings).model, model_key, version)
     prices = reprice_recent_products(
         spark, data_dir, warehouse.output_dir, model_key=model_key, model_version=version, limit=limit
     )
@@ -176,7 +174,7 @@ def train_per_key(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    settings: TrainingSettings = TRAINING_PER_KEY,
+    settings: TrainingSettings = FULL_TRAINING,
     keys_per_wave: int = 5_000_000,
 ) -> DataFrame:
     """Train a separate model for every key on that key's own examples, and make each its key's current one.
@@ -193,7 +191,7 @@ def train_per_key(
 
     examples = with_default_key(complete_examples(warehouse.read("training_rows")))
     training = examples.where(F.col("split_name") == "train").withColumnRenamed("row_id", "example_id")
-    recipes = materialize(_recipes_per_key(examples, settings))
+    recipes = materialize(_recipes_per_key(examples))
     waiting = recipes.join(store.registered_as(version), "model_key", "left_anti")
     waves = math.ceil(waiting.count() / keys_per_wave)
     for wave in range(waves):
@@ -205,10 +203,10 @@ def train_per_key(
 
 
 def _train_from_files(
-    warehouse: Warehouse, csv_path: str | None, settings: TrainingSettings, required: Sequence[str] = FILE_SPLITS
+    warehouse: Warehouse, files: LabelledFiles, settings: TrainingSettings, required: Sequence[str] = FILE_SPLITS
 ) -> TrainingReport:
     """Fit the ``_train.csv`` files, scaled by the ``_all.csv`` files, and test on the ``_test.csv`` files."""
-    examples = read_labelled_files(warehouse, csv_path).withColumn("example_id", F.xxhash64(*LINE_KEY))
+    examples = read_labelled_files(warehouse, files).withColumn("example_id", F.xxhash64(*LINE_KEY))
     summaries = collected(examples.groupBy("split_name").agg(F.count("*").alias("rows"), *scaler_aggregates()))
     counts = dict(summaries.select("split_name", "rows").collect())
     if empty := [f"_{name}.csv" for name in required if name not in counts]:
@@ -222,13 +220,12 @@ def _train_from_files(
     return TrainingReport(model, counts["train"], counts.get("test", 0), test_mse)
 
 
-def _recipes_per_key(examples: DataFrame, settings: TrainingSettings) -> DataFrame:
-    """Statistics over every split, and about one step per example, which spares the many small keys."""
+def _recipes_per_key(examples: DataFrame) -> DataFrame:
+    """For each key with training examples, their number and the statistics over every split."""
     return (
         examples.groupBy("model_key")
         .agg(F.count_if(F.col("split_name") == "train").alias("train_rows"), *scaler_aggregates())
         .where(F.col("train_rows") > 0)
-        .withColumn("steps", F.least(F.lit(settings.steps), _FEWEST_STEPS + F.col("train_rows")))
     )
 
 

@@ -1,23 +1,34 @@
 """Jobs that turn labelled CSV files and labelled rows into training input.
 
 The CSV jobs take their lines from the ``training_lines`` table, or from the files at `csv_path`.
-Fields go by position; a header's names never matter.
+Fields go by position; a header's names never matter. A file's ending says whether it holds all, the training or
+the test examples; `split_paths` instead names a path for each of ``all``, ``train`` and ``test``.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from priceloom.defaults import BATCH_SIZE
-from priceloom.learning.examples import complete_examples, shuffled_batches, split_of_file, with_default_key
+from priceloom.learning.examples import (
+    FILE_SPLITS,
+    complete_examples,
+    shuffled_batches,
+    split_of_file,
+    with_default_key,
+)
 from priceloom.operators.csv_lines import LINE_KEY, numbers_by_position
 from priceloom.operators.statistics import column_stats, standardize
 from priceloom.schemas import EXAMPLE, EXAMPLE_COLUMNS, FEATURES, LABEL
 from priceloom.sources.published import ScreenedTable, screened
 from priceloom.sources.warehouse import Warehouse
 
+# A path for each split, one path for all, or nothing for the landed lines.
+LabelledFiles = Mapping[str, str] | str | None
+
 
 def load_training_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_path: str | None = None
@@ -72,6 +83,7 @@ def prepare_training_data(
     output_dir: str | None = None,
     *,
     csv_path: str | None = None,
+    split_paths: Mapping[str, str] | None = None,
     label: str = LABEL,
 ) -> DataFrame:
     """The train and test files' examples, standardized by the statistics of the ``_all.csv`` files.
@@ -80,7 +92,7 @@ def prepare_training_data(
     """
     features = _features_beside(label, EXAMPLE_COLUMNS)
     warehouse = Warehouse(spark, data_dir, output_dir)
-    examples = read_labelled_files(warehouse, csv_path)
+    examples = read_labelled_files(warehouse, split_paths or csv_path)
     statistics = warehouse.output_table("training_statistics")
     statistics.replace(column_stats(examples.where(F.col("split_name") == "all"), EXAMPLE_COLUMNS))
     standardized = standardize(examples.where(F.col("split_name").isin("train", "test")), statistics.read())
@@ -110,14 +122,23 @@ def shuffled_training_batches(
     )
 
 
-def read_labelled_files(warehouse: Warehouse, csv_path: str | None) -> DataFrame:
+def read_labelled_files(warehouse: Warehouse, files: LabelledFiles) -> DataFrame:
     """The good lines of the labelled files with their ``split_name``, parsed once into ``labelled_examples``.
 
     The other lines are quarantined there with their text.
     """
+    if not isinstance(files, Mapping):
+        sources = [(files, split_of_file(F.col("file_name")))]
+    elif files.keys() <= set(FILE_SPLITS):
+        sources = [(path, F.lit(split)) for split, path in files.items()]
+    else:
+        raise ValueError(f"split_paths may name only {FILE_SPLITS}, not {sorted(files)}")
+    examples = (
+        _screened_examples(warehouse.read_lines("training_lines", path)).withColumn("split_name", split)
+        for path, split in sources
+    )
     table = ScreenedTable(warehouse.spark, warehouse.output_path("labelled_examples"))
-    examples = _screened_examples(warehouse.read_lines("training_lines", csv_path))
-    table.replace(examples.withColumn("split_name", split_of_file(F.col("file_name"))))
+    table.replace(reduce(DataFrame.unionByName, examples))
     return table.accepted()
 
 

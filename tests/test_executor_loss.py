@@ -17,7 +17,7 @@ MOST_LOSSES = 3
 
 
 def train_per_key(spark, data_dir):
-    return training.train_per_key(spark, data_dir, settings=TrainingSettings(steps=30, phases=2, min_shard_rows=40))
+    return training.train_per_key(spark, data_dir, settings=TrainingSettings(steps=30, phases=2, max_shard_rows=40))
 
 
 JOBS = [

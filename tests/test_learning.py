@@ -1,6 +1,7 @@
 """The network's arithmetic, scoring in SQL, and the distributed trainer."""
 
 import math
+import re
 from dataclasses import asdict, replace
 
 import numpy as np
@@ -17,6 +18,7 @@ from priceloom.learning.scoring import packed_model, predict, predict_by_row
 from priceloom.learning.tasks import NO_ROW, batches_of
 from priceloom.learning.training import TrainingSettings, fit_model, fit_networks
 from priceloom.runtime.inline import from_columns
+from priceloom.runtime.scratch import materialize
 from priceloom.schemas import EXAMPLE, EXAMPLE_COLUMNS
 from priceloom.sources.warehouse import Warehouse
 from tests.tables import example_matrix, linear_mse, network_mse, network_output, random_model
@@ -120,23 +122,32 @@ def test_a_model_learns_the_same_beside_others_as_alone(splits):
         assert PriceModel.from_row(alone).weights == pytest.approx(PriceModel.from_row(row).weights, abs=1e-5)
 
 
-def test_many_shards_taking_turns_still_beat_a_linear_fit(splits):
+def test_many_shards_still_beat_a_linear_fit(splits):
     train, test = splits
     model = fit_model(train, train, TrainingSettings(max_shard_rows=400))
     assert network_mse(asdict(model), as_matrix(test)) < 0.5 * linear_mse(as_matrix(train), as_matrix(test))
 
 
-def test_an_example_of_any_turn_influences_the_model(splits):
+def test_an_example_of_any_shard_influences_even_a_single_step(splits):
     train, _ = splits
-    settings = TrainingSettings(steps=1, max_shard_rows=400)
-    shards = math.ceil(train.count() / 400)
-    one_per_turn = train.groupBy(F.pmod(F.xxhash64("example_id"), F.lit(shards)) % 3).agg(F.min("example_id")).collect()
+    settings = TrainingSettings(steps=1, phases=1)
     weights = fit_model(train, train, settings).weights
-    for _, example_id in one_per_turn:
-        label = F.when(F.col("example_id") == example_id, 500.0).otherwise(F.col("target_price"))
+    for example_id in train.agg(F.min("example_id"), F.max("example_id")).first():
+        label = F.when(F.col("example_id") == example_id, 5000.0).otherwise(F.col("target_price"))
         assert fit_model(train.withColumn("target_price", label), train, settings).weights != pytest.approx(weights)
 
 
+def test_every_size_takes_exactly_the_stated_steps_after_one_shuffle_of_the_examples(spark):
+    numbers = {name: F.xxhash64("id", F.lit(name)) / 1e18 for name in EXAMPLE_COLUMNS}
+    key = F.when(F.col("id") < 10, "a").when(F.col("id") < 3010, "b").otherwise("c")
+    examples = spark.range(33_010).withColumns({"model_key": key, "example_id": F.col("id"), **numbers})
+    recipes = materialize(examples.groupBy("model_key").agg(F.count("*").alias("train_rows"), *scaler_aggregates()))
+    trained = fit_networks(examples, recipes, ["model_key"], TrainingSettings(steps=100))
+    assert {row.train_rows: row.steps_taken for row in trained.collect()} == {10: 100, 3000: 100, 30_000: 100}
+    plan = trained._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"ReusedExchange .*example_id", plan)) == 2
+
+
 def test_training_needs_an_example(splits):
     train, _ = splits
     with pytest.raises(ValueError, match="no complete examples"):
@@ -155,6 +166,17 @@ def test_online_learning_keeps_exact_statistics_and_copes_with_tiny_arrivals(spl
     assert network_mse(asdict(state.model), as_matrix(test)) < 0.5 * linear_mse(values, as_matrix(test))
 
 
+def test_one_expensive_example_at_the_end_does_not_undo_online_learning(spark, splits):
+    train, test = splits
+    # An example made up for the test, far outside the range of the others.
+    outlier = as_frame(spark, [[450, 0.5, 0.8, 0.8, 0.5, 267, 657.5]]).withColumn("example_id", F.lit(0).cast("long"))
+    state, errors = None, []
+    for arrival in (train.where("example_id % 2 = 0"), train.where("example_id % 2 = 1"), outlier):
+        state = learn_arrival(arrival, state, TrainingSettings(steps=1500, phases=2))
+        errors.append(network_mse(asdict(state.model), as_matrix(test)))
+    assert errors[-1] < min(1.2 * errors[-2], 0.5 * linear_mse(as_matrix(train), as_matrix(test)))
+
+
 def test_the_regressor_works_in_a_saved_and_reloaded_ml_pipeline(splits, out):
     train, test = splits
     regressor = PriceRegressor(labelCol="chosen", predictionCol="guess", maxIter=1500)

@@ -84,13 +84,29 @@ def test_training_fails_if_a_file_set_has_no_good_line(spark, shop):
         training.train_and_register(spark, data_dir)
 
 
-def test_spot_check(spark, medium_shop, out):
-    rows = sorted(training.train_and_spot_check(spark, medium_shop, out).collect())
+def test_spot_check(spark, medium_shop, out, caplog):
+    with caplog.at_level(logging.INFO, "priceloom"):
+        rows = sorted(training.train_and_spot_check(spark, medium_shop, out).collect())
     items = run_sql(medium_shop, f"SELECT *, caller_price AS target_price FROM ({UNPACK_PRICE_REQUESTS}) ORDER BY 1, 2")
     expected = example_matrix(items.to_pylist())
     model = asdict(ModelStore(Warehouse(spark, medium_shop, out)).load("1"))
     assert [row.predicted_price for row in rows] == pytest.approx(network_output(model, expected[:, :-1]))
-    assert mse_of(rows, "caller_price") < 0.5 * linear_mse(labelled_files(medium_shop)[1], expected)
+    _, train, test = labelled_files(medium_shop)
+    assert mse_of(rows, "caller_price") < 0.5 * linear_mse(train, expected)
+    (report,) = (record for record in caplog.records if "test error" in record.message)
+    assert report.args[-1] * model["label_scale"] ** 2 == pytest.approx(network_mse(model, test))
+
+
+def test_training_from_three_files_of_any_name(spark, shop, tmp_path):
+    lines = [f"{number},1,1,1,1,1,{2 * number}" for number in range(5)]
+    files = {"all": ("shop_clean.csv", lines), "train": ("a_test.csv", lines[:3]), "test": ("b.txt", lines[3:])}
+    for name, content in files.values():
+        (tmp_path / name).write_text("\n".join(["header", *content]))
+    paths = {split: str(tmp_path / name) for split, (name, _) in files.items()}
+    (row,) = training.train_and_register(spark, shop(), split_paths=paths, settings=QUICK).collect()
+    assert (row.train_rows, row.test_rows, row.label_mean) == (3, 2, 4.0)
+    with pytest.raises(ValueError, match="split_paths"):
+        training_data.prepare_training_data(spark, shop(), split_paths={"validation": paths["test"]})
 
 
 def test_the_full_cycle_resumes_without_training_again(spark, odd_shop, out, stop_at):
