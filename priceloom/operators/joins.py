@@ -51,15 +51,6 @@ def balanced_join(
     return SlicedOrder.measure(rows, [key], [row_id, "origin"]).join(rows, lookup, how).drop(SLICE, "origin")
 
 
-def left_join_many(rows: DataFrame, many: DataFrame, key: str) -> DataFrame:
-    """A left join whose right side may have hot keys. Both sides are read twice.
-
-    Adaptive execution cannot split the optional side of an outer join, but it can split an inner join.
-    """
-    unmatched = rows.join(many.select(key).distinct(), key, "left_anti")
-    return rows.join(many, key).unionByName(unmatched, allowMissingColumns=True)
-
-
 def broadcast_if_bounded(rows: DataFrame, at_most: int, row_bytes: int = _NARROW_ROW_BYTES) -> DataFrame:
     """Ask for a broadcast if the table's known row bound is small; else leave the join to the planner."""
     return F.broadcast(rows) if _fits_broadcast(rows, at_most, row_bytes) else rows

@@ -18,6 +18,11 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     return rows.groupBy(*keys).agg(best.alias("best")).select(*keys, *(f"best.{name}" for name in values))
 
 
+def descending_if(wanted: bool, rows: DataFrame, by: str = "product_id") -> DataFrame:
+    """A whole result in descending order, for callers to whom that is worth one more shuffle."""
+    return rows.orderBy(F.desc(by)) if wanted else rows
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
     """The first `limit` rows, numbered from 1 in ``place``. The window sees only those rows."""
     return rows.orderBy(*order).limit(limit).withColumn("place", F.row_number().over(Window.orderBy(*order)))

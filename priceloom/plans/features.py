@@ -6,26 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.defaults import SELECTION_LIMIT
 from priceloom.functions.times import moment
-from priceloom.plans.orders import recently_traded_products
+from priceloom.operators.ranking import descending_if
 from priceloom.shop.features import average_frame, latest_order_frame
+from priceloom.shop.orders import recently_traded
 from priceloom.sources.warehouse import Warehouse
 
 
 def features_from_latest_order(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, product_ids: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    product_ids: DataFrame | None = None,
+    descending: bool = False,
 ) -> DataFrame:
     """The pricing frame from each product's latest order, with one row per promotion of any date.
 
-    `product_ids` restricts it to the listed products.
+    `product_ids` restricts it to the listed products, and `descending` sorts it by product.
     """
-    return latest_order_frame(*Warehouse(spark, data_dir, output_dir).read_shop(), product_ids)
+    shop = Warehouse(spark, data_dir, output_dir).read_shop()
+    return descending_if(descending, latest_order_frame(*shop, product_ids))
 
 
 def features_of_recent_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limit: int = SELECTION_LIMIT
 ) -> DataFrame:
-    """The pricing frame of just the recently traded products, to inspect what a repricing run is fed."""
-    recent = recently_traded_products(spark, data_dir, limit=limit)
+    """The pricing frame of just the products that `reprice_recent_products` selects, to inspect what it is fed."""
+    recent = recently_traded(Warehouse(spark, data_dir).read("product_orders"), limit)
     return features_from_latest_order(spark, data_dir, output_dir, product_ids=recent)
 
 
@@ -36,9 +43,11 @@ def features_from_averages(
     *,
     as_of: datetime | None = None,
     product_ids: DataFrame | None = None,
+    descending: bool = False,
 ) -> DataFrame:
     """The pricing frame of promoted products from their order averages and their promotions' progress.
 
-    `product_ids` restricts it to the listed products.
+    `product_ids` restricts it to the listed products, and `descending` sorts it by product.
     """
-    return average_frame(*Warehouse(spark, data_dir, output_dir).read_shop(), moment(as_of), product_ids)
+    shop = Warehouse(spark, data_dir, output_dir).read_shop()
+    return descending_if(descending, average_frame(*shop, moment(as_of), product_ids))

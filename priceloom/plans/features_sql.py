@@ -1,7 +1,15 @@
 """The pricing frames in DuckDB SQL."""
 
-from priceloom.plans.common_sql import ACTIVE, ELAPSED, FEATURES, LATEST_ORDER_ROWS, MIDYEAR, ORDER_SUMMARIES, PRODUCTS
-from priceloom.plans.orders_sql import RECENTLY_TRADED_PRODUCTS
+from priceloom.plans.common_sql import (
+    ACTIVE,
+    ELAPSED,
+    FEATURES,
+    LATEST_ORDER_ROWS,
+    MIDYEAR,
+    ORDER_SUMMARIES,
+    PRODUCTS,
+    RECENT_ORDERS,
+)
 
 FEATURES_FROM_LATEST_ORDER = f"""
     SELECT product_id, order_id, promotion_id, {FEATURES}, highest_price, lowest_price, 0::DOUBLE AS target_price
@@ -11,7 +19,7 @@ FEATURES_FROM_LATEST_ORDER = f"""
 """
 
 FEATURES_OF_RECENT_PRODUCTS = f"""
-    {FEATURES_FROM_LATEST_ORDER} WHERE product_id IN (SELECT product_id FROM ({RECENTLY_TRADED_PRODUCTS}))
+    {FEATURES_FROM_LATEST_ORDER} WHERE product_id IN (SELECT product_id FROM {RECENT_ORDERS})
 """
 
 FEATURES_FROM_AVERAGES = f"""

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from priceloom.defaults import SELECTION_LIMIT
 from priceloom.functions.numbers import scaled_rating
 from priceloom.operators.joins import balanced_join
+from priceloom.operators.ranking import descending_if
 from priceloom.shop.orders import latest_orders_with_ties, most_ordered, recently_traded
 from priceloom.sources.warehouse import Warehouse
 
 
-def latest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_orders(spark: SparkSession, data_dir: str, *, newest_first: bool = False) -> DataFrame:
     """Each product's latest order rows, ties and copies included, with ratings scaled for the model.
 
     This is the freshest state known of each product, whether or not it is still listed or on offer.
     """
-    return latest_orders_with_ties(Warehouse(spark, data_dir).read("product_orders")).select(
+    latest = latest_orders_with_ties(Warehouse(spark, data_dir).read("product_orders"))
+    return descending_if(newest_first, latest, "order_time").select(
         "product_id",
         "order_id",
         "order_time",

@@ -9,8 +9,9 @@ from priceloom.defaults import DEFAULT_MODEL_KEY, SELECTION_LIMIT
 from priceloom.functions.numbers import all_finite
 from priceloom.functions.prices import within_global_limits
 from priceloom.functions.times import moment
+from priceloom.learning.explanation import explain_by_row
 from priceloom.learning.scoring import PREDICTION, predict_by_row
-from priceloom.learning.versions import for_products, last_two_models, with_model_in_force
+from priceloom.learning.versions import current_models, for_products, last_two_models, with_model_in_force
 from priceloom.operators.joins import broadcast_if_bounded
 from priceloom.operators.ranking import greatest_per_key
 from priceloom.runtime.scratch import materialize
@@ -185,3 +186,20 @@ def score_order_history(
     versions = ModelStore(warehouse).versions().where(F.col("model_key") == model_key)
     priced = with_target_price(predict_by_row(with_model_in_force(frame, versions, *RECENCY)))
     return priced.select("order_id", "product_id", "model_version", "promotion_id", *PRICES)
+
+
+def explain_predicted_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Explain each product's predicted price to its seller, as the amount that each feature adds or takes off.
+
+    Covers the products with a usable latest order, all six features and a model, their own or the default. The
+    amounts are exact Shapley values. They lead from ``base_price``, the price of an average product, to the model's
+    output before any limit or rounding.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    usable = latest_order_per_product(warehouse.read("product_orders")).where(has_time_left())
+    frame = join_features(warehouse.read_input("products"), usable).where(all_finite(FEATURES))
+    modelled = for_products(frame, current_models(ModelStore(warehouse).versions())).where(F.col("model").isNotNull())
+    explained = explain_by_row(modelled, ["product_id", "model_key"])
+    return explained.select(
+        "product_id", "feature_name", "model_key", "feature_value", "base_price", PREDICTION, "contribution"
+    )

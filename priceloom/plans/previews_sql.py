@@ -2,7 +2,9 @@
 
 from priceloom.plans.common_sql import (
     BY_PRECEDENCE,
+    CURRENT_MODELS,
     FEATURE_NAMES,
+    FEATURES,
     KEYED_PRODUCTS,
     LATEST_ORDER,
     PRODUCTS,
@@ -96,3 +98,26 @@ PRICE_UNDER_EACH_PROMOTION = f"""
     SELECT product_id, order_id, promotion_id, lowest_price, highest_price, predicted_price, target_price
     FROM {priced(_UNPRICED_FRAME)}
 """
+
+_SHOWN = ", ".join(
+    f"if(held & {1 << i} > 0, {name}, feature_means[{i + 1}]) AS {name}" for i, name in enumerate(FEATURE_NAMES)
+)
+_FEATURE_SETS = f"""
+    SELECT * REPLACE ({_SHOWN}), [{FEATURES}] AS feature_values
+    FROM {KEYED_PRODUCTS} JOIN {USABLE_ORDER} USING (product_id) JOIN {CURRENT_MODELS} USING (model_key),
+        range(64) AS sets(held)
+    WHERE list_count([{FEATURES}]) = 6
+"""
+PRICE_EXPLANATIONS = f"""
+    WITH worths AS MATERIALIZED (
+        SELECT product_id, model_key, feature_values, held, output FROM {scored(_FEATURE_SETS)}
+    )
+    SELECT product_id, {FEATURE_NAMES}[place + 1] AS feature_name, before.model_key,
+        any_value(before.feature_values[place + 1]) AS feature_value,
+        arg_min(before.output, before.held) AS base_price, arg_max(after.output, after.held) AS predicted_price,
+        sum((after.output - before.output) * factorial(bit_count(before.held))
+            * factorial(5 - bit_count(before.held)) / 720) AS contribution
+    FROM worths before JOIN worths after USING (product_id), range(6) AS places(place)
+    WHERE before.held & (1 << place) = 0 AND after.held = before.held + (1 << place)
+    GROUP BY product_id, place, before.model_key
+"""

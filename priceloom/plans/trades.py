@@ -50,8 +50,11 @@ def expand_daily_purchases(
     trades = synthesize_trades(counts, average_price, shop_score_mean, gross_margin, seed)
     folder = warehouse.output_path(f"trade_exports/{run_date or datetime.now(UTC).date()}")
     columns = [F.col(name).alias(header) for name, header in TRADE_HEADERS.items()]
-    PublishedTable(spark, folder, "csv", CSV_OPTIONS).replace(trades.select(*columns, "user_id"))
-    return trades
+    export = PublishedTable(spark, folder, "csv", CSV_OPTIONS)
+    export.replace(trades.select(*columns, "user_id"))
+    # Spark cannot match the unnamed index column by its header, so the files are read back by position.
+    written = trades.select(*TRADE_HEADERS, "user_id").schema
+    return spark.read.csv(export.folders, written, header=True).select(trades.columns)
 
 
 def count_exported_trades(spark: SparkSession, data_dir: str, *, csv_path: str | None = None) -> DataFrame:

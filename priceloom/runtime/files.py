@@ -43,3 +43,7 @@ class Location:
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the existing path removed when the application ends."""
+        self._files.deleteOnExit(self._path)

@@ -36,13 +36,16 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute rows once and read them back, through another session if one is given.
 
     Besides cutting the lineage, a written table tells the planner its true size, so it is
-    broadcast in later joins exactly when it is small.
+    broadcast in later joins exactly when it is small. It is removed with the enclosing
+    `temporary_tables` block, or else when the application ends.
     """
     spark = spark or rows.sparkSession
     path = new_folder(spark, "intermediate")
     if (made := _scope.get()) is not None:
         made.append(Location(spark, path))
     rows.write.parquet(path)
+    if made is None:
+        Location(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,5 +1,7 @@
 """What the nightly selection of recently traded products would have picked on every past day."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,17 +22,18 @@ def nightly_selections(orders: DataFrame, limit: int) -> DataFrame:
     """For each ``run_date`` with an order, the `limit` newest usable latest orders as of that night.
 
     On a busy day the closing minutes fill all places, so only those are replayed at first. The result
-    stands if no order that was left out could have changed it; otherwise more of each day is taken.
+    stands if no order that was left out could have changed it; otherwise more is taken of the days at fault.
     """
     orders = timed_orders(orders).select("product_id", F.to_date("order_time").alias("day"), *RECENCY, *ORDER_STATE)
-    wanted = _ORDERS_PER_PLACE * limit
+    usual, widened = _ORDERS_PER_PLACE * limit, {}
     while True:
-        closings = collected(_closings(orders, wanted))
+        closings = collected(_closings(orders, usual, widened))
         closing_orders = orders.join(F.broadcast(closings), "day").where(_minute_of_day() >= F.col("first_minute"))
         selections = _replay(closing_orders.drop("first_minute"), SortedValues(closings, F.col("day")), limit)
-        if _is_complete(selections, closings, limit):
+        too_short = _days_cut_too_short(selections, closings, limit)
+        if not too_short:
             return selections
-        wanted *= _GROWTH
+        widened |= {day: _GROWTH * widened.get(day, usual) for day in too_short}
 
 
 def with_limits_seen(selections: DataFrame, promotions: DataFrame) -> DataFrame:
@@ -54,8 +57,10 @@ def _minute_of_day() -> Column:
     return F.hour("order_time") * 60 + F.minute("order_time")
 
 
-def _closings(orders: DataFrame, wanted: int) -> DataFrame:
-    """One row per day: a ``first_minute`` with `wanted` orders from there on, or 0 if that leaves none out."""
+def _closings(orders: DataFrame, usual: int, widened: dict[date, int]) -> DataFrame:
+    """One row per day: a ``first_minute`` with as many orders from there on as it wants, or 0 if that is all."""
+    own_number = F.map_from_arrays(F.lit(list(widened)).cast("array<date>"), F.lit(list(widened.values())))
+    wanted = F.coalesce(F.try_element_at(own_number, F.col("day")), F.lit(usual))
     from_here_on = F.sum("count").over(Window.partitionBy("day").orderBy(F.desc("minute")))
     cut = F.max(F.when(F.col("enough"), F.col("minute")))
     return (
@@ -67,20 +72,20 @@ def _closings(orders: DataFrame, wanted: int) -> DataFrame:
     )
 
 
-def _is_complete(selections: DataFrame, closings: DataFrame, limit: int) -> bool:
-    """True if every night filled its places before it reached back to orders that were left out."""
+def _days_cut_too_short(selections: DataFrame, closings: DataFrame, limit: int) -> set[date]:
+    """The days whose omitted orders some night reached back to before it had filled its places."""
     first_minutes = dict(closings.collect())
     if not any(first_minutes.values()):
-        return True
+        return set()
     nights = selections.groupBy("run_date").agg(F.count("*"), F.min(F.to_date("order_time"))).collect()
     filled_since = {night: oldest_day for night, places, oldest_day in nights if places == limit}
-    last_cut = None
+    last_cut, too_short = None, set()
     for night in sorted(first_minutes):
         if first_minutes[night]:
             last_cut = night
         if last_cut and not (night in filled_since and filled_since[night] >= last_cut):
-            return False
-    return True
+            too_short.add(last_cut)
+    return too_short
 
 
 def _replay(orders: DataFrame, run_dates: SortedValues, limit: int) -> DataFrame:

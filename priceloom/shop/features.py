@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.numbers import scaled_rating
-from priceloom.operators.joins import KeyList, balanced_join, left_join_many, lookup_join
+from priceloom.operators.fan_out import join_combinations
+from priceloom.operators.joins import KeyList, balanced_join, lookup_join
 from priceloom.runtime.scratch import materialize
 from priceloom.schemas import FEATURES
 from priceloom.shop.orders import has_time_left, latest_orders_with_ties, order_summaries
@@ -39,10 +40,11 @@ def latest_order_frame(
 ) -> DataFrame:
     """One row per product, usable latest order row and promotion of any date; a missing side is null."""
     products, orders, promotions = _restricted(products, orders, promotions, product_ids)
-    usable = materialize(with_order_features(latest_orders_with_ties(orders).where(has_time_left())))
-    ordered = left_join_many(products.select("product_id"), usable, "product_id")
-    limited = left_join_many(with_product_features(products), promotions, "product_id")
-    return lookup_join(limited.hint("rebalance"), ordered, "product_id").select(
+    usable = with_order_features(latest_orders_with_ties(orders).where(has_time_left()))
+    # Copies of an order are alike in every column, so only a number of their own can spread them over tasks.
+    usable = materialize(usable.withColumn("serial", F.monotonically_increasing_id()))
+    row_ids = "serial", "promotion_id"
+    return join_combinations(with_product_features(products), usable, promotions, "product_id", row_ids).select(
         "product_id", "order_id", "promotion_id", *FEATURES, "highest_price", "lowest_price", _unpriced()
     )
 

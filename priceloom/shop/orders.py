@@ -141,7 +141,7 @@ def orders_around(
 
 def _days_to_look_back_to(orders: DataFrame, limit: int) -> Iterator[date]:
     """Ever earlier days, each taking in many times more orders than the one before."""
-    per_day = timed_orders(orders).groupBy(F.to_date("order_time").alias("day")).count()
+    per_day = orders.select(F.to_date("order_time").alias("day")).dropna().groupBy("day").count()
     taken, wanted = 0, _LOOK_BACK_GROWTH * limit
     for day, count in per_day.orderBy(F.desc("day")).take(_LOOK_BACK_DAYS):
         taken += count

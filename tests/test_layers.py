@@ -12,7 +12,7 @@ LAYERS = ["functions", "runtime", "operators", "learning", "shop", "sources", "p
 
 @pytest.mark.parametrize("layer", LAYERS)
 def test_a_package_imports_only_from_those_below_it(layer):
-    higher = set(LAYERS[LAYERS.index(layer) + 1 :])
+    higher = {*LAYERS[LAYERS.index(layer) + 1 :], "llm"}
     for module in Path(priceloom.__file__).with_name(layer).glob("*.py"):
         imported = set(re.findall(r"^from priceloom\.(\w+)", module.read_text(), re.MULTILINE))
         assert not imported & higher, module.name
