@@ -15,6 +15,7 @@ from priceloom.shop.features import join_features
 from priceloom.shop.orders import ORDER_STATE, RECENCY, timed_orders
 from priceloom.shop.pricing import price_frame
 from priceloom.shop.promotions import with_limits
+from priceloom.sources.catalogue import Report, log_outcome, publish_prices
 from priceloom.sources.model_store import ModelStore
 from priceloom.sources.published import KeyedTable
 from priceloom.sources.warehouse import Warehouse
@@ -31,13 +32,20 @@ _Mark = tuple[str, int]
 
 
 def reprice_incrementally(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_key: str = DEFAULT_MODEL_KEY
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_key: str = DEFAULT_MODEL_KEY,
+    write_back: bool = False,
+    report: Report = log_outcome,
 ) -> DataFrame:
     """Catch up on newly logged orders, one run per calendar month, and return every product's price.
 
     A run reprices the products whose latest order it brings. It upserts their orders and prices into
     ``repricing_state`` in the same step as its place in the log, so it takes effect whole or not at all
-    and is never applied twice. The prices are laid over the catalogue in the result, not written back to it.
+    and is never applied twice. The prices are laid over the catalogue in the result; with `write_back`, each run
+    first publishes them there too.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     products, orders, promotions = warehouse.read_shop()
@@ -55,6 +63,9 @@ def reprice_incrementally(
             changes = materialize(_changes_per_run(stored(), offers))
             for run, (logged_at, order_id) in runs:
                 changed = changes.where(F.col("run") == run).drop("run")
+                if write_back:
+                    fresh = changed.where(F.col("last_repricing.order_id") == F.col("latest.order_id"))
+                    report(publish_prices(warehouse, fresh.select("product_id", "last_repricing.target_price")))
                 state.upsert(changed, processed_through=(logged_at.isoformat(), order_id))
     return products.join(stored(), "product_id", "left").select(
         "product_id",

@@ -8,24 +8,50 @@ from pyspark.sql import functions as F
 from priceloom.functions.numbers import finite
 from priceloom.functions.prices import REPLY_SCHEMA, clamp, price_reply, promotion_price, within_global_limits
 from priceloom.functions.times import moment
+from priceloom.runtime.inline import empty_frame
 from priceloom.runtime.scratch import materialize
+from priceloom.shop.catalogue import CATALOGUE, PRICE_ORIGIN, refreshed, rolled_back, updated, updated_if_newer
 from priceloom.shop.orders import orders_around
-from priceloom.shop.price_updates import price_periods, prices_before, winning_updates
+from priceloom.shop.price_updates import last_updates_until, price_periods, winning_updates
 from priceloom.shop.promotion_timeline import with_ruling_promotion
-from priceloom.sources.catalogue import publish_prices
+from priceloom.sources.catalogue import Report, catalogue_rows, log_outcome, publish_rows
 from priceloom.sources.published import PublishedTable
 from priceloom.sources.warehouse import Warehouse
 
 
-def update_current_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply each product's last usable price update to the stored catalogue, and return the catalogue.
+def update_current_prices(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    only_newer: bool = False,
+    report: Report = log_outcome,
+) -> DataFrame:
+    """Apply each product's last usable price update to the stored catalogue, and return all products as read back.
 
     The update sent last wins, and its price is taken as it is, neither limited nor rounded. Updates without
-    a finite price or for unknown products change nothing. Readers see all new prices or none.
+    a finite price or for unknown products change nothing. Readers see all new prices or none. With
+    `only_newer`, an update that a product has already taken is not applied again over a later repricing.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    publish_prices(warehouse, winning_updates(warehouse.read("price_updates")), "new_price")
-    return warehouse.catalogue().read()
+    rows = catalogue_rows(warehouse, winning_updates(warehouse.read("price_updates")))
+    report(publish_rows(warehouse, updated_if_newer(rows) if only_newer else updated(rows)))
+    return warehouse.read_checked("products")
+
+
+def refresh_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make the stored catalogue a whole copy of today's products, keeping the prices that were written back.
+
+    Jobs always see today's products; this serves tools that read the catalogue itself, and forgets the prices of
+    deleted products. Returns every product of either table with its ``outcome``: ``inserted``, ``deleted``,
+    ``updated`` if its seller, list price or cost has changed, or ``kept``. Readers see the whole refresh or none of it.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    catalogue = warehouse.catalogue()
+    stored = catalogue.read() if catalogue.exists else empty_frame(spark, CATALOGUE)
+    compared = materialize(refreshed(stored, warehouse.read_input("products")))
+    catalogue.replace(compared.where(F.col("outcome") != "deleted").select(CATALOGUE.names))
+    return compared.drop(*PRICE_ORIGIN.names)
 
 
 def bound_proposed_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,12 +83,19 @@ def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return history.read()
 
 
-def rollback_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, to: datetime) -> DataFrame:
-    """Undo the price updates sent after `to`: write back the price that each affected product had then."""
+def rollback_prices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, to: datetime, report: Report = log_outcome
+) -> DataFrame:
+    """Undo the price updates sent after `to`: give each affected product the price that it would have without them.
+
+    That is the price of its last earlier update, named in ``update_id``, unless repricing has set one since. A product
+    with neither returns to its own price in the product table, even if that is null.
+    """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    restored = materialize(prices_before(warehouse.read("products"), warehouse.read("price_updates"), moment(to)))
-    publish_prices(warehouse, restored, "restored_price")
-    return restored
+    standing = last_updates_until(warehouse.read("price_updates"), moment(to))
+    restored = materialize(rolled_back(catalogue_rows(warehouse, standing)))
+    report(publish_rows(warehouse, restored))
+    return restored.select("product_id", "update_id", F.col("current_price").alias("restored_price"))
 
 
 def price_change_elasticity(

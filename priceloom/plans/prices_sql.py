@@ -39,7 +39,7 @@ PRICE_HISTORY = f"""
 
 PRICES_ROLLED_BACK_TO_JUNE = """
     WITH usable AS (SELECT *, sent_at > TIMESTAMP '2025-06-01' AS undone FROM price_updates WHERE isfinite(new_price))
-    SELECT product_id, update_id, coalesce(new_price, initial_price) AS restored_price
+    SELECT product_id, update_id, coalesce(new_price, current_price) AS restored_price
     FROM products LEFT JOIN (SELECT * FROM usable WHERE NOT undone) USING (product_id)
     WHERE product_id IN (SELECT product_id FROM usable WHERE undone)
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY sent_at DESC, update_id DESC) = 1

@@ -34,12 +34,15 @@ def parse_promotion_feed(spark: SparkSession, data_dir: str, output_dir: str | N
 def merge_promotion_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed into ``promotions``, and say of each promotion whether it was inserted, updated or kept.
 
-    The merged table is published in one step, and is what later jobs with this output folder read.
+    The merged table is published in one step. Later jobs with this output folder read the promotions that came
+    from the feed there, and all others from the data folder as it then is.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    merged = merge_changes(warehouse.read_checked("promotions"), _screen_feed(warehouse).accepted())
-    warehouse.output_table("promotions").replace(merged.drop("outcome"))
-    return merged
+    promotions = warehouse.with_feed_changes(Warehouse(spark, data_dir).read_checked("promotions"))
+    merged = merge_changes(promotions, _screen_feed(warehouse).accepted())
+    table = warehouse.output_table("promotions")
+    table.replace(merged.withColumn("from_feed", F.col("from_feed") | (F.col("outcome") != "kept")))
+    return table.read().drop("from_feed")
 
 
 def promoted_products_by_seller(

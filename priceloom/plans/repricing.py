@@ -1,6 +1,7 @@
 """The repricing runs: select products, build their features, predict, bound, and write back.
 
-Every run publishes its prices to the stored catalogue in one step, or not at all, and can be repeated.
+Every run publishes its prices to the stored catalogue in one step, or not at all, and can be repeated. It
+hands the outcome to `report`; a run that fails raises, and one that reprices nothing publishes nothing.
 """
 
 from datetime import datetime
@@ -10,15 +11,18 @@ from pyspark.sql import functions as F
 
 from priceloom.defaults import DEFAULT_MODEL_KEY, DEFAULT_SELLER, SELECTION_LIMIT
 from priceloom.functions.times import moment
+from priceloom.operators.joins import KeyList
+from priceloom.operators.ranking import descending_if
 from priceloom.runtime.scratch import materialize
 from priceloom.shop.pricing import (
     PRICES,
     price_catalogue,
+    price_listed_products,
     price_most_ordered,
     price_promoted_products,
     price_recent_products,
 )
-from priceloom.sources.catalogue import publish_prices
+from priceloom.sources.catalogue import Report, log_outcome, publish_prices
 from priceloom.sources.model_store import ModelStore
 from priceloom.sources.warehouse import Warehouse
 
@@ -31,6 +35,7 @@ def reprice_recent_products(
     model_key: str = DEFAULT_MODEL_KEY,
     model_version: int | None = None,
     limit: int = SELECTION_LIMIT,
+    report: Report = log_outcome,
 ) -> DataFrame:
     """Reprice the most recently traded products, within the limits of each one's latest promotion.
 
@@ -42,7 +47,7 @@ def reprice_recent_products(
     warehouse = Warehouse(spark, data_dir, output_dir)
     model = ModelStore(warehouse).load(model_key, model_version)
     priced = price_recent_products(*warehouse.read_shop(), model, limit)
-    return _write_back(warehouse, priced.select("product_id", "order_time", *PRICES))
+    return _write_back(warehouse, priced.select("product_id", "order_time", *PRICES), report)
 
 
 def reprice_seller_promotions(
@@ -53,6 +58,7 @@ def reprice_seller_promotions(
     seller: int = DEFAULT_SELLER,
     model_key: str = DEFAULT_MODEL_KEY,
     as_of: datetime | None = None,
+    report: Report = log_outcome,
 ) -> DataFrame:
     """Reprice one seller's products that are on promotion, within the running promotion's limits.
 
@@ -64,7 +70,7 @@ def reprice_seller_promotions(
     products, orders, promotions = warehouse.read_shop()
     own_products = products.where(F.col("user_id") == seller)
     priced = price_promoted_products(own_products, orders, promotions, model, moment(as_of))
-    return _write_back(warehouse, priced.select("product_id", "promotion_id", *PRICES))
+    return _write_back(warehouse, priced.select("product_id", "promotion_id", *PRICES), report)
 
 
 def reprice_from_averages(
@@ -75,6 +81,7 @@ def reprice_from_averages(
     model_key: str = DEFAULT_MODEL_KEY,
     limit: int = SELECTION_LIMIT,
     as_of: datetime | None = None,
+    report: Report = log_outcome,
 ) -> DataFrame:
     """Reprice the promoted ones among the most ordered products, from their order averages.
 
@@ -85,11 +92,16 @@ def reprice_from_averages(
     warehouse = Warehouse(spark, data_dir, output_dir)
     model = ModelStore(warehouse).load(model_key)
     priced = price_most_ordered(*warehouse.read_shop(), model, limit, moment(as_of))
-    return _write_back(warehouse, priced.select("product_id", *PRICES))
+    return _write_back(warehouse, priced.select("product_id", *PRICES), report)
 
 
 def reprice_catalogue(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: datetime | None = None,
+    report: Report = log_outcome,
 ) -> DataFrame:
     """Reprice every product by its own model or the default one, within its running promotion's limits.
 
@@ -99,11 +111,40 @@ def reprice_catalogue(
     warehouse = Warehouse(spark, data_dir, output_dir)
     priced = price_catalogue(*warehouse.read_shop(), ModelStore(warehouse).versions(), moment(as_of))
     new_price = F.coalesce("target_price", "current_price").alias("current_price")
-    return _write_back(warehouse, priced.select("product_id", "model_key", "promotion_id", *PRICES, new_price))
+    return _write_back(warehouse, priced.select("product_id", "model_key", "promotion_id", *PRICES, new_price), report)
+
+
+def reprice_listed_products(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    product_ids: DataFrame | None = None,
+    model_key: str = DEFAULT_MODEL_KEY,
+    descending: bool = False,
+    report: Report = log_outcome,
+) -> DataFrame:
+    """Reprice the products on a list of any length, within their latest promotion's limits, and report on each id.
+
+    Without `product_ids` the list is every product that a price was sent for. ``status`` is ``unknown`` for an id that
+    the product table lacks, ``skipped`` without a usable latest order, all six features or the model, and otherwise
+    ``repriced``. ``current_price`` is read back after writing. `descending` sorts the result by id.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    asked = warehouse.read("price_updates") if product_ids is None else product_ids
+    ids = materialize(asked.select("product_id").distinct())
+    model = ModelStore(warehouse).load(model_key)
+    priced = price_listed_products(*warehouse.read_shop(), model, KeyList.counted(ids, "product_id"))
+    prices = _write_back(warehouse, priced.select("product_id", "target_price"), report)
+
+    known = warehouse.read("products").withColumn("known", F.lit(True))
+    status = F.when(F.isnull("known"), "unknown").when(F.isnull("target_price"), "skipped").otherwise("repriced")
+    outcomes = ids.join(known, "product_id", "left").join(prices, "product_id", "left")
+    return descending_if(descending, outcomes.select("product_id", status.alias("status"), "current_price"))
 
 
-def _write_back(warehouse: Warehouse, prices: DataFrame) -> DataFrame:
+def _write_back(warehouse: Warehouse, prices: DataFrame, report: Report) -> DataFrame:
     """Publish the prices and return exactly the rows that were published."""
     prices = materialize(prices)
-    publish_prices(warehouse, prices)
+    report(publish_prices(warehouse, prices))
     return prices

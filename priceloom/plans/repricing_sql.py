@@ -35,6 +35,24 @@ _MOST_ORDERED = f"""
 """
 REPRICE_FROM_AVERAGES = f"SELECT product_id, predicted_price, target_price FROM {priced(_MOST_ORDERED)}"
 
+PRODUCTS_AFTER_REPRICING = f"""
+    SELECT product_id, user_id, initial_price, cost_price, coalesce(target_price, current_price) AS current_price,
+        target_price IS NOT NULL AS repriced
+    FROM products LEFT JOIN ({REPRICE_RECENT_PRODUCTS}) USING (product_id)
+"""
+
+_LISTED = f"""
+    SELECT * FROM (SELECT DISTINCT product_id FROM price_updates)
+    LEFT JOIN (SELECT *, true AS known FROM {PRODUCTS}) USING (product_id) LEFT JOIN {USABLE_ORDER} USING (product_id)
+    LEFT JOIN {LATEST_PROMOTION} USING (product_id) {WITH_DEFAULT_MODEL}
+"""
+REPRICE_LISTED_PRODUCTS = f"""
+    SELECT product_id,
+        CASE WHEN known IS NULL THEN 'unknown' WHEN target_price IS NULL THEN 'skipped' ELSE 'repriced' END AS status,
+        coalesce(target_price, current_price) AS current_price
+    FROM {priced(_LISTED)}
+"""
+
 CATALOGUE_FRAME = f"""
     SELECT * FROM {KEYED_PRODUCTS} LEFT JOIN {USABLE_ORDER} USING (product_id)
     LEFT JOIN {RUNNING_PROMOTION} USING (product_id) LEFT JOIN {CURRENT_MODELS} USING (model_key)

@@ -1,4 +1,4 @@
-"""Prices sent for write-back, and how they change the catalogue."""
+"""Prices sent for write-back, and the price history that they make."""
 
 from datetime import datetime
 
@@ -27,50 +27,12 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return greatest_per_key(usable_updates(updates), ["product_id"], SENDING_ORDER)
 
 
-def apply_prices(products: DataFrame, prices: DataFrame, price_column: str) -> DataFrame:
-    """The catalogue with ``current_price`` set to each non-null price. Unknown products are ignored.
-
-    Two different prices for one product are an error: the caller has to decide which one wins.
-    """
-    price = F.min(price_column)
-    conflict = F.raise_error(F.format_string("product %d was given more than one price", "product_id"))
-    checked = prices.groupBy("product_id").agg(
-        F.when(price < F.max(price_column), conflict).otherwise(price).alias("price_to_set")
-    )
-    return (
-        products.join(checked, "product_id", "left")
-        .withColumn("current_price", F.coalesce("price_to_set", "current_price"))
-        .select(products.columns)
-    )
-
-
-def apply_newer_updates(products: DataFrame, winners: DataFrame) -> DataFrame:
-    """Give each product its row of `winning_updates`, unless it has a later one; ``updated`` says which.
-
-    Products remember their last update in ``sent_at`` and ``update_id``, which are added if they are missing.
-    """
-    products = products.unionByName(winners.select(*SENDING_ORDER).limit(0), allowMissingColumns=True)
-    offers = winners.select("product_id", "new_price", F.struct(*SENDING_ORDER).alias("offer"))
-    offered = {"current_price": F.col("new_price"), **{name: F.col("offer")[name] for name in SENDING_ORDER}}
-    return (
-        products.join(offers, "product_id", "left")
-        .withColumn("updated", F.col("offer") > F.struct(*SENDING_ORDER))
-        .withColumns({name: F.when(F.col("updated"), value).otherwise(F.col(name)) for name, value in offered.items()})
-        .select(*products.columns, "updated")
-    )
-
-
-def prices_before(products: DataFrame, updates: DataFrame, time: Column) -> DataFrame:
-    """For each product with usable updates after `time`, the ``restored_price`` that it had until then.
-
-    That is the price of its last earlier update, named in ``update_id``, or else its list price.
-    """
+def last_updates_until(updates: DataFrame, time: Column) -> DataFrame:
+    """For each product with usable updates after `time`, its last one until then, or nulls if it had none."""
     is_later = F.col("sent_at") > time
     kept = F.max(F.when(~is_later, F.struct(*SENDING_ORDER, "new_price")))
     sent = usable_updates(updates).groupBy("product_id").agg(F.bool_or(is_later).alias("changed"), kept.alias("kept"))
-    return products.join(sent.where("changed"), "product_id").select(
-        "product_id", "kept.update_id", F.coalesce("kept.new_price", "initial_price").alias("restored_price")
-    )
+    return sent.where("changed").select("product_id", "kept.*")
 
 
 def price_periods(updates: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ readable and a job may read the table that it is replacing.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from priceloom.operators.joins import KeyList
+from priceloom.runtime.files import Location
+from priceloom.runtime.inline import empty_frame
 from priceloom.sources.journal import Journal
 
 log = logging.getLogger(__name__)
@@ -71,10 +73,10 @@ class PublishedTable:
         return self._read(self.folders[:-1])
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        self._publish(rows, {}, notes)
+        self._record({self._write(rows): 0}, rows.schema, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        self._publish(rows, self._merged_writes(), notes)
+        self._record({**self._merged_writes(), self._write(rows): 0}, rows.schema, notes)
 
     @property
     def _writes(self) -> dict[str, int]:
@@ -90,11 +92,15 @@ class PublishedTable:
 
     def _merged_writes(self) -> dict[str, int]:
         """The current writes, after merging a generation that is full. This keeps a stream's files few."""
-        writes = self._writes
+        return self._merge_generations(self._writes, FOLDERS_PER_MERGE, self._read)
+
+    def _merge_generations(
+        self, writes: dict[str, int], full: int, read: Callable[[list[str]], DataFrame]
+    ) -> dict[str, int]:
         for generation in sorted(set(writes.values())):
             members = [write for write in writes if writes[write] == generation]
-            if len(members) >= FOLDERS_PER_MERGE:
-                merged = self._write(self._read([self._folder(write) for write in members]))
+            if len(members) >= full:
+                merged = self._write(read([self._folder(write) for write in members]))
                 writes = {write: writes[write] for write in writes if write not in members} | {merged: generation + 1}
         return writes
 
@@ -104,14 +110,15 @@ class PublishedTable:
         writer.partitionBy(*self.partition_columns).save(self._folder(write))
         return write
 
-    def _publish(self, rows: DataFrame, kept: dict[str, int], notes: dict[str, Any]) -> None:
-        writes = {**kept, self._write(rows): 0}
-        self._journal.record({"writes": writes, "schema": rows.schema.jsonValue(), "notes": {**self.notes, **notes}})
+    def _record(self, writes: dict[str, int], schema: StructType, notes: dict[str, Any]) -> None:
+        self._journal.record({"writes": writes, "schema": schema.jsonValue(), "notes": {**self.notes, **notes}})
         log.info("Published version %d of %s", self.version, self.path)
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table has been published at {self.path}")
+        if not folders:
+            return empty_frame(self.spark, self._schema)
         reader = self.spark.read.format(self._format).schema(self._schema)
         return reader.options(basePath=f"{self.path}/data", **self._options).load(folders).drop("write")
 
@@ -145,8 +152,8 @@ def screened(rows: DataFrame, accepted: Column, raw_columns: Sequence[str]) -> D
 class KeyedTable(PublishedTable):
     """A table with one row per key, where an upsert writes only the changed rows.
 
-    Readers lay the changes over the last full copy; after `max_changes` upserts a new full copy
-    is written.
+    Readers lay the changes over the last full copy. Every `max_changes` changes are merged with each other, and
+    the full copy is written anew only once they outweigh it, so the writing stays in proportion to the upserts.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
@@ -167,17 +174,62 @@ class KeyedTable(PublishedTable):
             rows = rows.join(changed, self.keys, "left_anti").unionByName(newest)
         return rows.select(self._schema.names).drop("table_version")
 
-    def upsert(self, rows: DataFrame, **notes: Any) -> None:
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        super().replace(self._numbered(rows), **notes)
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
         """Insert or replace rows, which must have distinct, non-null keys."""
-        self.append(rows, **notes)
+        super().append(self._numbered(rows), **notes)
+
+    upsert = append
+
+    def upsert_if_any(self, rows: DataFrame) -> int:
+        """Upsert rows, computing them once, and return their number. Without any, no version is published."""
+        rows = self._numbered(rows)
+        write = self._write(rows)
+        count = self.spark.read.schema(rows.schema).parquet(self._folder(write)).count()
+        if count:
+            self._record({**self._merged_writes(), write: 0}, rows.schema, {})
+        else:
+            Location(self.spark, self._folder(write)).remove()
+        return count
 
     def _merged_writes(self) -> dict[str, int]:
-        return {self._write(self.read()): 0} if len(self.folders) > self._max_changes else self._writes
+        if len(self.folders) <= self._max_changes:
+            return self._writes
+        full_size, *change_sizes = (Location(self.spark, folder).size() for folder in self.folders)
+        if sum(change_sizes) >= full_size:
+            return {self._write(self.read()): 0}
+        full_copy, *changes = self._writes.items()
+        merged = self._merge_generations(dict(changes), self._max_changes, lambda some: self._newest(self._read(some)))
+        return dict([full_copy]) | merged
 
     def _newest(self, changed: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("table_version")))
         return changed.withColumn("table_age", age).where(F.col("table_age") == 1).drop("table_age")
 
-    def _publish(self, rows: DataFrame, kept: dict[str, int], notes: dict[str, Any]) -> None:
+    def _numbered(self, rows: DataFrame) -> DataFrame:
         """Rows are stored with the number of their change, so that a later one can win."""
-        super()._publish(rows.withColumn("table_version", F.lit(self.version + 1)), kept, notes)
+        return rows.withColumn("table_version", F.lit(self.version + 1))
+
+
+class DailyTotals(PublishedTable):
+    """Sums by key and day, with a folder for each day. Adding to them reads and writes only the days concerned."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, day: str):
+        super().__init__(spark, path)
+        self._key, self._day, self.partition_columns = key, day, (day,)
+
+    def read(self) -> DataFrame:
+        return super().read().select(self._schema.names)
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add the other columns to the stored ones. The rows are read twice, and none may lack its day."""
+        days = {f"{self._day}={day}" for (day,) in rows.select(self._day).distinct().collect()}
+        kept = {write: 0 for write in self._writes if write.rpartition("/")[2] not in days}
+        if touched := [self._folder(write) for write in self._writes if write not in kept]:
+            rows = rows.unionByName(self._read(touched))
+        sums = (F.sum(name).alias(name) for name in rows.columns if name not in (self._key, self._day))
+        totals = rows.groupBy(self._key, self._day).agg(*sums)
+        write = self._write(totals.hint("rebalance", self._day))
+        self._record(kept | {f"{write}/{day}": 0 for day in sorted(days)}, totals.schema, notes)

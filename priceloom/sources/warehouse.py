@@ -1,14 +1,15 @@
 """Where a job finds its input tables and leaves its results."""
 
-from functools import cached_property
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from priceloom.runtime.files import Location
 from priceloom.runtime.scratch import new_folder
 from priceloom.schemas import TABLES, check_schema
 from priceloom.session import core_count
+from priceloom.shop.catalogue import with_written_prices
 from priceloom.sources.csv_files import read_lines
 from priceloom.sources.published import KeyedTable, PublishedTable
 
@@ -19,19 +20,20 @@ _BLOCK_BYTES = 32 * 1024 * 1024
 class Warehouse:
     """A read-only data folder of ``<table>.parquet``, and an output folder laid over it.
 
-    Once a job has published a table such as ``products`` to the output folder, later jobs with that
-    output folder read and update the published table. Without an output folder, results go to a new
-    folder under ``spark.checkpoint.dir``.
+    Every job reads the data folder as it is at that moment. The prices that earlier jobs wrote back to the output
+    folder, and the promotions that they took from the feed, are laid over it. Without an output folder, results
+    go to a new folder under ``spark.checkpoint.dir``.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         self.spark = spark
         self._data_dir = data_dir
-        self._given_output_dir = output_dir
+        self._output_dir = output_dir
 
-    @cached_property
+    @property
     def output_dir(self) -> str:
-        return self._given_output_dir or new_folder(self.spark, "output")
+        self._output_dir = self._output_dir or new_folder(self.spark, "output")
+        return self._output_dir
 
     def input_path(self, table: str) -> str:
         return f"{self._data_dir}/{table}.parquet"
@@ -47,7 +49,7 @@ class Warehouse:
         return PublishedTable(self.spark, self.output_path(name))
 
     def catalogue(self) -> KeyedTable:
-        """The stored ``products`` table, to which prices are written back."""
+        """The stored ``products`` table, to which prices are written back; see `priceloom.shop.catalogue`."""
         return KeyedTable(self.spark, self.output_path("products"), ["product_id"])
 
     def read_input(self, table: str) -> DataFrame:
@@ -56,8 +58,7 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The declared columns of a table's current rows."""
-        published = self._published(table)
-        return published.read().select(*TABLES[table].names) if published else self.read_input(table)
+        return self._overlaid(table, self.read_input(table))
 
     def read_shop(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Products, orders and promotions: what every repricing starts from."""
@@ -65,10 +66,18 @@ class Warehouse:
 
     def read_checked(self, table: str) -> DataFrame:
         """All stored columns of a table, after checking that the declared ones are among them."""
-        published = self._published(table)
-        rows = published.read() if published else self.spark.read.parquet(self.input_path(table))
+        rows = self.spark.read.parquet(self.input_path(table))
         check_schema(table, rows.schema)
-        return rows
+        return self._overlaid(table, rows)
+
+    def with_feed_changes(self, promotions: DataFrame) -> DataFrame:
+        """Promotions with the feed's merged changes in their place, and ``from_feed`` to tell which those are."""
+        promotions, merged = promotions.withColumn("from_feed", F.lit(False)), self.output_table("promotions")
+        if not merged.exists:
+            return promotions
+        changes = merged.read().where("from_feed")
+        unchanged = promotions.join(changes, "promotion_id", "left_anti")
+        return unchanged.unionByName(changes, allowMissingColumns=True).select(promotions.columns)
 
     def read_lines(self, table: str, csv_path: str | None = None) -> DataFrame:
         """Numbered CSV lines: from the files at `csv_path`, or else from the table they were landed in."""
@@ -84,8 +93,9 @@ class Warehouse:
         worth_spreading = _NEGLIGIBLE_BYTES < size < cores * _BLOCK_BYTES
         return rows.repartition(cores, *rows.columns[:2]) if worth_spreading else rows
 
-    def _published(self, table: str) -> PublishedTable | None:
-        if not self._given_output_dir:
-            return None
-        published = self.catalogue() if table == "products" else self.output_table(table)
-        return published if published.exists else None
+    def _overlaid(self, table: str, rows: DataFrame) -> DataFrame:
+        if self._output_dir and table == "promotions":
+            return self.with_feed_changes(rows).drop("from_feed")
+        if self._output_dir and table == "products" and (catalogue := self.catalogue()).exists:
+            return with_written_prices(rows, catalogue.read())
+        return rows

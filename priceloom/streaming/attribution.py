@@ -1,15 +1,17 @@
 """Attributing sales to promotions while both keep arriving."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.functions.times import moment
 from priceloom.operators.joins import KeyList
+from priceloom.runtime.scratch import materialize
 from priceloom.shop.orders import RECENCY, timed_orders
 from priceloom.shop.promotions import orders_in_promotions
+from priceloom.sources.published import PublishedTable
 from priceloom.sources.warehouse import Warehouse
-from priceloom.streaming.runner import CATCH_UP, Pace, read_stream, run_into
-from priceloom.streaming.stored_state import ArrivalLog
+from priceloom.streaming.runner import CATCH_UP, Pace, has_applied, read_distinct, run_into
 
 
 def stream_orders_in_promotions(
@@ -17,29 +19,59 @@ def stream_orders_in_promotions(
 ) -> DataFrame:
     """Append to ``promoted_sales`` each pair of an order and a promotion running when it was placed.
 
-    Either side may come first, however late the other is. Both are therefore logged, and each batch adds
-    the pairs that it completes. A stream-stream join would hold the same rows in state for ever, and
-    compare all of a best seller's orders with all its promotions in one task.
+    Either side may come first, however late the other is. Both are therefore logged by week, and each batch reads
+    only the weeks in which it can complete a pair. A stream-stream join would compare all of a best seller's orders
+    with all its promotions in one task.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     sales = warehouse.output_table("promoted_sales")
-    order_log, promotion_log = ArrivalLog(sales, "order_id"), ArrivalLog(sales, "promotion_id")
-    orders = timed_orders(read_stream(warehouse, "product_orders", pace)).select("product_id", *RECENCY)
-    promotions = read_stream(warehouse, "promotions", pace)
+    order_log, promotion_log = _WeeklyLog(sales, "order_time"), _WeeklyLog(sales, "expire_time")
+    orders = timed_orders(read_distinct(warehouse, "product_orders", pace)).select("product_id", *RECENCY)
+    promotions = read_distinct(warehouse, "promotions", pace).where(F.col("effect_time") <= F.col("expire_time"))
 
     def completed_pairs(batch: DataFrame, batch_id: int) -> DataFrame:
-        new_orders = order_log.admit(batch.dropna(subset="order_id").select(orders.columns), batch_id)
-        new_promotions = promotion_log.admit(batch.dropna(subset="promotion_id").select(promotions.columns), batch_id)
-        pairs = orders_in_promotions(_since_first_start(order_log.read(), new_promotions), new_promotions)
-        if promotion_log.version == 1:
+        arrived = materialize(batch, spark)
+        new_orders = arrived.dropna(subset="order_id").select(orders.columns)
+        new_promotions = arrived.dropna(subset="promotion_id").select(promotions.columns)
+        order_log.record(new_orders, batch_id)
+        promotion_log.record(new_promotions, batch_id)
+
+        in_reach = order_log.read().where(_in_weeks_of(new_promotions)).drop("week")
+        pairs = orders_in_promotions(in_reach, new_promotions)
+        first_week, order_count = new_orders.agg(F.min(_week("order_time")), F.count("*")).first()
+        if promotion_log.version == 1 or not order_count:
             return pairs
-        earlier = KeyList.counted(new_orders, "product_id").narrow(promotion_log.read_before_last_write())
+        earlier = promotion_log.read_before_last_write().where(F.col("week") >= first_week).drop("week")
+        earlier = KeyList(new_orders.select("product_id"), order_count).narrow(earlier)
         return pairs.unionByName(orders_in_promotions(new_orders, earlier))
 
     return run_into(sales, orders.unionByName(promotions, allowMissingColumns=True), pace, completed_pairs)
 
 
-def _since_first_start(orders: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Leave out the orders placed before any of the promotions. For timely promotions, that is nearly the whole log."""
-    (start,) = promotions.agg(F.min("effect_time")).first()
-    return orders.where(F.col("order_time") >= moment(start) if start else F.lit(False))
+class _WeeklyLog(PublishedTable):
+    """The rows that a stream has delivered to a table, stored beside it by the ``week`` of one of their times."""
+
+    partition_columns = ("week",)
+
+    def __init__(self, table: PublishedTable, time: str):
+        super().__init__(table.spark, f"{table.path}/arrivals_by_{time}")
+        self._time = time
+
+    def record(self, rows: DataFrame, batch_id: int) -> None:
+        if not has_applied(self, batch_id):
+            self.append(rows.withColumn("week", _week(self._time)).hint("rebalance", "week"), batch_id=batch_id)
+
+
+def _week(time: str) -> Column:
+    return F.trunc(F.to_date(time), "week")
+
+
+def _in_weeks_of(promotions: DataFrame) -> Column:
+    """Whether some promotion runs in a ``week``. The calendar bounds what is collected."""
+    periods: list[list[date]] = []
+    for first, last in sorted(promotions.groupBy(_week("effect_time")).agg(F.max(_week("expire_time"))).collect()):
+        if periods and first <= periods[-1][1]:
+            periods[-1][1] = max(periods[-1][1], last)
+        else:
+            periods.append([first, last])
+    return F.expr(" OR ".join(f"week BETWEEN DATE'{first}' AND DATE'{last}'" for first, last in periods) or "false")

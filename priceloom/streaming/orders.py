@@ -6,6 +6,7 @@ No order is dropped for being late, and how the stream is cut into batches chang
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceloom.runtime.scratch import materialize
 from priceloom.shop.features import with_order_features
 from priceloom.shop.orders import (
     ORDER_STATE,
@@ -16,10 +17,9 @@ from priceloom.shop.orders import (
     order_summaries,
     timed_orders,
 )
-from priceloom.sources.published import KeyedTable, ScreenedTable, screened
+from priceloom.sources.published import DailyTotals, KeyedTable, ScreenedTable, screened
 from priceloom.sources.warehouse import Warehouse
-from priceloom.streaming.runner import CATCH_UP, Pace, read_stream, run_into
-from priceloom.streaming.stored_state import ArrivalLog, added_to, unseen
+from priceloom.streaming.runner import CATCH_UP, Pace, read_distinct, read_stream, run_into
 
 
 def stream_ingest_orders(
@@ -31,12 +31,8 @@ def stream_ingest_orders(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     table = ScreenedTable(spark, warehouse.output_path("ingested_orders"))
-
-    def new_orders(batch: DataFrame, _batch_id: int) -> DataFrame:
-        checked = checked_orders(unseen(batch, table, "order_id"))
-        return screened(checked, F.col("status") == "ok", [f"{name}_text" for name in RATINGS])
-
-    ingested = run_into(table, read_stream(warehouse, "product_orders", pace), pace, new_orders)
+    checked = checked_orders(read_distinct(warehouse, "product_orders", pace))
+    ingested = run_into(table, screened(checked, F.col("status") == "ok", [f"{name}_text" for name in RATINGS]), pace)
     return ingested.select("order_id", "product_id", "order_time", *ORDER_STATE, "status")
 
 
@@ -65,12 +61,11 @@ def stream_daily_pay_counts(
 ) -> DataFrame:
     """Keep ``daily_pay_counts``: each seller's purchases per day. A late order corrects its own day."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    table = KeyedTable(spark, warehouse.output_path("daily_pay_counts"), ["user_id", "count_date"])
-    orders = timed_orders(read_stream(warehouse, "product_orders", pace))
-    order_log = ArrivalLog(table, "order_id")
+    table = DailyTotals(spark, warehouse.output_path("daily_pay_counts"), "user_id", "count_date")
+    orders = timed_orders(read_distinct(warehouse, "product_orders", pace))
 
-    def changed_days(batch: DataFrame, batch_id: int) -> DataFrame:
-        new_orders = order_log.admit(batch, batch_id)
-        return added_to(table, daily_purchases(new_orders, warehouse.read("products"), drop_copies=False))
+    def new_purchases(batch: DataFrame, _batch_id: int) -> DataFrame:
+        sellers = warehouse.read_input("products")
+        return materialize(daily_purchases(materialize(batch, spark), sellers, drop_copies=False))
 
-    return run_into(table, orders.select("order_id", "product_id", "order_time", "logged_at"), pace, changed_days)
+    return run_into(table, orders.select("order_id", "product_id", "order_time", "logged_at"), pace, new_purchases)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.defaults import DEFAULT_MODEL_KEY
-from priceloom.operators.joins import KeyList
 from priceloom.runtime.scratch import materialize
+from priceloom.shop.catalogue import CATALOGUE, updated_if_newer
 from priceloom.shop.orders import has_time_left, latest_order_per_product
-from priceloom.shop.price_updates import apply_newer_updates, winning_updates
+from priceloom.shop.price_updates import winning_updates
 from priceloom.shop.pricing import PRICES, price_orders
+from priceloom.sources.catalogue import Report, catalogue_rows, log_outcome, publish_prices
 from priceloom.sources.model_store import ModelStore
 from priceloom.sources.published import KeyedTable
 from priceloom.sources.warehouse import Warehouse
@@ -22,11 +23,14 @@ def stream_reprice(
     *,
     model_key: str = DEFAULT_MODEL_KEY,
     pace: Pace = CATCH_UP,
+    write_back: bool = False,
+    report: Report = log_outcome,
 ) -> DataFrame:
     """Keep ``live_prices``: a target price for each product from its latest order.
 
     Each batch reprices only the products it touches, with the key's model as of that batch. If a
-    product's latest order cannot be priced, its earlier price is withdrawn.
+    product's latest order cannot be priced, its earlier price is withdrawn. With `write_back`, each batch also
+    publishes its prices to the stored catalogue, where a product that cannot be priced keeps the one it has.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     latest = latest_order_per_product(read_stream(warehouse, "product_orders", pace))
@@ -34,9 +38,13 @@ def stream_reprice(
 
     def reprice(batch: DataFrame, _batch_id: int) -> DataFrame:
         touched, model = materialize(batch, spark), ModelStore(warehouse).load(model_key)
-        products, promotions = warehouse.read("products"), warehouse.read("promotions")
+        products, promotions = warehouse.read_input("products"), warehouse.read("promotions")
         priced = price_orders(products, touched, promotions, model, touched.count())
-        return priced.select("product_id", "order_id", *PRICES)
+        prices = priced.select("product_id", "order_id", *PRICES)
+        if write_back:
+            prices = materialize(prices)
+            report(publish_prices(warehouse, prices))
+        return prices
 
     return run_into(KeyedTable(spark, warehouse.output_path("live_prices"), ["product_id"]), open_offers, pace, reprice)
 
@@ -49,15 +57,11 @@ def stream_apply_price_updates(
     A late update never overwrites a newer one, and updates for unknown products insert nothing.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    catalogue = warehouse.catalogue()
 
     def updated_products(batch: DataFrame, _batch_id: int) -> DataFrame:
         winners = materialize(winning_updates(batch), spark)
-        if not catalogue.exists:
-            # The first batch also stores the products that it leaves alone.
-            return apply_newer_updates(warehouse.read_checked("products"), winners).drop("updated")
-        products = catalogue.read(KeyList.counted(winners, "product_id"))
-        return apply_newer_updates(products, winners).where("updated").drop("updated")
+        return updated_if_newer(catalogue_rows(warehouse, winners)).select(CATALOGUE.names)
 
-    products = run_into(catalogue, read_stream(warehouse, "price_updates", pace), pace, updated_products)
+    stored = run_into(warehouse.catalogue(), read_stream(warehouse, "price_updates", pace), pace, updated_products)
+    products = warehouse.read("products").join(stored.select("product_id", "last_update.*"), "product_id", "left")
     return products.select("product_id", "current_price", "update_id", "sent_at")

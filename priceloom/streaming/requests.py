@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.prices import within_global_limits
 from priceloom.learning.scoring import PREDICTION
+from priceloom.runtime.scratch import materialize
 from priceloom.shop.requests import predict_expected_items, replies
 from priceloom.sources.model_store import ModelStore
-from priceloom.sources.published import KeyedTable, PublishedTable
+from priceloom.sources.published import DailyTotals, PublishedTable
 from priceloom.sources.warehouse import Warehouse
-from priceloom.streaming.runner import CATCH_UP, Pace, read_stream, run_into
-from priceloom.streaming.stored_state import ArrivalLog, added_to
+from priceloom.streaming.runner import CATCH_UP, Pace, read_distinct, run_into
 
 
 def stream_score_requests(
@@ -19,25 +19,23 @@ def stream_score_requests(
     """Append one JSON line per request to ``request_replies``, priced by the models current at that time."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     table = PublishedTable(spark, warehouse.output_path("request_replies"), "json", {"ignoreNullFields": "false"})
-    request_log = ArrivalLog(table, "request_id")
 
-    def answer(batch: DataFrame, batch_id: int) -> DataFrame:
-        return replies(request_log.admit(batch, batch_id), ModelStore(warehouse).versions())
+    def answer(batch: DataFrame, _batch_id: int) -> DataFrame:
+        return replies(materialize(batch, spark), ModelStore(warehouse).versions())
 
-    return run_into(table, read_stream(warehouse, "price_requests", pace), pace, answer)
+    return run_into(table, read_distinct(warehouse, "price_requests", pace), pace, answer)
 
 
 def stream_model_error(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``model_errors``: each model's daily bias and error against the prices that callers expected."""
+    """Each model's daily bias and error against the prices that callers expected, from sums in ``model_errors``."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    table = KeyedTable(spark, warehouse.output_path("model_errors"), ["model_key", "request_date"])
-    request_log = ArrivalLog(table, "request_id")
+    table = DailyTotals(spark, warehouse.output_path("model_errors"), "model_key", "request_date")
 
-    def changed_days(batch: DataFrame, batch_id: int) -> DataFrame:
-        sums = (
-            predict_expected_items(request_log.admit(batch, batch_id), ModelStore(warehouse).versions())
+    def new_errors(batch: DataFrame, _batch_id: int) -> DataFrame:
+        return materialize(
+            predict_expected_items(materialize(batch, spark), ModelStore(warehouse).versions())
             .where(F.col(PREDICTION).isNotNull())
             .withColumn("error", within_global_limits(F.col(PREDICTION)) - F.col("caller_price"))
             .groupBy("model_key", F.to_date("requested_at").alias("request_date"))
@@ -47,10 +45,8 @@ def stream_model_error(
                 F.sum(F.pow("error", 2)).alias("square_sum"),
             )
         )
-        items = F.col("item_count")
-        return added_to(table, sums).withColumns(
-            {"mean_error": F.col("error_sum") / items, "rmse": F.sqrt(F.col("square_sum") / items)}
-        )
 
-    requests = read_stream(warehouse, "price_requests", pace)
-    return run_into(table, requests, pace, changed_days).drop("error_sum", "square_sum")
+    totals = run_into(table, read_distinct(warehouse, "price_requests", pace), pace, new_errors)
+    items = F.col("item_count")
+    means = {"mean_error": F.col("error_sum") / items, "rmse": F.sqrt(F.col("square_sum") / items)}
+    return totals.withColumns(means).drop("error_sum", "square_sum")

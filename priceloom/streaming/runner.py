@@ -10,8 +10,7 @@ from priceloom.runtime.files import Location
 from priceloom.runtime.inline import empty_frame
 from priceloom.runtime.scratch import temporary_tables
 from priceloom.schemas import TABLES
-from priceloom.session import core_count
-from priceloom.sources.published import KeyedTable, PublishedTable
+from priceloom.sources.published import PublishedTable
 from priceloom.sources.warehouse import Warehouse
 
 
@@ -21,10 +20,14 @@ class Pace:
 
     Without an `interval`, such as ``"1 minute"``, a job works off the files that are there and returns.
     With one, it keeps looking for new files until it is stopped.
+
+    `state_partitions` is the number of tasks that share a stream's state, or else ``spark.sql.shuffle.partitions``.
+    The first run fixes it for good, so choose it for the cluster that the stream will grow into.
     """
 
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -42,17 +45,21 @@ def read_stream(warehouse: Warehouse, table: str, pace: Pace) -> DataFrame:
     return reader.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d").parquet(path)
 
 
+def read_distinct(warehouse: Warehouse, table: str, pace: Pace) -> DataFrame:
+    """`read_stream` with each id, the table's first column, once. A copy may come at any time, so ids never expire."""
+    return read_stream(warehouse, table, pace).dropDuplicates(TABLES[table].names[:1])
+
+
 def run_into(
     table: PublishedTable,
     stream: DataFrame,
     pace: Pace,
     transform: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataFrame:
-    """Upsert each transformed micro-batch into a `KeyedTable`, or append it to any other; return the table."""
-    write = table.upsert if isinstance(table, KeyedTable) else table.append
+    """Append each transformed micro-batch, which a keyed table upserts and daily totals add up; return the table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write(transform(batch, batch_id) if transform else batch, batch_id=batch_id)
+        table.append(transform(batch, batch_id) if transform else batch, batch_id=batch_id)
 
     run_batches(table, stream, pace, apply)
     return table.read()
@@ -77,7 +84,7 @@ def run_batches(table: PublishedTable, stream: DataFrame, pace: Pace, apply: Cal
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _state_settings(table.spark):
+    with _state_settings(table.spark, pace):
         query = writer.option("checkpointLocation", f"{table.path}/checkpoint").start()
     try:
         query.awaitTermination()
@@ -92,23 +99,28 @@ def has_applied(table: PublishedTable, batch_id: int) -> bool:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
     """Settings for a query started in this block, wherever the session has made no choice of its own.
 
-    State has a row per product, which belongs on disk rather than on the heap.
+    State has a row per product or id, which belongs on disk rather than on the heap.
     """
     store = "spark.sql.streaming.stateStore"
     wanted = {
         f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{store}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(core_count(spark)),
     }
-    unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
+    changes = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
+    if pace.state_partitions:
+        changes["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

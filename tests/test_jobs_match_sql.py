@@ -74,11 +74,13 @@ JOBS = {
     orders.recently_traded_products: orders_sql.RECENTLY_TRADED_PRODUCTS,
     previews.backtest_daily_repricing: previews_sql.BACKTEST_DAILY_REPRICING,
     previews.compare_model_versions: previews_sql.COMPARE_MODEL_VERSIONS,
+    previews.explain_predicted_prices: previews_sql.PRICE_EXPLANATIONS,
     previews.price_under_each_promotion: previews_sql.PRICE_UNDER_EACH_PROMOTION,
     previews.reprice_skip_reasons: previews_sql.REPRICE_SKIP_REASONS,
     prices.update_current_prices: prices_sql.UPDATE_CURRENT_PRICES,
     promotions.merge_promotion_feed: promotions_sql.MERGE_PROMOTION_FEED,
     promotions.parse_promotion_feed: promotions_sql.PARSE_PROMOTION_FEED,
+    repricing.reprice_listed_products: repricing_sql.REPRICE_LISTED_PRODUCTS,
     repricing.reprice_recent_products: repricing_sql.REPRICE_RECENT_PRODUCTS,
     requests.compare_with_caller_prices: requests_sql.COMPARE_WITH_CALLER_PRICES,
     requests.score_price_requests: requests_sql.SCORE_PRICE_REQUESTS,
@@ -111,6 +113,7 @@ SIZE_CHECKING_JOBS = [
     models.evaluate_saved_models,
     monitoring.feature_drift,
     orders.latest_orders,
+    repricing.reprice_listed_products,
     repricing.reprice_recent_products,
     requests.score_price_requests,
     sales.export_daily_pay_counts,

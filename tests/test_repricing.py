@@ -2,19 +2,45 @@
 
 import json
 import logging
+from dataclasses import asdict
+from itertools import permutations
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from priceloom.plans import features, incremental, incremental_sql, orders, prices, promotions, repricing, requests
+from priceloom.plans import (
+    features,
+    incremental,
+    incremental_sql,
+    orders,
+    previews,
+    prices,
+    promotions,
+    repricing,
+    requests,
+)
 from priceloom.runtime.inline import from_columns
+from priceloom.schemas import FEATURES
 from priceloom.sources.catalogue import WriteBack, publish_prices
 from priceloom.sources.published import PublishedTable
 from priceloom.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql
-from tests.tables import DAY, NOW, list_price_model, order, price_update, product, promotion, read_rows, saved
+from tests.tables import (
+    DAY,
+    NOW,
+    list_price_model,
+    network_output,
+    order,
+    price_update,
+    product,
+    promotion,
+    random_model,
+    read_rows,
+    saved,
+)
 
 
 @pytest.fixture
@@ -83,13 +109,13 @@ def test_runs_build_on_each_other_and_an_empty_one_publishes_nothing(spark, data
     assert PublishedTable(spark, f"{out}/products").version == 3
 
 
-def test_a_rollback_restores_the_earlier_update_or_the_list_price(spark, shop, out):
+def test_a_rollback_restores_the_earlier_update_or_the_products_own_price(spark, shop, out):
     sent = [(1, 1, 5.0, NOW - DAY), (2, 1, 6.0, NOW), (3, 2, 7.0, NOW), (4, 3, 8.0, NOW - 2 * DAY), (5, 4, None, NOW)]
     data_dir = shop(products=[product(n) for n in range(1, 8)], price_updates=[price_update(*row) for row in sent])
     prices.update_current_prices(spark, data_dir, out)
     assert changed_prices(spark, data_dir, out) == {1: 6.0, 2: 7.0, 3: 8.0}
     prices.rollback_prices(spark, data_dir, out, to=NOW - DAY)
-    assert changed_prices(spark, data_dir, out) == {1: 5.0, 2: 20.0, 3: 8.0}
+    assert changed_prices(spark, data_dir, out) == {1: 5.0, 3: 8.0}
 
 
 def test_write_back_keeps_undeclared_columns(spark, data_dir, out):
@@ -104,10 +130,10 @@ def test_two_prices_for_one_product_are_refused(spark, data_dir, out):
         return publish_prices(warehouse, from_columns(spark, columns, "product_id long, target_price double"))
 
     warehouse = Warehouse(spark, data_dir, out)
-    assert publish(5.0, 5.0) == WriteBack(published=True, version=1)
+    assert publish(5.0, 5.0) == WriteBack(products=1)
     with pytest.raises(Exception, match="product 1 was given more than one price"):
         publish(6.0, 7.0)
-    assert publish(None) == WriteBack(published=False, version=1)
+    assert publish(None) == WriteBack(products=0) and warehouse.catalogue().version == 1
     assert changed_prices(spark, data_dir, out) == {1: 5.0}
 
 
@@ -176,3 +202,16 @@ def test_requests_are_scored_with_models_and_limits_of_the_callers_choice(spark,
     invalid = {request["request_id"] for request in read_rows(odd_shop, "price_requests") if is_invalid(request)}
     set_aside = PublishedTable(spark, f"{out}/invalid_requests").read().collect()
     assert sorted(row.request_id for row in set_aside) == sorted(invalid)
+
+
+def test_contributions_average_all_orderings_and_an_idle_feature_gets_exactly_zero(spark, shop):
+    model = random_model(3)
+    model.w1[2] = [0.0] * 10
+    data_dir = shop(products=[product(1)], product_orders=[order(1, 1)], saved_models=[saved(model)])
+    values, expected = np.array([20.0, 0.5, 0.8, 0.8, 0.5, 10.0]), np.zeros(6)
+    for ordering in permutations(range(6)):
+        shown = np.argsort(ordering) < np.arange(7)[:, None]
+        expected[list(ordering)] += np.diff(network_output(asdict(model), np.where(shown, values, model.feature_means)))
+    found = dict(previews.explain_predicted_prices(spark, data_dir).select("feature_name", "contribution").collect())
+    assert [found[name] for name in FEATURES] == pytest.approx(expected / 720)
+    assert found["product_score"] == 0
