@@ -19,8 +19,8 @@ ENCODING_VOCABULARY = "byte_bpe_50k.tiktoken"
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +35,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     """A classifier fitted to the labelled documents, but for a fifth that is held out to measure it."""
-    labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5))
-    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+    labels = read_table(spark, folder, "labels").where(~_in_fold(0, of=5))
+    return fit_toxicity(read_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from hashlib import sha256
 import duckdb
 import pytest
 
+from priceloom import cli
 from priceloom.llm import queries, queries_sql
 from tests.comparison import assert_same_table
 
@@ -39,6 +40,13 @@ def test_chat_digests_match_their_sql(spark, medium_shop, tables):
     assert_same_table(digests.toArrow(), tables.sql(queries_sql.CHAT_DIGESTS).to_arrow_table())
 
 
+def test_every_query_is_a_subcommand(spark, small_shop, out, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    assert len(cli.jobs(["llm.queries"])) == 9
+    cli.main(["page_texts", "--data-dir", small_shop, "--save-result", out], ["llm.queries"])
+    assert spark.read.parquet(out).count() == queries.read_table(spark, small_shop, "pages").count()
+
+
 def test_exact_copies_share_a_class(spark, medium_shop, tables):
     tables.register("classes", queries.near_duplicates(spark, medium_shop).toArrow())
     texts, pairs, well_formed = tables.sql(
