@@ -25,7 +25,7 @@ from priceloom.runtime.scratch import materialize
 THRESHOLD = 0.5
 
 _BUCKET_BITS = 22
-_COUNT_BLOCKS = 16
+_BLOCK_BUCKETS = 1 << 15
 _EXAMPLES_PER_TASK = 2500
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
@@ -114,7 +114,7 @@ def fit_toxicity(
     examples, count, toxic = _sample(docs, labels, settings.max_examples, id_col, text_col, label_col)
     features = GramFeatures(settings.gram_lengths, np.empty(0, int), np.empty(0))
     if 0 < toxic < count:
-        features = _choose_features(_count_grams(examples, settings.gram_lengths), settings)
+        features = _choose_features(examples, settings)
     if not len(features.buckets):
         return ToxicityModel(features, np.empty(0), math.log((toxic + 0.1) / (count - toxic + 0.9)))
     # Standardizing would undo the ratios, whose purpose is to make telling n-grams cheap under the penalty.
@@ -151,37 +151,40 @@ def _sample(
     return in_small_batches(examples.coalesce(max(1, math.ceil(count / _EXAMPLES_PER_TASK)))), count, toxic
 
 
-def _count_grams(examples: DataFrame, lengths: tuple[int, ...]) -> np.ndarray:
-    """For each class and hash bucket, the number of examples that have an n-gram there."""
+def _choose_features(examples: DataFrame, settings: ToxicitySettings) -> GramFeatures:
+    """Count the examples of each class per hash bucket, and weigh them block by block. Only the winners are fetched."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
         for batch in batches:
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
-                counts[label][gram_buckets(text, lengths)] += 1
-        for number, block in enumerate(counts.reshape(_COUNT_BLOCKS, -1)):
-            yield pa.record_batch({"block": [number], "counts": [block.tobytes()]})
+                counts[label][gram_buckets(text, settings.gram_lengths)] += 1
+        totals = counts.sum(axis=1)
+        for first in range(0, counts.shape[1], _BLOCK_BUCKETS):
+            block = counts[:, first : first + _BLOCK_BUCKETS].tobytes()
+            yield pa.record_batch({"first": [first], "counts": [block], "totals": [totals]})
 
-    def add(blocks: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(block.as_buffer(), np.int32) for block in blocks["counts"])
-        return pa.table({"block": blocks["block"][:1], "counts": [total.tobytes()]})
+    def weigh(blocks: pa.Table) -> pa.Table:
+        return _telling_buckets(blocks, settings.min_evidence)
 
-    schema = "block long, counts binary"
-    totals = examples.mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).toArrow().sort_by("block")
-    return np.frombuffer(b"".join(totals["counts"].to_pylist()), np.int32).reshape(2, -1)
+    counted = examples.mapInArrow(count, "first long, counts binary, totals array<long>")
+    telling = counted.groupBy("first").applyInArrow(weigh, "bucket long, evidence double, ratio double")
+    chosen = telling.orderBy(F.desc("evidence"), "bucket").limit(settings.max_features).toArrow()
+    return GramFeatures(settings.gram_lengths, chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy())
 
 
-def _choose_features(counts: np.ndarray, settings: ToxicitySettings) -> GramFeatures:
-    totals = counts.sum(axis=1, keepdims=True) + 1
+def _telling_buckets(blocks: pa.Table, min_evidence: float) -> pa.Table:
+    """From every task's counts for one block, the buckets that depend on the label, with their log-count ratio."""
+    counts = sum(np.frombuffer(block.as_buffer(), np.int32) for block in blocks["counts"]).reshape(2, -1)
+    totals = np.sum(blocks["totals"].to_pylist(), axis=0)[:, None] + 1
     shares = totals / totals.sum()
     seen = np.flatnonzero(counts[0] + counts[1] > 1)
     observed = counts[:, seen]
     evidence = (observed * np.log(np.maximum(observed, 1) / (shares * observed.sum(axis=0)))).sum(axis=0)
-    telling = np.flatnonzero(evidence > settings.min_evidence)
-    chosen = telling[np.argsort(-evidence[telling], kind="stable")[: settings.max_features]]
     # Two imagined sightings, shared out by class size, pull the ratio of a rare n-gram towards zero.
-    clean, toxic = (observed[:, chosen] + 2 * shares) / totals
-    return GramFeatures(settings.gram_lengths, seen[chosen], np.log(toxic / clean))
+    clean, toxic = (observed + 2 * shares) / totals
+    columns = {"bucket": blocks["first"][0].as_py() + seen, "evidence": evidence, "ratio": np.log(toxic / clean)}
+    return pa.table(columns).filter(evidence > min_evidence)
 
 
 def _vectors(examples: DataFrame, features: GramFeatures) -> DataFrame:
