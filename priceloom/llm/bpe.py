@@ -61,6 +61,10 @@ class BytePairCodec:
         lengths = pc.list_value_length(id_lists).fill_null(0).to_numpy()
         return cut_bytes(data, offsets[np.append(0, np.cumsum(lengths))])
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         split = regex.compile(SPLIT_PATTERN).findall
         pre_tokens = [split(word) for word in words.cast(pa.string()).to_pylist()]
@@ -103,3 +107,10 @@ def decode_tokens(
     A null list gives no bytes, and a null or unknown id gives U+FFFD. All rows and other columns stay.
     """
     return with_computed(rows, output_col, "binary", codec.decode, F.col(ids_col))
+
+
+def encode_and_decode(
+    docs: DataFrame, codec: BytePairCodec, *, text_col: str = "text", output_col: str = "tokens"
+) -> DataFrame:
+    """Add or replace `output_col` with the ids of `encode_texts` and the bytes decoded from them, in one worker."""
+    return with_computed(docs, output_col, "ids array<int>, decoded binary", codec.round_trip, text_of(text_col))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.llm.bpe import BytePairCodec, decode_tokens, encode_texts
+from priceloom.llm.bpe import BytePairCodec, encode_and_decode
 from priceloom.llm.chat import format_chats, masked_texts, parse_turns
 from priceloom.llm.decontamination import with_overlap
 from priceloom.llm.extraction import fit_extraction, with_main_text
@@ -56,12 +56,13 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The columns of `token_digests` and the token_ids themselves, for any documents."""
     codec = BytePairCodec.from_rank_file(vocabulary_file(ENCODING_VOCABULARY, tokenizer_dir))
-    return decode_tokens(encode_texts(docs, codec), codec).select(
+    ids = F.col("tokens.ids")
+    return encode_and_decode(docs, codec).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _sha256(F.concat_ws(" ", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),
-        _sha256(F.col("decoded")).alias("decoded_sha256"),
-        "token_ids",
+        F.size(ids).cast("long").alias("n_tokens"),
+        _sha256(F.concat_ws(" ", ids.cast("array<string>"))).alias("ids_sha256"),
+        _sha256(F.col("tokens.decoded")).alias("decoded_sha256"),
+        ids.alias("token_ids"),
     )
 
 
