@@ -38,7 +38,8 @@ def test_the_scan_finds_the_greatest_sum(scores):
 
 def test_words_score_positive_and_tags_negative_by_what_was_learned(model):
     assert all((weight > 0) == (kind in (WORDS, LINK_WORDS)) for (kind, _), weight in model.weights.items())
-    assert model.weights["<div>", "unmarked"] < UNTRAINED.weights["<div>", "unmarked"] < model.weights["<p>", "unmarked"]
+    division, paragraph = ("<div>", "unmarked"), ("<p>", "unmarked")
+    assert model.weights[division] < UNTRAINED.weights[division] < model.weights[paragraph]
 
 
 @pytest.mark.parametrize("wrapper", ["article", "div"])
