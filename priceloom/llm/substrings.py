@@ -22,6 +22,8 @@ from pyspark.sql.types import StructType
 from priceloom.llm.batches import cut_bytes, joined_bytes, run_offsets
 from priceloom.llm.gaps import pack_runs, unpack_runs
 from priceloom.llm.word_shards import REPEATS, WordShard
+from priceloom.operators.joins import KeyList
+from priceloom.runtime.scratch import materialize
 from priceloom.session import core_count
 
 _SHORTEST_WINDOW = 5
@@ -55,9 +57,7 @@ def remove_repeats(
     """
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    total_bytes = docs.agg(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 16)).first()[0] or 0
-    shard_count = max(math.ceil(total_bytes / shard_bytes), 4 * core_count(docs.sparkSession))
-    shards = _deal(docs, shard_count, id_col, text_col)
+    shards, shard_count = deal_shards(docs, shard_bytes, id_col, text_col)
 
     answers = None
     for level in _levels(window_words, shard_count, shard_bytes):
@@ -73,12 +73,31 @@ def remove_repeats(
     return result.select([column.alias(name) for name, column in columns.items()])
 
 
-def _deal(docs: DataFrame, shard_count: int, id_col: str, text_col: str) -> DataFrame:
-    """Rows (shard, id, text, others). The shard follows from the row alone, so a rerun task rebuilds the same one."""
-    shard = F.pmod(F.xxhash64(id_col, text_col), F.lit(shard_count)).alias("shard")
+def deal_shards(docs: DataFrame, shard_bytes: int, id_col: str, text_col: str) -> tuple[DataFrame, int]:
+    """Rows (shard, id, text, others) in shards of about `shard_bytes`, and the number of shards.
+
+    A row's shard follows from its lot, a hash of its id and text, so a rerun task rebuilds the same one.
+    """
+    lot = F.xxhash64(id_col, text_col).alias("lot")
     order = F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id")
     others = F.struct(*(f"`{name}`" for name in docs.columns if name != text_col)).alias("others")
-    return docs.select(shard, order, F.col(text_col).cast("binary").alias("text"), others)
+    rows = docs.select(lot, order, F.col(text_col).cast("binary").alias("text"), others)
+
+    size = F.sum(F.zeroifnull(F.octet_length("text")) + 16).alias("bytes")
+    lots = rows.groupBy("lot").agg(size, F.count("*").alias("twins"))
+    overfull = (F.col("twins") > 1) & (F.col("bytes") > shard_bytes)
+    total_bytes, overfull_count = lots.agg(F.zeroifnull(F.sum("bytes")), F.count_if(overfull)).first()
+    if overfull_count:
+        rows = _part_twins(rows, KeyList(materialize(lots.where(overfull).select("lot")), overfull_count))
+
+    count = max(math.ceil(total_bytes / shard_bytes), 4 * core_count(docs.sparkSession))
+    return rows.select(F.pmod("lot", F.lit(count)).alias("shard"), "id", "text", "others"), count
+
+
+def _part_twins(rows: DataFrame, lots: KeyList) -> DataFrame:
+    """Give each row of these lots a lot of its own. The draw is written down, since a rerun might not repeat it."""
+    parted = lots.matching(rows).withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+    return lots.others(rows).unionByName(materialize(parted))
 
 
 def _levels(window_words: int, buckets: int, shard_bytes: int) -> list["_Level"]:

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from priceloom.llm.gaps import pack_runs, unpack_runs
-from priceloom.llm.substrings import remove_repeats
+from priceloom.llm.substrings import deal_shards, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, plan_of, prose, table
 
 
@@ -63,6 +63,22 @@ def test_layout_survives_and_twins_and_null_ids_come_later(spark):
     assert plan_of(result).count("ReusedExchange") == 3, "all levels share one shuffle of the texts"
 
 
+@pytest.mark.parametrize("twin_id", [7, None])
+def test_a_row_that_fills_a_third_of_the_table_is_spread_and_kept_once(spark, twin_id):
+    passage = prose(1, 30)
+    singles = [(number, prose(number, 30), number) for number in range(100, 700)]
+    twins = [(twin_id, passage, -number) for number in range(300)]
+    docs = table(spark, twins + singles, "doc_id long, text string, lot long")
+
+    shards, _ = deal_shards(docs, 8000, "doc_id", "text")
+    assert max(row["count"] for row in shards.groupBy("shard").count().collect()) < 100
+
+    rows = remove_repeats(docs, shard_bytes=8000).collect()
+    assert sorted(row[:3] for row in rows if row.lot > 0) == singles
+    assert sorted(row.text for row in rows if row.lot <= 0) == [""] * 299 + [passage]
+    assert len({row.lot for row in rows}) == 900
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
