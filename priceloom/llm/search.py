@@ -42,7 +42,7 @@ def top_k(
     """Each query's `k` best corpus rows by integer inner product: query_id, rank (from 1), `id_col`, score.
 
     Ties go to the smaller id. Rows with a null id or vector take no part, missing and null components count as zero,
-    and of several rows with one id the smallest vector stands for it. A score beyond 64 bits is held at the limit.
+    and of several vectors with one id the first in Spark's order counts. A score beyond 64 bits is held at the limit.
     Other columns are ignored, and an empty side gives no rows. A task holds about `tile_values` components per side.
     """
     if k < 1 or block_rows < 1:
@@ -54,8 +54,8 @@ def top_k(
     group = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
     shard = F.pmod(F.xxhash64(F.expr(f"id div {block_rows}")), F.lit(shards)).cast("int")
     every_group, every_shard = (F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in (groups, shards))
-    asked = queries.select(group.alias("group"), every_shard.alias("shard"), "id", "vector")
-    held = corpus.select(every_group.alias("group"), shard.alias("shard"), "id", "vector")
+    asked = _one_per_id(queries).select(group.alias("group"), every_shard.alias("shard"), "id", "vector")
+    held = _one_per_id(corpus).select(every_group.alias("group"), shard.alias("shard"), "id", "vector")
 
     def search(asked_rows: pa.Table, held_rows: pa.Table) -> pa.Table:
         return _search_tile(asked_rows, held_rows, k, block_rows, skip_own_id)
@@ -103,6 +103,11 @@ def _vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return rows.select(F.col(id_col).cast("long").alias("id"), vector.alias("vector")).dropna()
 
 
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    """Rows of one id would all land in one tile, so they are merged first, and mostly before any shuffle."""
+    return vectors.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
 def _part_count(vectors: DataFrame, tile_values: int) -> int:
     values = vectors.agg(F.sum(F.size("vector") + 1)).first()[0]
     return math.ceil((values or 1) / tile_values)
@@ -124,15 +129,12 @@ def _search_tile(asked: pa.Table, held: pa.Table, k: int, block_rows: int, skip_
 
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order, and a zero-padded vector for each."""
+    """The ids in order, and a zero-padded vector for each."""
     ids, lengths = rows["id"].to_numpy(), pc.list_value_length(rows["vector"]).to_numpy()
     matrix = np.zeros((len(ids), width), np.int64)
     matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(rows["vector"]).fill_null(0).to_numpy()
-    distinct, first = np.unique(ids, return_index=True)
-    if len(distinct) < len(ids):
-        smallest_first = np.lexsort(matrix.T[::-1])
-        first = smallest_first[np.unique(ids[smallest_first], return_index=True)[1]]
-    return distinct, matrix[first]
+    order = np.argsort(ids)
+    return ids[order], matrix[order]
 
 
 def _exact_number_type(queries: np.ndarray, vectors: np.ndarray) -> type:

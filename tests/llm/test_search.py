@@ -45,6 +45,14 @@ def test_few_candidates_repeated_ids_nulls_and_huge_scores(spark):
     assert sorted(map(tuple, result.collect())) == [(1, 1, 5, 2**63 - 1), (1, 2, 3, 0), (1, 3, 2, -(2**63))]
 
 
+def test_an_id_that_fills_most_of_the_table_reaches_a_tile_once(spark):
+    corpus = list(enumerate(np.random.default_rng(3).integers(-9, 10, (200, 4)).tolist()))
+    rows = table(spark, corpus + corpus[:1] * 5000, SCHEMA)
+    result = top_k(rows.where("vec_id = 0"), rows)
+    assert sorted(map(tuple, result.collect())) == brute_force(corpus[:1], corpus, 10)
+    assert "partial_min" in plan_of(result)
+
+
 def test_empty_sides(spark):
     some, none = table(spark, [(1, [1])], SCHEMA), table(spark, [], SCHEMA)
     assert top_k(some, none).collect() == top_k(none, some).collect() == top_k(some, some).collect() == []
