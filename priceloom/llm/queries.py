@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceloom.llm.batches import unused_name
 from priceloom.llm.bpe import BytePairCodec, encode_and_decode
 from priceloom.llm.chat import format_chats, masked_texts, parse_turns
 from priceloom.llm.decontamination import with_overlap
@@ -14,6 +15,8 @@ from priceloom.llm.simhash import near_duplicate_classes
 from priceloom.llm.substrings import remove_repeats
 from priceloom.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, with_toxicity
 from priceloom.llm.vocabulary import read_ranked_pieces, vocabulary_file
+from priceloom.operators.joins import KeyList
+from priceloom.runtime.scratch import materialize
 
 ENCODING_VOCABULARY = "byte_bpe_50k.tiktoken"
 LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -95,24 +98,26 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the masked text that are read back from the output.
 
-    A digest needs all of its text in one place, so unlike the formatting this gathers a conversation's parts.
+    A digest needs all of its text in one place, so the few conversations of several parts are gathered for it. The
+    others are digested where they were formatted.
     """
-    parsed = format_chats(conversations).withColumn("turns", parse_turns(F.col("text")))
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    masked = masked_texts(F.col("text"), F.col("loss_spans"))
-    read_back = F.struct("part", F.concat_ws("", lines).alias("said"), F.concat_ws("", masked).alias("trained"))
-    gathered = parsed.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    key = unused_name(conversations, "key")
+    # As a struct, a null id is a key like any other.
+    keyed, parts = (rows.withColumn(key, F.struct("conv_id")) for rows in (conversations, format_chats(conversations)))
+    long_ones = KeyList.counted(materialize(parts.groupBy(key).count().where(F.col("count") > 1)), key)
+    several, single = (_read_back(rows.drop(key)) for rows in (long_ones.matching(keyed), long_ones.others(keyed)))
+
+    in_order = F.sort_array(F.collect_list(F.struct("part", "said", "trained")))
+    gathered = several.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")),
+        *(F.concat_ws("", in_order[name]).alias(name) for name in ("said", "trained")),
     )
-    said, trained = (F.concat_ws("", F.col("parts")[name]) for name in ("said", "trained"))
-    return gathered.select(
+    return gathered.unionByName(single.drop("part")).select(
         "conv_id",
         "n_turns",
-        _sha256(said).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        _sha256(trained).alias("loss_sha256"),
+        _sha256(F.col("said")).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        _sha256(F.col("trained")).alias("loss_sha256"),
         "formatted_chars",
     )
 
@@ -148,6 +153,19 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def _read_back(conversations: DataFrame) -> DataFrame:
+    """What each formatted part says in all and under its loss mask, with its number of turns and its length."""
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return format_chats(conversations).withColumn("turns", parse_turns(F.col("text"))).select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length("text").cast("long").alias("formatted_chars"),
+        F.concat_ws("", lines).alias("said"),
+        F.concat_ws("", masked_texts(F.col("text"), F.col("loss_spans"))).alias("trained"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document is in one of several folds that depend on its id alone. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
