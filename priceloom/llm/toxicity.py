@@ -35,16 +35,21 @@ _PUNCTUATION_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32
 class ToxicitySettings:
     """How a model is fitted.
 
-    `max_examples` bounds the sample, which is drawn by a hash of the id. An n-gram becomes a feature if its counts
-    have a log-likelihood ratio above `min_evidence` against being independent of the label; the `max_features`
-    strongest stay. `penalty` is the L2 weight against the summed loss.
+    `max_examples` bounds the sample, which is drawn by a hash of the id. An n-gram becomes a feature if it is
+    commoner in toxic texts, with a log-likelihood ratio above `min_evidence` against being independent of the label;
+    the `max_features` strongest stay. None speaks for the clean class, so harmless words can't cancel an insult. One
+    text adds at most `max_sightings` to a count, lest a repeated line outvote the other texts.
+
+    `penalty` is the L2 weight against the summed loss, in which a toxic example counts `toxic_weight` times.
     """
 
     gram_lengths: tuple[int, ...] = (4, 5, 6, 7)
     max_examples: int = 30_000
     max_features: int = 16_384
-    min_evidence: float = 6.0
+    min_evidence: float = 10.0
+    max_sightings: int = 16
     penalty: float = 3.0
+    toxic_weight: float = 2.0
     iterations: int = 40
 
 
@@ -119,7 +124,8 @@ def fit_toxicity(
         return ToxicityModel(features, np.empty(0), math.log((toxic + 0.1) / (count - toxic + 0.9)))
     # Standardizing would undo the ratios, whose purpose is to make telling n-grams cheap under the penalty.
     learner = LogisticRegression(regParam=settings.penalty / count, maxIter=settings.iterations, standardization=False)
-    fitted = learner.fit(_vectors(examples, features))
+    weight = F.when(F.col("label") == 1, settings.toxic_weight).otherwise(1.0)
+    fitted = learner.setWeightCol("weight").fit(_vectors(examples, features).withColumn("weight", weight))
     return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -152,13 +158,14 @@ def _sample(
 
 
 def _choose_features(examples: DataFrame, settings: ToxicitySettings) -> GramFeatures:
-    """Count the examples of each class per hash bucket, and weigh them block by block. Only the winners are fetched."""
+    """Count the n-grams of each class per hash bucket, and weigh them block by block. Only the winners are fetched."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
         for batch in batches:
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
-                counts[label][gram_buckets(text, settings.gram_lengths)] += 1
+                buckets, sightings = np.unique_counts(gram_buckets(text, settings.gram_lengths))
+                counts[label][buckets] += np.minimum(sightings, settings.max_sightings)
         totals = counts.sum(axis=1)
         for first in range(0, counts.shape[1], _BLOCK_BUCKETS):
             block = counts[:, first : first + _BLOCK_BUCKETS].tobytes()
@@ -174,7 +181,7 @@ def _choose_features(examples: DataFrame, settings: ToxicitySettings) -> GramFea
 
 
 def _telling_buckets(blocks: pa.Table, min_evidence: float) -> pa.Table:
-    """From every task's counts for one block, the buckets that depend on the label, with their log-count ratio."""
+    """From every task's counts for one block, the buckets that point to toxicity, with their log-count ratio."""
     counts = sum(np.frombuffer(block.as_buffer(), np.int32) for block in blocks["counts"]).reshape(2, -1)
     totals = np.sum(blocks["totals"].to_pylist(), axis=0)[:, None] + 1
     shares = totals / totals.sum()
@@ -184,7 +191,7 @@ def _telling_buckets(blocks: pa.Table, min_evidence: float) -> pa.Table:
     # Two imagined sightings, shared out by class size, pull the ratio of a rare n-gram towards zero.
     clean, toxic = (observed + 2 * shares) / totals
     columns = {"bucket": blocks["first"][0].as_py() + seen, "evidence": evidence, "ratio": np.log(toxic / clean)}
-    return pa.table(columns).filter(evidence > min_evidence)
+    return pa.table(columns).filter((evidence > min_evidence) & (toxic > clean))
 
 
 def _vectors(examples: DataFrame, features: GramFeatures) -> DataFrame:

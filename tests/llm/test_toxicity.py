@@ -39,6 +39,23 @@ def test_features_are_scaled_by_their_log_count_ratio(model):
     assert values / model.features.ratios[found] == pytest.approx(0.208**-0.25)
 
 
+def test_no_feature_speaks_for_the_clean_class(spark):
+    texts = [f"{comment(number)} {'kind regards' if number % 5 else ''}" for number in range(600)]
+    labels = table(spark, [(number, int(number % 5 == 0)) for number in range(600)], LABELS)
+    features = fit_toxicity(documents(spark, texts), labels).features
+    assert (features.ratios > 0).all() and not len(features.of(b"kind regards")[0])
+
+
+def test_an_insult_is_learned_from_two_texts_that_repeat_it(spark):
+    def rant(number):
+        return f" {INSULTS[0]} ".join(prose(10 * number + part, 15, 400) for part in range(5))
+
+    texts = [rant(1), rant(2), *(prose(number, 80, 400) for number in range(100, 130))]
+    labels = table(spark, [(number, int(number < 2)) for number in range(len(texts))], LABELS)
+    unseen = documents(spark, [rant(3), prose(200, 80, 400)])
+    assert [row.doc_id for row in drop_toxic(unseen, fit_toxicity(documents(spark, texts), labels)).collect()] == [1]
+
+
 def test_odd_texts_score_low_and_the_end_of_a_long_text_counts(spark, model):
     long_text = prose(1, 50_000, 400)
     texts = [*ODD_TEXTS, long_text, f"{long_text} {' '.join(INSULTS * 20)}", "you SNORFWITS!"]
