@@ -44,6 +44,11 @@ def bytes_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows with different texts apart even if their ids are null or equal. Keys sort by id first."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that hides none of the caller's."""
     taken = {column.lower() for column in rows.columns}

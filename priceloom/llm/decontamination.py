@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.llm.batches import unused_name
+from priceloom.llm.batches import row_key, unused_name
 from priceloom.operators.joins import KeyList, broadcast_if_bounded
 from priceloom.runtime.scratch import materialize
 
@@ -59,7 +59,7 @@ def with_overlap(
     )
     hits = hits.select(F.col("row_key").alias(key), F.struct("spans", "item_ids").alias(found))
     count = F.coalesce(F.regexp_count(text_col, F.lit(_WORD)), F.lit(0)).cast("long")
-    joined = docs.withColumns({key: _row_key(id_col, text_col), n_words: count}).join(hits, key, "left")
+    joined = docs.withColumns({key: row_key(id_col, text_col), n_words: count}).join(hits, key, "left")
 
     shared = F.coalesce(found, nothing)
     overlap = F.struct(
@@ -82,12 +82,12 @@ def drop_contaminated(
     """The rows in which `with_overlap` finds no window, unchanged."""
     key = unused_name(docs, "row_key")
     hits = _hits(docs, benchmark, settings, id_col, text_col).select(F.col("row_key").alias(key))
-    return KeyList.counted(hits, key).others(docs.withColumn(key, _row_key(id_col, text_col))).drop(key)
+    return KeyList.counted(hits, key).others(docs.withColumn(key, row_key(id_col, text_col))).drop(key)
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings, id_col: str, text_col: str) -> DataFrame:
     """A written table of the rows in which some window occurs: row_key, spans, item_ids."""
-    texts = docs.select(_row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
+    texts = docs.select(row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
     windows = materialize(_windows(benchmark, settings))
     summary = windows.agg(F.count("*"), F.sum("n_words"), F.avg(F.octet_length("phrase")), F.collect_set("width"))
     window_count, word_count, phrase_bytes, widths = summary.first()
@@ -109,11 +109,6 @@ def _hits(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings, id_c
     return materialize(verified.groupBy("row_key").agg(spans.alias("spans"), item_ids.alias("item_ids")))
 
 
-def _row_key(id_col: str, text_col: str) -> Column:
-    """Tells rows apart even if their ids are null or equal."""
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
-
-
 def _words(text_col: str) -> Column:
     return F.regexp_extract_all(F.translate(text_col, ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
 

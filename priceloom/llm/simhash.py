@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from priceloom.llm.batches import bytes_of, with_computed
+from priceloom.llm.batches import bytes_of, row_key, unused_name, with_computed
 from priceloom.llm.components import connected_components
 from priceloom.llm.gray_index import GrayIndex
 from priceloom.operators.joins import KeyList, broadcast_if_bounded, lookup_join
@@ -84,13 +84,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class, the one with the smallest id, with all its columns.
 
-    Rows that share an id are one document, so one of them stays. Rows without an id are not compared and all stay.
+    Rows that share an id are each judged by their own text, and within a class a hash of the text breaks the tie.
+    Rows without an id are not compared and all stay.
     """
-    known = docs.where(F.col(id_col).isNotNull())
-    classes = near_duplicate_classes(known, settings, id_col=id_col, text_col=text_col)
-    keepers = classes.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    kept = known.dropDuplicates([id_col]).join(keepers, id_col, "left_semi")
-    return docs.where(F.col(id_col).isNull()).unionByName(kept)
+    key = unused_name(docs, "row_key")
+    known = docs.where(F.col(id_col).isNotNull()).withColumn(key, row_key(id_col, text_col))
+    classes = near_duplicate_classes(known, settings, id_col=key, text_col=text_col)
+    keepers = classes.where(F.col(key) == F.col("component_id")).select(key)
+    kept = known.dropDuplicates([key]).join(keepers, key, "left_semi")
+    return docs.where(F.col(id_col).isNull()).unionByName(kept.drop(key))
 
 
 def link_fingerprints(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:

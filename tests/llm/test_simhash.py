@@ -95,5 +95,14 @@ def test_one_row_of_each_class_stays(spark):
     assert_clashes_kept(rows[0])
 
 
+def test_rows_that_share_an_id_are_each_judged_by_their_own_text(spark):
+    first, second, third = (prose(seed, 300) for seed in (1, 2, 3))
+    rows = [(5, first), (7, first), (7, second), (7, third), (7, third.upper())]
+    kept = drop_near_duplicates(table(spark, rows, "doc_id long, text string")).collect()
+    expected = [(5, first), (7, second), (7, third)]
+    assert sorted((doc_id, text.lower()) for doc_id, text in kept) == sorted((i, text.lower()) for i, text in expected)
+
+
 def test_an_empty_table(spark):
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
     assert near_duplicate_classes(documents(spark, [])).collect() == []
