@@ -7,9 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.operators.joins import broadcast_if_bounded
+
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 << 20
 
+# What a `row_key` takes in the hash table of a broadcast.
+_ROW_KEY_BYTES = 160
+
 
 def in_small_batches(rows: DataFrame) -> DataFrame:
     """Have the session send Python 4 MB at a time, unless its owner has chosen a size.
@@ -49,6 +54,11 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
 
 
+def without_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose `row_key` is not in a stored table. They stay in place if it is small, and else move once."""
+    return rows.join(broadcast_if_bounded(stored.select(key), stored.count(), _ROW_KEY_BYTES), key, "left_anti")
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that hides none of the caller's."""
     taken = {column.lower() for column in rows.columns}

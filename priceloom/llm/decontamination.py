@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.llm.batches import row_key, unused_name
+from priceloom.llm.batches import row_key, unused_name, without_keys
 from priceloom.operators.joins import KeyList, broadcast_if_bounded
 from priceloom.runtime.scratch import materialize
 
@@ -82,7 +82,7 @@ def drop_contaminated(
     """The rows in which `with_overlap` finds no window, unchanged."""
     key = unused_name(docs, "row_key")
     hits = _hits(docs, benchmark, settings, id_col, text_col).select(F.col("row_key").alias(key))
-    return KeyList.counted(hits, key).others(docs.withColumn(key, row_key(id_col, text_col))).drop(key)
+    return without_keys(docs.withColumn(key, row_key(id_col, text_col)), hits, key).drop(key)
 
 
 def _hits(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings, id_col: str, text_col: str) -> DataFrame:

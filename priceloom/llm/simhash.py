@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from priceloom.llm.batches import bytes_of, row_key, unused_name, with_computed
+from priceloom.llm.batches import bytes_of, row_key, unused_name, with_computed, without_keys
 from priceloom.llm.components import connected_components
 from priceloom.llm.gray_index import GrayIndex
 from priceloom.operators.joins import KeyList, broadcast_if_bounded, lookup_join
@@ -90,8 +90,13 @@ def drop_near_duplicates(
     key = unused_name(docs, "row_key")
     known = docs.where(F.col(id_col).isNotNull()).withColumn(key, row_key(id_col, text_col))
     classes = near_duplicate_classes(known, settings, id_col=key, text_col=text_col)
-    keepers = classes.where(F.col(key) == F.col("component_id")).select(key)
-    kept = known.dropDuplicates([key]).join(keepers, key, "left_semi")
+    ranked = classes.groupBy(key, (F.col(key) == F.col("component_id")).alias("leads")).count()
+    copies = materialize(ranked.where(~F.col("leads") | (F.col("count") > 1)))
+    kept = without_keys(known, copies, key)
+    # No key tells apart rows that are equal in id and text, so those that lead a class are thinned on their own.
+    twins = KeyList.counted(copies.where("leads"), key)
+    if twins.at_most:
+        kept = kept.unionByName(twins.matching(known).dropDuplicates([key]))
     return docs.where(F.col(id_col).isNull()).unionByName(kept.drop(key))
 
 

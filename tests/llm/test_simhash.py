@@ -9,7 +9,7 @@ import xxhash
 from priceloom.llm.components import connected_components
 from priceloom.llm.gray_index import GrayIndex, gray_rank
 from priceloom.llm.simhash import SimHashSettings, drop_near_duplicates, link_fingerprints, near_duplicate_classes
-from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, prose, table, with_clashes
+from tests.llm.corpus import ODD_TEXTS, assert_clashes_kept, documents, plan_of, prose, table, with_clashes
 
 
 def plain_fingerprint(text):
@@ -103,6 +103,12 @@ def test_rows_that_share_an_id_are_each_judged_by_their_own_text(spark):
     assert sorted((doc_id, text.lower()) for doc_id, text in kept) == sorted((i, text.lower()) for i, text in expected)
 
 
+def test_the_texts_that_stay_are_not_shuffled(spark):
+    kept = drop_near_duplicates(documents(spark, [prose(seed // 2, 50) for seed in range(6)]))
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 4]
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
     assert near_duplicate_classes(documents(spark, [])).collect() == []
