@@ -4,6 +4,7 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +38,12 @@ def train_stack(
     statistics, and of which shards share a stack.
     """
     tasks = assignments.to_pylist()
-    examples = _by_assignment(examples, assignments, identity)
-    slots = examples["slot"].to_numpy()
-    means = np.array([[*task["feature_means"], task["label_mean"]] for task in tasks])
-    scales = np.array([[*task["feature_scales"], task["label_scale"]] for task in tasks])
-    design = design_matrix(_values(examples), means[slots], scales[slots])
-
-    shards = np.split(np.arange(len(slots), dtype=np.int32), np.searchsorted(slots, np.arange(1, len(tasks))))
+    design, shards = _standardized(examples, tasks, identity)
     whole_runs = (
         batches_of(rows, batch_size, task["steps"], np.random.default_rng([seed, task["shard"]]))
         for task, rows in zip(tasks, shards, strict=True)
     )
-    schedules = [np.array_split(run, phases)[phase].copy() for run in whole_runs]
+    schedules = [np.array_split(run, phases)[phase].astype(np.int32) for run in whole_runs]
     fresh = np.r_[initial_weights(seed), np.full(WEIGHT_COUNT, INITIAL_ACCUMULATOR)]
     states = np.array([task["state"] or fresh for task in tasks])
     states = _take_steps(states, design, schedules, _values(assignments, ["learning_rate", "l1_strength"]))
@@ -91,14 +86,36 @@ def _values(examples: pa.Table | pa.RecordBatch, columns: Sequence[str] = EXAMPL
     return np.column_stack([examples[name].to_numpy() for name in columns])
 
 
-def _by_assignment(examples: pa.Table, assignments: pa.Table, identity: list[str]) -> pa.Table:
-    """The examples of each assignment in turn, with the assignment's position as ``slot``."""
-    held_out = [name for name in assignments.column_names if name == "held_out_fold"]
-    numbered = assignments.select([*identity, *held_out]).append_column("slot", [np.arange(len(assignments))])
-    assigned = examples.join(numbered, identity, join_type="inner", use_threads=False)
-    if held_out:
-        assigned = assigned.filter(pc.field("fold_no") != pc.field("held_out_fold"))
-    return assigned.sort_by([("slot", "ascending"), ("example_id", "ascending")])
+def _standardized(examples: pa.Table, tasks: list[dict], identity: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """One single-precision `design_matrix` that ends in zeros for `NO_ROW`, and each task's row numbers in it.
+
+    It is filled one task at a time, so that the far larger intermediate results never exist for all at once.
+    """
+    values, positions = _values(examples), list(_positions(examples, tasks, identity))
+    bounds = np.cumsum([0, *map(len, positions)])
+    shards = [np.arange(start, end) for start, end in pairwise(bounds)]
+    design = np.zeros((bounds[-1] + 1, len(EXAMPLE_COLUMNS) + 1), dtype=np.float32)
+    for task, own, rows in zip(tasks, positions, shards, strict=True):
+        design[rows] = design_matrix(values[own], *np.array(_statistics(task)))
+    return design, shards
+
+
+def _statistics(task: dict) -> tuple[tuple[float, ...], tuple[float, ...]]:
+    return (*task["feature_means"], task["label_mean"]), (*task["feature_scales"], task["label_scale"])
+
+
+def _positions(examples: pa.Table, tasks: list[dict], identity: list[str]) -> Iterator[np.ndarray]:
+    """For each task, where the examples that it learns from stand in `examples`, in the order of their ids."""
+    order, shard_of = pc.sort_indices(examples["example_id"]), itemgetter(*identity)
+    numbered = examples.select(identity).take(order).append_column("position", order)
+    grouped = numbered.group_by(identity, use_threads=False).aggregate([("position", "list")])
+    names = map(shard_of, grouped.select(identity).to_pylist())
+    by_shard = {name: listed.values for name, listed in zip(names, grouped["position_list"], strict=True)}
+    for task in tasks:
+        own = by_shard.get(shard_of(task), order[:0])
+        if "held_out_fold" in task:
+            own = own.filter(pc.not_equal(examples["fold_no"].take(own), task["held_out_fold"]))
+        yield own.to_numpy()
 
 
 def _take_steps(states: np.ndarray, design: np.ndarray, schedules: list[np.ndarray], rates: np.ndarray) -> np.ndarray:
@@ -109,7 +126,6 @@ def _take_steps(states: np.ndarray, design: np.ndarray, schedules: list[np.ndarr
     batches, first_batch = np.concatenate([schedules[model] for model in ranking]), lengths.cumsum() - lengths
     weights, accumulators = (part.astype(np.float32) for part in np.hsplit(states[ranking], 2))
     settings = np.hsplit(rates[ranking].astype(np.float32), 2)
-    design = np.pad(design.astype(np.float32), [(0, 1), (0, 0)])
     for start, end in pairwise(np.unique([0, *lengths])):
         learning = np.count_nonzero(lengths >= end)
         # A lone model is faster without the stack's axis.
