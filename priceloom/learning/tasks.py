@@ -3,7 +3,7 @@
 import math
 import sys
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import batched, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -27,6 +27,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The row number that fills up a short batch.
 NO_ROW = -1
 
+# A short batch is filled up only to a multiple of this. Narrower ones save little, and their sums round differently.
+_WIDTH_UNIT = 32
+
+# Models step together until their batches have this many rows, which still fit the processor's cache.
+_ROWS_PER_STEP = 8192
+
 
 def train_stack(
     examples: pa.Table, assignments: pa.Table, identity: list[str], batch_size: int, seed: int, phase: int, phases: int
@@ -39,16 +45,19 @@ def train_stack(
     """
     tasks = assignments.to_pylist()
     design, shards = _standardized(examples, tasks, identity)
-    whole_runs = (
-        batches_of(rows, batch_size, task["steps"], np.random.default_rng([seed, task["shard"]]))
-        for task, rows in zip(tasks, shards, strict=True)
-    )
-    schedules = [np.array_split(run, phases)[phase].astype(np.int32) for run in whole_runs]
     fresh = np.r_[initial_weights(seed), np.full(WEIGHT_COUNT, INITIAL_ACCUMULATOR)]
     states = np.array([task["state"] or fresh for task in tasks])
-    states = _take_steps(states, design, schedules, _values(assignments, ["learning_rate", "l1_strength"]))
-    for task, state, rows, schedule in zip(tasks, states, shards, schedules, strict=True):
-        task.update(state=state.tolist(), shard_rows=len(rows), steps_taken=task["steps_taken"] + len(schedule))
+    rates = _values(assignments, ["learning_rate", "l1_strength"])
+    for width, team in _teams([len(rows) for rows in shards], batch_size):
+        members = [(tasks[model], shards[model]) for model in team]
+        whole_runs = (
+            batches_of(rows, batch_size, task["steps"], np.random.default_rng([seed, task["shard"]]))
+            for task, rows in members
+        )
+        schedules = [np.array_split(run[:, :width], phases)[phase].astype(np.int32, order="C") for run in whole_runs]
+        reached = _take_steps(states[team], design, schedules, rates[team])
+        for (task, rows), state, schedule in zip(members, reached, schedules, strict=True):
+            task.update(state=state.tolist(), shard_rows=len(rows), steps_taken=task["steps_taken"] + len(schedule))
     return pa.Table.from_pylist(tasks, assignments.schema)
 
 
@@ -118,6 +127,14 @@ def _positions(examples: pa.Table, tasks: list[dict], identity: list[str]) -> It
         yield own.to_numpy()
 
 
+def _teams(shard_sizes: list[int], batch_size: int) -> Iterator[tuple[int, list[int]]]:
+    """A batch width and the models that step together at it, so that small shards do not pay for full batches."""
+    widths = np.minimum([math.ceil(max(size, 1) / _WIDTH_UNIT) * _WIDTH_UNIT for size in shard_sizes], batch_size)
+    for width in np.unique(widths):
+        for team in batched(np.flatnonzero(widths == width), math.ceil(_ROWS_PER_STEP / width)):
+            yield width, list(team)
+
+
 def _take_steps(states: np.ndarray, design: np.ndarray, schedules: list[np.ndarray], rates: np.ndarray) -> np.ndarray:
     """The models' states after their own batches. Each row of `rates` is a learning rate and an L1 strength."""
     # With the longest schedule first, the models that are still learning are always at the front.

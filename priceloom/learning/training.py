@@ -3,8 +3,8 @@
 A model's examples are hashed into shards of bounded size. In each phase every shard takes mini-batch
 steps from the model's current weights, and the results are averaged by shard size (McMahan et al.,
 2017). That schedule is the same at every size; only the number of shards grows. The examples are shuffled
-once for all phases. Small shards are handed to a task in stacks that step together. Weights stay in a
-DataFrame throughout, so a million models train the same way as one.
+once for all phases. Small shards are handed to a task in stacks, where those of like size step together.
+Weights stay in a DataFrame throughout, so a million models train the same way as one.
 """
 
 import math
@@ -25,8 +25,9 @@ from priceloom.operators.joins import broadcast_if_bounded
 from priceloom.schemas import EXAMPLE_COLUMNS
 from priceloom.session import core_count, shuffle_width
 
-# A stack holds about this many shards, unless they would have too many examples together.
-_SHARDS_PER_STACK = 128
+# A stack holds about this many shards, unless they would have too many examples together. Only shards of
+# like size step together, so it takes enough for several of each size.
+_SHARDS_PER_STACK = 512
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from priceloom.learning import tasks
+from priceloom.learning import network, tasks
 from priceloom.schemas import EXAMPLE_COLUMNS, FEATURES
 
 
@@ -70,3 +70,31 @@ def test_a_fold_learns_as_if_it_were_given_only_the_other_folds():
 def test_a_task_without_examples_takes_no_step():
     (model,) = train(examples_of(0), [assignment(held_out_fold=0)])
     assert (model["shard_rows"], model["steps_taken"]) == (0, 0)
+
+
+def test_small_shards_take_every_step_without_paying_for_full_batches(monkeypatch):
+    sizes, computed, real = [3] * 300 + [40, 1000], [], []
+
+    def counting(weights, design):
+        computed.append(design[..., network.INPUTS].size)
+        real.append(design[..., network.INPUTS].sum())
+        return network.loss_and_gradient(weights, design)
+
+    monkeypatch.setattr(tasks, "loss_and_gradient", counting)
+    models = train(examples_of(*sizes), [assignment(shard=shard) for shard in range(len(sizes))])
+    assert [(model["shard_rows"], model["steps_taken"]) for model in models] == [(size, 10) for size in sizes]
+    assert sum(real) == 10 * sum(min(size, 128) for size in sizes)
+    assert sum(computed) < 0.3 * 10 * 128 * len(sizes)
+
+
+def test_shards_of_every_size_reach_the_weights_of_a_plain_loop():
+    sizes = [200, 1, 33, 0, 128, 32, 97, 31, 64, 127]
+    examples = examples_of(*sizes)
+    for shard, model in enumerate(train(examples, [assignment(shard=shard) for shard in range(len(sizes))])):
+        own = examples.filter(pc.field("shard") == shard).sort_by("example_id")
+        design = network.design_matrix(np.column_stack([own[name] for name in EXAMPLE_COLUMNS]), 0, 1)
+        weights, squares = network.initial_weights(0), np.full(network.WEIGHT_COUNT, network.INITIAL_ACCUMULATOR)
+        for batch in tasks.batches_of(np.arange(len(own)), 128, 10, np.random.default_rng([0, shard])):
+            _, gradient = network.loss_and_gradient(weights, design[batch[batch != tasks.NO_ROW]])
+            network.proximal_adagrad_step(weights, squares, gradient, 0.1, 0.001)
+        assert model["state"][: network.WEIGHT_COUNT] == pytest.approx(weights, abs=1e-4)
