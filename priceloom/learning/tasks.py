@@ -2,7 +2,7 @@
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, pairwise
 from operator import itemgetter
 
@@ -98,22 +98,25 @@ def _values(examples: pa.Table | pa.RecordBatch, columns: Sequence[str] = EXAMPL
 def _standardized(examples: pa.Table, tasks: list[dict], identity: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
     """One single-precision `design_matrix` that ends in zeros for `NO_ROW`, and each task's row numbers in it.
 
-    It is filled one task at a time, so that the far larger intermediate results never exist for all at once.
+    Tasks with the same examples and statistics share their rows. The matrix is filled one such part at a time, so
+    that the far larger intermediate results never exist for all at once.
     """
-    values, positions = _values(examples), list(_positions(examples, tasks, identity))
+    parts = [(itemgetter(*identity)(task), task.get("held_out_fold"), _statistics(task)) for task in tasks]
+    distinct = dict(zip(parts, tasks, strict=True))
+    values, positions = _values(examples), list(_positions(examples, distinct.values(), identity))
     bounds = np.cumsum([0, *map(len, positions)])
-    shards = [np.arange(start, end) for start, end in pairwise(bounds)]
+    rows = {part: np.arange(*span) for part, span in zip(distinct, pairwise(bounds), strict=True)}
     design = np.zeros((bounds[-1] + 1, len(EXAMPLE_COLUMNS) + 1), dtype=np.float32)
-    for task, own, rows in zip(tasks, positions, shards, strict=True):
-        design[rows] = design_matrix(values[own], *np.array(_statistics(task)))
-    return design, shards
+    for (part, task), own in zip(distinct.items(), positions, strict=True):
+        design[rows[part]] = design_matrix(values[own], *np.array(_statistics(task)))
+    return design, [rows[part] for part in parts]
 
 
 def _statistics(task: dict) -> tuple[tuple[float, ...], tuple[float, ...]]:
     return (*task["feature_means"], task["label_mean"]), (*task["feature_scales"], task["label_scale"])
 
 
-def _positions(examples: pa.Table, tasks: list[dict], identity: list[str]) -> Iterator[np.ndarray]:
+def _positions(examples: pa.Table, tasks: Iterable[dict], identity: list[str]) -> Iterator[np.ndarray]:
     """For each task, where the examples that it learns from stand in `examples`, in the order of their ids."""
     order, shard_of = pc.sort_indices(examples["example_id"]), itemgetter(*identity)
     numbered = examples.select(identity).take(order).append_column("position", order)

@@ -57,6 +57,14 @@ def test_five_folds_need_only_a_few_times_the_memory_of_their_examples():
     assert peak_bytes(examples, folds) < 7 * examples.nbytes
 
 
+def test_more_settings_share_one_copy_of_the_examples_and_each_learn_their_own_model():
+    examples = examples_of(50_000)
+    grid = [assignment(learning_rate=rate / 100) for rate in range(1, 13)]
+    assert peak_bytes(examples, grid) < 1.2 * peak_bytes(examples, grid[:1])
+    states = [model["state"] for model in train(examples[:500], grid)]
+    assert states == [pytest.approx(train(examples[:500], [recipe])[0]["state"], abs=1e-5) for recipe in grid]
+
+
 def test_a_fold_learns_as_if_it_were_given_only_the_other_folds():
     examples = examples_of(400, 300)
     folds = [assignment(shard=1, label_mean=fold / 10) for fold in range(5)]
