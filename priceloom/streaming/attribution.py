@@ -31,15 +31,18 @@ def stream_orders_in_promotions(
 
     def completed_pairs(batch: DataFrame, batch_id: int) -> DataFrame:
         arrived = materialize(batch, spark)
-        new_orders = arrived.dropna(subset="order_id").select(orders.columns)
-        new_promotions = arrived.dropna(subset="promotion_id").select(promotions.columns)
+        # Each side of the union fills its own files. Unlike dropna, these filters let Parquet skip the other side's.
+        new_orders = arrived.where(F.col("order_id").isNotNull()).select(orders.columns)
+        new_promotions = arrived.where(F.col("promotion_id").isNotNull()).select(promotions.columns)
         order_log.record(new_orders, batch_id)
         promotion_log.record(new_promotions, batch_id)
 
         in_reach = order_log.read().where(_in_weeks_of(new_promotions)).drop("week")
         pairs = orders_in_promotions(in_reach, new_promotions)
+        if promotion_log.version == 1:
+            return pairs
         first_week, order_count = new_orders.agg(F.min(_week("order_time")), F.count("*")).first()
-        if promotion_log.version == 1 or not order_count:
+        if not order_count:
             return pairs
         earlier = promotion_log.read_before_last_write().where(F.col("week") >= first_week).drop("week")
         earlier = KeyList(new_orders.select("product_id"), order_count).narrow(earlier)

@@ -22,7 +22,7 @@ from priceloom.streaming import (
 from priceloom.streaming.runner import Pace
 from tests.comparison import assert_matches_sql
 from tests.odd_tables import odd_tables
-from tests.tables import DAY, NOW, list_price_model, order, price_update, product, saved, write_table
+from tests.tables import DAY, NOW, list_price_model, order, price_update, product, promotion, saved, write_table
 
 # Each job with the tables that it streams, the table that it keeps, and its final result.
 STREAMS = {
@@ -104,6 +104,26 @@ def test_a_closed_offer_withdraws_the_price_and_a_late_order_does_not_restore_it
     assert seen == [(1, 20.0), (2, None), (2, None)]
 
 
+def test_sales_are_attributed_once_despite_nulls_copies_and_empty_files(spark, tmp_path, out):
+    streamed = ["product_orders", "promotions"]
+    data_dir = write_standing(tmp_path / "data", dict.fromkeys(streamed), streamed)
+    unlimited = promotion(1, 1, None, None)
+    odd_orders = [order(None, 1), order(8, None), order(9, 1, None)]
+    odd_promotions = [promotion(None, 1, 1.0, 2.0), promotion(8, None, 1.0, 2.0), promotion(9, 1, 1.0, 2.0, end=None)]
+    arrivals = [
+        ([order(1, 1), order(1, 1), *odd_orders], [unlimited, unlimited, *odd_promotions]),
+        ([], []),
+        ([order(1, 1), order(2, 1)], []),
+        ([], [unlimited, promotion(2, 1, 3.0, 4.0)]),
+    ]
+    for number, sides in enumerate(arrivals):
+        for table, rows in zip(streamed, sides, strict=True):
+            deliver(data_dir, table, number, rows)
+        sales = attribution.stream_orders_in_promotions(spark, data_dir, out, pace=Pace(state_partitions=2))
+    found = sorted(sales.select("order_id", "promotion_id", "lowest_price").collect())
+    assert found == [(1, 1, None), (1, 2, 3.0), (2, 1, None), (2, 2, 3.0)]
+
+
 def test_streamed_updates_and_repricing_runs_share_one_catalogue(spark, tmp_path, out):
     tables = {
         "products": [product(1), product(2), product(3)],
