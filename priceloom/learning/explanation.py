explain_predicted_prices: hold less in each scoring task

Symptom: The stage that scores each product's 64 feature sets needed far more memory than its input suggests, and spilled to disk on large catalogues.
Evidence: For 250,000 products, all 10 tasks of that stage fell back to sorting every scored set to collect it into a list. Tasks were sized by the few bytes a product takes before scoring, so the largest held 454 MB of execution memory.
Fix: Keep one row of plain numbers per product, updated in place, and give a task at most about 100,000 products, which it hashes for its joins instead of sorting them and their models. A product listed twice, whose amounts went to the wrong features, now gets the right ones; all other results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 795 -> 682 s, shuffle 0.52 -> 0.52 GB, spill 1.99 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 44 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2843 -> 2491 s, shuffle 3.39 -> 3.39 GB, spill 12.55 -> 0.00 GB, read 3.15 -> 3.15 GB, longest task 54 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 768 -> 632 s, shuffle 0.50 -> 0.50 GB, spill 1.92 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 42 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -26,8 +26,10 @@ def explain_by_row(rows: DataFrame, keys: list[str]) -> DataFrame:
     }
     every_set = F.explode(F.sequence(F.lit(0), F.lit(_SETS - 1))).alias("feature_set")
     sets = rows.select(*keys, *FEATURES, "model", F.array(*FEATURES).alias("values"), every_set).withColumns(shown)
-    worths = F.sort_array(F.collect_list(F.struct("feature_set", PREDICTION)))[PREDICTION].alias("worths")
-    gathered = predict_by_row(sets).groupBy(keys).agg(F.first("values").alias("values"), worths)
+    # Aggregates of plain numbers are updated in place. To collect a list, Spark would sort every scored set.
+    values = F.array(*(F.max(F.col("values")[place]) for place in range(len(FEATURES))))
+    worths = F.array(*(F.max(F.when(F.col("feature_set") == number, F.col(PREDICTION))) for number in range(_SETS)))
+    gathered = predict_by_row(sets).groupBy(keys).agg(values.alias("values"), worths.alias("worths"))
     return gathered.select("*", F.posexplode(F.lit(list(FEATURES))).alias("place", "feature_name")).select(
         *keys,
         "feature_name",

@@ -16,6 +16,7 @@ from priceloom.operators.joins import broadcast_if_bounded
 from priceloom.operators.ranking import greatest_per_key
 from priceloom.runtime.scratch import materialize
 from priceloom.schemas import FEATURES
+from priceloom.session import shuffle_width
 from priceloom.shop.backtest import nightly_selections, with_limits_seen
 from priceloom.shop.features import join_features, latest_order_frame, with_order_features, with_product_features
 from priceloom.shop.orders import (
@@ -32,6 +33,9 @@ from priceloom.shop.promotions import LIMITS
 from priceloom.sources.model_store import ModelStore
 from priceloom.sources.warehouse import Warehouse
 
+# A task holds the six features and 64 worths of every product that it explains, some 600 bytes for each.
+_EXPLAINED_PER_TASK = 100_000
+
 
 def reprice_impact_by_seller(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: datetime | None = None
@@ -197,7 +201,12 @@ def explain_predicted_prices(spark: SparkSession, data_dir: str, output_dir: str
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     usable = latest_order_per_product(warehouse.read("product_orders")).where(has_time_left())
-    frame = join_features(warehouse.read_input("products"), usable).where(all_finite(FEATURES))
+    products = warehouse.read_input("products")
+    # Adaptive execution would size the tasks by the few bytes that a product takes before its feature sets are scored.
+    tasks = max(shuffle_width(spark), products.count() // _EXPLAINED_PER_TASK + 1)
+    products, usable = (side.repartition(tasks, "product_id") for side in (products, usable))
+    # A task's products are thus few enough to be hashed in both joins, and neither they nor their models are sorted.
+    frame = join_features(products.hint("shuffle_hash"), usable).where(all_finite(FEATURES)).hint("shuffle_hash")
     modelled = for_products(frame, current_models(ModelStore(warehouse).versions())).where(F.col("model").isNotNull())
     explained = explain_by_row(modelled, ["product_id", "model_key"])
     return explained.select(

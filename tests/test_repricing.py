@@ -215,3 +215,29 @@ def test_contributions_average_all_orderings_and_an_idle_feature_gets_exactly_ze
     found = dict(previews.explain_predicted_prices(spark, data_dir).select("feature_name", "contribution").collect())
     assert [found[name] for name in FEATURES] == pytest.approx(expected / 720)
     assert found["product_score"] == 0
+
+
+def test_explanations_pass_over_nulls_and_copies_and_a_broken_model_gives_nulls(spark, shop):
+    broken = {**saved(list_price_model(), "2"), "b3": float("nan")}
+    usable = [order(number, number) for number in (1, 1, 2, 3, 9)]
+    data_dir = shop(
+        products=[product(1), product(2), product(3, cost_price=None), product(4), product(5), product(None)],
+        product_orders=[*usable, order(4, 4, vendor_score=None), order(5, 5, None), order(6, None)],
+        saved_models=[saved(list_price_model()), broken],
+    )
+    explained = previews.explain_predicted_prices(spark, data_dir).collect()
+    values = dict(zip(FEATURES, [20.0, 0.5, 0.8, 0.8, 0.5, 10.0], strict=True))
+    added = dict.fromkeys(FEATURES, 0.0) | {"initial_price": pytest.approx(20.0)}
+    assert sorted(explained) == [
+        *((1, name, "0000", values[name], 0.0, 20.0, added[name]) for name in sorted(FEATURES)),
+        *((2, name, "2", values[name], None, None, None) for name in sorted(FEATURES)),
+    ]
+
+
+def test_a_product_that_is_listed_twice_is_explained_once(spark, shop):
+    data_dir = shop(products=[product(1)] * 2, product_orders=[order(1, 1)], saved_models=[saved(list_price_model())])
+    explained = previews.explain_predicted_prices(spark, data_dir).collect()
+    assert sorted(row.feature_name for row in explained) == sorted(FEATURES)
+    assert {row.feature_name: row.contribution for row in explained if row.contribution} == {
+        "initial_price": pytest.approx(20.0)
+    }
