@@ -18,11 +18,13 @@ BLOCK_ROWS_SETTING = "spark.priceloom.intervalBlockRows"
 _DEFAULT_BLOCK_ROWS = 64
 
 
-def crowded_keys(periods: DataFrame, key: str) -> KeyList | None:
-    """The keys with more periods than fit in one block, or None if there are none."""
-    crowded = periods.groupBy(key).count().where(F.col("count") > _block_rows(periods)).select(key)
-    count = crowded.count()
-    return KeyList(materialize(crowded), count) if count else None
+def crowded_keys(periods: DataFrame, key: str) -> tuple[KeyList | None, int]:
+    """The keys with more periods than fit in one block, or None, and how many periods all other keys have."""
+    per_key = periods.groupBy(key).count()
+    is_crowded = F.col("count") > _block_rows(periods)
+    count, other_periods = per_key.agg(F.count_if(is_crowded), F.sum(F.when(~is_crowded, F.col("count")))).first()
+    crowded = KeyList(materialize(per_key.where(is_crowded).select(key)), count) if count else None
+    return crowded, other_periods or 0
 
 
 def in_blocks(events: DataFrame, key: str) -> DataFrame:
@@ -44,8 +46,9 @@ def interval_join(
     start, end, _ = period_columns
     points = points.dropna(subset=[key, time])
     periods = periods.where(F.col(key).isNotNull() & (F.col(start) <= F.col(end)))
-    crowded = crowded_keys(periods, key)
-    candidates = balanced_join(points, crowded.others(periods) if crowded else periods, key, point_id)
+    crowded, other_periods = crowded_keys(periods, key)
+    others = crowded.others(periods) if crowded else periods
+    candidates = balanced_join(points, others, key, point_id, lookup_rows=other_periods)
     if crowded:
         by_block = _pair_by_block(crowded.matching(points), point_order, crowded.matching(periods), period_columns, key)
         candidates = candidates.unionByName(by_block)

@@ -33,15 +33,17 @@ def balanced_join(
     how: str = "inner",
     *,
     drop_copies: bool = False,
+    lookup_rows: int | None = None,
     lookup_row_bytes: int = _NARROW_ROW_BYTES,
 ) -> DataFrame:
     """Join rows to a lookup so that all tasks get a similar share of them, with at most one shuffle of the rows.
 
     A lookup that is counted as small is broadcast. Otherwise hot keys are cut into slices by `row_id`.
     Unlike `lookup_join` this reads both sides more than once, but it counts rows where adaptive execution
-    counts compressed bytes, and so also spreads rows that are alike or costly.
+    counts compressed bytes, and so also spreads rows that are alike or costly. A caller that has counted the
+    lookup already saves one pass by giving `lookup_rows`.
     """
-    if _fits_broadcast(lookup, lookup.count(), lookup_row_bytes):
+    if _fits_broadcast(lookup, lookup.count() if lookup_rows is None else lookup_rows, lookup_row_bytes):
         return (rows.dropDuplicates([row_id]) if drop_copies else rows).join(F.broadcast(lookup), key, how)
     if drop_copies:
         order = SlicedOrder.measure(rows, [key], [row_id])

@@ -23,7 +23,7 @@ _RULING_COLUMNS = ("promotion_id", *LIMITS)
 def ruling_periods(promotions: DataFrame) -> DataFrame:
     """The longest unbroken periods in which one promotion rules a product, both ends included."""
     promotions = _able_to_rule(promotions)
-    crowded = crowded_keys(promotions, _KEY)
+    crowded, _ = crowded_keys(promotions, _KEY)
     few = crowded.others(promotions) if crowded else promotions
     turning_points = F.array_union(
         "candidates.effect_time", F.transform("candidates.expire_time", lambda last: last + microsecond())
@@ -47,7 +47,7 @@ def with_ruling_promotion(
     All of this shuffles the events once.
     """
     promotions = _able_to_rule(promotions)
-    crowded = crowded_keys(promotions, _KEY)
+    crowded, _ = crowded_keys(promotions, _KEY)
     lists = _candidate_lists(crowded.others(promotions) if crowded else promotions)
     order = SlicedOrder.measure(events, [_KEY], [event_id])
     events = order.winners(events) if products is None else order.join(order.winners(events), products)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from priceloom.learning.versions import with_model_in_force
 from priceloom.operators.generators import explode_range
-from priceloom.operators.intervals import greatest_covering, interval_join
+from priceloom.operators.intervals import crowded_keys, greatest_covering, interval_join
 from priceloom.operators.ranking import top_per_group
 from priceloom.operators.search import SortedValues
 from priceloom.operators.slicing import SlicedOrder, number_rows
@@ -101,6 +101,32 @@ def test_interval_join_with_a_crowded_key(spark, tiny_slices):
     ]
 
 
+@pytest.mark.parametrize(
+    ("keys", "expected", "others"),
+    [([], [], 0), ([1, 1, 1, None], [], 4), ([1, 1, 1, 1], [1], 0), ([1, 1, 1, 1, 2, 2, 3], [1], 3)],
+)
+def test_the_search_for_crowded_keys_counts_the_periods_of_the_others(spark, tiny_slices, keys, expected, others):
+    crowded, counted = crowded_keys(from_columns(spark, {"key": keys}, "key long"), "key")
+    assert ([row.key for row in crowded.keys.collect()] if crowded else []) == expected
+    assert counted == others
+
+
+@pytest.mark.parametrize(("allowed_bytes", "is_broadcast"), [("160", True), ("159", False)])
+def test_interval_join_sizes_the_usable_periods_without_a_pass_of_its_own(
+    spark, settings, monkeypatch, allowed_bytes, is_broadcast
+):
+    points = frame(spark, [(1, 5, 0), (1, None, 1), (None, 5, 2)], key="long", time="long", point_no="long")
+    spans = [(1, 0, 9, 0), (1, 0, 9, 0), (None, 0, 9, 1), (1, None, 9, 2), (1, 9, 0, 3)]
+    periods = frame(spark, spans, key="long", opens="long", closes="long", period_no="long")
+    counted, count = [], type(periods).count
+    monkeypatch.setattr(type(periods), "count", lambda rows: counted.extend(rows.columns) or count(rows))
+    with settings({"spark.priceloom.broadcastBytes": allowed_bytes, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = interval_join(points, ("time", "point_no"), periods, ("opens", "closes", "period_no"), "key")
+        assert [(row.point_no, row.period_no) for row in pairs.collect()] == [(0, 0), (0, 0)]
+        assert ("Broadcast" in pairs._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+    assert "period_no" not in counted
+
+
 def test_covering_finds_each_blocks_greatest_span_with_few_rows(spark):
     random = Random(2)
     spans = [(1, random.randrange(300), random.randrange(300), value) for value in range(2000)]
